@@ -1,7 +1,9 @@
-"""Hash keys of hubs and links."""
+"""Hash keys of hubs and links, and hashes of whole rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,8 @@ def link_key(first_hub_key: Column | str, second_hub_key: Column | str) -> Colum
     loads compare the pairs themselves and the hash key audit watches for collisions.
     """
     return F.xxhash64(first_hub_key, second_hub_key)
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """64 bits that stand for these values. Spark's hash skips nulls, so their places are added."""
+    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

@@ -81,6 +81,10 @@ class Link:
         columns = {name: self.entity.record_columns[name] for name in self.set_aside}
         return _vault_spec(f"{self.name}_unresolved", columns)
 
+    def reference_to(self, parent: Hub | Link) -> str:
+        """The column that holds this parent's hash key."""
+        return parent.hash_key
+
 
 @dataclass(frozen=True, eq=False)
 class Satellite:
@@ -99,6 +103,10 @@ class Satellite:
     def spec(self) -> TableSpec:
         return _vault_spec(self.name, {self.hash_key: BIGINT, **self.attributes})
 
+    def reference_to(self, parent: Hub | Link) -> str:
+        """The column that holds this parent's hash key."""
+        return self.hash_key
+
 
 VaultTable = Hub | Link | Satellite
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strongroom.operators.rows import union_all
-from strongroom.operators.skew import SALT, find_hot_keys, salted_join, with_every_salt, with_salt
+from strongroom.operators.skew import SALT, HotKeys, salted_join
 from strongroom.sources.scratch import Scratch, materialize
 
 
@@ -30,41 +30,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Going back from the smallest graph touches each node once, not once per pass.
         labels = merges.pop().toDF("node", "component")
         for merge in reversed(merges):
-            hot = find_hot_keys(merge.select("target"))
-            traced = salted_join(merge, labels.toDF("target", "component"), "target", "left", hot)
+            traced = salted_join(merge, labels.toDF("target", "component"), "target", "left")
             labels = traced.selectExpr("node", "coalesce(component, target) as component")
         return materialize(labels)
 
 
 def forest_roots(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``root`` and ``depth`` of each ``node``, following ``parent`` within each key.
+    """Add the ``root`` and ``depth`` of each ``node``, following ``parent`` within each key.
 
     A root has a null parent, every other parent must be a node, and there must be no cycle. Each
     pass doubles the distance that a node has looked up, and finished nodes are not rewritten.
     """
     start = nodes.selectExpr(
-        *keys,
-        "node",
+        "*",
         "coalesce(parent, node) as ancestor",
         "int(parent is not null) as depth",
         "parent is null as at_root",
     )
     with Scratch(nodes.sparkSession) as scratch:
-        finished, climbing = [start.where("at_root")], start.where("not at_root")
-        while not climbing.isEmpty():
-            above = union_all([*finished, climbing]).selectExpr(
+        latest, finished = scratch.keep(start), []
+        while not (climbing := latest.where("not at_root")).isEmpty():
+            above = union_all([*finished, latest]).selectExpr(
                 *keys, "node as ancestor", "ancestor as next", "depth as further", "at_root"
             )
-            link = [*keys, "ancestor"]
-            hot = find_hot_keys(climbing.select(*link))
-            moved = salted_join(climbing.drop("at_root"), above, link, hot=hot).selectExpr(
-                *keys, "node", "next as ancestor", "depth + further as depth", "at_root"
+            moved = salted_join(climbing.drop("at_root"), above, [*keys, "ancestor"]).selectExpr(
+                *nodes.columns, "next as ancestor", "depth + further as depth", "at_root"
             )
-            moved = scratch.keep(moved)
-            finished.append(moved.where("at_root"))
-            climbing = moved.where("not at_root")
-        rooted = union_all(finished).selectExpr(*keys, "node", "ancestor as root", "depth")
-        return materialize(rooted)
+            finished.append(latest.where("at_root"))
+            latest = scratch.keep(moved)
+        rooted = union_all([*finished, latest])
+        return materialize(rooted.selectExpr(*nodes.columns, "ancestor as root", "depth"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -76,10 +71,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     node_count = max(nodes.count(), 1)
     edges = materialize(edges)
-    hot = find_hot_keys(edges.select("src"))
+    hot = HotKeys(edges.select("src"))
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     shares = salted_join(edges, outgoing, "src", hot=hot)
-    shares = with_salt(shares.selectExpr("src", "dst", "weight / outgoing as share"), ["src"], hot)
+    shares = hot.scatter(shares.selectExpr("src", "dst", "weight / outgoing as share"), ["src"])
     shares = shares.repartition("src", SALT).sortWithinPartitions("src", SALT).persist()
 
     base = 1 / node_count
@@ -87,7 +82,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     try:
         with Scratch(nodes.sparkSession) as scratch:
             for iteration in range(1, iterations + 1):
-                senders = shares.join(with_every_salt(inflows, ["src"], hot), ["src", SALT], "left")
+                senders = shares.join(hot.copy(inflows, ["src"]), ["src", SALT], "left")
                 sent = F.col("share") * (base + damping * F.zeroifnull("inflow"))
                 received = senders.groupBy("dst").agg(F.sum(sent)).toDF("src", "inflow")
 
@@ -119,7 +114,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     contracted = edges
     for end in ("src", "dst"):
-        hot = find_hot_keys(edges.select(end))
+        hot = HotKeys(edges.select(end))
         renamed = salted_join(contracted, merge.toDF(end, "target"), end, hot=hot)
         contracted = renamed.drop(end).withColumnRenamed("target", end)
     return _undirected(contracted)

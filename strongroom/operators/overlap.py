@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.rows import top_per_key
 from strongroom.operators.running import sum_of, with_totals_before
-from strongroom.operators.skew import HotKeys, find_hot_keys, salted_join
+from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.scratch import materialize
 
 # Up to this many sets a member proposes them all. It changes the cost, never the result.
@@ -36,7 +36,7 @@ def top_overlaps(members: DataFrame, count: int, busy_above: int = BUSY_ABOVE) -
     Args:
         members: Distinct pairs of ``set_id`` and ``member_id``. They are read several times.
     """
-    hot_members = find_hot_keys(members.select("member_id"))
+    hot_members = HotKeys(members.select("member_id"))
     busy = members.groupBy("member_id").agg(F.count("*").alias("sets"))
     busy = busy.where(F.col("sets") > busy_above)
     if busy.isEmpty():
@@ -57,7 +57,7 @@ def _withheld(members: DataFrame, busy: DataFrame, count: int, hot_members: HotK
         f"busier_{seed}": sum_of(F.xxhash64(F.lit(seed), "member_id").cast("decimal(28)"))
         for seed in (1, 2)
     }
-    hot_sets = find_hot_keys(members.select("set_id"))
+    hot_sets = HotKeys(members.select("set_id"))
     busiest_first = [F.desc("sets"), "member_id"]
     traced = with_totals_before(of_busy, ["set_id"], busiest_first, fingerprint, hot_sets)
     proposed = top_per_key(traced, ["member_id", *fingerprint], ["set_id"], count + 1, "place")
@@ -73,5 +73,5 @@ def _shared_through(members: DataFrame, proposed: DataFrame, hot_members: HotKey
 def _add_withheld(candidates: DataFrame, members: DataFrame, withheld: DataFrame) -> DataFrame:
     others = withheld.selectExpr("set_id as other_id", "member_id")
     uncounted = salted_join(candidates.select(*_PAIR), others, "other_id")
-    also_shared = uncounted.join(members, _MEMBERSHIP, "left_semi").selectExpr(*_PAIR, "1L as shared")
-    return candidates.unionByName(also_shared).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    also = uncounted.join(members, _MEMBERSHIP, "left_semi").selectExpr(*_PAIR, "1L as shared")
+    return candidates.unionByName(also).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.operators.skew import is_small
+from strongroom.operators.sizes import is_small
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,18 +41,25 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks. Nulls are alike; keys are unique on both sides.
+def not_yet_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose key ``stored`` lacks. Keys are unique on both sides, so none is hot.
 
     An anti join can broadcast only its right side, so a small load would shuffle a large table.
     Cutting the table down to the offered keys first leaves it a plain scan in that case.
+
+    Args:
+        nullable: Further columns of the key, in which nulls are alike.
     """
-    stored = stored.select(*keys)
-    if not is_small(stored) and is_small(rows.select(*keys)):
-        stored = _matching(stored, rows, keys, "left_semi")
-    return _matching(rows, stored, keys, "left_anti")
+    columns = [*keys, *nullable]
+    same_key = [F.col(name) == F.col(f"_other_{name}") for name in keys]
+    same_key += [F.equal_null(name, f"_other_{name}") for name in nullable]
 
+    def as_other(frame: DataFrame) -> DataFrame:
+        return frame.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
 
-def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    others = others.select(*keys).toDF(*(f"_other_{key}" for key in keys))
-    return rows.join(others, [F.equal_null(key, f"_other_{key}") for key in keys], how)
+    stored = stored.select(*columns)
+    if not is_small(stored) and is_small(as_other(rows)):
+        stored = stored.join(as_other(rows), same_key, "left_semi")
+    return rows.join(as_other(stored), same_key, "left_anti")

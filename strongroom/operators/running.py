@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.operators.skew import HotKeys, find_hot_keys, is_hot, shuffle_tasks
+from strongroom.operators.rows import union_all
+from strongroom.operators.sizes import shuffle_tasks
+from strongroom.operators.skew import HotKeys
 from strongroom.sources.scratch import materialize
 
+Order = Sequence[Column | str]
+
 _SLICE = "_slice"
 
 
@@ -36,11 +40,7 @@ def min_of(value: Column | str) -> Total:
 
 
 def with_totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Total],
-    hot: HotKeys | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Total], hot: HotKeys
 ) -> DataFrame:
     """Add, for each total, its value over the rows of the same key that come before each row.
 
@@ -51,28 +51,24 @@ def with_totals_before(
     Args:
         keys: Columns that are never null.
         order: Should tell the rows of a key apart, since equal rows stay in one range.
-        hot: The hot keys of ``rows``, if they can be had more cheaply than by computing it.
     """
-    if hot is None:
-        hot = find_hot_keys(rows.select(*keys))
     if not hot:
         return _windowed(rows, keys, order, totals)
-    ordinary = _windowed(rows.where(~is_hot(keys, hot)), keys, order, totals)
-    return ordinary.unionByName(_sliced(rows.where(is_hot(keys, hot)), keys, order, totals))
+    is_hot = hot.contain(keys)
+    sliced = union_all([_in_slices(rows.where(is_hot), [*keys, *order]), rows.where(~is_hot)])
+    return _across_slices(sliced, keys, order, totals)
 
 
 def with_overall_totals_before(
-    rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Total]
+    rows: DataFrame, order: Order, totals: Mapping[str, Total]
 ) -> DataFrame:
     """Like ``with_totals_before`` with all rows in one order, as for ranking a whole table."""
-    return _sliced(rows.withColumn("_all", F.lit(0)), ["_all"], order, totals).drop("_all")
+    sliced = _in_slices(rows, order).withColumn("_all", F.lit(0))
+    return _across_slices(sliced, ["_all"], order, totals).drop("_all")
 
 
 def _windowed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Total],
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Total]
 ) -> DataFrame:
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
@@ -80,28 +76,32 @@ def _windowed(
     )
 
 
-def _sliced(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Total],
+def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order)
+    return ranges.withColumn(_SLICE, F.spark_partition_id())
+
+
+def _across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Total]
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+    """Total each slice of a key and add the slices before it. Uncut keys have a null slice."""
     # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
-    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(sliced)
     slice_keys = [*keys, _SLICE]
 
-    carried = {name: f"_carried_{name}" for name in totals}
-    per_slice = sliced.groupBy(*slice_keys).agg(
-        *(total.aggregate(total.value).alias(carried[name]) for name, total in totals.items())
+    carried = {f"_carried_{name}": total for name, total in totals.items()}
+    per_slice = (
+        sliced.dropna(subset=_SLICE)
+        .groupBy(*slice_keys)
+        .agg(*(total.aggregate(total.value).alias(name) for name, total in carried.items()))
     )
-    earlier_slices = {
-        carried[name]: Total(carried[name], total.aggregate, total.merge)
-        for name, total in totals.items()
-    }
+    earlier_slices = {name: replace(total, value=name) for name, total in carried.items()}
     # At most one row per task and one more per hot key.
     starts = F.broadcast(_windowed(per_slice, keys, [_SLICE], earlier_slices))
 
-    merged = {name: total.merge(F.col(carried[name]), F.col(name)) for name, total in totals.items()}
-    within = _windowed(sliced, slice_keys, order, totals).join(starts, slice_keys)
-    return within.withColumns(merged).select(*rows.columns, *totals)
+    merged = [
+        total.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name)
+        for name, total in totals.items()
+    ]
+    within = _windowed(sliced, slice_keys, order, totals).join(starts, slice_keys, "left")
+    return within.select(*sliced.drop(_SLICE).columns, *merged)

@@ -1,63 +1,82 @@
 """Joins that stay balanced when a service account or a giant group holds much of a table.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
-an aggregated side does not. So hot keys are looked up beforehand and salted. Nothing here forces
-a broadcast: Spark still picks one whenever it measures a side to be small.
+an aggregated side does not, and it never splits a window. So hot keys are looked up beforehand
+and salted. Nothing here forces a broadcast: Spark picks one whenever it finds a side to be small.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hashes of the key values that are too frequent for one task.
-HotKeys = frozenset[int]
-NO_HOT_KEYS: HotKeys = frozenset()
+from strongroom.operators.sizes import estimated_bytes, is_small, shuffle_tasks
 
-# Beyond this many, a key holds under 0.1% of the rows and is joined like any other.
-MAX_HOT_KEYS = 1000
+SALT = "_salt"
+
+# A hot key gets at least this many salts for each task that its rows would fill.
+_SALTS_PER_TASK = 4
 
-# Key frequencies are estimated from about this many bytes, and from no less than this share.
-_PROBE_BYTES = 64 * 2**20
+# Key frequencies are estimated from this much data, and from no less than this share of it.
+_PROBE_BYTES_PER_TASK = 32 * 2**10
 _MIN_PROBE_SHARE = 0.0001
 
-SALT = "_salt"
-_SALTS_PER_TASK = 4
 
+class HotKeys:
+    """The values of ``keys``, all columns taken together, that would overfill a shuffle task.
+
+    They are looked up on first use, with one scan of the columns. Frequencies are estimated, as
+    for a range partitioning, and decide only how rows are spread over tasks: every row is
+    processed, and results are the same whichever keys turn out hot.
+    """
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of the rows. It runs no job and errs on the high side."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys = keys
+        self._lock = Lock()
+        self._found: dict[int, list[int]] | None = None
 
+    def __bool__(self) -> bool:
+        return bool(self._hashes_by_salts())
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the size that the session would hand to every task anyway."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    def __or__(self, other: HotKeys) -> HotKeys:
+        """The hot keys of both tables taken together."""
+        return HotKeys(self._keys.union(other._keys))
 
+    def contain(self, keys: Sequence[str]) -> Column:
+        """Whether these columns of a row hold a hot key."""
+        return self._salts(keys) > 1
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    return spark._jconf.numShufflePartitions()
+    def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add a ``SALT`` column that varies over the rows of a hot key and is 0 for all others."""
+        return rows.withColumn(SALT, F.pmod(scattering(rows), self._salts(keys)))
 
+    def copy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Repeat each row once for every ``SALT`` that ``scatter`` can give its key."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(keys) - 1)))
 
-def find_hot_keys(keys: DataFrame) -> HotKeys:
-    """The values of ``keys``, all columns taken together, that fill over half a shuffle task.
+    def _salts(self, keys: Sequence[str]) -> Column:
+        key, salts = F.xxhash64(*keys), F.lit(1)
+        for count, hashes in self._hashes_by_salts().items():
+            salts = F.when(key.isin(hashes), count).otherwise(salts)
+        return salts
 
-    Frequencies are estimated, as for a range partitioning. They decide only how rows are spread
-    over tasks: every row is processed, and results are the same whichever keys are named.
-    """
-    if is_small(keys):
-        return NO_HOT_KEYS
-    share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(keys), 1)))
-    probe = keys.sample(share, seed=0).select(F.xxhash64(*keys.columns).alias("key"))
-    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    threshold = counts.pop(None, 0) / (2 * shuffle_tasks(keys.sparkSession))
-    return frozenset(key for key, count in counts.items() if count > max(threshold, 1))
+    def _hashes_by_salts(self) -> dict[int, list[int]]:
+        with self._lock:
+            if self._found is None:
+                self._found = {} if is_small(self._keys) else _probe(self._keys)
+            return self._found
 
 
-def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
-    return F.xxhash64(*keys).isin(sorted(hot))
+def scattering(rows: DataFrame) -> Column:
+    """A number that varies from row to row, and from task to task even for exact copies.
+
+    Unlike a random number it is the same when a lost task is run again, so it may steer a shuffle.
+    """
+    return F.hash(*rows.columns, F.spark_partition_id())
 
 
 def salted_join(
@@ -68,45 +87,41 @@ def salted_join(
     hot: HotKeys | None = None,
     where: Column | None = None,
 ) -> DataFrame:
-    """Join on equal columns, spreading the hot keys of ``left`` over all tasks.
+    """Join on equal columns, spreading each hot key of ``left`` over as many tasks as it needs.
 
     Only the right rows of hot keys are copied, so the right side should hold few rows per key.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        hot: The hot keys of ``left``, if they can be had more cheaply than by computing it.
+        hot: The hot keys of the stored table that ``left`` is derived from, if it is not one.
         where: A further condition that a matching pair of rows must meet.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the right side.")
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = NO_HOT_KEYS if is_small(right) else find_hot_keys(left.select(*keys))
-    if not hot:
+        hot = HotKeys(left.select(*keys))
+    if is_small(right) or not hot:
         return _join(left, right, keys, how, where)
-    salted, copied = with_salt(left, keys, hot), with_every_salt(right, keys, hot)
+    salted, copied = hot.scatter(left, keys), hot.copy(right, keys)
     return _join(salted, copied, [*keys, SALT], how, where).drop(SALT)
 
 
-def with_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add a ``SALT`` column that scatters the rows of hot keys and is 0 for all others.
-
-    Unlike a random salt, it is the same when a lost task is run again. The partition id scatters
-    exact copies of a row too.
-    """
-    scattered = F.hash(*rows.columns, F.spark_partition_id())
-    return rows.withColumn(SALT, F.pmod(scattered, _salt_count(rows, keys, hot)))
-
-
-def with_every_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Repeat each row once for every ``SALT`` that ``with_salt`` can give its key."""
-    salts = F.sequence(F.lit(0), _salt_count(rows, keys, hot) - 1)
-    return rows.withColumn(SALT, F.explode(salts))
-
-
-def _salt_count(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
-    salts = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    return F.when(is_hot(keys, hot), salts).otherwise(1)
+def _probe(keys: DataFrame) -> dict[int, list[int]]:
+    """The hashes of the hot keys by their number of salts. There are fewer of them than tasks."""
+    tasks = shuffle_tasks(keys.sparkSession)
+    share = tasks * _PROBE_BYTES_PER_TASK / max(estimated_bytes(keys), 1)
+    probe = keys.sample(min(max(share, _MIN_PROBE_SHARE), 1.0), seed=0)
+    counted = probe.select(F.xxhash64(*keys.columns).alias("key")).rollup("key").count()
+    counts = dict(counted.orderBy(F.desc("count")).take(tasks + 1))
+    total = counts.pop(None, 0)
+
+    found = defaultdict(list)
+    for key, count in counts.items():
+        if count > max(total / tasks, 1):
+            # Powers of two keep the lookup of a key's salts down to a few set tests.
+            found[2 ** (_SALTS_PER_TASK * tasks * count // total).bit_length()].append(key)
+    return found
 
 
 def _join(

@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.model.entities import ADD, DIALOGS, GROUP_LOG
-from strongroom.operators.skew import salted_join
+from strongroom.model.entities import ADD, DIALOGS, GROUP_LOG, Entity
+from strongroom.operators.records import fold_records, is_first
+from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.staging import Staging
 
+PAIR = ["user_id", "group_id"]
+
+# What the dialogs call the user and the group that a message counts for.
+_DIALOG_COLUMNS = {"user_id": "message_from", "group_id": "message_group"}
+
 
 def users(staging: Staging) -> DataFrame:
     """Each known ``user_id`` with its earliest ``registration_dt``."""
@@ -33,90 +39,133 @@ def group_ids(staging: Staging) -> DataFrame:
     return groups(staging).select("group_id")
 
 
-def of_known_members(staging: Staging, from_log: DataFrame) -> DataFrame:
-    """Of rows derived from the log, those whose ``user_id`` and ``group_id`` are both known."""
-    hot_users = staging.hot_keys(GROUP_LOG, "user_id")
-    hot_groups = staging.hot_keys(GROUP_LOG, "group_id")
-    rows = salted_join(from_log, user_ids(staging), "user_id", "left_semi", hot_users)
+def hot(staging: Staging, source: Entity, *keys: str) -> HotKeys:
+    """The hot ``user_id``, ``group_id`` or pairs of rows derived from the log or the dialogs."""
+    columns = [_DIALOG_COLUMNS[key] if source is DIALOGS else key for key in keys]
+    return staging.hot_keys(source, *columns)
+
+
+def of_known_users(staging: Staging, rows: DataFrame, source: Entity = GROUP_LOG) -> DataFrame:
+    """Of rows derived from the log or the dialogs, those whose ``user_id`` is known."""
+    hot_users = hot(staging, source, "user_id")
+    return salted_join(rows, user_ids(staging), "user_id", "left_semi", hot_users)
+
+
+def of_known_groups(staging: Staging, rows: DataFrame, source: Entity = GROUP_LOG) -> DataFrame:
+    """Of rows derived from the log or the dialogs, those whose ``group_id`` is known."""
+    hot_groups = hot(staging, source, "group_id")
     return salted_join(rows, group_ids(staging), "group_id", "left_semi", hot_groups)
 
 
-def of_known_senders(staging: Staging, from_dialogs: DataFrame) -> DataFrame:
-    """Of rows derived from the dialogs, those whose sender, ``user_id``, is known."""
-    hot = staging.hot_keys(DIALOGS, "message_from")
-    return salted_join(from_dialogs, user_ids(staging), "user_id", "left_semi", hot)
+def of_known_members(staging: Staging, rows: DataFrame, source: Entity = GROUP_LOG) -> DataFrame:
+    return of_known_groups(staging, of_known_users(staging, rows, source), source)
+
+
+def flag_known_senders(staging: Staging, from_dialogs: DataFrame) -> DataFrame:
+    """Add ``known``, true for the rows whose ``user_id`` is known and else null."""
+    known = user_ids(staging).withColumn("known", F.lit(True))
+    return salted_join(from_dialogs, known, "user_id", "left", hot(staging, DIALOGS, "user_id"))
+
+
+def writers(staging: Staging) -> DataFrame:
+    """Each ``user_id``, known or not, that has sent anything anywhere, with ``wrote`` true."""
+    senders = staging.dialogs.selectExpr("message_from as user_id").dropna().distinct()
+    return senders.withColumn("wrote", F.lit(True))
+
+
+def with_known_writers(staging: Staging, from_log: DataFrame) -> DataFrame:
+    """The rows of known users, with ``wrote`` true if they have sent anything and else null."""
+    known = user_ids(staging).join(writers(staging), "user_id", "left")
+    return salted_join(from_log, known, "user_id", hot=hot(staging, GROUP_LOG, "user_id"))
 
 
 def memberships(staging: Staging) -> DataFrame:
-    """Each known ``user_id`` and ``group_id`` with any log row.
+    """Each ``user_id`` and ``group_id`` in the log, known or not, and if it was ever ``added``."""
+    added = F.bool_or(F.col("event").eqNullSafe(ADD)).alias("added")
+    return staging.group_log.dropna(subset=PAIR).groupBy(*PAIR).agg(added)
 
-    ``added`` tells whether the user was ever added to the group, ``added_dt`` when that first
-    happened, as far as the log gives a time.
-    """
-    is_add = F.col("event").eqNullSafe(ADD)
-    pairs = staging.group_log.groupBy("user_id", "group_id").agg(
-        F.bool_or(is_add).alias("added"),
-        F.min(F.when(is_add, F.col("datetime"))).alias("added_dt"),
-    )
-    return of_known_members(staging, pairs)
+
+def add_events(staging: Staging) -> DataFrame:
+    """The log rows that add a user to a group, known or not."""
+    return staging.group_log.where(F.col("event") == ADD).dropna(subset=PAIR)
 
 
 def additions(staging: Staging) -> DataFrame:
-    """The memberships that were ever added: ``user_id``, ``group_id`` and ``added_dt``."""
-    adds = staging.group_log.where(F.col("event") == ADD)
-    pairs = adds.groupBy("user_id", "group_id").agg(F.min("datetime").alias("added_dt"))
-    return of_known_members(staging, pairs)
+    """Each ``user_id`` added to a ``group_id``, known or not, and the first time: ``added_dt``."""
+    return add_events(staging).groupBy(*PAIR).agg(F.min("datetime").alias("added_dt"))
 
 
 def invitations(staging: Staging) -> DataFrame:
     """Each ``inviter_id``, known or not, that added a known ``user_id`` to a known ``group_id``."""
-    adds = staging.group_log.where(F.col("event") == ADD)
-    triples = adds.selectExpr("user_id_from as inviter_id", "user_id", "group_id")
+    triples = add_events(staging).selectExpr("user_id_from as inviter_id", *PAIR)
     return of_known_members(staging, triples.dropna().distinct())
 
 
-def writers(staging: Staging) -> DataFrame:
-    """Each ``user_id``, known or not, that has sent anything anywhere, with ``wrote`` true."""
-    senders = staging.dialogs.selectExpr("message_from as user_id").dropna().distinct()
-    return senders.withColumn("wrote", F.lit(True))
+def messages(staging: Staging, *parties: str) -> DataFrame:
+    """Each ``message_id`` and ``message_ts`` with each of its ``user_id``, ``group_id`` or both.
 
+    The parties need not be known, and one is null if no row of the message names it.
+    """
+    return _fold_messages(staging, _dialog_rows(staging, *parties), *parties)
 
-def message_senders(staging: Staging) -> DataFrame:
-    """Each ``message_id`` with each ``user_id``, known or not, named as its sender."""
-    return staging.dialogs.selectExpr("message_id", "message_from as user_id").dropna().distinct()
 
+def messages_of_known_senders(staging: Staging) -> DataFrame:
+    """Like ``messages`` with ``user_id``, but as if the unknown senders had not been named."""
+    rows = flag_known_senders(staging, _dialog_rows(staging, "user_id"))
+    rows = rows.withColumn("user_id", F.when(F.col("known"), F.col("user_id")))
+    return _fold_messages(staging, rows, "user_id")
 
-def message_groups(staging: Staging) -> DataFrame:
-    """Each ``message_id`` with each ``group_id``, known or not, that it was posted in."""
-    return staging.dialogs.selectExpr("message_id", "message_group as group_id").dropna().distinct()
 
+def posts(staging: Staging) -> DataFrame:
+    """The messages that have both a ``user_id`` and a ``group_id``, known or not."""
+    folded = messages(staging, "group_id", "user_id")
+    return folded.select("message_id", "message_ts", *PAIR).dropna(subset=PAIR)
 
-def with_message_time(staging: Staging, messages: DataFrame) -> DataFrame:
-    """Add ``message_ts`` to rows that have a ``message_id``."""
-    times = staging.dialogs.groupBy("message_id").agg(F.min("message_ts").alias("message_ts"))
-    return salted_join(messages, times, "message_id", hot=staging.hot_keys(DIALOGS, "message_id"))
 
+def group_senders(staging: Staging) -> DataFrame:
+    """Each ``group_id`` with each ``user_id`` that posted in it, null for posts without a sender.
 
-def posts(staging: Staging) -> DataFrame:
-    """Each ``message_id`` with each of its ``user_id`` and ``group_id``, known or not."""
-    hot = staging.hot_keys(DIALOGS, "message_id")
-    return salted_join(message_senders(staging), message_groups(staging), "message_id", hot=hot)
+    Besides ``known``, ``messages`` and ``last_message_ts`` there is ``credited``, which counts a
+    message with several senders for only one of them and so adds up to the group's messages.
+    """
+    in_groups = messages(staging, "group_id", "user_id").dropna(subset="group_id")
+    senders = in_groups.groupBy(*PAIR).agg(
+        F.count("*").alias("messages"),
+        F.count_if(is_first("user_id")).alias("credited"),
+        F.max("message_ts").alias("last_message_ts"),
+    )
+    return flag_known_senders(staging, senders)
 
 
-def additions_with_posts(staging: Staging) -> DataFrame:
-    """The additions whose user has posted in the group at any time.
+def first_posts(staging: Staging, added: DataFrame) -> DataFrame:
+    """Of distinct additions, those whose user has posted in the group at any time.
 
     ``first_post_ts`` is their first post there at or after ``added_dt``, null if there is none.
     """
-    timed_posts = with_message_time(staging, posts(staging)).drop("message_id")
-    hot = staging.hot_keys(DIALOGS, "message_from", "message_group")
-    joined = salted_join(timed_posts, additions(staging), ["user_id", "group_id"], hot=hot)
+    times, added = posts(staging).drop("message_id"), added.select(*PAIR, "added_dt")
+    joined = salted_join(times, added, PAIR, hot=hot(staging, DIALOGS, *PAIR))
     since_added = F.when(F.col("message_ts") >= F.col("added_dt"), F.col("message_ts"))
-    return joined.groupBy("user_id", "group_id", "added_dt").agg(
-        F.min(since_added).alias("first_post_ts")
+    return joined.groupBy(*PAIR).agg(
+        F.min("added_dt").alias("added_dt"), F.min(since_added).alias("first_post_ts")
     )
 
 
+def with_first_posts(staging: Staging, added: DataFrame) -> DataFrame:
+    """Add ``first_post_ts`` to distinct additions, and ``posted``, which is true or null."""
+    posted = first_posts(staging, added).drop("added_dt").withColumn("posted", F.lit(True))
+    return added.join(posted, PAIR, "left")
+
+
+def _dialog_rows(staging: Staging, *parties: str) -> DataFrame:
+    named = [F.col(_DIALOG_COLUMNS[party]).alias(party) for party in parties]
+    return staging.dialogs.select("message_id", "message_ts", *named)
+
+
+def _fold_messages(staging: Staging, rows: DataFrame, *parties: str) -> DataFrame:
+    hot_messages = staging.hot_keys(DIALOGS, "message_id")
+    return fold_records(rows, "message_id", "message_ts", parties, hot_messages)
+
+
 def _registrations(staged: DataFrame, id_name: str) -> DataFrame:
     earliest = F.min("registration_dt").alias("registration_dt")
     return staged.groupBy("id").agg(earliest).withColumnRenamed("id", id_name)

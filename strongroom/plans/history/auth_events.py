@@ -9,14 +9,17 @@ from strongroom.concurrency import run_together
 from strongroom.model.tables import BIGINT, TableSpec
 from strongroom.model.vault import L_USER_GROUP_ACTIVITY, LOAD_COLUMNS, S_AUTH_HISTORY
 from strongroom.operators.rows import not_yet_stored
+from strongroom.plans.facts import PAIR
 from strongroom.plans.vault.load import Vault
 from strongroom.plans.vault.rows import auth_history_rows
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
-_EVENT = {"user_id": BIGINT, "group_id": BIGINT, **S_AUTH_HISTORY.attributes}
-
-AUTH_EVENTS = TableSpec("auth_events", _EVENT | LOAD_COLUMNS, tier_column="load_dt")
+AUTH_EVENTS = TableSpec(
+    "auth_events",
+    {**dict.fromkeys(PAIR, BIGINT), **S_AUTH_HISTORY.attributes, **LOAD_COLUMNS},
+    tier_column="load_dt",
+)
 
 
 def merge_events(warehouse: Warehouse, delivery: Staging, batch_dt: datetime) -> None:
@@ -29,7 +32,7 @@ def merge_events(warehouse: Warehouse, delivery: Staging, batch_dt: datetime) ->
     load = Vault(warehouse).start_load(delivery, batch_dt)
     load.run(link.parents)
 
-    stored = warehouse.table(AUTH_EVENTS).read()
-    new_events = not_yet_stored(auth_history_rows(delivery, load.vault), stored, list(_EVENT))
+    delivered, stored = auth_history_rows(delivery, load.vault), warehouse.table(AUTH_EVENTS).read()
+    new_events = not_yet_stored(delivered, stored, PAIR, nullable=list(S_AUTH_HISTORY.attributes))
     steps = [partial(load.append, AUTH_EVENTS, new_events), partial(load.set_aside, link)]
     run_together(warehouse.spark, steps)

@@ -1,4 +1,4 @@
-"""Looking at archived extract lines without loading them."""
+"""Looking at extract lines without loading them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from strongroom.functions.line_format import fit_to_column
 from strongroom.model.entities import Entity
 from strongroom.operators.parsing import parse_lines
 from strongroom.operators.rows import top_per_key
-from strongroom.plans.ingest.load import PREVIEW_LINES
 
+PREVIEW_LINES = 10
 
-def first_lines(archived: DataFrame, count: int = PREVIEW_LINES) -> DataFrame:
-    """The first lines of each file, unparsed and numbered from 1."""
-    first = top_per_key(archived, ["source_file"], ["line_id"], count, "line_no")
+
+def first_lines(lines: DataFrame, count: int = PREVIEW_LINES) -> DataFrame:
+    """The first lines of each file by ``line_id``, unparsed and numbered from 1."""
+    first = top_per_key(lines, ["source_file"], ["line_id"], count, "line_no")
     return first.selectExpr("source_file as file_name", "line_no", "raw_line")
 
 

@@ -15,11 +15,10 @@ from strongroom.functions.times import instant, now
 from strongroom.model.entities import ENTITIES, Entity
 from strongroom.operators.identity import with_new_ids
 from strongroom.operators.parsing import accepted, parse_lines, rejected
+from strongroom.plans.ingest.inspection import PREVIEW_LINES, first_lines
 from strongroom.sources.extracts import Landing
 from strongroom.sources.warehouse import Warehouse, batch_name
 
-PREVIEW_LINES = 10
-
 log = logging.getLogger(__name__)
 
 
@@ -35,34 +34,30 @@ def ingest(
     warehouse: Warehouse,
     entities: Iterable[Entity] = ENTITIES,
     batch_dt: datetime | None = None,
+    preview_lines: int = PREVIEW_LINES,
 ) -> list[LoadResult]:
     """Preview and load all landed files of the entities as one delivery.
 
     Staging is appended to. Running again with the same ``batch_dt`` completes a stopped load and
-    otherwise changes nothing; without one, the delivery is stamped with the current time.
+    otherwise changes nothing; without one, the delivery is stamped with the current time. The
+    preview takes a scan of its own, which ``preview_lines=0`` saves.
     """
     stamp = batch_dt or now()
     batch = batch_name(stamp)
 
     def ingest_entity(entity: Entity) -> LoadResult:
-        load_files(landing, warehouse, entity, landing.files(entity), batch, stamp)
+        if preview_lines:
+            log_preview(landing, entity, preview_lines)
+        load_lines(warehouse, entity, landing.lines(entity), batch, stamp)
         return load_result(warehouse, entity, batch)
 
     return run_together(warehouse.spark, [partial(ingest_entity, entity) for entity in entities])
 
 
-def load_files(
-    landing: Landing,
-    warehouse: Warehouse,
-    entity: Entity,
-    uris: list[str],
-    batch: str,
-    batch_dt: datetime,
-) -> None:
-    """Log how each file begins, so that a changed layout is seen at once, and load them."""
-    for path, lines in landing.first_lines(uris, PREVIEW_LINES).items():
-        log.info("First lines of %s:\n%s", path, "\n".join(lines))
-    load_lines(warehouse, entity, landing.lines(uris), batch, batch_dt)
+def log_preview(landing: Landing, entity: Entity, count: int = PREVIEW_LINES) -> None:
+    """Log how each file begins, so that a changed layout is seen before it fills the rejects."""
+    for line in first_lines(landing.beginnings(entity), count).toLocalIterator():
+        log.info("%s:%d: %s", line.file_name, line.line_no, line.raw_line)
 
 
 def load_lines(

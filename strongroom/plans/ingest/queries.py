@@ -52,7 +52,7 @@ def ingest_messenger_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_group_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the group log, generating an id for each event, and return its staging table."""
-    return _staged(spark, data_dir, GROUP_LOG)
+    return _records(_ingested(spark, data_dir, GROUP_LOG), GROUP_LOG)
 
 
 def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,14 @@ def _ingested(spark: SparkSession, data_dir: str, *entities: Entity) -> Warehous
 
 
 def _staged(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    warehouse = _ingested(spark, data_dir, entity)
+    """Like ``_ingested`` for one entity, without the preview and the load report."""
+    warehouse = Warehouse.temporary(spark)
+    lines = Landing.from_archives(spark, data_dir, [entity]).lines(entity)
+    load_lines(warehouse, entity, lines, _ARCHIVE_BATCH, now())
+    return _records(warehouse, entity)
+
+
+def _records(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return warehouse.table(entity.staging_table).read().select(*entity.record_columns)
 
 

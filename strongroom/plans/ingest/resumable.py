@@ -7,7 +7,7 @@ that were written before the stop are kept and the missing ones are added.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -19,9 +19,9 @@ from strongroom.functions.times import instant, now
 from strongroom.model.entities import ENTITIES, Entity
 from strongroom.model.tables import STRING, TIMESTAMP, TableSpec
 from strongroom.operators.rows import union_all
-from strongroom.plans.ingest.load import load_files
-from strongroom.sources.extracts import Landing, file_name_of
-from strongroom.sources.warehouse import Table, Warehouse
+from strongroom.plans.ingest.load import load_lines
+from strongroom.sources.extracts import Landing, extract_name
+from strongroom.sources.warehouse import Table, Warehouse, batch_name
 
 _LEDGER_COLUMNS = {"source_file": STRING, "file_name": STRING, "batch_dt": TIMESTAMP}
 
@@ -40,57 +40,53 @@ def ingest_new_files(
     entities: Iterable[Entity] = ENTITIES,
     max_files: int | None = None,
 ) -> None:
-    """Load the landed files that no earlier run has loaded.
+    """Load the landed files that no earlier run has loaded, as one delivery.
 
     With ``max_files`` the run stops after that many new files of each entity, taken by name, and
     leaves the rest to the next run.
     """
+    batch_dt = now()
 
     def ingest_entity(entity: Entity) -> None:
         started, finished = started_files(warehouse, entity), finished_files(warehouse, entity)
-        new_files = _new_files(landing, started, entity, max_files)
-        if not new_files.isEmpty():
-            batch = f"files{len(started.batches()) + 1}"
-            started.append(new_files.withColumn("batch_dt", instant(now())).coalesce(1), batch)
+        if new := _new_files(landing.files(entity), started, max_files):
+            listing = pa.table({"source_file": list(new), "file_name": list(new.values())})
+            record = warehouse.spark.createDataFrame(listing).coalesce(1)
+            started.append(record.withColumn("batch_dt", instant(batch_dt)), batch_name(batch_dt))
 
-        for batch in started.batches()[len(finished.batches()) :]:
+        for batch in sorted(set(started.batches()) - set(finished.batches())):
             record = started.read_batch(batch)
             taken = record.collect()
-            uris = [file.source_file for file in taken]
-            load_files(landing, warehouse, entity, uris, batch, taken[0].batch_dt)
+            lines = landing.lines_of(file.source_file for file in taken)
+            load_lines(warehouse, entity, lines, batch, taken[0].batch_dt)
             finished.append(record, batch)
 
     run_together(warehouse.spark, [partial(ingest_entity, entity) for entity in entities])
 
 
-def rows_by_file(warehouse: Warehouse, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
-    """How many rows of each landed file are stored in staging and how many in the rejects."""
-
-    def origins(entity: Entity, spec: TableSpec, loaded: bool) -> DataFrame:
-        tags = {"entity": F.lit(entity.name), "loaded": F.lit(loaded)}
-        return warehouse.table(spec).read().select("source_file").withColumns(tags)
-
-    rows = union_all(
-        origins(entity, spec, loaded)
+def rows_by_file(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """How many rows of each finished file are stored in staging and how many in the rejects."""
+    finished = union_all(
+        finished_files(warehouse, entity).read().withColumn("entity", F.lit(entity.name))
         for entity in entities
-        for spec, loaded in ((entity.staging_table, True), (entity.rejects_table, False))
     )
-    per_part = rows.groupBy("entity", "source_file").agg(
-        F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected")
+    outcomes = ("rows_loaded", "rows_rejected")
+    stored = union_all(
+        warehouse.table(spec).read().selectExpr("source_file", f"true as {name}")
+        for entity in entities
+        for name, spec in zip(outcomes, (entity.staging_table, entity.rejects_table), strict=True)
     )
-    return per_part.groupBy("entity", file_name_of("source_file").alias("file_name")).agg(
-        F.sum("loaded").alias("rows_loaded"), F.sum("rejected").alias("rows_rejected")
+    parts = stored.groupBy("source_file").agg(*(F.count(name).alias(name) for name in outcomes))
+    return (
+        finished.join(parts, "source_file", "left")
+        .groupBy("entity", "file_name")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in outcomes))
     )
 
 
-def _new_files(landing: Landing, started: Table, entity: Entity, most: int | None) -> DataFrame:
-    listing = pa.table({"source_file": pa.array(landing.files(entity), pa.string())})
-    new = (
-        landing.spark.createDataFrame(listing)
-        .join(started.read(), "source_file", "left_anti")
-        .withColumn("file_name", file_name_of("source_file"))
-    )
-    if most is None:
-        return new
-    first_names = new.select("file_name").distinct().orderBy("file_name").limit(most)
-    return new.join(first_names, "file_name", "left_semi")
+def _new_files(landed: list[str], started: Table, most: int | None) -> dict[str, str]:
+    """The name of the extract by the URI of each file that is to be loaded."""
+    taken = {file.source_file for file in started.read().collect()}
+    names = {uri: extract_name(uri) for uri in landed if uri not in taken}
+    first_names = set(sorted(set(names.values()))[:most])
+    return {uri: name for uri, name in names.items() if name in first_names}

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from strongroom.functions.keys import hub_key
+from strongroom.operators.skew import scattering
+from strongroom.sources.scratch import materialize
 
 SEGMENT = "segment"
 
@@ -27,9 +29,8 @@ def write_segments(rows: DataFrame, folder: str, key: str, segments: int) -> Non
     """
     if segments < 2:
         raise ValueError(f"A segmented table needs at least 2 segments, not {segments}.")
-    # Lets the rows of one key fall into several ranges, without changing the order of the keys.
-    tie_breaker = F.hash(*rows.columns, F.spark_partition_id())
-    placed = rows.withColumns({SEGMENT: segment_of(key, segments), "_tie": tie_breaker})
+    # The last sort column lets the rows of one key fall into several ranges.
+    placed = rows.withColumns({SEGMENT: segment_of(key, segments), "_tie": scattering(rows)})
     placed.orderBy(SEGMENT, key, "_tie").drop("_tie").write.partitionBy(SEGMENT).parquet(folder)
 
 
@@ -49,4 +50,5 @@ def read_segments(spark: SparkSession, folder: str, schema: StructType) -> DataF
     files = rows.groupBy(SEGMENT, "_file").count().withColumn("_rows_before", rows_before)
 
     row_no = F.expr("_rows_before + _index + 1").alias("row_no")
-    return rows.join(files, [SEGMENT, "_file"]).select(*stored.columns, row_no)
+    # Once the list is written, Spark knows its size and need not shuffle the rows to join it.
+    return rows.join(materialize(files), [SEGMENT, "_file"]).select(*stored.columns, row_no)

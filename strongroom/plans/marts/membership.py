@@ -13,12 +13,10 @@ from strongroom.functions.times import month_of
 from strongroom.model.entities import ADD, CREATE, DIALOGS, GROUP_LOG, LEAVE
 from strongroom.operators.rows import union_all
 from strongroom.operators.running import max_of, sum_of, with_totals_before
-from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
+from strongroom.plans.facts import PAIR
 from strongroom.sources.staging import Staging
 
-PAIR = ["user_id", "group_id"]
-
 _LAST_EVENTS = {"last_entered": max_of("entered_dt"), "last_left": max_of("left_dt")}
 
 
@@ -94,23 +92,16 @@ def posts_by_outsiders(staging: Staging) -> DataFrame:
     Posts and events are laid on one timeline per user and group, so each post reads the state
     before it and is never paired with the events one by one.
     """
-    posts = facts.with_message_time(staging, facts.posts(staging)).dropna()
+    posts = facts.posts(staging).dropna()
     events = membership_events(staging.group_log).distinct()
     timeline = union_all([posts, events.withColumnRenamed("datetime", "message_ts")])
-    hot = staging.hot_keys(GROUP_LOG, *PAIR)
-    hot |= staging.hot_keys(DIALOGS, "message_from", "message_group")
+    hot = facts.hot(staging, GROUP_LOG, *PAIR) | facts.hot(staging, DIALOGS, *PAIR)
     # Events have no message id, which puts them before the posts of the same instant.
     order = ["message_ts", F.asc_nulls_first("message_id")]
     traced = with_totals_before(timeline, PAIR, order, _LAST_EVENTS, hot)
 
     outside = traced.where(F.isnotnull("message_id") & ~is_inside(*_LAST_EVENTS))
-    known = salted_join(
-        facts.of_known_senders(staging, outside.select(*posts.columns, "last_left")),
-        facts.group_ids(staging),
-        "group_id",
-        "left_semi",
-        staging.hot_keys(DIALOGS, "message_group"),
-    )
+    known = facts.of_known_members(staging, outside.select(*posts.columns, "last_left"), DIALOGS)
     reason = F.when(F.isnull("last_left"), "not_joined").otherwise("after_leaving")
     return known.select(
         "message_id",

@@ -23,22 +23,24 @@ def wide_groups(staging: Staging) -> DataFrame:
     Every measure is aggregated to one row per group before it is joined.
     """
     members = (
-        facts.memberships(staging)
+        facts.of_known_users(staging, facts.memberships(staging))
         .groupBy("group_id")
         .agg(F.count("*").alias("members"), F.count_if("added").alias("added_users"))
     )
     messages = (
-        facts.with_message_time(staging, facts.message_groups(staging))
+        facts.group_senders(staging)
         .groupBy("group_id")
-        .agg(F.count("*").alias("messages"), F.max("message_ts").alias("last_message_ts"))
+        .agg(
+            F.sum("credited").alias("messages"),
+            F.count("known").alias("posters"),
+            F.max("last_message_ts").alias("last_message_ts"),
+        )
     )
-    posting = facts.posts(staging).select("user_id", "group_id").distinct()
-    posters = _count_by(facts.of_known_senders(staging, posting), "group_id", "posters")
 
     state = ["group_id", "admin_id", "group_name", "is_private", "registration_dt"]
     counts = ["members", "added_users", "messages", "posters"]
     mart = group_states(staging)
-    for measures in (members, messages, posters):
+    for measures in (members, messages):
         mart = mart.join(measures, "group_id", "left")
     return mart.fillna(0, counts).select(*state, *counts, "last_message_ts")
 
@@ -48,10 +50,11 @@ def wide_users(staging: Staging) -> DataFrame:
 
     Every measure is aggregated to one row per user before it is joined.
     """
+    added = facts.of_known_groups(staging, facts.additions(staging).select(*facts.PAIR))
     administered = staging.groups.selectExpr("id", "admin_id as user_id").distinct()
-    received = staging.dialogs.selectExpr("message_id", "message_to as user_id").distinct()
+    received = staging.dialogs.selectExpr("message_id", "message_to as user_id").dropna().distinct()
     sent = (
-        facts.with_message_time(staging, facts.message_senders(staging))
+        facts.messages(staging, "user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("messages_sent"), F.max("message_ts").alias("last_message_ts"))
     )
@@ -65,9 +68,9 @@ def wide_users(staging: Staging) -> DataFrame:
         F.min("registration_dt").alias("registration_dt"),
     )
     for measures in (
-        _count_by(facts.additions(staging), "user_id", "groups_added"),
-        _count_by(administered, "user_id", "groups_administered"),
-        _count_by(received, "user_id", "messages_received"),
+        _count_per_user(added, "groups_added"),
+        _count_per_user(administered, "groups_administered"),
+        _count_per_user(received, "messages_received"),
         sent,
     ):
         mart = mart.join(measures, "user_id", "left")
@@ -81,16 +84,14 @@ def wide_messages(staging: Staging) -> DataFrame:
 
     Later deliveries never change a row, so reports built on it can be reproduced.
     """
-    # The greatest age belongs to the earliest delivery.
-    aged = staging.dialogs.withColumn("age", instant(datetime(2000, 1, 1)) - F.col("batch_dt"))
+    # Counting time backwards makes the earliest delivery the greatest.
+    earliness = instant(datetime(2000, 1, 1)) - F.col("batch_dt")
+    rows = staging.dialogs.withColumns({"earliness": earliness, "load_dt": F.col("batch_dt")})
     columns = ["load_dt", "message_ts", "message_from", "message_group"]
-    first = greatest_row(
-        aged.withColumnRenamed("batch_dt", "load_dt"), ["message_id"], ["age", *columns]
-    )
+    mart = greatest_row(rows, ["message_id"], ["earliness", *columns]).drop("earliness")
 
     sender = {"country": "sender_country", "age": "sender_age"}
     group = {"group_name": "group_name", "is_private": "group_is_private"}
-    mart = first.drop("age")
     mart = _with_attributes_as_of(mart, staging, "message_from", staging.users, sender)
     mart = _with_attributes_as_of(mart, staging, "message_group", staging.groups, group)
     return mart.select("message_id", *columns, *sender.values(), *group.values())
@@ -115,5 +116,5 @@ def _with_attributes_as_of(
     return salted_join(messages, versions, key, "left", hot, in_force).drop("batch_dt", "next_dt")
 
 
-def _count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias(name))
+def _count_per_user(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.count("*").alias(name))

@@ -1,7 +1,7 @@
 """Predicting whether a newly added user will post in the group within 30 days.
 
 The features are what could be known at the moment of the addition: the first delivered profiles,
-the event itself, and how active the user and the group had been until then.
+the event itself, and how active the user and the group had been until the day before.
 """
 
 from __future__ import annotations
@@ -10,39 +10,35 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.times import shifted
-from strongroom.model.entities import ADD, DIALOGS, GROUP_LOG, MAX_PLAUSIBLE_AGE
+from strongroom.functions.times import day_of, shifted
+from strongroom.model.entities import MAX_PLAUSIBLE_AGE
 from strongroom.operators.rows import union_all
-from strongroom.operators.running import sum_of, with_totals_before
 from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.plans import facts
+from strongroom.plans.facts import PAIR
 from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 
 CONVERSION_WINDOW = timedelta(days=30)
 
-_PAIR = ["user_id", "group_id"]
+_ACTIVITIES = ("additions", "first_posts", "messages")
 
 
 def build_examples(staging: Staging) -> DataFrame:
     """Each known user's first timed addition to a known group, with ``label`` and ``features``."""
     additions = materialize(_labelled_additions(staging))
-    sides = (
-        ("user", "message_from", facts.message_senders, staging.users, "age"),
-        ("group", "message_group", facts.message_groups, staging.groups, "is_private"),
-    )
+    sides = (("user", staging.users, "age"), ("group", staging.groups, "is_private"))
     examples = additions
-    for side, dialog_column, messages_of, profiles, attribute in sides:
+    for side, profiles, attribute in sides:
         key = f"{side}_id"
-        hot = staging.hot_keys(GROUP_LOG, key)
-        examples = salted_join(examples, _first_delivered(profiles, key, attribute), key, hot=hot)
-        messages = facts.with_message_time(staging, messages_of(staging)).dropna()
-        hot |= staging.hot_keys(DIALOGS, dialog_column)
-        examples = _with_earlier_activity(examples, additions, messages, side, hot)
-    return materialize(examples.select(*_PAIR, "added_dt", "label", _features().alias("features")))
+        past = _earlier_activity(additions, facts.messages(staging, key), side)
+        past = past.join(_first_delivered(profiles, key, attribute), key)
+        hot = HotKeys(additions.select(key, "day"))
+        examples = salted_join(examples, past, [key, "day"], hot=hot)
+    return materialize(examples.select(*PAIR, "added_dt", "label", _features().alias("features")))
 
 
 def train(examples: DataFrame, model_path: str) -> None:
@@ -58,26 +54,23 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
     rows = examples.withColumn("features", array_to_vector(F.col("features")))
     scored = LogisticRegressionModel.load(model_path).transform(rows)
     probability = F.get(vector_to_array(F.col("probability")), 1).alias("score")
-    return scored.select(*_PAIR, "added_dt", "label", probability)
+    return scored.select(*PAIR, "added_dt", "label", probability)
 
 
 def _labelled_additions(staging: Staging) -> DataFrame:
-    adds = staging.group_log.where((F.col("event") == ADD) & F.isnotnull("datetime"))
-    first = adds.groupBy(*_PAIR).agg(
+    adds = facts.add_events(staging).dropna(subset="datetime")
+    first = adds.groupBy(*PAIR).agg(
         F.min("datetime").alias("added_dt"),
         F.min(F.when(F.expr("user_id_from != user_id"), F.col("datetime"))).alias("invited_dt"),
     )
-    first_posts = facts.additions_with_posts(staging).drop("added_dt")
     in_time = F.col("first_post_ts") <= shifted("added_dt", CONVERSION_WINDOW)
-    return (
-        facts.of_known_members(staging, first)
-        .join(first_posts, _PAIR, "left")
-        .select(
-            *_PAIR,
-            "added_dt",
-            F.equal_null("invited_dt", "added_dt").alias("invited"),
-            F.coalesce(in_time, F.lit(False)).alias("label"),
-        )
+    return facts.with_first_posts(staging, first).select(
+        *PAIR,
+        "added_dt",
+        "first_post_ts",
+        day_of("added_dt").alias("day"),
+        F.equal_null("invited_dt", "added_dt").alias("invited"),
+        F.coalesce(in_time, F.lit(False)).alias("label"),
     )
 
 
@@ -86,35 +79,26 @@ def _first_delivered(staged: DataFrame, key: str, attribute: str) -> DataFrame:
     return staged.groupBy("id").agg(first).toDF(key, attribute)
 
 
-def _with_earlier_activity(
-    examples: DataFrame, additions: DataFrame, messages: DataFrame, side: str, hot: HotKeys
-) -> DataFrame:
-    """Add how many additions and messages the user or group had strictly before each example."""
+def _earlier_activity(additions: DataFrame, messages: DataFrame, side: str) -> DataFrame:
+    """For each day on which a user or group has an addition, its activity on all earlier days."""
     key = f"{side}_id"
-    timeline = union_all(
-        [
-            examples.selectExpr("*", "added_dt as at", "false as is_activity"),
-            additions.selectExpr(*_PAIR, "added_dt as at", "true as is_activity", "1 as addition"),
-            messages.selectExpr(
-                key, "message_id", "message_ts as at", "true as is_activity", "1 as message"
-            ),
-        ]
+    timed = ((additions, "added_dt"), (additions, "first_post_ts"), (messages, "message_ts"))
+    events = union_all(
+        rows.select(key, day_of(time).alias("day"), F.lit(True).alias(activity)).dropna()
+        for activity, (rows, time) in zip(_ACTIVITIES, timed, strict=True)
     )
-    counts = {f"{side}_additions": sum_of("addition"), f"{side}_messages": sum_of("message")}
-    order = ["at", "is_activity", "message_id", *_PAIR]
-    traced = with_totals_before(timeline, [key], order, counts, hot)
-    return traced.where("not is_activity").select(*examples.columns, *counts)
+    daily = events.groupBy(key, "day").agg(*(F.count(name).alias(name) for name in _ACTIVITIES))
+    # One row per day, however busy the user or group.
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {f"{side}_{name}": F.sum(name).over(before) for name in _ACTIVITIES}
+    return daily.withColumns(totals).where("additions > 0").select(key, "day", *totals)
 
 
 def _features() -> Column:
-    counts = ("user_additions", "user_messages", "group_additions", "group_messages")
     age = F.when(F.col("age").between(0, MAX_PLAUSIBLE_AGE), F.col("age"))
-    features = [
-        F.col("invited"),
-        F.col("is_private"),
-        age,
-        F.isnull(age),
-        F.isnull("user_messages"),
-        *(F.log1p(name) for name in counts),
-    ]
+    features = [F.col("invited"), F.col("is_private"), age, F.isnull(age)]
+    for side in ("user", "group"):
+        counts = [F.zeroifnull(f"{side}_{name}") for name in _ACTIVITIES]
+        additions, first_posts, messages = counts
+        features += [*map(F.log1p, counts), messages == 0, (first_posts + 1) / (additions + 3)]
     return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))

@@ -39,9 +39,10 @@ def predict_member_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of ten groups to suggest to each user, learned from the years before 2024."""
-    additions = facts.additions(Staging.in_folder(spark, data_dir))
-    past = additions.where(F.col("added_dt") < instant(PREDICT_FROM))
-    return Warehouse.temporary(spark).publish("group_suggestions", suggest_groups(past))
+    staging = Staging.in_folder(spark, data_dir)
+    past = facts.additions(staging).where(F.col("added_dt") < instant(PREDICT_FROM))
+    suggestions = suggest_groups(facts.of_known_members(staging, past))
+    return Warehouse.temporary(spark).publish("group_suggestions", suggestions)
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strongroom.operators.overlap import top_overlaps
 from strongroom.operators.rows import top_per_key, union_all
 from strongroom.operators.running import sum_of, with_overall_totals_before, with_totals_before
-from strongroom.operators.skew import find_hot_keys, salted_join
+from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.scratch import materialize
 
 SUGGESTIONS = 10
@@ -56,7 +56,7 @@ def _through_neighbours(own: DataFrame, sizes: DataFrame) -> DataFrame:
         .join(sizes, "group_id")
         .selectExpr("group_id", "other_id", f"shared / (size + {SHRINKAGE}) as score")
     )
-    reached = salted_join(own, neighbours, "group_id", hot=find_hot_keys(own.select("group_id")))
+    reached = salted_join(own, materialize(neighbours), "group_id")
     return reached.selectExpr("user_id", "other_id as group_id", "score")
 
 
@@ -64,11 +64,13 @@ def _through_popularity(own: DataFrame, sizes: DataFrame, count: int) -> DataFra
     """The largest groups: ``count`` for each user, and one more for each group they are in."""
     one_each = sum_of(F.lit(1))
     chart = with_overall_totals_before(sizes, [F.desc("size"), "group_id"], {"larger": one_each})
-    chart = chart.select("group_id", (F.zeroifnull("larger") + 1).alias("place"))
+    chart = materialize(chart.select("group_id", (F.zeroifnull("larger") + 1).alias("place")))
 
-    numbered = with_totals_before(own, ["user_id"], ["group_id"], {"earlier": one_each})
+    hot_users = HotKeys(own.select("user_id"))
+    numbered = with_totals_before(own, ["user_id"], ["group_id"], {"earlier": one_each}, hot_users)
     last_place = F.zeroifnull("earlier") + count + 1
     first_place = F.when(F.isnull("earlier"), 1).otherwise(last_place)
-    places = numbered.select("user_id", F.explode(F.sequence(first_place, last_place)).alias("place"))
+    place = F.explode(F.sequence(first_place, last_place)).alias("place")
+    places = materialize(numbered.drop("group_id")).select("user_id", place)
     score = (POPULARITY_SCORE / F.col("place")).alias("score")
     return salted_join(places, chart, "place").select("user_id", "group_id", score)

@@ -20,13 +20,14 @@ BEHAVIOUR = ["groups_added", "invitees", "group_posts", "direct_messages"]
 
 def behaviour_counts(staging: Staging) -> DataFrame:
     """Each known user's groups, invitees, group posts and direct messages."""
+    added = facts.of_known_groups(staging, facts.additions(staging).select(*facts.PAIR))
     invited = facts.invitations(staging).select("inviter_id", "user_id").distinct()
     sent = staging.dialogs.selectExpr(
         "message_from", "message_id", "message_group is null as direct"
     ).distinct()
     tallies = union_all(
         [
-            facts.additions(staging).selectExpr("user_id", "1 as groups_added"),
+            added.selectExpr("user_id", "1 as groups_added"),
             invited.selectExpr("inviter_id as user_id", "1 as invitees"),
             sent.selectExpr(
                 "message_from as user_id",

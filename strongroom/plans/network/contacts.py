@@ -21,15 +21,10 @@ def communities(staging: Staging) -> DataFrame:
 
     Contacts have written to each other. A one-way message, as from a service account, is no tie.
     """
-    directions = _direct_messages(staging).selectExpr(
-        "least(src, dst) as low", "greatest(src, dst) as high", "src < dst as upward"
-    )
-    both_ways = (F.bool_or("upward") & ~F.bool_and("upward")).alias("both_ways")
-    mutual = directions.groupBy("low", "high").agg(both_ways).where("both_ways")
-    # Each of two contacts is a sender, so only the hot senders can have many contacts.
-    contacts = materialize(
-        _between_known_users(staging, mutual.selectExpr("low as src", "high as dst"), "message_from")
-    )
+    written = _direct_messages(staging).select("src", "dst").distinct()
+    written = _between_known_users(staging, written)
+    directions = written.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).count()
+    contacts = materialize(directions.where("count = 2").drop("count").toDF("src", "dst"))
 
     labels = connected_components(contacts)
     summaries = labels.groupBy("component").agg(
@@ -54,7 +49,7 @@ def influence(staging: Staging, iterations: int = INFLUENCE_ITERATIONS) -> DataF
     """Each known user's PageRank, an edge weighing the direct messages sent along it."""
     messages = F.count_distinct("message_id").alias("weight")
     edges = _direct_messages(staging).groupBy("src", "dst").agg(messages)
-    known_edges = _between_known_users(staging, edges, "message_to")
+    known_edges = _between_known_users(staging, edges)
     scores = page_rank(facts.user_ids(staging, "node"), known_edges, iterations, DAMPING)
     return scores.withColumnRenamed("node", "user_id")
 
@@ -64,9 +59,8 @@ def _direct_messages(staging: Staging) -> DataFrame:
     return direct.selectExpr("message_id", "message_from as src", "message_to as dst")
 
 
-def _between_known_users(staging: Staging, edges: DataFrame, dst_column: str) -> DataFrame:
-    """The edges between known users; ``dst_column`` is where their ``dst`` occurs in dialogs."""
-    for end, column in (("src", "message_from"), ("dst", dst_column)):
+def _between_known_users(staging: Staging, edges: DataFrame) -> DataFrame:
+    for end, column in (("src", "message_from"), ("dst", "message_to")):
         hot = staging.hot_keys(DIALOGS, column)
         edges = salted_join(edges, facts.user_ids(staging, end), end, "left_semi", hot)
     return edges

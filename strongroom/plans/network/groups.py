@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strongroom.model.entities import ADD, CREATE
 from strongroom.operators.graphs import forest_roots
 from strongroom.operators.overlap import top_overlaps
-from strongroom.operators.skew import find_hot_keys, salted_join
+from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
 from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
@@ -30,15 +30,13 @@ def invitation_trees(staging: Staging) -> DataFrame:
     )
 
     inviters = entries.selectExpr("group_id", "user_id as user_id_from", "datetime as inviter_dt")
-    nodes = materialize(
-        salted_join(entries, inviters, ["group_id", "user_id_from"], "left").selectExpr(
-            "group_id", "user_id as node", "if(inviter_dt < datetime, user_id_from, null) as parent"
-        )
+    nodes = salted_join(entries, inviters, ["group_id", "user_id_from"], "left").selectExpr(
+        "group_id", "user_id as node", "if(inviter_dt < datetime, user_id_from, null) as parent"
     )
 
     rooted = forest_roots(nodes, ["group_id"])
     sizes = rooted.groupBy("group_id", "root").agg(F.count("*").alias("chain_size"))
-    chains = salted_join(rooted, sizes, ["group_id", "root"]).join(nodes, ["group_id", "node"])
+    chains = salted_join(rooted, sizes, ["group_id", "root"])
     names = {"node": "user_id", "parent": "parent_id", "root": "root_id"}
     return chains.withColumnsRenamed(names).select(
         "group_id", *names.values(), "depth", "chain_size"
@@ -47,14 +45,12 @@ def invitation_trees(staging: Staging) -> DataFrame:
 
 def closest_audiences(staging: Staging, count: int = CLOSEST_GROUPS) -> DataFrame:
     """For each group, the groups with most members in common, and their Jaccard overlap."""
-    members = materialize(
-        facts.memberships(staging).selectExpr("group_id as set_id", "user_id as member_id")
-    )
+    known = facts.of_known_members(staging, facts.memberships(staging).drop("added"))
+    members = materialize(known.selectExpr("group_id as set_id", "user_id as member_id"))
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     closest = materialize(top_overlaps(members, count))
     # A giant group is among the closest of nearly every other.
-    hot = find_hot_keys(closest.select("other_id"))
-    sized = salted_join(closest, sizes.toDF("other_id", "other_size"), "other_id", hot=hot)
+    sized = salted_join(closest, sizes.toDF("other_id", "other_size"), "other_id")
     return sized.join(sizes, "set_id").selectExpr(
         "set_id as group_id",
         "other_id as other_group_id",

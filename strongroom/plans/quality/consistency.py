@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, Entity
 from strongroom.model.vault import H_DIALOGS, H_GROUPS, L_GROUPS_DIALOGS, S_DIALOG_INFO
+from strongroom.operators.records import fold_records
 from strongroom.operators.rows import union_all
-from strongroom.operators.skew import find_hot_keys, salted_join
+from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
-from strongroom.plans.vault.readback import with_business_key
+from strongroom.plans.vault.readback import with_business_keys
 from strongroom.plans.vault.rows import VaultTables
 from strongroom.sources.staging import Staging
 
@@ -20,12 +21,9 @@ def rebuild_dialogs(vault: VaultTables) -> DataFrame:
     key = H_DIALOGS.hash_key
     details = vault[S_DIALOG_INFO].select(key, *S_DIALOG_INFO.attributes)
     messages = vault[H_DIALOGS].select(key, "message_id", "message_ts")
-    links = vault[L_GROUPS_DIALOGS].select(key, H_GROUPS.hash_key)
-    groups = with_business_key(vault, links, H_GROUPS).selectExpr(key, "group_id as message_group")
-
-    placed = messages.join(groups, key, "left")
-    rebuilt = salted_join(details, placed, key, hot=find_hot_keys(details.select(key)))
-    return rebuilt.select(*DIALOGS.field_names)
+    links = with_business_keys(vault, L_GROUPS_DIALOGS, [H_GROUPS])
+    placed = messages.join(links.selectExpr(key, "group_id as message_group"), key, "left")
+    return salted_join(details, placed, key).select(*DIALOGS.field_names)
 
 
 def dialog_differences(staging: Staging, vault: VaultTables) -> DataFrame:
@@ -77,6 +75,5 @@ def _dated_records(staging: Staging, entity: Entity, parent_column: str) -> Data
     rows = staging[entity].select(*columns).toDF("record_id", "parent_id", "record_dt")
     if entity.generates_ids:
         return rows
-    parents = rows.drop("record_dt").distinct()
-    times = rows.groupBy("record_id").agg(F.min("record_dt").alias("record_dt"))
-    return salted_join(parents, times, "record_id", hot=staging.hot_keys(entity, entity.id_column))
+    hot = staging.hot_keys(entity, entity.id_column)
+    return fold_records(rows, "record_id", "record_dt", ["parent_id"], hot).select(*rows.columns)

@@ -69,7 +69,7 @@ def _orphans_of(parent: Hub | Link, children: VaultTables, parents: VaultTables)
     """All foreign keys to one parent. Their keys meet in one aggregate, which no hot key upsets."""
 
     def keys(table: VaultTable, rows: DataFrame) -> DataFrame:
-        column = parent.hash_key if isinstance(table, Link) else table.hash_key
+        column = parent.hash_key if table is parent else table.reference_to(parent)
         return rows.select(F.col(column).alias("key"), F.lit(table.name).alias("source"))
 
     dependents = [table for table in VAULT_TABLES if parent in table.parents]

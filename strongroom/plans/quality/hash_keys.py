@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strongroom.model.tables import BIGINT, STRING, TableSpec
 from strongroom.model.vault import HUBS, LINKS
 from strongroom.operators.rows import union_all
-from strongroom.plans.vault.rows import VaultView, link_rows
+from strongroom.plans.vault.rows import VaultView, linkable_pairs, staged_link_key
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ def derived_keys(staging: Staging) -> DataFrame:
     vault = VaultView(staging)
     hubs = {hub: vault[hub].select(hub.hash_key, hub.business_key, F.lit(None)) for hub in HUBS}
     links = {
-        link: link_rows(link, staging, vault).select(link.hash_key, *link.staged_columns)
+        link: linkable_pairs(link, staging, vault).distinct().select(staged_link_key(link), "*")
         for link in LINKS
     }
     return union_all(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import row_hash
 from strongroom.functions.times import instants
 from strongroom.model.entities import Entity
 from strongroom.model.tables import STRING
@@ -44,11 +45,16 @@ def profile_deliveries(staging: Staging, entity: Entity) -> DataFrame:
     before the previous delivery, which should therefore have brought it.
     """
     key = entity.id_column
-    variants = staging[entity].groupBy(*entity.staged_columns).count()
-    delivered = variants.groupBy(key, "batch_dt").agg(
-        F.sum("count").alias("rows"),
-        F.count("*").alias("variants"),
-        F.min(entity.time_column).alias("earliest"),
+    # Rows are told apart by a hash, so that their text is not shuffled.
+    content = row_hash(entity.field_names)
+    delivered = (
+        staging[entity]
+        .groupBy(key, "batch_dt")
+        .agg(
+            F.count("*").alias("rows"),
+            (F.min(content) != F.max(content)).alias("conflicts"),
+            F.min(entity.time_column).alias("earliest"),
+        )
     )
 
     is_new = F.col("batch_dt") == F.min("batch_dt").over(Window.partitionBy(key))
@@ -61,7 +67,7 @@ def profile_deliveries(staging: Staging, entity: Entity) -> DataFrame:
             F.sum("rows").alias("row_count"),
             F.count_if("is_new").alias("new_keys"),
             F.count_if(~F.col("is_new")).alias("resent_keys"),
-            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+            F.count_if("conflicts").alias("conflicting_keys"),
             F.count_if(F.col("is_new") & (F.col("earliest") < previous)).alias("late_keys"),
         )
     )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import day_of, month_of, shifted
-from strongroom.model.entities import GROUP_LOG
+from strongroom.operators.records import is_first
 from strongroom.operators.rows import top_per_key
-from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
+from strongroom.plans.facts import PAIR
+from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 
 ACTIVITY_WINDOWS = (1, 7, 30)
@@ -21,20 +22,16 @@ TOP_POSTERS = 3
 
 def posting_funnel(staging: Staging) -> DataFrame:
     """Per group, its added users and those who wrote anywhere, here, and here within a week."""
-    pair = ["user_id", "group_id"]
     in_time = F.col("first_post_ts") <= shifted("added_dt", timedelta(weeks=1))
-    posters = facts.additions_with_posts(staging).select(
-        *pair, F.lit(True).alias("posted"), in_time.alias("posted_in_time")
-    )
-    added = facts.additions(staging).join(posters, pair, "left")
-    hot_users = staging.hot_keys(GROUP_LOG, "user_id")
-    funnel = salted_join(added, facts.writers(staging), "user_id", "left", hot_users)
-    return funnel.groupBy("group_id").agg(
+    added = facts.with_first_posts(staging, facts.additions(staging))
+    funnel = facts.with_known_writers(staging, added)
+    counts = funnel.groupBy("group_id").agg(
         F.count("*").alias("added_users"),
         F.count("wrote").alias("wrote_anywhere"),
         F.count("posted").alias("posted_in_group"),
-        F.count_if("posted_in_time").alias("posted_within_week"),
+        F.count_if(in_time).alias("posted_within_week"),
     )
+    return counts.join(facts.group_ids(staging), "group_id")
 
 
 def retention_by_cohort(staging: Staging) -> DataFrame:
@@ -43,7 +40,7 @@ def retention_by_cohort(staging: Staging) -> DataFrame:
     cohorts = cohorts.select("user_id", month_of("registration_dt").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
 
-    sent = facts.with_message_time(staging, facts.message_senders(staging))
+    sent = facts.messages(staging, "user_id")
     # One row per user and month: the busiest sender is no larger than any other from here on.
     active_months = sent.select("user_id", month_of("message_ts").alias("month")).distinct()
     month_offset = F.months_between("month", "cohort_month").cast("int").alias("month_offset")
@@ -69,44 +66,44 @@ def active_senders(staging: Staging, windows: Sequence[int] = ACTIVITY_WINDOWS)
     for them until their next one, which turns the distinct counts into sums that are spread over
     the calendar after aggregating, not before.
     """
-    sent = facts.with_message_time(staging, facts.message_senders(staging))
-    dated = sent.select("message_id", "user_id", day_of("message_ts").alias("day")).dropna()
-    known = facts.of_known_senders(staging, dated)
-    messages = known.groupBy("day").agg(F.count_distinct("message_id").alias("messages"))
-
+    active_days = (
+        facts.messages_of_known_senders(staging)
+        .dropna()
+        .groupBy("user_id", day_of("message_ts").alias("day"))
+        .agg(F.count_if(is_first("user_id")).alias("messages"))
+    )
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    stands_for = F.least(F.datediff(next_day, "day"), F.lit(max(windows))).alias("days")
-    active_days = known.select("user_id", "day").distinct().select("day", stands_for)
-    spans = active_days.groupBy("day", "days").count()
-
-    in_window = [
-        F.sum(F.when(F.col("days_ago") < days, F.col("count"))).alias(f"senders_{days}d")
-        for days in windows
-    ]
-    senders = (
+    spans = (
+        active_days.withColumn("days", F.least(F.datediff(next_day, "day"), F.lit(max(windows))))
+        .groupBy("day", "days")
+        .agg(F.count("*").alias("senders"), F.sum("messages").alias("messages"))
+    )
+
+    def total_of_last(days: int, column: str) -> Column:
+        return F.sum(F.when(F.col("days_ago") < days, F.col(column)))
+
+    return (
         spans.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
-        .groupBy(F.date_add("day", "days_ago").alias("day"))
-        .agg(*in_window)
+        .groupBy(F.date_add("day", "days_ago").alias("activity_date"))
+        .agg(
+            total_of_last(1, "messages").alias("messages"),
+            *(total_of_last(days, "senders").alias(f"senders_{days}d") for days in windows),
+        )
+        .dropna(subset="messages")
     )
-    return messages.join(senders, "day").withColumnRenamed("day", "activity_date")
 
 
 def most_active_posters(staging: Staging, count: int = TOP_POSTERS) -> DataFrame:
     """Each known group's busiest known senders, their share of it and whether they ran it."""
-    posted = facts.posts(staging).groupBy("group_id", "user_id").agg(F.count("*").alias("messages"))
-    top = top_per_key(
-        facts.of_known_senders(staging, posted),
-        ["group_id"],
-        [F.desc("messages"), "user_id"],
-        count,
-        "poster_rank",
-    )
-    totals = facts.message_groups(staging).groupBy("group_id").agg(F.count("*").alias("total"))
+    senders = materialize(facts.group_senders(staging))
+    busiest_first = [F.desc("messages"), "user_id"]
+    top = top_per_key(senders.where("known"), ["group_id"], busiest_first, count, "poster_rank")
+    totals = senders.groupBy("group_id").agg(F.sum("credited").alias("total"))
     admins = staging.groups.selectExpr("id as group_id", "admin_id as user_id", "true as is_admin")
     return (
-        top.join(facts.group_ids(staging), "group_id", "left_semi")
+        top.join(facts.group_ids(staging), "group_id")
         .join(totals, "group_id")
-        .join(admins.distinct(), ["group_id", "user_id"], "left")
+        .join(admins.distinct(), PAIR, "left")
         .selectExpr(
             "group_id",
             "user_id",

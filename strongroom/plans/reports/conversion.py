@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.ratios import percent
 from strongroom.model.entities import ADD
-from strongroom.model.vault import H_GROUPS, L_USER_GROUP_ACTIVITY, L_USER_MESSAGE, S_AUTH_HISTORY
+from strongroom.model.vault import (
+    H_GROUPS,
+    H_USERS,
+    L_USER_GROUP_ACTIVITY,
+    L_USER_MESSAGE,
+    S_AUTH_HISTORY,
+)
 from strongroom.operators.skew import salted_join
 from strongroom.plans.vault.rows import VaultTables
 
@@ -40,7 +46,8 @@ def with_conversion(counts: DataFrame) -> DataFrame:
 def members_with_messages(vault: VaultTables) -> DataFrame:
     """For every group that has any, its members who have written, fewest first."""
     members = vault[L_USER_GROUP_ACTIVITY].select("hk_user_id", "hk_group_id")
-    writing = salted_join(members, _writers(vault), "hk_user_id", "left_semi")
+    hot = vault.hot_parents(L_USER_GROUP_ACTIVITY, H_USERS)
+    writing = salted_join(members, _writers(vault), "hk_user_id", "left_semi", hot)
     counts = writing.groupBy("hk_group_id").agg(F.count("*").alias(WRITERS))
     return counts.join(vault[H_GROUPS], "hk_group_id").select(*_GROUP, WRITERS).orderBy(WRITERS)
 

@@ -12,6 +12,7 @@ from strongroom.operators.rows import greatest_row, top_per_key
 from strongroom.operators.running import sum_of, with_overall_totals_before
 from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
+from strongroom.plans.facts import PAIR
 from strongroom.plans.reports.conversion import (
     ADDED,
     CONVERSION,
@@ -29,14 +30,11 @@ def ranked_groups(staging: Staging) -> DataFrame:
 
     The ranks are counted on the distinct rates, so the groups themselves are never sorted.
     """
-    hot_users = staging.hot_keys(GROUP_LOG, "user_id")
-    members = salted_join(
-        facts.memberships(staging), facts.writers(staging), "user_id", "left", hot_users
-    )
+    members = facts.with_known_writers(staging, facts.memberships(staging))
     counts = members.groupBy("group_id").agg(
         F.count_if("added").alias(ADDED), F.count("wrote").alias(WRITERS)
     )
-    report = materialize(with_conversion(counts))
+    report = materialize(with_conversion(counts).join(facts.group_ids(staging), "group_id"))
 
     rated = report.withColumn("rate", F.coalesce(CONVERSION, F.lit(-1.0)))
     rates = with_overall_totals_before(
@@ -83,12 +81,12 @@ def conversion_after_each_delivery(staging: Staging, groups: int = OLDEST_GROUPS
 def conversion_by_profile(staging: Staging) -> DataFrame:
     """The share of added users who write, by current country and age band, with subtotals."""
     profiles = greatest_row(staging.users, ["id"], ["batch_dt", "country", "age"])
-    added = facts.additions(staging).select("user_id").distinct()
+    adds = facts.of_known_groups(staging, facts.add_events(staging).select(*PAIR))
     age = F.col("age")
     age_band = F.when(age.between(0, MAX_PLAUSIBLE_AGE), (age - age % 10).cast("int"))
     users = (
         profiles.select(F.col("id").alias("user_id"), "country", age_band.alias("age_band"))
-        .join(added, "user_id", "left_semi")
+        .join(adds.select("user_id").distinct(), "user_id")
         .join(facts.writers(staging), "user_id", "left")
     )
 
@@ -104,17 +102,16 @@ def conversion_by_profile(staging: Staging) -> DataFrame:
 
 def conversion_by_inviter(staging: Staging) -> DataFrame:
     """For each known inviter: whom they brought into which groups, and how many posted there."""
-    pair = ["user_id", "group_id"]
     invitations = facts.invitations(staging).where("inviter_id != user_id")
-    posters = facts.posts(staging).select(*pair).distinct().withColumn("posted", F.lit(True))
-    outcomes = salted_join(invitations, posters, pair, "left", staging.hot_keys(GROUP_LOG, *pair))
+    posters = facts.posts(staging).select(*PAIR).distinct().withColumn("posted", F.lit(True))
+    outcomes = salted_join(invitations, posters, PAIR, "left", staging.hot_keys(GROUP_LOG, *PAIR))
     inviters = outcomes.groupBy("inviter_id").agg(
         F.count("*").alias("invitations"),
         F.count_distinct("user_id").alias("invitees"),
         F.count_distinct("group_id").alias("group_count"),
         F.count("posted").alias("converted"),
     )
-    known = inviters.join(facts.user_ids(staging, "inviter_id"), "inviter_id", "left_semi")
+    known = inviters.join(facts.user_ids(staging, "inviter_id"), "inviter_id")
     return known.withColumn("conversion", percent("converted", "invitations"))
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import day_of
-from strongroom.model.entities import ADD, GROUP_LOG
+from strongroom.model.entities import ADD
 from strongroom.model.tables import BINARY, DATE, TableSpec
-from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
 from strongroom.sources.staging import Staging
 
@@ -24,9 +23,8 @@ DAILY_SENDERS = TableSpec("daily_sender_sketches", {"day": DATE, "senders": BINA
 
 def group_reach(staging: Staging) -> DataFrame:
     """Per known group, estimates of its members, its added users and its writing members."""
-    users = facts.user_ids(staging).join(facts.writers(staging), "user_id", "left")
     log = staging.group_log.select("group_id", "user_id", (F.col("event") == ADD).alias("added"))
-    rows = salted_join(log, users, "user_id", hot=staging.hot_keys(GROUP_LOG, "user_id"))
+    rows = facts.with_known_writers(staging, log)
 
     user = F.col("user_id")
     counted = {
@@ -37,7 +35,7 @@ def group_reach(staging: Staging) -> DataFrame:
     estimates = rows.groupBy("group_id").agg(
         *(F.theta_sketch_estimate(_sketch(ids)).alias(name) for name, ids in counted.items())
     )
-    return estimates.join(facts.group_ids(staging), "group_id", "left_semi")
+    return estimates.join(facts.group_ids(staging), "group_id")
 
 
 def sketch_daily_senders(dialogs: DataFrame) -> DataFrame:

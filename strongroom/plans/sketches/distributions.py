@@ -24,7 +24,8 @@ _MERGE_TASKS = 256
 
 def first_post_delays(staging: Staging) -> DataFrame:
     """By month of addition, percentiles of the seconds until the user first posts there."""
-    delays = facts.additions_with_posts(staging).select(
+    posted = facts.of_known_members(staging, facts.first_posts(staging, facts.additions(staging)))
+    delays = posted.select(
         month_of("added_dt").alias("add_month"),
         seconds_between("added_dt", "first_post_ts").alias("delay"),
     )

@@ -16,7 +16,6 @@ from strongroom.model.vault import (
     VAULT_TABLES,
     Hub,
     Link,
-    Satellite,
     VaultTable,
 )
 from strongroom.operators.rows import union_all
@@ -26,24 +25,19 @@ from strongroom.plans.vault.rows import VaultTables
 from strongroom.sources.staging import Staging
 
 
-def with_business_keys(vault: VaultTables, table: Link | Satellite) -> DataFrame:
-    """A link or satellite with the ids of the hub rows that it describes."""
+def with_business_keys(
+    vault: VaultTables, table: VaultTable, parents: Collection[Hub | Link] | None = None
+) -> DataFrame:
+    """A table with the ids of the hub rows that it describes, through all parents or the given."""
     rows = vault[table]
-    hubs = table.parents
-    if isinstance(table, Satellite) and isinstance(table.parent, Link):
-        hubs = table.parent.parents
-        links = vault[table.parent].withColumnRenamed(table.parent.hash_key, table.hash_key)
-        ends = links.select(table.hash_key, *(hub.hash_key for hub in hubs))
-        rows = salted_join(rows, ends, table.hash_key)
-    for hub in hubs:
-        rows = with_business_key(vault, rows, hub)
+    for parent in table.parents if parents is None else parents:
+        key = table.reference_to(parent)
+        ids = [hub.business_key for hub in parent.parents or [parent]]
+        named = with_business_keys(vault, parent).select(F.col(parent.hash_key).alias(key), *ids)
+        rows = salted_join(rows, named, key, hot=vault.hot_parents(table, parent))
     return rows
 
 
-def with_business_key(vault: VaultTables, rows: DataFrame, hub: Hub) -> DataFrame:
-    return salted_join(rows, vault[hub].select(hub.hash_key, hub.business_key), hub.hash_key)
-
-
 def table_sizes(vault: Vault, tables: Collection[VaultTable] = VAULT_TABLES) -> DataFrame:
     """Per table: its rows, its distinct hash keys and the staged rows set aside from it."""
     keys = [_named(table, vault[table].select(table.hash_key).toDF("key")) for table in tables]
@@ -87,7 +81,7 @@ def membership_account(vault: Vault, staging: Staging) -> DataFrame:
     )
     parts = [
         staging.group_log.selectExpr("group_id", "1L as log_rows"),
-        with_business_key(vault, stored, H_GROUPS),
+        stored.join(vault[H_GROUPS], H_GROUPS.hash_key),
         vault.unresolved(L_USER_GROUP_ACTIVITY).selectExpr("group_id", "1L as unresolved_rows"),
     ]
     counts = ("log_rows", "link_rows", "history_rows", "unresolved_rows")

@@ -7,7 +7,7 @@ shuffled.
 
 from __future__ import annotations
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +20,34 @@ from strongroom.model.vault import (
     LOAD_COLUMNS,
     S_ADMINS,
     S_AUTH_HISTORY,
+    VAULT_TABLES,
     End,
     Hub,
     Link,
     Satellite,
     VaultTable,
 )
-from strongroom.operators.skew import salted_join
+from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.staging import Staging
 
 
-class VaultTables(Protocol):
+class VaultTables(ABC):
     """Anything that hands out the vault's tables, stored or not."""
 
+    @abstractmethod
     def __getitem__(self, table: VaultTable) -> DataFrame: ...
 
+    def hot_parents(self, table: Link | Satellite, parent: Hub | Link) -> HotKeys:
+        """The hash keys of a parent that dominate a table."""
+        return HotKeys(self[table].select(table.reference_to(parent)))
 
-class VaultView:
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its own name, as it is now."""
+        for table in VAULT_TABLES:
+            self[table].createOrReplaceTempView(table.name)
+
+
+class VaultView(VaultTables):
     """The vault that one load of all of staging would give, derived on demand and not stored."""
 
     def __init__(self, staging: Staging) -> None:
@@ -49,6 +60,13 @@ class VaultView:
             self._tables[table] = offered_rows(table, self._staging, self).select(*columns)
         return self._tables[table]
 
+    def hot_parents(self, table: Link | Satellite, parent: Hub | Link) -> HotKeys:
+        """A link's are looked up in staging, which spares deriving the link twice."""
+        if not isinstance(table, Link):
+            return super().hot_parents(table, parent)
+        (column,) = (end.column for end in table.ends if end.hub is parent)
+        return HotKeys(self._staging[table.entity].select(hub_key(column)))
+
 
 def offered_rows(table: VaultTable, staging: Staging, vault: VaultTables) -> DataFrame:
     """A table's rows for these staged rows, given a vault whose parent tables are loaded."""
@@ -72,11 +90,19 @@ def hub_rows(hub: Hub, staging: Staging) -> DataFrame:
 
 
 def link_rows(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
-    """One row per distinct pair whose ends are in the hubs, with the staged ids and the keys."""
-    pairs = staging[link.entity].select(*link.staged_columns).distinct()
-    known = with_known_parents(pairs, link, staging, vault)
-    hub_keys = {end.hub.hash_key: hub_key(end.column) for end in link.ends}
-    return known.withColumns({link.hash_key: _staged_link_key(link), **hub_keys})
+    """One row per distinct pair whose ends are in the hubs.
+
+    Repeats are folded last, so the pairs are already partitioned for meeting the stored link.
+    """
+    hub_keys = [hub_key(end.column).alias(end.hub.hash_key) for end in link.ends]
+    pairs = linkable_pairs(link, staging, vault).select(*hub_keys).distinct()
+    return pairs.withColumn(link.hash_key, link_key(*(hub.hash_key for hub in link.parents)))
+
+
+def linkable_pairs(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
+    """The two ids of each staged row whose ends are in the hubs."""
+    pairs = staging[link.entity].select(*link.staged_columns)
+    return with_known_parents(pairs, link, staging, vault)
 
 
 def attribute_rows(satellite: Satellite, staging: Staging) -> DataFrame:
@@ -96,7 +122,7 @@ def admin_rows(vault: VaultTables) -> DataFrame:
     """One row per admin link, former admins included, dated from the group's registration."""
     links = vault[L_ADMINS].selectExpr("hk_l_admin_id as hk_admin_id", "hk_group_id")
     groups = vault[H_GROUPS].selectExpr("hk_group_id", "registration_dt as admin_from")
-    dated = salted_join(links, groups, "hk_group_id", "left")
+    dated = salted_join(links, groups, "hk_group_id", "left", vault.hot_parents(L_ADMINS, H_GROUPS))
     return dated.selectExpr("hk_admin_id", "true as is_admin", "admin_from")
 
 
@@ -105,9 +131,9 @@ def auth_history_rows(staging: Staging, vault: VaultTables) -> DataFrame:
     link = L_USER_GROUP_ACTIVITY
     events = staging.group_log.selectExpr(
         "user_id", "group_id", "user_id_from", "event", "datetime as event_dt"
-    ).distinct()
-    known = with_known_parents(events, link, staging, vault)
-    return known.withColumn(link.hash_key, _staged_link_key(link))
+    )
+    known = with_known_parents(events, link, staging, vault).distinct()
+    return known.withColumn(link.hash_key, staged_link_key(link))
 
 
 def unresolved_rows(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
@@ -146,5 +172,6 @@ def hub_ids(end: End, vault: VaultTables) -> DataFrame:
     return vault[end.hub].select(end.hub.business_key).toDF(end.column)
 
 
-def _staged_link_key(link: Link) -> Column:
+def staged_link_key(link: Link) -> Column:
+    """The link's hash key for the ids in a staged row."""
     return link_key(*(hub_key(column) for column in link.staged_columns))

@@ -5,10 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import partial
-from itertools import groupby
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.concurrency import run_together
@@ -17,9 +16,6 @@ from strongroom.sources import files
 from strongroom.sources.scratch import new_folder
 
 _ARCHIVE_SCHEMA = "line_id bigint, file_name string, raw_line string"
-
-# The end of the path of one part of an extract that was written by many tasks.
-_PART_OF_FILE = r"/file_name=([^/]*)/[^/]*$"
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,16 +25,14 @@ def read_archive(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     return archive.withColumnRenamed("file_name", "source_file")
 
 
-def file_name_of(uri: str) -> Column:
+def extract_name(uri: str) -> str:
     """The name of the extract that the landed file with this URI is, or is a part of."""
-    # A folder's name is escaped by ``Landing.unpack``, as a partition value and in the URI.
-    folder = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(uri, _PART_OF_FILE, 1))))
-    single = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    return (
-        F.when(~F.col(uri).rlike(_PART_OF_FILE), single)
-        .when(folder == _UNNAMED_PARTITION, "")
-        .otherwise(folder)
-    )
+    folder, file = map(unquote, uri.split("/")[-2:])
+    if not folder.startswith("file_name="):
+        return file
+    # ``Landing.unpack`` encodes the name, and Spark escapes it once more as a partition value.
+    name = unquote_plus(unquote(folder.removeprefix("file_name=")))
+    return "" if name == _UNNAMED_PARTITION else name
 
 
 class Landing:
@@ -71,47 +65,36 @@ class Landing:
         """Turn archived lines back into text files. A large one is written in ordered parts."""
         named = archived.withColumn("file_name", F.url_encode("source_file"))
         ordered = named.orderBy("file_name", "line_id").select("file_name", "raw_line")
-        ordered.write.mode("append").partitionBy("file_name").text(self._folder(entity))
+        ordered.write.mode("append").partitionBy("file_name").text(f"{self.location}/{entity.name}")
 
     def files(self, entity: Entity) -> list[str]:
-        """The URIs of the entity's files, sorted."""
-        if not files.glob(self.spark, self._pattern(entity)):
-            return []
-        return sorted(self._read([self._pattern(entity)]).inputFiles())
+        """The URIs of the entity's files, spelled as in the ``source_file`` of their lines."""
+        return [uri.replace(":///", ":/", 1) for uri in self.lines(entity).inputFiles()]
+
+    def lines(self, entity: Entity) -> DataFrame:
+        """The lines of the entity's files: ``source_file``, a null ``line_id``, ``raw_line``."""
+        return _as_lines(self._read_all(entity))
 
-    def lines(self, uris: Iterable[str]) -> DataFrame:
-        """The lines of these files: ``source_file``, a null ``line_id`` and ``raw_line``."""
+    def lines_of(self, uris: Iterable[str]) -> DataFrame:
+        """Like ``lines``, for some of the ``files``."""
         return _as_lines(self._read([_literal_path(uri) for uri in uris]))
 
+    def beginnings(self, entity: Entity) -> DataFrame:
+        """The lines in the first block of each file, with a ``line_id`` that ascends in it."""
+        first_blocks = self._read_all(entity).where("_metadata.file_block_start = 0")
+        return _as_lines(first_blocks).withColumn("line_id", F.monotonically_increasing_id())
+
     def stream(self, entity: Entity) -> DataFrame:
         """The lines of the entity's files as they land."""
         reader = self.spark.readStream.options(**self._options, **files.STREAM_OPTIONS)
         return _as_lines(reader.text(self._pattern(entity)))
 
-    def first_lines(self, uris: Iterable[str], count: int) -> dict[str, list[str]]:
-        """The first lines of each extract by its path. Only the start of each is read."""
-
-        def extract_of(uri: str) -> str:
-            return unquote(uri.rpartition("/")[0] if re.search(_PART_OF_FILE, uri) else uri)
-
-        def head(parts: list[str]) -> list[str]:
-            lines: list[str] = []
-            for part in parts:
-                rows = self._read([_literal_path(part)]).take(count - len(lines))
-                lines += [row.value for row in rows]
-                if len(lines) == count:
-                    break
-            return lines
-
-        extracts = {path: list(parts) for path, parts in groupby(sorted(uris), extract_of)}
-        heads = run_together(self.spark, [partial(head, parts) for parts in extracts.values()])
-        return dict(zip(extracts, heads, strict=True))
-
-    def _folder(self, entity: Entity) -> str:
-        return f"{self.location}/{entity.name}"
-
     def _pattern(self, entity: Entity) -> str:
-        return f"{self._folder(entity)}*"
+        return f"{self.location}/{entity.name}*"
+
+    def _read_all(self, entity: Entity) -> DataFrame:
+        pattern = self._pattern(entity)
+        return self._read([pattern] if files.glob(self.spark, pattern) else [])
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.options(**self._options).text(paths)

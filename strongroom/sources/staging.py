@@ -13,7 +13,7 @@ from strongroom.functions.times import instant
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS, Entity
 from strongroom.model.tables import schema_ddl
 from strongroom.operators.rows import union_all
-from strongroom.operators.skew import HotKeys, find_hot_keys
+from strongroom.operators.skew import HotKeys
 from strongroom.sources.files import STREAM_OPTIONS
 from strongroom.sources.warehouse import Warehouse
 
@@ -111,9 +111,7 @@ class Staging:
         Filtering or aggregating never gives a key more rows than it has here, so the answer also
         serves for rows derived from the table, and costs only a scan of the columns.
         """
-        if (entity, columns) not in self._hot_keys:
-            self._hot_keys[entity, columns] = find_hot_keys(self[entity].select(*columns))
-        return self._hot_keys[entity, columns]
+        return self._hot_keys.setdefault((entity, columns), HotKeys(self[entity].select(*columns)))
 
     def _where(self, condition: Column) -> Staging:
         return Staging(lambda entity: self[entity].where(condition))

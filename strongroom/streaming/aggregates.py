@@ -16,7 +16,8 @@ from strongroom.model.entities import ADD
 from strongroom.model.tables import BIGINT, BOOLEAN, DATE, DOUBLE, TIMESTAMP, TableSpec
 from strongroom.model.vault import H_GROUPS, H_USERS
 from strongroom.operators.rows import union_all
-from strongroom.plans.marts.membership import PAIR, is_inside, membership_events
+from strongroom.plans.facts import PAIR
+from strongroom.plans.marts.membership import is_inside, membership_events
 from strongroom.plans.reports.conversion import (
     ADDED,
     CONVERSION,

@@ -18,7 +18,7 @@ from strongroom.model.entities import ADD
 from strongroom.model.tables import BIGINT, TIMESTAMP, TableSpec
 from strongroom.operators.rows import union_all
 from strongroom.operators.running import max_of, min_of, sum_of, with_totals_before
-from strongroom.operators.skew import HotKeys, find_hot_keys, salted_join
+from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.runner import start
@@ -62,9 +62,9 @@ def start_quick_posts(
         new = events.read_batch(batch)
         touched = _by_add_day(new).select(*_ADD_DAY).distinct()
         nearby = _by_add_day(events.read_tiers_of(_days_around(new)))
-        hot = find_hot_keys(nearby.select(*_ADD_DAY))
+        hot = HotKeys(nearby.select(*_ADD_DAY))
         affected = salted_join(nearby, touched, _ADD_DAY, "left_semi", hot).distinct()
-        hot_messages = find_hot_keys(nearby.select(*_MESSAGE)) if hot else hot
+        hot_messages = HotKeys(nearby.select(*_MESSAGE)) if hot else hot
         matches.upsert(_match(affected, hot, hot_messages), batch)
 
     adds = arriving.group_log.where(F.col("event") == ADD)

@@ -8,16 +8,16 @@ import pytest
 from strongroom.session import build_session
 from strongroom.sources.warehouse import Warehouse
 from tests import made_up
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -28,11 +28,25 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that plans as for large tables: nothing is broadcast and hot keys are salted."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables that are large enough to judge estimates and models on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
@@ -43,13 +57,6 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Plan as on a cluster: no table is broadcast, and hot keys are looked for and salted."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), as_of=date(2024, 7, 1))

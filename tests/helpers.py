@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +68,5 @@ def assert_matches_definition(
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    """The physical plan; after the rows have been collected, the one that was finally run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
