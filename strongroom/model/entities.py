@@ -65,9 +65,11 @@ class Entity:
 
     @property
     def staging_table(self) -> TableSpec:
+        """Partitioned by delivery first, so that loading one does not read the others."""
         return TableSpec(
             f"stg_{self.name}",
             self.staged_columns | LINEAGE_COLUMNS,
+            partition_by=("batch_dt",),
             tier_column=self.time_column if self.tiered else None,
             sort_by=(self.id_column,),
         )

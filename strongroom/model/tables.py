@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 BIGINT = "bigint"
 BINARY = "binary"
@@ -21,6 +21,7 @@ class TableSpec:
 
     Attributes:
         columns: Spark type by column name, in stored order.
+        partition_by: Columns whose values get folders of their own.
         tier_column: The timestamp whose date tier partitions the table.
         sort_by: The order of rows inside each file.
         key: The columns that identify a row, for tables that take upserts.
@@ -29,6 +30,8 @@ class TableSpec:
 
     name: str
     columns: Mapping[str, str]
+    _: KW_ONLY
+    partition_by: tuple[str, ...] = ()
     tier_column: str | None = None
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()

@@ -1,4 +1,4 @@
-"""One delivery's whole way: extract files, staging, vault, report."""
+"""The whole way: extract files, staging, vault, report."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from strongroom.functions.times import now
 from strongroom.plans.ingest.load import ingest
+from strongroom.plans.ingest.resumable import ingest_new_files
 from strongroom.plans.reports.conversion import group_conversion
-from strongroom.plans.vault.load import Vault
+from strongroom.plans.vault.load import DEFAULT_LOAD_SRC, Vault
 from strongroom.sources.extracts import Landing
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
@@ -27,3 +28,12 @@ def load_and_report(
     vault = Vault(warehouse)
     vault.load(Staging.in_warehouse(warehouse), load_dt)
     return group_conversion(vault)
+
+
+def catch_up(landing: Landing, warehouse: Warehouse, load_src: str = DEFAULT_LOAD_SRC) -> None:
+    """Stage the files that are new, then load the deliveries that the vault lacks.
+
+    Storage tells both steps what is left to do, so this is safe to schedule and to run again.
+    """
+    ingest_new_files(landing, warehouse)
+    Vault(warehouse, load_src).backfill(Staging.in_warehouse(warehouse))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model.entities import GROUP_LOG, GROUPS, USERS, Entity
+from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS, Entity
+from strongroom.model.vault import S_DIALOG_INFO
+from strongroom.plans.history.admins import tenures
 from strongroom.plans.history.auth_events import AUTH_EVENTS, merge_events
 from strongroom.plans.history.current_groups import CURRENT_GROUPS, upsert_groups
+from strongroom.plans.history.satellite_changes import append_changes, changes_table
 from strongroom.plans.history.user_versions import USER_HISTORY, merge_profiles, point_in_time
 from strongroom.plans.history.waiting_rows import WAITING_LOG_ROWS, link_with_retries
 from strongroom.sources.staging import Staging
@@ -45,6 +49,18 @@ def user_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).publish("user_point_in_time", rows)
 
 
+def load_dialog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's text, sender and addressee, stored again only when they change."""
+    warehouse = _apply(partial(append_changes, S_DIALOG_INFO), spark, data_dir, DIALOGS)
+    versions = warehouse.table(changes_table(S_DIALOG_INFO)).read()
+    return versions.drop("hash_diff")
+
+
+def admin_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which delivery to which each user was the admin of each group."""
+    return tenures(Staging.in_folder(spark, data_dir))
+
+
 def _apply(
     step: Callable[[Warehouse, Staging, datetime], None],
     spark: SparkSession,

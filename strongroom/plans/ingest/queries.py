@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.concurrency import run_together
-from strongroom.functions.times import now
+from strongroom.functions.times import instant, now
 from strongroom.model.entities import (
     DIALOGS,
     ENTITIES,
@@ -25,6 +25,7 @@ from strongroom.plans.ingest.inspection import first_lines, truncated_text
 from strongroom.plans.ingest.load import ingest, load_lines, store_rejected
 from strongroom.plans.ingest.repair import repair_dialogs
 from strongroom.plans.ingest.resumable import ingest_new_files, rows_by_file
+from strongroom.plans.load_dates import LAST_LOAD
 from strongroom.sources.extracts import Landing, read_archive
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
@@ -85,7 +86,8 @@ def append_log_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     table = warehouse.table(GROUP_LOG.staging_table)
     no_origin = {name: F.lit(None).cast(kind) for name, kind in LINEAGE_COLUMNS.items()}
-    table.replace(Staging.in_folder(spark, data_dir).group_log.withColumns(no_origin))
+    old_rows = Staging.in_folder(spark, data_dir).group_log
+    table.replace(old_rows.withColumns(no_origin | {"batch_dt": instant(LAST_LOAD)}))
 
     lines = read_archive(spark, data_dir, GROUP_LOG)
     load_lines(warehouse, GROUP_LOG, lines, _ARCHIVE_BATCH, now())

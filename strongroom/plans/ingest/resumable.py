@@ -7,6 +7,7 @@ that were written before the stop are kept and the missing ones are added.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -25,6 +26,8 @@ from strongroom.sources.warehouse import Table, Warehouse, batch_name
 
 _LEDGER_COLUMNS = {"source_file": STRING, "file_name": STRING, "batch_dt": TIMESTAMP}
 
+log = logging.getLogger(__name__)
+
 
 def started_files(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.table(TableSpec(f"{entity.name}_started_files", _LEDGER_COLUMNS))
@@ -57,6 +60,7 @@ def ingest_new_files(
         for batch in sorted(set(started.batches()) - set(finished.batches())):
             record = started.read_batch(batch)
             taken = record.collect()
+            log.info("Staging %d files of %s as batch %s.", len(taken), entity.name, batch)
             lines = landing.lines_of(file.source_file for file in taken)
             load_lines(warehouse, entity, lines, batch, taken[0].batch_dt)
             finished.append(record, batch)

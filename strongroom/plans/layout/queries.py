@@ -76,8 +76,9 @@ def write_segmented_sorted(
 
 
 def _tiered_copy(spark: SparkSession, data_dir: str, entity: Entity) -> TieredTable:
+    sort_by = (entity.id_column,)
     spec = TableSpec(
-        entity.name, entity.staged_columns, entity.time_column, sort_by=(entity.id_column,)
+        entity.name, entity.staged_columns, tier_column=entity.time_column, sort_by=sort_by
     )
     table = Warehouse.temporary(spark, as_of=WRITTEN_ON).tiered(spec)
     table.replace(Staging.in_folder(spark, data_dir)[entity])

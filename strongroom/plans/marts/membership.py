@@ -37,8 +37,8 @@ def is_inside(last_entered: str, last_left: str) -> Column:
     return F.coalesce(F.col(last_entered) > F.col(last_left), F.isnotnull(last_entered))
 
 
-def transitions(staging: Staging) -> DataFrame:
-    """The instants at which a known user really joins (``joins``) or leaves a known group."""
+def event_instants(staging: Staging) -> DataFrame:
+    """Each instant with events of a known user and group, and whether they ``were_inside``."""
     instants = (
         membership_events(staging.group_log)
         .groupBy(*PAIR, "datetime")
@@ -51,8 +51,13 @@ def transitions(staging: Staging) -> DataFrame:
         _LAST_EVENTS,
         staging.hot_keys(GROUP_LOG, *PAIR),
     )
+    return traced.withColumn("were_inside", is_inside(*_LAST_EVENTS))
+
+
+def transitions(staging: Staging) -> DataFrame:
+    """The instants at which a known user really joins (``joins``) or leaves a known group."""
     joins = F.isnull("left_dt")
-    changes = traced.where(joins != is_inside(*_LAST_EVENTS))
+    changes = event_instants(staging).where(joins != F.col("were_inside"))
     return changes.select(*PAIR, "datetime", joins.alias("joins"))
 
 

@@ -24,6 +24,9 @@ SHRINKAGE = 20
 # The score of the largest group on popularity alone: enough to fill a list and to break ties.
 POPULARITY_SCORE = 0.001
 
+# Scores are added up as whole points, so that the order of the rows cannot change a rank.
+_POINTS = 10**10
+
 
 def suggest_groups(memberships: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """The best groups for each ``user_id``, learned from distinct pairs with ``group_id``.
@@ -39,8 +42,7 @@ def suggest_groups(memberships: DataFrame, count: int = SUGGESTIONS) -> DataFram
             own.withColumn("is_own", F.lit(True)),
         ]
     )
-    # Summed as decimals, so that the order of the rows cannot change a rank.
-    score = F.sum(F.col("score").cast("decimal(18, 15)")).cast("double").alias("score")
+    score = (F.sum((F.col("score") * _POINTS).cast("bigint")) / _POINTS).alias("score")
     scored = candidates.groupBy("user_id", "group_id").agg(score, F.count("is_own").alias("own"))
     best_first = [F.desc("score"), "group_id"]
     best = top_per_key(scored.where("own = 0"), ["user_id"], best_first, count, "suggestion_rank")

@@ -1,4 +1,4 @@
-"""Whether the data agrees with itself: the vault with staging, and records with registrations."""
+"""Whether the data agrees with itself: the vault with staging, and events with one another."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from strongroom.operators.records import fold_records
 from strongroom.operators.rows import union_all
 from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
+from strongroom.plans.marts.membership import event_instants
 from strongroom.plans.vault.readback import with_business_keys
 from strongroom.plans.vault.rows import VaultTables
 from strongroom.sources.staging import Staging
@@ -69,6 +70,21 @@ def timeline_violations(staging: Staging) -> DataFrame:
     return found.select("rule", "record_id", "parent_id", "record_dt", "parent_registration_dt")
 
 
+def sequence_faults(staging: Staging) -> DataFrame:
+    """The membership events that cannot follow the ones before, which shows gaps in the log.
+
+    The marts pass over such events without a word, so this is where lost leaves and adds show.
+    """
+    enters, leaves = F.isnotnull("entered_dt"), F.isnotnull("left_dt")
+    fault = (
+        F.when(enters & leaves, "enter_and_leave_at_once")
+        .when(enters & F.col("were_inside"), "enter_while_inside")
+        .when(leaves & ~F.col("were_inside"), "leave_while_outside")
+    )
+    instants = event_instants(staging).withColumns({"event_dt": F.col("datetime"), "fault": fault})
+    return instants.select(*facts.PAIR, "event_dt", "fault").dropna(subset="fault")
+
+
 def _dated_records(staging: Staging, entity: Entity, parent_column: str) -> DataFrame:
     """Each record with each parent that any of its rows names, and its earliest time."""
     columns = (entity.id_column, parent_column, entity.time_column)

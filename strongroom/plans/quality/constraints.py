@@ -42,6 +42,32 @@ def orphan_counts(children: VaultTables, parents: VaultTables) -> DataFrame:
     return union_all(_orphans_of(target, children, parents) for target in targets)
 
 
+def constraint_violations(vault: VaultTables) -> DataFrame:
+    """For each primary and foreign key: the rows that it covers and those that break it.
+
+    A null breaks either kind, since every reference in the vault is required.
+    """
+
+    def primary_key(table: Hub | Link) -> DataFrame:
+        keys = vault[table].groupBy(table.hash_key).count()
+        broken = F.when(F.isnull(table.hash_key) | (F.col("count") > 1), F.col("count"))
+        return keys.agg(
+            F.lit("primary_key").alias("rule"),
+            F.lit(table.name).alias("table_name"),
+            F.zeroifnull(F.sum("count")).alias("checked_rows"),
+            F.zeroifnull(F.sum(broken)).alias("violations"),
+        )
+
+    foreign_keys = orphan_counts(vault, vault).selectExpr(
+        "'foreign_key' as rule",
+        "child_table as table_name",
+        "parent_table",
+        "child_rows as checked_rows",
+        "orphan_rows as violations",
+    )
+    return union_all([foreign_keys, *map(primary_key, (*HUBS, *LINKS))])
+
+
 def missing_parents(staging: Staging) -> DataFrame:
     """Each staged row and column that names no known parent although its link requires one."""
     vault = VaultView(staging)
@@ -83,7 +109,7 @@ def _orphans_of(parent: Hub | Link, children: VaultTables, parents: VaultTables)
     rows_per_key = all_keys.groupBy("key").agg(*counts)
 
     def summary(child: VaultTable) -> Column:
-        orphans = F.when(F.col(parent.name) == 0, F.col(child.name))
+        orphans = F.when(F.isnull("key") | (F.col(parent.name) == 0), F.col(child.name))
         return F.struct(
             F.lit(child.name).alias("child_table"),
             F.lit(parent.name).alias("parent_table"),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from strongroom.model.entities import DIALOGS, ENTITIES, GROUPS, USERS, Entity
 from strongroom.operators.rows import union_all
-from strongroom.plans.load_dates import FIRST_LOAD
-from strongroom.plans.quality.consistency import dialog_differences, timeline_violations
-from strongroom.plans.quality.constraints import missing_parents, orphan_counts, repeated_keys
+from strongroom.plans.load_dates import FIRST_LOAD, LAST_LOAD
+from strongroom.plans.quality import consistency, constraints
 from strongroom.plans.quality.hash_keys import audit_keys, derived_keys
 from strongroom.plans.quality.profile import profile_columns, profile_deliveries
+from strongroom.plans.vault.load import Vault
 from strongroom.plans.vault.rows import VaultView
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
@@ -34,18 +34,26 @@ def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub and link keys that staging offers more than once."""
-    return repeated_keys(Staging.in_folder(spark, data_dir))
+    return constraints.repeated_keys(Staging.in_folder(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans that restoring the parent tables to their first load would leave."""
     staging = Staging.in_folder(spark, data_dir)
-    return orphan_counts(children=VaultView(staging), parents=VaultView(staging.until(FIRST_LOAD)))
+    restored = VaultView(staging.until(FIRST_LOAD))
+    return constraints.orphan_counts(children=VaultView(staging), parents=restored)
 
 
 def check_not_null_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows whose sender, admin, member or group is null or unknown."""
-    return missing_parents(Staging.in_folder(spark, data_dir))
+    return constraints.missing_parents(Staging.in_folder(spark, data_dir))
+
+
+def verify_stored_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault and check all its primary and foreign keys on what was stored."""
+    vault = Vault(Warehouse.temporary(spark))
+    vault.load(Staging.in_folder(spark, data_dir), LAST_LOAD)
+    return constraints.constraint_violations(vault)
 
 
 def audit_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +64,17 @@ def audit_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_dialogs_with_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dialog rows that are lost or altered on their way through the vault."""
     staging = Staging.in_folder(spark, data_dir)
-    return dialog_differences(staging, VaultView(staging))
+    return consistency.dialog_differences(staging, VaultView(staging))
 
 
 def check_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are older than a user or group they name."""
-    return timeline_violations(Staging.in_folder(spark, data_dir))
+    return consistency.timeline_violations(Staging.in_folder(spark, data_dir))
+
+
+def check_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adds of members, the leaves of outsiders and the instants that have both."""
+    return consistency.sequence_faults(Staging.in_folder(spark, data_dir))
 
 
 def _of_table(entity: Entity, rows: DataFrame) -> DataFrame:

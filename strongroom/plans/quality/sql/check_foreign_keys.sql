@@ -1,13 +1,5 @@
--- uses: staged_facts, offered_keys
-WITH foreign_keys (child_table, parent_table, part) AS (
-    VALUES ('l_user_message', 'h_dialogs', 'first'), ('l_user_message', 'h_users', 'second'),
-        ('l_groups_dialogs', 'h_groups', 'first'), ('l_groups_dialogs', 'h_dialogs', 'second'),
-        ('l_admins', 'h_groups', 'first'), ('l_admins', 'h_users', 'second'),
-        ('l_user_group_activity', 'h_users', 'first'),
-        ('l_user_group_activity', 'h_groups', 'second')
-    UNION ALL SELECT table_name, follows, 'whole' FROM vault_tables WHERE table_name <> follows
-),
-children AS (
+-- uses: staged_facts, offered_keys, foreign_keys
+WITH children AS (
     SELECT child_table, parent_table, if(part = 'second', second_id, first_id) AS a,
         if(part = 'whole', second_id, NULL) AS b
     FROM foreign_keys LEFT JOIN vault_rows ON table_name = child_table

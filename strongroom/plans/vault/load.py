@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,6 +23,8 @@ from strongroom.sources.warehouse import Warehouse, batch_name
 
 DEFAULT_LOAD_SRC = "s3"
 
+log = logging.getLogger(__name__)
+
 
 class Vault(VaultTables):
     """The vault tables of a warehouse. ``load_src`` is recorded on every row that is loaded."""
@@ -55,8 +58,11 @@ class Vault(VaultTables):
     def backfill(self, staging: Staging) -> list[datetime]:
         """Load each delivery that the vault lacks, oldest first; return all deliveries' stamps."""
         load_dates = staging.delivery_dates(*ENTITIES)
+        stored = [set(self.warehouse.table(spec).batches()) for spec in stored_specs()]
         for batch_dt in load_dates:
-            self.load(staging.delivery(batch_dt), batch_dt)
+            if not all(batch_name(batch_dt) in batches for batches in stored):
+                log.info("Loading the delivery of %s into the vault.", batch_dt)
+                self.load(staging.delivery(batch_dt), batch_dt)
         return load_dates
 
 

@@ -20,7 +20,6 @@ from strongroom.model.vault import (
     LOAD_COLUMNS,
     S_ADMINS,
     S_AUTH_HISTORY,
-    VAULT_TABLES,
     End,
     Hub,
     Link,
@@ -41,11 +40,6 @@ class VaultTables(ABC):
         """The hash keys of a parent that dominate a table."""
         return HotKeys(self[table].select(table.reference_to(parent)))
 
-    def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its own name, as it is now."""
-        for table in VAULT_TABLES:
-            self[table].createOrReplaceTempView(table.name)
-
 
 class VaultView(VaultTables):
     """The vault that one load of all of staging would give, derived on demand and not stored."""

@@ -39,7 +39,10 @@ class Staging:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Staging:
-        """Tables exported as ``stg_<entity>.parquet``."""
+        """Tables exported as ``stg_<entity>.parquet``, or those of a warehouse in the folder."""
+        warehouse = Warehouse(spark, folder)
+        if warehouse.exists():
+            return cls.in_warehouse(warehouse)
 
         def read(entity: Entity) -> DataFrame:
             reader = spark.read.schema(schema_ddl(entity.staged_columns))
@@ -49,11 +52,15 @@ class Staging:
 
     @classmethod
     def arriving_in(cls, spark: SparkSession, folder: str) -> Staging:
-        """Streams of the Parquet files that land in the subfolders ``stg_<entity>.parquet``."""
+        """Streams of the Parquet files that land under ``stg_<entity>*``, as in a warehouse.
+
+        Rows that are written a second time, by a restart or a regrouping, arrive a second time.
+        """
 
         def read(entity: Entity) -> DataFrame:
-            reader = spark.readStream.schema(schema_ddl(entity.staged_columns))
-            return reader.options(**STREAM_OPTIONS).parquet(export_path(folder, entity))
+            reader = spark.readStream.options(recursiveFileLookup="true", **STREAM_OPTIONS)
+            reader = reader.schema(schema_ddl(entity.record_columns))
+            return reader.parquet(f"{folder}/{entity.staging_table.name}*")
 
         return cls(read)
 

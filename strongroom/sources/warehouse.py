@@ -111,7 +111,7 @@ class Table:
         return _since_last(_COMPACT, self._history())
 
     def _partition_columns(self) -> dict[str, str]:
-        return {}
+        return {name: self.spec.columns[name] for name in self.spec.partition_by}
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         """The stored rows together with the folder levels that they lie in."""
@@ -131,7 +131,13 @@ class Table:
         return self._scan(writes).select(*self.spec.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
+        if not self.spec.sort_by:
+            return rows
+        # A write replaces a sort that starts with a constant, such as one delivery's stamp, by its
+        # own. Behind a generator the column is no longer known to be constant.
+        for name in self.spec.partition_by:
+            rows = rows.withColumn(name, F.explode(F.array(name)))
+        return rows.sortWithinPartitions(*self._partition_columns(), *self.spec.sort_by)
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
         self._save(self._arrange(rows.select(*self.spec.columns)), kind, batch)
@@ -185,13 +191,16 @@ class TieredTable(Table):
     def obsolete_folders(self) -> list[str]:
         writes = self._live_writes()
         moved = super()._scan(writes).where(_regrouped(writes)).select(_WRITE, TIER_START)
-        folders = {write.label: write.folder for write in writes}
-        return super().obsolete_folders() + sorted(
-            f"{folders[label]}/{TIER_START}={start}" for label, start in moved.distinct().collect()
-        )
+        outer = "/*" * len(self.spec.partition_by)
+        patterns = [
+            f"{self.folder}/{_WRITE}={label}{outer}/{TIER_START}={start}"
+            for label, start in sorted(moved.distinct().collect())
+        ]
+        regrouped = [folder for pattern in patterns for folder in files.glob(self.spark, pattern)]
+        return super().obsolete_folders() + regrouped
 
     def _partition_columns(self) -> dict[str, str]:
-        return {TIER_START: DATE}
+        return super()._partition_columns() | {TIER_START: DATE}
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         return super()._scan(writes).where(~_regrouped(writes))
@@ -201,11 +210,10 @@ class TieredTable(Table):
 
     def _in_tiers(self, rows: DataFrame, as_of: date) -> DataFrame:
         rows = rows.withColumn(TIER_START, tier_start(day_of(self.spec.tier_column), as_of))
-        if not self.spec.sort_by:
-            return rows
-        # Rebalancing gathers a small tier into one file and spreads a large one over many tasks.
-        gathered = rows.hint("rebalance", TIER_START)
-        return gathered.sortWithinPartitions(TIER_START, *self.spec.sort_by)
+        if self.spec.sort_by:
+            # This gathers a small tier into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", TIER_START)
+        return super()._arrange(rows)
 
 
 class KeyedTable(Table):
@@ -241,6 +249,10 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"), as_of)
 
+    def exists(self) -> bool:
+        """Whether any table has been written here."""
+        return bool(files.glob(self.spark, f"{self.folder}/*/{_WRITE}=00000001-*"))
+
     def table(self, spec: TableSpec) -> Table:
         if spec.tier_column:
             return self.tiered(spec)
@@ -260,6 +272,11 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def create_views(self, specs: Iterable[TableSpec]) -> None:
+        """Make the tables available to ``spark.sql`` under their names, as they are now."""
+        for spec in specs:
+            self.table(spec).read().createOrReplaceTempView(spec.name)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

@@ -60,12 +60,7 @@ def start_quick_posts(
     def store(arrived: DataFrame, batch: str) -> None:
         events.append(arrived, batch)
         new = events.read_batch(batch)
-        touched = _by_add_day(new).select(*_ADD_DAY).distinct()
-        nearby = _by_add_day(events.read_tiers_of(_days_around(new)))
-        hot = HotKeys(nearby.select(*_ADD_DAY))
-        affected = salted_join(nearby, touched, _ADD_DAY, "left_semi", hot).distinct()
-        hot_messages = HotKeys(nearby.select(*_MESSAGE)) if hot else hot
-        matches.upsert(_match(affected, hot, hot_messages), batch)
+        matches.upsert(_recount(new, events.read_tiers_of(_days_around(new))), batch)
 
     adds = arriving.group_log.where(F.col("event") == ADD)
     adds = adds.selectExpr("group_id", "user_id", "datetime as at")
@@ -90,21 +85,34 @@ def _by_add_day(events: DataFrame) -> DataFrame:
     return events.withColumn("add_day", F.explode(days))
 
 
-def _match(events: DataFrame, hot: HotKeys, hot_messages: HotKeys) -> DataFrame:
+def _recount(new: DataFrame, nearby: DataFrame) -> DataFrame:
+    """Match again the adds that the new events bear on, given all events of the days around."""
+    touched = _by_add_day(new).select(*_ADD_DAY).distinct()
+    events = _by_add_day(nearby)
+    hot = HotKeys(events.select(*_ADD_DAY))
+
+    adds = salted_join(events.where(F.isnull("message_id")), touched, _ADD_DAY, "left_semi", hot)
+    add_days = adds.select(*_ADD_DAY).distinct()
+    posts = salted_join(events.dropna(subset="message_id"), add_days, _ADD_DAY, "left_semi", hot)
+    # A message can be hot only if its day is.
+    hot_messages = hot and HotKeys(events.dropna().select(*_MESSAGE))
+    twin = {"twin": max_of("at")}
+    posts = with_totals_before(posts.distinct(), _MESSAGE, ["at"], twin, hot_messages)
+    return _match(adds.distinct(), posts, hot)
+
+
+def _match(adds: DataFrame, posts: DataFrame, hot: HotKeys) -> DataFrame:
     """Count each add's messages in one sweep backwards through time.
 
-    A post starts to count at its time and stops 24 hours earlier, or where an earlier row of the
-    same message takes over, so that no message counts twice. An add reads the running count.
+    A post starts to count at its time and stops 24 hours earlier, or at its ``twin``, an earlier
+    row of the same message, so that no message counts twice. An add reads the running count.
     """
-    posts = with_totals_before(
-        events.dropna(subset="message_id"), _MESSAGE, ["at"], {"twin": max_of("at")}, hot_messages
-    )
     day_before = shifted("at", -_ONE_DAY)
     stop = F.when(F.col("twin") >= day_before, _mark(F.col("twin"), _BEFORE_ADDS, -1)).otherwise(
         _mark(day_before, _AFTER_ADDS, -1)
     )
     marks = posts.select(*_MESSAGE, F.inline(F.array(_mark(F.col("at"), _BEFORE_ADDS, 1), stop)))
-    adds = events.where(F.isnull("message_id")).withColumn("turn", F.lit(_ADDS))
+    adds = adds.withColumn("turn", F.lit(_ADDS))
 
     totals = {
         "posts": sum_of("change"),

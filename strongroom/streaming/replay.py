@@ -25,6 +25,9 @@ from strongroom.streaming.loads import start_ingest
 
 INCREMENTS = 3
 
+# No job behind staging streams the text, which is most of the bytes, so it is not copied.
+_UNREAD_COLUMNS = ("message",)
+
 
 def replay_deliveries(
     history: Staging,
@@ -38,7 +41,8 @@ def replay_deliveries(
     inbox = new_folder(spark, "inbox")
 
     def land(entity: Entity, in_increment: Column) -> None:
-        history[entity].where(in_increment).write.mode("append").parquet(export_path(inbox, entity))
+        rows = history[entity].where(in_increment).drop(*_UNREAD_COLUMNS)
+        rows.write.mode("append").parquet(export_path(inbox, entity))
 
     for first, last in _ranges(history.delivery_dates(*entities), increments):
         in_increment = F.col("batch_dt").between(instant(first), instant(last))
