@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from strongroom.definitions import sql_definition
 from strongroom.model.entities import ENTITIES
@@ -35,6 +39,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def crash_while_writing(table: str, finished: bool = False) -> Iterator[None]:
+    """Expect the job inside to die on this table: with its files in place, or just after it."""
+    save = DataFrameWriter.save
+
+    def save_and_crash(writer: DataFrameWriter, path: str | None = None) -> None:
+        save(writer, path)
+        if path and f"/{table}/" in path:
+            if not finished:
+                Path(urlparse(path).path, "_SUCCESS").unlink()
+            raise OSError("made-up crash")
+
+    with patch.object(DataFrameWriter, "save", save_and_crash):
+        with pytest.raises(Exception, match="made-up crash"):
+            yield
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -53,6 +74,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
+def defined_rows(name: str, folder: str) -> list[tuple]:
+    with database(folder) as connection:
+        return connection.sql(sql_definition(name)).fetchall()
+
+
 def assert_matches_definition(
     result: DataFrame, name: str, folder: str, open_columns: Iterable[str] = ()
 ) -> None:

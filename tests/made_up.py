@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
@@ -12,11 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model.entities import ENTITIES, Entity
+from strongroom.model.tables import schema_ddl
+from strongroom.sources.staging import Staging
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
+    "double": pa.float64(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -82,11 +86,24 @@ def arrow_table(columns: Mapping[str, str], rows: Sequence[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
 
-def frame(spark: SparkSession, columns: Mapping[str, str] | str, rows: Sequence[tuple]) -> DataFrame:
+def frame(spark: SparkSession, columns: Mapping[str, str] | str, rows: Sequence) -> DataFrame:
     """A DataFrame of the rows; columns are given by type or as ``"name type, name type"``."""
     if isinstance(columns, str):
         columns = dict(column.split() for column in columns.split(","))
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), schema_ddl(columns))
+
+
+def staging(spark: SparkSession, **rows: Sequence[tuple]) -> Staging:
+    """Staging with these rows by entity name; the other tables are empty."""
+    return Staging(lambda entity: frame(spark, entity.staged_columns, rows.get(entity.name, [])))
+
+
+def write_files(folder: Path, lines_by_name: Mapping[str, Sequence[str]]) -> str:
+    for name, lines in lines_by_name.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        content = "".join(f"{line}\n" for line in lines).encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    return str(folder)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
