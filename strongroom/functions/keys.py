@@ -21,7 +21,7 @@ def link_key(first_hub_key: Column | str, second_hub_key: Column | str) -> Colum
     """The hash key of an ordered pair of hub keys.
 
     Pairs that share one end never collide. Others can, once a link holds billions of rows, so
-    loads compare the pairs themselves and the hash key audit watches for collisions.
+    jobs compare the pairs themselves and the hash key audit watches for collisions.
     """
     return F.xxhash64(first_hub_key, second_hub_key)
 

@@ -1,4 +1,8 @@
-"""The Data Vault: three hubs, four links and seven satellites."""
+"""The Data Vault: three hubs, four links and seven satellites.
+
+Beside their hash keys, links and satellites repeat the ids that these stand for. Readers then need
+no join with a hub to name or filter a row, and a collision of link keys cannot mix up two pairs.
+"""
 
 from __future__ import annotations
 
@@ -28,6 +32,10 @@ class Hub:
     def parents(self) -> tuple[()]:
         return ()
 
+    @property
+    def business_keys(self) -> list[str]:
+        return [self.business_key]
+
     @property
     def spec(self) -> TableSpec:
         keys = {self.hash_key: BIGINT, self.business_key: BIGINT}
@@ -62,6 +70,10 @@ class Link:
     def parents(self) -> tuple[Hub, ...]:
         return tuple(end.hub for end in self.ends)
 
+    @property
+    def business_keys(self) -> list[str]:
+        return [hub.business_key for hub in self.parents]
+
     @property
     def staged_columns(self) -> list[str]:
         return [end.column for end in self.ends]
@@ -73,7 +85,7 @@ class Link:
 
     @property
     def spec(self) -> TableSpec:
-        keys = (self.hash_key, *(hub.hash_key for hub in self.parents))
+        keys = (self.hash_key, *(hub.hash_key for hub in self.parents), *self.business_keys)
         return _vault_spec(self.name, dict.fromkeys(keys, BIGINT))
 
     @property
@@ -101,7 +113,8 @@ class Satellite:
 
     @property
     def spec(self) -> TableSpec:
-        return _vault_spec(self.name, {self.hash_key: BIGINT, **self.attributes})
+        keys = dict.fromkeys((self.hash_key, *self.parent.business_keys), BIGINT)
+        return _vault_spec(self.name, {**keys, **self.attributes})
 
     def reference_to(self, parent: Hub | Link) -> str:
         """The column that holds this parent's hash key."""

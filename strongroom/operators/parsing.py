@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.line_format import field_value, fit_to_column, is_faulty, split_fields
@@ -24,13 +26,8 @@ def validate_fields(split: DataFrame, entity: Entity) -> DataFrame:
     ``reason`` is null for a good line. Otherwise it is ``field_count`` or the name of the first
     faulty field.
     """
-    raw = {field: F.get("fields", position) for position, field in enumerate(entity.fields)}
-    values = F.struct(*(field_value(raw[field], field).alias(field.name) for field in raw))
+    values, reason = _values_and_reason(entity)
     typed = split.select("*", F.inline(F.array(values)))
-
-    reason = F.when(F.size("fields") != len(entity.fields), WRONG_FIELD_COUNT)
-    for field in entity.fields:
-        reason = reason.when(is_faulty(raw[field], F.col(field.name), field), field.name)
     return typed.withColumns({"field_count": F.size("fields"), "reason": reason}).drop("fields")
 
 
@@ -41,9 +38,26 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
 
 def accepted(parsed: DataFrame, entity: Entity) -> DataFrame:
     """The good lines, their text cut to the limits of the staging columns."""
-    fitted = {field.name: fit_to_column(F.col(field.name), field) for field in entity.fields}
-    return parsed.where(F.isnull("reason")).withColumns(fitted)
+    return parsed.where(F.isnull("reason")).withColumns(fitted_columns(entity))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason"))
+
+
+@cache
+def fitted_columns(entity: Entity) -> dict[str, Column]:
+    """What staging stores of each parsed field."""
+    return {field.name: fit_to_column(F.col(field.name), field) for field in entity.fields}
+
+
+@cache
+def _values_and_reason(entity: Entity) -> tuple[Column, Column]:
+    """Built once, since that takes a stream's small increments longer than running them."""
+    raw = {field: F.get("fields", position) for position, field in enumerate(entity.fields)}
+    values = F.struct(*(field_value(raw[field], field).alias(field.name) for field in raw))
+
+    reason = F.when(F.size("fields") != len(entity.fields), WRONG_FIELD_COUNT)
+    for field in entity.fields:
+        reason = reason.when(is_faulty(raw[field], F.col(field.name), field), field.name)
+    return values, reason

@@ -13,31 +13,23 @@ from strongroom.operators.skew import HotKeys, salted_join
 def fold_records(
     rows: DataFrame, key: str, time: str, references: Sequence[str], hot: HotKeys
 ) -> DataFrame:
-    """One row per record, at its earliest time; one more for each reference its rows disagree on.
+    """Each record at its earliest time, with every value that its rows give the references.
 
-    A record counts for every value that any of its rows gives a reference, and has a null there
-    only if none gives one. ``is_first`` picks one of the values, to count the record once.
-
-    Nearly every record has a single row, so aggregating before the shuffle would gain nothing,
-    and one sorted pass does all the work. Only hot keys are aggregated first and salted.
+    A reference is null only if no row gives it a value. ``is_first`` picks one of the values, for
+    counting each record once.
     """
     if not hot:
-        return _fold_sorted(rows, key, time, references)
+        return fold_ordinary(rows, key, time, references)
     is_hot = hot.contain([key])
-    ordinary = _fold_sorted(rows.where(~is_hot), key, time, references)
-    return ordinary.unionByName(_fold_spread(rows.where(is_hot), key, time, references, hot))
-
-
-def is_first(reference: str) -> Column:
-    """Whether a row of ``fold_records`` holds the lowest of its record's values of a reference."""
-    return F.equal_null(reference, _lowest(reference))
+    ordinary = fold_ordinary(rows.where(~is_hot), key, time, references)
+    return ordinary.unionByName(fold_hot(rows.where(is_hot), key, time, references, hot))
 
 
-def _lowest(reference: str) -> str:
-    return f"lowest_{reference}"
+def fold_ordinary(rows: DataFrame, key: str, time: str, references: Sequence[str]) -> DataFrame:
+    """``fold_records`` for rows without hot keys, in one sorted pass.
 
-
-def _fold_sorted(rows: DataFrame, key: str, time: str, references: Sequence[str]) -> DataFrame:
+    Nearly every record has a single row, so aggregating before the shuffle would gain nothing.
+    """
     whole = Window.partitionBy(key)
     so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     records = rows.select(
@@ -53,9 +45,10 @@ def _fold_sorted(rows: DataFrame, key: str, time: str, references: Sequence[str]
     return records
 
 
-def _fold_spread(
+def fold_hot(
     rows: DataFrame, key: str, time: str, references: Sequence[str], hot: HotKeys
 ) -> DataFrame:
+    """``fold_records`` for the rows of hot keys, which are aggregated first and then salted."""
     lowest = [F.min(name).alias(_lowest(name)) for name in references]
     records = rows.groupBy(key).agg(F.min(time).alias(time), *lowest)
     for name in references:
@@ -63,3 +56,12 @@ def _fold_spread(
         records = salted_join(values, records, key, hot=hot)
         records = records.where(F.isnotnull(name) | is_first(name))
     return records
+
+
+def is_first(reference: str) -> Column:
+    """Whether a row of ``fold_records`` holds the lowest of its record's values of a reference."""
+    return F.equal_null(reference, _lowest(reference))
+
+
+def _lowest(reference: str) -> str:
+    return f"lowest_{reference}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ _SALTS_PER_TASK = 4
 # Key frequencies are estimated from this much data, and from no less than this share of it.
 _PROBE_BYTES_PER_TASK = 32 * 2**10
 _MIN_PROBE_SHARE = 0.0001
+# A key that is seen fewer times than this may have been seen by chance.
+_MIN_SIGHTINGS = 16
 
 
 class HotKeys:
@@ -32,10 +35,14 @@ class HotKeys:
     They are looked up on first use, with one scan of the columns. Frequencies are estimated, as
     for a range partitioning, and decide only how rows are spread over tasks: every row is
     processed, and results are the same whichever keys turn out hot.
+
+    Args:
+        task_share: How much of a task's rows overfill it, if a key costs more than its rows.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
+    def __init__(self, keys: DataFrame, task_share: float = 1) -> None:
         self._keys = keys
+        self._task_share = task_share
         self._lock = Lock()
         self._found: dict[int, list[int]] | None = None
 
@@ -67,7 +74,8 @@ class HotKeys:
     def _hashes_by_salts(self) -> dict[int, list[int]]:
         with self._lock:
             if self._found is None:
-                self._found = {} if is_small(self._keys) else _probe(self._keys)
+                fits_any_task = self._task_share == 1 and is_small(self._keys)
+                self._found = {} if fits_any_task else _probe(self._keys, self._task_share)
             return self._found
 
 
@@ -107,20 +115,23 @@ def salted_join(
     return _join(salted, copied, [*keys, SALT], how, where).drop(SALT)
 
 
-def _probe(keys: DataFrame) -> dict[int, list[int]]:
-    """The hashes of the hot keys by their number of salts. There are fewer of them than tasks."""
+def _probe(keys: DataFrame, task_share: float) -> dict[int, list[int]]:
+    """The hashes of the hot keys by their number of salts. The number of tasks bounds them."""
     tasks = shuffle_tasks(keys.sparkSession)
+    portions = round(tasks / task_share)
     share = tasks * _PROBE_BYTES_PER_TASK / max(estimated_bytes(keys), 1)
     probe = keys.sample(min(max(share, _MIN_PROBE_SHARE), 1.0), seed=0)
     counted = probe.select(F.xxhash64(*keys.columns).alias("key")).rollup("key").count()
-    counts = dict(counted.orderBy(F.desc("count")).take(tasks + 1))
+    frequent = counted.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"))
+    counts = dict(frequent.take(portions + 1))
     total = counts.pop(None, 0)
 
     found = defaultdict(list)
     for key, count in counts.items():
-        if count > max(total / tasks, 1):
+        filled = portions * count / total
+        if filled > 1:
             # Powers of two keep the lookup of a key's salts down to a few set tests.
-            found[2 ** (_SALTS_PER_TASK * tasks * count // total).bit_length()].append(key)
+            found[2 ** ceil(log2(_SALTS_PER_TASK * min(filled, tasks)))].append(key)
     return found
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.model.entities import ADD, DIALOGS, GROUP_LOG, Entity
-from strongroom.operators.records import fold_records, is_first
+from strongroom.operators.records import fold_records
 from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.staging import Staging
 
@@ -101,69 +101,30 @@ def invitations(staging: Staging) -> DataFrame:
     return of_known_members(staging, triples.dropna().distinct())
 
 
-def messages(staging: Staging, *parties: str) -> DataFrame:
-    """Each ``message_id`` and ``message_ts`` with each of its ``user_id``, ``group_id`` or both.
+def messages(staging: Staging, party: str) -> DataFrame:
+    """Each ``message_id`` and ``message_ts`` with each of its ``user_id``, or its ``group_id``.
 
-    The parties need not be known, and one is null if no row of the message names it.
+    The party need not be known, and is null if no row of the message names one.
     """
-    return _fold_messages(staging, _dialog_rows(staging, *parties), *parties)
+    return _fold_messages(staging, dialog_rows(staging, party), party)
 
 
 def messages_of_known_senders(staging: Staging) -> DataFrame:
     """Like ``messages`` with ``user_id``, but as if the unknown senders had not been named."""
-    rows = flag_known_senders(staging, _dialog_rows(staging, "user_id"))
+    rows = flag_known_senders(staging, dialog_rows(staging, "user_id"))
     rows = rows.withColumn("user_id", F.when(F.col("known"), F.col("user_id")))
     return _fold_messages(staging, rows, "user_id")
 
 
-def posts(staging: Staging) -> DataFrame:
-    """The messages that have both a ``user_id`` and a ``group_id``, known or not."""
-    folded = messages(staging, "group_id", "user_id")
-    return folded.select("message_id", "message_ts", *PAIR).dropna(subset=PAIR)
-
-
-def group_senders(staging: Staging) -> DataFrame:
-    """Each ``group_id`` with each ``user_id`` that posted in it, null for posts without a sender.
-
-    Besides ``known``, ``messages`` and ``last_message_ts`` there is ``credited``, which counts a
-    message with several senders for only one of them and so adds up to the group's messages.
-    """
-    in_groups = messages(staging, "group_id", "user_id").dropna(subset="group_id")
-    senders = in_groups.groupBy(*PAIR).agg(
-        F.count("*").alias("messages"),
-        F.count_if(is_first("user_id")).alias("credited"),
-        F.max("message_ts").alias("last_message_ts"),
-    )
-    return flag_known_senders(staging, senders)
-
-
-def first_posts(staging: Staging, added: DataFrame) -> DataFrame:
-    """Of distinct additions, those whose user has posted in the group at any time.
-
-    ``first_post_ts`` is their first post there at or after ``added_dt``, null if there is none.
-    """
-    times, added = posts(staging).drop("message_id"), added.select(*PAIR, "added_dt")
-    joined = salted_join(times, added, PAIR, hot=hot(staging, DIALOGS, *PAIR))
-    since_added = F.when(F.col("message_ts") >= F.col("added_dt"), F.col("message_ts"))
-    return joined.groupBy(*PAIR).agg(
-        F.min("added_dt").alias("added_dt"), F.min(since_added).alias("first_post_ts")
-    )
-
-
-def with_first_posts(staging: Staging, added: DataFrame) -> DataFrame:
-    """Add ``first_post_ts`` to distinct additions, and ``posted``, which is true or null."""
-    posted = first_posts(staging, added).drop("added_dt").withColumn("posted", F.lit(True))
-    return added.join(posted, PAIR, "left")
-
-
-def _dialog_rows(staging: Staging, *parties: str) -> DataFrame:
+def dialog_rows(staging: Staging, *parties: str) -> DataFrame:
+    """The staged ``message_id`` and ``message_ts`` with ``user_id``, ``group_id`` or both."""
     named = [F.col(_DIALOG_COLUMNS[party]).alias(party) for party in parties]
     return staging.dialogs.select("message_id", "message_ts", *named)
 
 
-def _fold_messages(staging: Staging, rows: DataFrame, *parties: str) -> DataFrame:
+def _fold_messages(staging: Staging, rows: DataFrame, party: str) -> DataFrame:
     hot_messages = staging.hot_keys(DIALOGS, "message_id")
-    return fold_records(rows, "message_id", "message_ts", parties, hot_messages)
+    return fold_records(rows, "message_id", "message_ts", [party], hot_messages)
 
 
 def _registrations(staged: DataFrame, id_name: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from strongroom.concurrency import run_together
-from strongroom.model.tables import BIGINT, TableSpec
-from strongroom.model.vault import L_USER_GROUP_ACTIVITY, LOAD_COLUMNS, S_AUTH_HISTORY
+from strongroom.model.vault import L_USER_GROUP_ACTIVITY, S_AUTH_HISTORY
 from strongroom.operators.rows import not_yet_stored
 from strongroom.plans.facts import PAIR
 from strongroom.plans.vault.load import Vault
@@ -15,11 +15,7 @@ from strongroom.plans.vault.rows import auth_history_rows
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
-AUTH_EVENTS = TableSpec(
-    "auth_events",
-    {**dict.fromkeys(PAIR, BIGINT), **S_AUTH_HISTORY.attributes, **LOAD_COLUMNS},
-    tier_column="load_dt",
-)
+AUTH_EVENTS = replace(S_AUTH_HISTORY.spec, name="auth_events")
 
 
 def merge_events(warehouse: Warehouse, delivery: Staging, batch_dt: datetime) -> None:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS, Entity
-from strongroom.model.vault import S_DIALOG_INFO
+from strongroom.model.vault import S_AUTH_HISTORY, S_DIALOG_INFO
 from strongroom.plans.history.admins import tenures
 from strongroom.plans.history.auth_events import AUTH_EVENTS, merge_events
 from strongroom.plans.history.current_groups import CURRENT_GROUPS, upsert_groups
@@ -33,7 +33,7 @@ def upsert_current_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_auth_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each membership event once, stamped by the first delivery that could resolve it."""
     warehouse = _apply(merge_events, spark, data_dir, USERS, GROUPS, GROUP_LOG)
-    return warehouse.table(AUTH_EVENTS).read()
+    return warehouse.table(AUTH_EVENTS).read().drop(S_AUTH_HISTORY.hash_key)
 
 
 def replay_unresolved_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,7 @@ def _apply(
     *entities: Entity,
 ) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    for batch_dt, delivery in Staging.in_folder(spark, data_dir).deliveries(*entities):
+    staging = Staging.in_folder(spark, data_dir).split_by_delivery(*entities)
+    for batch_dt, delivery in staging.deliveries(*entities):
         step(warehouse, delivery, batch_dt)
     return warehouse

@@ -6,24 +6,25 @@ itself. These tables take a row only when a record is new or differs from its la
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import hub_key, row_hash
 from strongroom.model.tables import BIGINT, TableSpec
-from strongroom.model.vault import LOAD_COLUMNS, Satellite
+from strongroom.model.vault import Satellite
 from strongroom.operators.rows import greatest_row
 from strongroom.plans.vault.load import Vault
+from strongroom.plans.vault.rows import attribute_rows
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
 
 def changes_table(satellite: Satellite) -> TableSpec:
     """The change-only form of a hub's satellite."""
-    keys = dict.fromkeys((satellite.hash_key, satellite.parent.business_key), BIGINT)
-    columns = {**keys, **satellite.attributes, "hash_diff": BIGINT, **LOAD_COLUMNS}
-    return TableSpec(f"{satellite.name}_changes", columns, tier_column="load_dt")
+    columns = {**satellite.spec.columns, "hash_diff": BIGINT}
+    return replace(satellite.spec, name=f"{satellite.name}_changes", columns=columns)
 
 
 def append_changes(
@@ -34,10 +35,9 @@ def append_changes(
     Of a record's rows in the delivery the greatest counts. Versions are compared by their stored
     ``hash_diff``, so the text that is already in the table is never read.
     """
-    hub, spec, attributes = satellite.parent, changes_table(satellite), list(satellite.attributes)
-    key = hub.business_key
-    staged = delivery[hub.entity].withColumnRenamed(hub.entity.id_column, key)
-    delivered = greatest_row(staged, [key], attributes).withColumns(
+    spec, attributes = changes_table(satellite), list(satellite.attributes)
+    key = satellite.parent.business_key
+    delivered = greatest_row(attribute_rows(satellite, delivery), [key], attributes).withColumns(
         {satellite.hash_key: hub_key(key), "hash_diff": row_hash(attributes)}
     )
     latest = F.max_by("hash_diff", "load_dt").alias("latest_diff")

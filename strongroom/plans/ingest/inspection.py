@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.line_format import fit_to_column
 from strongroom.model.entities import Entity
-from strongroom.operators.parsing import parse_lines
+from strongroom.operators.parsing import fitted_columns, parse_lines
 from strongroom.operators.rows import top_per_key
 
 PREVIEW_LINES = 10
@@ -31,7 +30,7 @@ def truncated_text(archived: DataFrame, entity: Entity) -> DataFrame:
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.octet_length(field.name).alias("original_bytes"),
-            fit_to_column(F.col(field.name), field).alias("kept_text"),
+            fitted_columns(entity)[field.name].alias("kept_text"),
         )
         for field in limited
     ]

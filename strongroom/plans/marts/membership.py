@@ -15,6 +15,7 @@ from strongroom.operators.rows import union_all
 from strongroom.operators.running import max_of, sum_of, with_totals_before
 from strongroom.plans import facts
 from strongroom.plans.facts import PAIR
+from strongroom.plans.posts import Posts
 from strongroom.sources.staging import Staging
 
 _LAST_EVENTS = {"last_entered": max_of("entered_dt"), "last_left": max_of("left_dt")}
@@ -97,7 +98,7 @@ def posts_by_outsiders(staging: Staging) -> DataFrame:
     Posts and events are laid on one timeline per user and group, so each post reads the state
     before it and is never paired with the events one by one.
     """
-    posts = facts.posts(staging).dropna()
+    posts = Posts(staging).all().dropna()
     events = membership_events(staging.group_log).distinct()
     timeline = union_all([posts, events.withColumnRenamed("datetime", "message_ts")])
     hot = facts.hot(staging, GROUP_LOG, *PAIR) | facts.hot(staging, DIALOGS, *PAIR)

@@ -14,6 +14,7 @@ from strongroom.operators.rows import greatest_row
 from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
 from strongroom.plans.history.current_groups import group_states
+from strongroom.plans.posts import Posts
 from strongroom.sources.staging import Staging
 
 
@@ -27,20 +28,11 @@ def wide_groups(staging: Staging) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("members"), F.count_if("added").alias("added_users"))
     )
-    messages = (
-        facts.group_senders(staging)
-        .groupBy("group_id")
-        .agg(
-            F.sum("credited").alias("messages"),
-            F.count("known").alias("posters"),
-            F.max("last_message_ts").alias("last_message_ts"),
-        )
-    )
 
     state = ["group_id", "admin_id", "group_name", "is_private", "registration_dt"]
     counts = ["members", "added_users", "messages", "posters"]
     mart = group_states(staging)
-    for measures in (members, messages):
+    for measures in (members, Posts(staging).group_totals()):
         mart = mart.join(measures, "group_id", "left")
     return mart.fillna(0, counts).select(*state, *counts, "last_message_ts")
 

@@ -19,6 +19,7 @@ from strongroom.operators.rows import union_all
 from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.plans import facts
 from strongroom.plans.facts import PAIR
+from strongroom.plans.posts import Posts
 from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 
@@ -64,7 +65,8 @@ def _labelled_additions(staging: Staging) -> DataFrame:
         F.min(F.when(F.expr("user_id_from != user_id"), F.col("datetime"))).alias("invited_dt"),
     )
     in_time = F.col("first_post_ts") <= shifted("added_dt", CONVERSION_WINDOW)
-    return facts.with_first_posts(staging, first).select(
+    with_posts = Posts(staging).with_first_after(first)
+    return with_posts.select(
         *PAIR,
         "added_dt",
         "first_post_ts",

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, Entity
-from strongroom.model.vault import H_DIALOGS, H_GROUPS, L_GROUPS_DIALOGS, S_DIALOG_INFO
+from strongroom.model.vault import H_DIALOGS, L_GROUPS_DIALOGS, S_DIALOG_INFO
 from strongroom.operators.records import fold_records
 from strongroom.operators.rows import union_all
 from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
 from strongroom.plans.marts.membership import event_instants
-from strongroom.plans.vault.readback import with_business_keys
 from strongroom.plans.vault.rows import VaultTables
 from strongroom.sources.staging import Staging
 
 
 def rebuild_dialogs(vault: VaultTables) -> DataFrame:
     """Dialog rows put together again from the message hub, its group link and its satellite."""
-    key = H_DIALOGS.hash_key
+    key = H_DIALOGS.business_key
     details = vault[S_DIALOG_INFO].select(key, *S_DIALOG_INFO.attributes)
-    messages = vault[H_DIALOGS].select(key, "message_id", "message_ts")
-    links = with_business_keys(vault, L_GROUPS_DIALOGS, [H_GROUPS])
-    placed = messages.join(links.selectExpr(key, "group_id as message_group"), key, "left")
+    messages = vault[H_DIALOGS].select(key, "message_ts")
+    groups = vault[L_GROUPS_DIALOGS].selectExpr(key, "group_id as message_group")
+    placed = messages.join(groups, key, "left")
     return salted_join(details, placed, key).select(*DIALOGS.field_names)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strongroom.model.tables import BIGINT, STRING, TableSpec
 from strongroom.model.vault import HUBS, LINKS
 from strongroom.operators.rows import union_all
-from strongroom.plans.vault.rows import VaultView, linkable_pairs, staged_link_key
+from strongroom.plans.vault.rows import VaultView
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
@@ -21,15 +21,13 @@ COLLISIONS = TableSpec(
 def derived_keys(staging: Staging) -> DataFrame:
     """Each business key of each hub and link with the hash key that a load would give it."""
     vault = VaultView(staging)
-    hubs = {hub: vault[hub].select(hub.hash_key, hub.business_key, F.lit(None)) for hub in HUBS}
-    links = {
-        link: linkable_pairs(link, staging, vault).distinct().select(staged_link_key(link), "*")
-        for link in LINKS
-    }
-    return union_all(
-        keys.select(F.lit(table.name), "*").toDF(*COLLISIONS.columns)
-        for table, keys in (links | hubs).items()
-    )
+
+    def keys_of(table: Hub | Link) -> DataFrame:
+        first, second, *_ = (*table.business_keys, F.lit(None).cast(BIGINT))
+        keys = vault[table].select(F.lit(table.name), table.hash_key, first, second)
+        return keys.toDF(*COLLISIONS.columns)
+
+    return union_all(keys_of(table) for table in (*HUBS, *LINKS))
 
 
 def audit_keys(warehouse: Warehouse, keys: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.times import day_of, month_of, shifted
 from strongroom.operators.records import is_first
-from strongroom.operators.rows import top_per_key
 from strongroom.plans import facts
 from strongroom.plans.facts import PAIR
-from strongroom.sources.scratch import materialize
+from strongroom.plans.posts import Posts
 from strongroom.sources.staging import Staging
 
 ACTIVITY_WINDOWS = (1, 7, 30)
@@ -23,7 +22,7 @@ TOP_POSTERS = 3
 def posting_funnel(staging: Staging) -> DataFrame:
     """Per group, its added users and those who wrote anywhere, here, and here within a week."""
     in_time = F.col("first_post_ts") <= shifted("added_dt", timedelta(weeks=1))
-    added = facts.with_first_posts(staging, facts.additions(staging))
+    added = Posts(staging).with_first_after(facts.additions(staging))
     funnel = facts.with_known_writers(staging, added)
     counts = funnel.groupBy("group_id").agg(
         F.count("*").alias("added_users"),
@@ -95,13 +94,12 @@ def active_senders(staging: Staging, windows: Sequence[int] = ACTIVITY_WINDOWS)
 
 def most_active_posters(staging: Staging, count: int = TOP_POSTERS) -> DataFrame:
     """Each known group's busiest known senders, their share of it and whether they ran it."""
-    senders = materialize(facts.group_senders(staging))
-    busiest_first = [F.desc("messages"), "user_id"]
-    top = top_per_key(senders.where("known"), ["group_id"], busiest_first, count, "poster_rank")
-    totals = senders.groupBy("group_id").agg(F.sum("credited").alias("total"))
+    posts = Posts(staging)
+    totals = posts.group_totals().selectExpr("group_id", "messages as total")
     admins = staging.groups.selectExpr("id as group_id", "admin_id as user_id", "true as is_admin")
     return (
-        top.join(facts.group_ids(staging), "group_id")
+        posts.top_senders(count)
+        .join(facts.group_ids(staging), "group_id")
         .join(totals, "group_id")
         .join(admins.distinct(), PAIR, "left")
         .selectExpr(

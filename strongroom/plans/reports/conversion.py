@@ -29,7 +29,6 @@ WRITERS = "cnt_users_in_group_with_messages"
 CONVERSION = "group_conversion"
 
 _GROUP = ("group_id", "hk_group_id")
-_LINK_KEY = L_USER_GROUP_ACTIVITY.hash_key
 
 
 def oldest_first() -> list[Column]:
@@ -54,31 +53,30 @@ def members_with_messages(vault: VaultTables) -> DataFrame:
 
 def added_users(vault: VaultTables, groups: int = OLDEST_GROUPS) -> DataFrame:
     """For each of the oldest groups that has any, the users ever added, fewest first."""
-    added = _members_of_oldest(vault, groups).join(_added_links(vault), _LINK_KEY, "left_semi")
-    return added.groupBy(*_GROUP).agg(F.count("*").alias(ADDED)).orderBy(ADDED)
+    oldest = oldest_groups(vault, groups)
+    return oldest.join(_added_counts(vault, oldest), "group_id").orderBy(ADDED)
 
 
 def group_conversion(vault: VaultTables, groups: int = OLDEST_GROUPS) -> DataFrame:
     """The oldest groups with their added users, writing members and conversion, best first."""
-    members = (
-        _members_of_oldest(vault, groups)
-        .join(_added_links(vault).withColumn("added", F.lit(True)), _LINK_KEY, "left")
-        .join(_writers(vault).withColumn("wrote", F.lit(True)), "hk_user_id", "left")
-    )
-    counts = members.groupBy(*_GROUP).agg(
-        F.count("added").alias(ADDED), F.count("wrote").alias(WRITERS)
-    )
+    oldest = oldest_groups(vault, groups)
+    # A user is in at most ``groups`` of these rows, so none is hot.
+    members = vault[L_USER_GROUP_ACTIVITY].join(oldest, "group_id", "left_semi")
+    writing = members.join(_writers(vault), "hk_user_id")
+    writer_counts = writing.groupBy("group_id").agg(F.count("*").alias(WRITERS))
+
+    counts = oldest.join(_added_counts(vault, oldest), "group_id")
+    counts = counts.join(writer_counts, "group_id", "left")
     return with_conversion(counts).orderBy(F.desc_nulls_last(CONVERSION), "group_id")
 
 
-def _members_of_oldest(vault: VaultTables, groups: int) -> DataFrame:
-    """The link rows of the oldest groups. A user has at most ``groups`` of them, so none is hot."""
-    oldest = vault[H_GROUPS].orderBy(*oldest_first()).limit(groups).select(*_GROUP)
-    return vault[L_USER_GROUP_ACTIVITY].join(oldest, "hk_group_id")
+def oldest_groups(vault: VaultTables, groups: int = OLDEST_GROUPS) -> DataFrame:
+    return vault[H_GROUPS].orderBy(*oldest_first()).limit(groups).select(*_GROUP)
 
 
-def _added_links(vault: VaultTables) -> DataFrame:
-    return vault[S_AUTH_HISTORY].where(F.col("event") == ADD).select(_LINK_KEY).distinct()
+def _added_counts(vault: VaultTables, groups: DataFrame) -> DataFrame:
+    adds = vault[S_AUTH_HISTORY].where(F.col("event") == ADD).join(groups, "group_id", "left_semi")
+    return adds.groupBy("group_id").agg(F.count_distinct("user_id").alias(ADDED))
 
 
 def _writers(vault: VaultTables) -> DataFrame:

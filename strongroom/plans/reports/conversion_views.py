@@ -13,6 +13,7 @@ from strongroom.operators.running import sum_of, with_overall_totals_before
 from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
 from strongroom.plans.facts import PAIR
+from strongroom.plans.posts import Posts
 from strongroom.plans.reports.conversion import (
     ADDED,
     CONVERSION,
@@ -103,7 +104,8 @@ def conversion_by_profile(staging: Staging) -> DataFrame:
 def conversion_by_inviter(staging: Staging) -> DataFrame:
     """For each known inviter: whom they brought into which groups, and how many posted there."""
     invitations = facts.invitations(staging).where("inviter_id != user_id")
-    posters = facts.posts(staging).select(*PAIR).distinct().withColumn("posted", F.lit(True))
+    posts = Posts(staging).of_members(invitations.select(*PAIR).distinct())
+    posters = posts.select(*PAIR).distinct().withColumn("posted", F.lit(True))
     outcomes = salted_join(invitations, posters, PAIR, "left", staging.hot_keys(GROUP_LOG, *PAIR))
     inviters = outcomes.groupBy("inviter_id").agg(
         F.count("*").alias("invitations"),

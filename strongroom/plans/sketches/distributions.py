@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.times import month_of, seconds_between
 from strongroom.plans import facts
+from strongroom.plans.posts import Posts
 from strongroom.sources.staging import Staging
 
 DELAY_PERCENTILES = (50, 90, 99)
@@ -24,7 +25,7 @@ _MERGE_TASKS = 256
 
 def first_post_delays(staging: Staging) -> DataFrame:
     """By month of addition, percentiles of the seconds until the user first posts there."""
-    posted = facts.of_known_members(staging, facts.first_posts(staging, facts.additions(staging)))
+    posted = facts.of_known_members(staging, Posts(staging).first_after(facts.additions(staging)))
     delays = posted.select(
         month_of("added_dt").alias("add_month"),
         seconds_between("added_dt", "first_post_ts").alias("delay"),

@@ -103,11 +103,8 @@ class Load:
 
     def _new_rows(self, table: VaultTable) -> DataFrame:
         offered = offered_rows(table, self.staging, self.vault)
-        if isinstance(table, Hub):
-            return not_yet_stored(offered, self.vault[table], [table.business_key])
-        if isinstance(table, Link):
-            pair = [hub.hash_key for hub in table.parents]
-            return not_yet_stored(offered, self.vault[table], pair)
+        if isinstance(table, Hub | Link):
+            return not_yet_stored(offered, self.vault[table], table.business_keys)
         if isinstance(table.parent, Hub):
             # A snapshot covers the whole hub: keys that this load lacks get null attributes.
             earlier = self.vault.warehouse.table(table.parent.spec).read_before(self.batch)

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.times import instant
 from strongroom.model import vault as model
+from strongroom.model.entities import ENTITIES
 from strongroom.plans.load_dates import FIRST_LOAD, LAST_LOAD
 from strongroom.plans.vault.load import Vault
-from strongroom.plans.vault.readback import (
-    load_log,
-    membership_account,
-    table_sizes,
-    with_business_keys,
-)
+from strongroom.plans.vault.readback import load_log, membership_account, table_sizes
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
@@ -55,8 +51,8 @@ def refresh_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_vault_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the vault delivery by delivery and give the growth of every table."""
-    vault = _fresh_vault(spark)
-    return load_log(vault, vault.backfill(Staging.in_folder(spark, data_dir)))
+    vault, staging = _fresh_vault(spark), Staging.in_folder(spark, data_dir)
+    return load_log(vault, vault.backfill(staging.split_by_delivery(*ENTITIES)))
 
 
 def resume_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +66,17 @@ def resume_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_h_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user hub: each user once, stamped by the load that first saw them."""
-    return _after_two_loads(spark, data_dir, model.H_USERS)[model.H_USERS]
+    return _after_two_loads(spark, data_dir, model.H_USERS)
 
 
 def load_h_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group hub: each group once, stamped by the load that first saw it."""
-    return _after_two_loads(spark, data_dir, model.H_GROUPS)[model.H_GROUPS]
+    return _after_two_loads(spark, data_dir, model.H_GROUPS)
 
 
 def load_h_dialogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message hub: each message once, stamped by the load that first saw it."""
-    return _after_two_loads(spark, data_dir, model.H_DIALOGS)[model.H_DIALOGS]
+    return _after_two_loads(spark, data_dir, model.H_DIALOGS)
 
 
 def load_l_user_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,16 +138,16 @@ def _fresh_vault(spark: SparkSession) -> Vault:
     return Vault(Warehouse.temporary(spark, as_of=LAST_LOAD.date()))
 
 
-def _after_two_loads(spark: SparkSession, data_dir: str, table: model.VaultTable) -> Vault:
+def _after_two_loads(spark: SparkSession, data_dir: str, table: model.VaultTable) -> DataFrame:
     vault, staging = _fresh_vault(spark), Staging.in_folder(spark, data_dir)
     tables = model.with_ancestors([table])
     vault.load(staging.until(FIRST_LOAD), FIRST_LOAD, tables)
     vault.load(staging.after(FIRST_LOAD), LAST_LOAD, tables)
-    return vault
+    return vault[table]
 
 
 def _link(spark: SparkSession, data_dir: str, link: model.Link, *hubs: model.Hub) -> DataFrame:
-    rows = with_business_keys(_after_two_loads(spark, data_dir, link), link)
+    rows = _after_two_loads(spark, data_dir, link)
     keys = [hub.hash_key for hub in hubs] + [hub.business_key for hub in hubs]
     return rows.select(link.hash_key, *keys, *model.LOAD_COLUMNS)
 
@@ -159,5 +155,5 @@ def _link(spark: SparkSession, data_dir: str, link: model.Link, *hubs: model.Hub
 def _satellite(
     spark: SparkSession, data_dir: str, satellite: model.Satellite, *ids: str
 ) -> DataFrame:
-    rows = with_business_keys(_after_two_loads(spark, data_dir, satellite), satellite)
+    rows = _after_two_loads(spark, data_dir, satellite)
     return rows.select(satellite.hash_key, *ids, *satellite.attributes, *model.LOAD_COLUMNS)

@@ -1,4 +1,4 @@
-"""Reading the vault back: business keys in place of hash keys, and what each load has stored."""
+"""Accounting for loads from what the vault has stored."""
 
 from __future__ import annotations
 
@@ -9,35 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import instants
-from strongroom.model.vault import (
-    H_GROUPS,
-    L_USER_GROUP_ACTIVITY,
-    S_AUTH_HISTORY,
-    VAULT_TABLES,
-    Hub,
-    Link,
-    VaultTable,
-)
+from strongroom.model.vault import L_USER_GROUP_ACTIVITY, S_AUTH_HISTORY, VAULT_TABLES, VaultTable
 from strongroom.operators.rows import union_all
-from strongroom.operators.skew import salted_join
 from strongroom.plans.vault.load import Vault, required_links
-from strongroom.plans.vault.rows import VaultTables
 from strongroom.sources.staging import Staging
 
 
-def with_business_keys(
-    vault: VaultTables, table: VaultTable, parents: Collection[Hub | Link] | None = None
-) -> DataFrame:
-    """A table with the ids of the hub rows that it describes, through all parents or the given."""
-    rows = vault[table]
-    for parent in table.parents if parents is None else parents:
-        key = table.reference_to(parent)
-        ids = [hub.business_key for hub in parent.parents or [parent]]
-        named = with_business_keys(vault, parent).select(F.col(parent.hash_key).alias(key), *ids)
-        rows = salted_join(rows, named, key, hot=vault.hot_parents(table, parent))
-    return rows
-
-
 def table_sizes(vault: Vault, tables: Collection[VaultTable] = VAULT_TABLES) -> DataFrame:
     """Per table: its rows, its distinct hash keys and the staged rows set aside from it."""
     keys = [_named(table, vault[table].select(table.hash_key).toDF("key")) for table in tables]
@@ -71,22 +48,14 @@ def load_log(vault: Vault, load_dates: Sequence[datetime]) -> DataFrame:
 
 def membership_account(vault: Vault, staging: Staging) -> DataFrame:
     """Per group id in the log, known or not: where its rows went in the membership tables."""
-    link_key = L_USER_GROUP_ACTIVITY.hash_key
-    events = vault[S_AUTH_HISTORY].groupBy(link_key).agg(F.count("*").alias("events"))
-    stored = (
-        vault[L_USER_GROUP_ACTIVITY]
-        .join(events, link_key, "left")
-        .groupBy(H_GROUPS.hash_key)
-        .agg(F.count("*").alias("link_rows"), F.sum("events").alias("history_rows"))
-    )
-    parts = [
-        staging.group_log.selectExpr("group_id", "1L as log_rows"),
-        stored.join(vault[H_GROUPS], H_GROUPS.hash_key),
-        vault.unresolved(L_USER_GROUP_ACTIVITY).selectExpr("group_id", "1L as unresolved_rows"),
-    ]
-    counts = ("log_rows", "link_rows", "history_rows", "unresolved_rows")
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
-    return union_all(parts).groupBy("group_id").agg(*totals)
+    tables = {
+        "log_rows": staging.group_log,
+        "link_rows": vault[L_USER_GROUP_ACTIVITY],
+        "history_rows": vault[S_AUTH_HISTORY],
+        "unresolved_rows": vault.unresolved(L_USER_GROUP_ACTIVITY),
+    }
+    rows = union_all(rows.selectExpr("group_id", f"1 as {name}") for name, rows in tables.items())
+    return rows.groupBy("group_id").agg(*(F.count(name).alias(name) for name in tables))
 
 
 def _named(table: VaultTable, rows: DataFrame) -> DataFrame:

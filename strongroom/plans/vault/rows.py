@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import hub_key, link_key
@@ -36,9 +36,9 @@ class VaultTables(ABC):
     @abstractmethod
     def __getitem__(self, table: VaultTable) -> DataFrame: ...
 
-    def hot_parents(self, table: Link | Satellite, parent: Hub | Link) -> HotKeys:
-        """The hash keys of a parent that dominate a table."""
-        return HotKeys(self[table].select(table.reference_to(parent)))
+    def hot_parents(self, link: Link, hub: Hub) -> HotKeys:
+        """The hash keys of a hub that dominate a link."""
+        return HotKeys(self[link].select(hub.hash_key))
 
 
 class VaultView(VaultTables):
@@ -54,12 +54,10 @@ class VaultView(VaultTables):
             self._tables[table] = offered_rows(table, self._staging, self).select(*columns)
         return self._tables[table]
 
-    def hot_parents(self, table: Link | Satellite, parent: Hub | Link) -> HotKeys:
-        """A link's are looked up in staging, which spares deriving the link twice."""
-        if not isinstance(table, Link):
-            return super().hot_parents(table, parent)
-        (column,) = (end.column for end in table.ends if end.hub is parent)
-        return HotKeys(self._staging[table.entity].select(hub_key(column)))
+    def hot_parents(self, link: Link, hub: Hub) -> HotKeys:
+        """They are looked up in staging, which spares deriving the link twice."""
+        (column,) = (end.column for end in link.ends if end.hub is hub)
+        return HotKeys(self._staging[link.entity].select(hub_key(column)))
 
 
 def offered_rows(table: VaultTable, staging: Staging, vault: VaultTables) -> DataFrame:
@@ -88,36 +86,39 @@ def link_rows(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
 
     Repeats are folded last, so the pairs are already partitioned for meeting the stored link.
     """
-    hub_keys = [hub_key(end.column).alias(end.hub.hash_key) for end in link.ends]
-    pairs = linkable_pairs(link, staging, vault).select(*hub_keys).distinct()
-    return pairs.withColumn(link.hash_key, link_key(*(hub.hash_key for hub in link.parents)))
+    staged = staging[link.entity].select(*link.staged_columns)
+    pairs = with_known_parents(staged, link, staging, vault).select(*link.staged_columns)
+    return with_link_keys(pairs.toDF(*link.business_keys).distinct(), link)
 
 
-def linkable_pairs(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
-    """The two ids of each staged row whose ends are in the hubs."""
-    pairs = staging[link.entity].select(*link.staged_columns)
-    return with_known_parents(pairs, link, staging, vault)
+def with_link_keys(rows: DataFrame, link: Link) -> DataFrame:
+    """Add the hash keys of a link and its hubs to rows that hold its business keys."""
+    hub_keys = {hub.hash_key: hub_key(hub.business_key) for hub in link.parents}
+    return rows.withColumns({link.hash_key: link_key(*hub_keys.values()), **hub_keys})
 
 
 def attribute_rows(satellite: Satellite, staging: Staging) -> DataFrame:
     """One row per staged row of a hub's entity, repeats and conflicts included."""
-    entity = satellite.parent.entity
-    key = hub_key(entity.id_column).alias(satellite.hash_key)
-    return staging[entity].select(key, *satellite.attributes)
+    hub = satellite.parent
+    rows = staging[hub.entity].withColumnRenamed(hub.entity.id_column, hub.business_key)
+    key = hub_key(hub.business_key).alias(satellite.hash_key)
+    return rows.select(key, hub.business_key, *satellite.attributes)
 
 
 def unstaged_keys(hub: Hub, stored: DataFrame, staging: Staging) -> DataFrame:
-    """The hash keys of the stored hub rows that staging says nothing about."""
+    """The keys of the stored hub rows that staging says nothing about."""
     staged = hub_rows(hub, staging).select(hub.business_key)
-    return stored.join(staged, hub.business_key, "left_anti").select(hub.hash_key)
+    ids = stored.select(hub.business_key).join(staged, hub.business_key, "left_anti")
+    return ids.withColumn(hub.hash_key, hub_key(hub.business_key))
 
 
 def admin_rows(vault: VaultTables) -> DataFrame:
     """One row per admin link, former admins included, dated from the group's registration."""
-    links = vault[L_ADMINS].selectExpr("hk_l_admin_id as hk_admin_id", "hk_group_id")
     groups = vault[H_GROUPS].selectExpr("hk_group_id", "registration_dt as admin_from")
-    dated = salted_join(links, groups, "hk_group_id", "left", vault.hot_parents(L_ADMINS, H_GROUPS))
-    return dated.selectExpr("hk_admin_id", "true as is_admin", "admin_from")
+    hot = vault.hot_parents(L_ADMINS, H_GROUPS)
+    return salted_join(vault[L_ADMINS], groups, "hk_group_id", "left", hot).selectExpr(
+        "hk_l_admin_id as hk_admin_id", *L_ADMINS.business_keys, "true as is_admin", "admin_from"
+    )
 
 
 def auth_history_rows(staging: Staging, vault: VaultTables) -> DataFrame:
@@ -126,8 +127,7 @@ def auth_history_rows(staging: Staging, vault: VaultTables) -> DataFrame:
     events = staging.group_log.selectExpr(
         "user_id", "group_id", "user_id_from", "event", "datetime as event_dt"
     )
-    known = with_known_parents(events, link, staging, vault).distinct()
-    return known.withColumn(link.hash_key, staged_link_key(link))
+    return with_link_keys(with_known_parents(events, link, staging, vault).distinct(), link)
 
 
 def unresolved_rows(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
@@ -164,8 +164,3 @@ def known_flag(end: End) -> str:
 def hub_ids(end: End, vault: VaultTables) -> DataFrame:
     """The ids in the hub at one end of a link, named like the staged column."""
     return vault[end.hub].select(end.hub.business_key).toDF(end.column)
-
-
-def staged_link_key(link: Link) -> Column:
-    """The link's hash key for the ids in a staged row."""
-    return link_key(*(hub_key(column) for column in link.staged_columns))

@@ -34,9 +34,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/strongroom/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and read them back, cutting their lineage."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"), *partition_by)
 
 
 class Scratch:
@@ -61,6 +61,6 @@ class Scratch:
         return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

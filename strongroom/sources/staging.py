@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.concurrency import run_together
 from strongroom.functions.times import instant
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS, Entity
 from strongroom.model.tables import schema_ddl
 from strongroom.operators.rows import union_all
 from strongroom.operators.skew import HotKeys
 from strongroom.sources.files import STREAM_OPTIONS
+from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 
 
@@ -102,6 +104,15 @@ class Staging:
     def delivery(self, batch_dt: datetime) -> Staging:
         return self._where(F.col("batch_dt") == instant(batch_dt))
 
+    def split_by_delivery(self, *entities: Entity) -> Staging:
+        """A copy of these tables that is partitioned by delivery, as a warehouse's staging is.
+
+        A job that goes through all deliveries of an export would otherwise scan it once for each.
+        """
+        steps = [partial(materialize, self[entity], "batch_dt") for entity in entities]
+        copies = run_together(self[entities[0]].sparkSession, steps)
+        return Staging.of(dict(zip(entities, copies, strict=True)))
+
     def delivery_dates(self, *entities: Entity) -> list[datetime]:
         """The stamps of these entities' deliveries, ascending: one value per load ever run."""
         stamps = union_all(self[entity].select("batch_dt") for entity in entities).distinct()

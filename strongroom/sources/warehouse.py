@@ -231,9 +231,10 @@ class KeyedTable(Table):
         if len(writes) <= 1:
             return super()._rows(writes)
         values = [name for name in self.spec.columns if name not in self.spec.key]
-        latest = F.max_by(F.struct(*values), _WRITE).alias("latest")
-        merged = self._scan(writes).groupBy(*self.spec.key).agg(latest)
-        return merged.select(*self.spec.key, "latest.*").select(*self.spec.columns)
+        number = F.substring_index(_WRITE, "-", 1).cast("int")
+        numbered = self._scan(writes).withColumn(_WRITE, number)
+        latest = [F.max_by(name, _WRITE).alias(name) for name in values]
+        return numbered.groupBy(*self.spec.key).agg(*latest).select(*self.spec.columns)
 
 
 class Warehouse:

@@ -14,16 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from strongroom.functions.times import day_of
 from strongroom.model.entities import ADD
 from strongroom.model.tables import BIGINT, BOOLEAN, DATE, DOUBLE, TIMESTAMP, TableSpec
-from strongroom.model.vault import H_GROUPS, H_USERS
+from strongroom.model.vault import H_USERS
 from strongroom.operators.rows import union_all
 from strongroom.plans.facts import PAIR
 from strongroom.plans.marts.membership import is_inside, membership_events
 from strongroom.plans.reports.conversion import (
     ADDED,
     CONVERSION,
-    OLDEST_GROUPS,
     WRITERS,
-    oldest_first,
+    oldest_groups,
     with_conversion,
 )
 from strongroom.plans.vault.load import Vault
@@ -110,7 +109,7 @@ def start_group_conversion(
     """
     vault = Vault(warehouse)
     followed = warehouse.table(_FOLLOWED_GROUPS)
-    followed.append(vault[H_GROUPS].orderBy(*oldest_first()).limit(OLDEST_GROUPS), "oldest")
+    followed.append(oldest_groups(vault), "oldest")
     group_ids = sorted(row.group_id for row in followed.read().collect())
     members = warehouse.keyed(_FOLLOWED_MEMBERS)
 

@@ -10,7 +10,6 @@ from strongroom.model.entities import DIALOGS, GROUP_LOG
 from strongroom.model.vault import H_DIALOGS, H_GROUPS, H_USERS
 from strongroom.operators.rows import union_all
 from strongroom.plans.vault.load import Vault
-from strongroom.plans.vault.readback import with_business_keys
 from strongroom.sources.extracts import read_archive
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
@@ -38,7 +37,7 @@ def stream_message_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {H_DIALOGS: vault[H_DIALOGS].withColumn("parent_id", F.lit(None))}
     for link in MESSAGE_LINKS:
         parent_id = link.foreign_ends[0].hub.business_key
-        tables[link] = with_business_keys(vault, link).withColumnRenamed(parent_id, "parent_id")
+        tables[link] = vault[link].withColumnRenamed(parent_id, "parent_id")
     return union_all(
         rows.selectExpr(
             f"'{table.name}' as table_name", "message_id", "parent_id", f"{table.hash_key} hash_key"

@@ -31,7 +31,7 @@ def test_conversion_scores_rank_well_and_are_calibrated(spark, large_dir):
 
 def test_features_do_not_see_later_activity(spark, data_dir):
     staging, cutoff = Staging.in_folder(spark, data_dir), instant(queries.PREDICT_FROM)
-    earlier_messages = facts.messages(staging).where(F.col("message_ts") <= cutoff)
+    earlier_messages = facts.messages(staging, "user_id").where(F.col("message_ts") <= cutoff)
     past = Staging.of(
         {
             USERS: staging.users,
