@@ -93,6 +93,9 @@ class Link:
         columns = {name: self.entity.record_columns[name] for name in self.set_aside}
         return _vault_spec(f"{self.name}_unresolved", columns)
 
+    def end_at(self, hub: Hub) -> End:
+        return self.ends[self.parents.index(hub)]
+
     def reference_to(self, parent: Hub | Link) -> str:
         """The column that holds this parent's hash key."""
         return parent.hash_key

@@ -57,9 +57,9 @@ class HotKeys:
         """Whether these columns of a row hold a hot key."""
         return self._salts(keys) > 1
 
-    def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def scatter(self, rows: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
         """Add a ``SALT`` column that varies over the rows of a hot key and is 0 for all others."""
-        return rows.withColumn(SALT, F.pmod(scattering(rows), self._salts(keys)))
+        return rows.withColumn(SALT, F.pmod(scattering(rows, distinct), self._salts(keys)))
 
     def copy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row once for every ``SALT`` that ``scatter`` can give its key."""
@@ -79,12 +79,13 @@ class HotKeys:
             return self._found
 
 
-def scattering(rows: DataFrame) -> Column:
+def scattering(rows: DataFrame, distinct: bool = False) -> Column:
     """A number that varies from row to row, and from task to task even for exact copies.
 
     Unlike a random number it is the same when a lost task is run again, so it may steer a shuffle.
+    For ``distinct`` rows it is a plain hash, past which Spark can still push filters down.
     """
-    return F.hash(*rows.columns, F.spark_partition_id())
+    return F.hash(*rows.columns) if distinct else F.hash(*rows.columns, F.spark_partition_id())
 
 
 def salted_join(
@@ -94,6 +95,7 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
     where: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join on equal columns, spreading each hot key of ``left`` over as many tasks as it needs.
 
@@ -103,6 +105,7 @@ def salted_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         hot: The hot keys of the stored table that ``left`` is derived from, if it is not one.
         where: A further condition that a matching pair of rows must meet.
+        distinct: Whether ``left`` is known to hold no row twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the right side.")
@@ -111,7 +114,7 @@ def salted_join(
         hot = HotKeys(left.select(*keys))
     if is_small(right) or not hot:
         return _join(left, right, keys, how, where)
-    salted, copied = hot.scatter(left, keys), hot.copy(right, keys)
+    salted, copied = hot.scatter(left, keys, distinct), hot.copy(right, keys)
     return _join(salted, copied, [*keys, SALT], how, where).drop(SALT)
 
 

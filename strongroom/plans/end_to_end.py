@@ -24,7 +24,7 @@ def load_and_report(
     A stopped run is resumed by repeating it with the same ``load_dt``.
     """
     load_dt = load_dt or now()
-    ingest(landing, warehouse, batch_dt=load_dt)
+    ingest(landing, warehouse, batch_dt=load_dt, preview_lines=0)
     vault = Vault(warehouse)
     vault.load(Staging.in_warehouse(warehouse), load_dt)
     return group_conversion(vault)

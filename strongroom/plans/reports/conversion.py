@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import hub_key
 from strongroom.functions.ratios import percent
 from strongroom.model.entities import ADD
 from strongroom.model.vault import (
@@ -28,8 +29,6 @@ ADDED = "cnt_added_users"
 WRITERS = "cnt_users_in_group_with_messages"
 CONVERSION = "group_conversion"
 
-_GROUP = ("group_id", "hk_group_id")
-
 
 def oldest_first() -> list[Column]:
     """Groups by age: those without a registration time first, and equal ones by id."""
@@ -44,40 +43,53 @@ def with_conversion(counts: DataFrame) -> DataFrame:
 
 def members_with_messages(vault: VaultTables) -> DataFrame:
     """For every group that has any, its members who have written, fewest first."""
-    members = vault[L_USER_GROUP_ACTIVITY].select("hk_user_id", "hk_group_id")
-    hot = vault.hot_parents(L_USER_GROUP_ACTIVITY, H_USERS)
-    writing = salted_join(members, _writers(vault), "hk_user_id", "left_semi", hot)
-    counts = writing.groupBy("hk_group_id").agg(F.count("*").alias(WRITERS))
-    return counts.join(vault[H_GROUPS], "hk_group_id").select(*_GROUP, WRITERS).orderBy(WRITERS)
+    members = vault[L_USER_GROUP_ACTIVITY].select("user_id", "group_id")
+    hot = vault.hot_ids(L_USER_GROUP_ACTIVITY, H_USERS)
+    writing = salted_join(members, _writers(vault), "user_id", "left_semi", hot, distinct=True)
+    return _with_hash_key(_count_writers(writing)).orderBy(WRITERS)
 
 
 def added_users(vault: VaultTables, groups: int = OLDEST_GROUPS) -> DataFrame:
     """For each of the oldest groups that has any, the users ever added, fewest first."""
-    oldest = oldest_groups(vault, groups)
-    return oldest.join(_added_counts(vault, oldest), "group_id").orderBy(ADDED)
+    counts = _count_added(vault, _among_oldest(vault, groups))
+    return _with_hash_key(counts).orderBy(ADDED, "group_id").limit(groups)
 
 
 def group_conversion(vault: VaultTables, groups: int = OLDEST_GROUPS) -> DataFrame:
     """The oldest groups with their added users, writing members and conversion, best first."""
-    oldest = oldest_groups(vault, groups)
+    among_oldest = _among_oldest(vault, groups)
     # A user is in at most ``groups`` of these rows, so none is hot.
-    members = vault[L_USER_GROUP_ACTIVITY].join(oldest, "group_id", "left_semi")
-    writing = members.join(_writers(vault), "hk_user_id")
-    writer_counts = writing.groupBy("group_id").agg(F.count("*").alias(WRITERS))
+    members = vault[L_USER_GROUP_ACTIVITY].where(among_oldest)
+    writers = _count_writers(members.join(_writers(vault), "user_id"))
+    counts = _count_added(vault, among_oldest).join(writers, "group_id", "left")
 
-    counts = oldest.join(_added_counts(vault, oldest), "group_id")
-    counts = counts.join(writer_counts, "group_id", "left")
-    return with_conversion(counts).orderBy(F.desc_nulls_last(CONVERSION), "group_id")
+    # The limit cuts nothing, but it spares the sort a shuffle.
+    report = with_conversion(_with_hash_key(counts))
+    return report.orderBy(F.desc_nulls_last(CONVERSION), "group_id").limit(groups)
 
 
 def oldest_groups(vault: VaultTables, groups: int = OLDEST_GROUPS) -> DataFrame:
-    return vault[H_GROUPS].orderBy(*oldest_first()).limit(groups).select(*_GROUP)
+    return vault[H_GROUPS].orderBy(*oldest_first()).limit(groups).select("group_id")
 
 
-def _added_counts(vault: VaultTables, groups: DataFrame) -> DataFrame:
-    adds = vault[S_AUTH_HISTORY].where(F.col("event") == ADD).join(groups, "group_id", "left_semi")
-    return adds.groupBy("group_id").agg(F.count_distinct("user_id").alias(ADDED))
+def _among_oldest(vault: VaultTables, groups: int) -> Column:
+    """A filter on literal ids, which unlike a join reaches the scans of the large tables."""
+    return F.col("group_id").isin([row.group_id for row in oldest_groups(vault, groups).collect()])
 
 
 def _writers(vault: VaultTables) -> DataFrame:
-    return vault[L_USER_MESSAGE].select("hk_user_id").distinct()
+    return vault.linked_ids(L_USER_MESSAGE, H_USERS)
+
+
+def _count_writers(writing_members: DataFrame) -> DataFrame:
+    return writing_members.groupBy("group_id").agg(F.count("*").alias(WRITERS))
+
+
+def _count_added(vault: VaultTables, in_groups: Column) -> DataFrame:
+    adds = vault[S_AUTH_HISTORY].where(in_groups & (F.col("event") == ADD))
+    return adds.groupBy("group_id").agg(F.count_distinct("user_id").alias(ADDED))
+
+
+def _with_hash_key(counts: DataFrame) -> DataFrame:
+    key = hub_key("group_id").alias(H_GROUPS.hash_key)
+    return counts.select("group_id", key, *counts.columns[1:])

@@ -49,7 +49,7 @@ def conversion_after_each_delivery(staging: Staging, groups: int = OLDEST_GROUPS
     """The report for the oldest groups as it read after each delivery.
 
     Whatever is true of a member stays true, so it is enough to find the delivery since which it
-    has been known. That takes one pass over the data, however many deliveries there are.
+    has been known. That takes one pass over the log and the dialogs for all deliveries.
     """
     oldest = _oldest_after_each_delivery(staging, groups)
 

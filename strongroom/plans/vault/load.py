@@ -94,7 +94,9 @@ class Load:
     def set_aside(self, link: Link) -> None:
         """Write the rows that would put a null parent into a link to its side output."""
         if not self._is_done(link.unresolved_spec):
-            self.append(link.unresolved_spec, unresolved_rows(link, self.staging, self.vault))
+            unresolved = unresolved_rows(link, self.staging, self.vault)
+            # These are a few rows of every task, which would otherwise make a tiny file each.
+            self.append(link.unresolved_spec, unresolved.hint("rebalance"))
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Store rows as part of this load, stamped with its time and source."""
@@ -102,8 +104,10 @@ class Load:
         self.vault.warehouse.table(spec).append(rows.withColumns(stamps), self.batch)
 
     def _new_rows(self, table: VaultTable) -> DataFrame:
+        if isinstance(table, Link):
+            return link_rows(table, self.staging, self.vault, stored=self.vault[table])
         offered = offered_rows(table, self.staging, self.vault)
-        if isinstance(table, Hub | Link):
+        if isinstance(table, Hub):
             return not_yet_stored(offered, self.vault[table], table.business_keys)
         if isinstance(table.parent, Hub):
             # A snapshot covers the whole hub: keys that this load lacks get null attributes.

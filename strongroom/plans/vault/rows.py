@@ -26,6 +26,7 @@ from strongroom.model.vault import (
     Satellite,
     VaultTable,
 )
+from strongroom.operators.rows import not_yet_stored
 from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.staging import Staging
 
@@ -36,9 +37,13 @@ class VaultTables(ABC):
     @abstractmethod
     def __getitem__(self, table: VaultTable) -> DataFrame: ...
 
-    def hot_parents(self, link: Link, hub: Hub) -> HotKeys:
-        """The hash keys of a hub that dominate a link."""
-        return HotKeys(self[link].select(hub.hash_key))
+    def linked_ids(self, link: Link, hub: Hub) -> DataFrame:
+        """The distinct ids of a hub that occur in a link."""
+        return self[link].select(hub.business_key).distinct()
+
+    def hot_ids(self, link: Link, hub: Hub) -> HotKeys:
+        """The ids of a hub that dominate a link."""
+        return HotKeys(self[link].select(hub.business_key))
 
 
 class VaultView(VaultTables):
@@ -54,10 +59,16 @@ class VaultView(VaultTables):
             self._tables[table] = offered_rows(table, self._staging, self).select(*columns)
         return self._tables[table]
 
-    def hot_parents(self, link: Link, hub: Hub) -> HotKeys:
-        """They are looked up in staging, which spares deriving the link twice."""
-        (column,) = (end.column for end in link.ends if end.hub is hub)
-        return HotKeys(self._staging[link.entity].select(hub_key(column)))
+    def linked_ids(self, link: Link, hub: Hub) -> DataFrame:
+        """If the other end cannot be missing, they are found without deriving the link."""
+        end = link.end_at(hub)
+        if link.foreign_ends != [end]:
+            return super().linked_ids(link, hub)
+        named = self._staging[link.entity].select(end.column).distinct().toDF(hub.business_key)
+        return named.join(self[hub].select(hub.business_key), hub.business_key)
+
+    def hot_ids(self, link: Link, hub: Hub) -> HotKeys:
+        return self._staging.hot_keys(link.entity, link.end_at(hub).column)
 
 
 def offered_rows(table: VaultTable, staging: Staging, vault: VaultTables) -> DataFrame:
@@ -81,14 +92,17 @@ def hub_rows(hub: Hub, staging: Staging) -> DataFrame:
     return named.select(hub_key(hub.business_key).alias(hub.hash_key), "*")
 
 
-def link_rows(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
-    """One row per distinct pair whose ends are in the hubs.
-
-    Repeats are folded last, so the pairs are already partitioned for meeting the stored link.
-    """
-    staged = staging[link.entity].select(*link.staged_columns)
-    pairs = with_known_parents(staged, link, staging, vault).select(*link.staged_columns)
-    return with_link_keys(pairs.toDF(*link.business_keys).distinct(), link)
+def link_rows(
+    link: Link, staging: Staging, vault: VaultTables, stored: DataFrame | None = None
+) -> DataFrame:
+    """One row per distinct pair whose ends are in the hubs, unless it is among the ``stored``."""
+    columns = link.staged_columns
+    pairs = staging[link.entity].select(*columns).dropna().distinct()
+    if stored is not None:
+        # Done first, this reuses the partitioning above and leaves only new pairs for the hubs.
+        pairs = not_yet_stored(pairs, stored.select(*link.business_keys).toDF(*columns), columns)
+    known = with_known_parents(pairs, link, staging, vault).select(*columns)
+    return with_link_keys(known.toDF(*link.business_keys), link)
 
 
 def with_link_keys(rows: DataFrame, link: Link) -> DataFrame:
@@ -114,9 +128,9 @@ def unstaged_keys(hub: Hub, stored: DataFrame, staging: Staging) -> DataFrame:
 
 def admin_rows(vault: VaultTables) -> DataFrame:
     """One row per admin link, former admins included, dated from the group's registration."""
-    groups = vault[H_GROUPS].selectExpr("hk_group_id", "registration_dt as admin_from")
-    hot = vault.hot_parents(L_ADMINS, H_GROUPS)
-    return salted_join(vault[L_ADMINS], groups, "hk_group_id", "left", hot).selectExpr(
+    groups = vault[H_GROUPS].selectExpr("group_id", "registration_dt as admin_from")
+    hot = vault.hot_ids(L_ADMINS, H_GROUPS)
+    return salted_join(vault[L_ADMINS], groups, "group_id", "left", hot).selectExpr(
         "hk_l_admin_id as hk_admin_id", *L_ADMINS.business_keys, "true as is_admin", "admin_from"
     )
 
@@ -127,7 +141,7 @@ def auth_history_rows(staging: Staging, vault: VaultTables) -> DataFrame:
     events = staging.group_log.selectExpr(
         "user_id", "group_id", "user_id_from", "event", "datetime as event_dt"
     )
-    return with_link_keys(with_known_parents(events, link, staging, vault).distinct(), link)
+    return with_link_keys(with_known_parents(events.distinct(), link, staging, vault), link)
 
 
 def unresolved_rows(link: Link, staging: Staging, vault: VaultTables) -> DataFrame:
@@ -140,10 +154,10 @@ def unresolved_rows(link: Link, staging: Staging, vault: VaultTables) -> DataFra
 def with_known_parents(
     rows: DataFrame, link: Link, staging: Staging, vault: VaultTables
 ) -> DataFrame:
-    """Of rows derived from a link's entity, those whose parents are all in the hubs."""
+    """Of distinct rows derived from a link's entity, those whose parents are all in the hubs."""
     for end in link.foreign_ends:
         hot = staging.hot_keys(link.entity, end.column)
-        rows = salted_join(rows, hub_ids(end, vault), end.column, "left_semi", hot)
+        rows = salted_join(rows, hub_ids(end, vault), end.column, "left_semi", hot, distinct=True)
     return rows
 
 

@@ -6,19 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These are fixed once the session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even when the aggregate behind it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A vault load runs the same few hundred generated stages for every delivery.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
+    # Split a skewed join even when the aggregate behind it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams never forget a key, so their state must not be bounded by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; the master, memory and partition counts are left to the cluster."""
-    config = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("strongroom").config(map=config).getOrCreate()
+    """The running session or a new one. Master, memory and partitions are left to the cluster."""
+    spark = SparkSession.getActiveSession()
+    if spark is None or settings:
+        startup = {**STARTUP_SETTINGS, **(settings or {})}
+        spark = SparkSession.builder.appName("strongroom").config(map=startup).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

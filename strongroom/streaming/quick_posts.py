@@ -19,6 +19,7 @@ from strongroom.model.tables import BIGINT, TIMESTAMP, TableSpec
 from strongroom.operators.rows import union_all
 from strongroom.operators.running import max_of, min_of, sum_of, with_totals_before
 from strongroom.operators.skew import HotKeys, salted_join
+from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.runner import start
@@ -92,13 +93,15 @@ def _recount(new: DataFrame, nearby: DataFrame) -> DataFrame:
     hot = HotKeys(events.select(*_ADD_DAY))
 
     adds = salted_join(events.where(F.isnull("message_id")), touched, _ADD_DAY, "left_semi", hot)
+    # Once the adds are written, Spark sees when they are few and need not shuffle the posts.
+    adds = materialize(adds.distinct())
     add_days = adds.select(*_ADD_DAY).distinct()
     posts = salted_join(events.dropna(subset="message_id"), add_days, _ADD_DAY, "left_semi", hot)
     # A message can be hot only if its day is.
     hot_messages = hot and HotKeys(events.dropna().select(*_MESSAGE))
     twin = {"twin": max_of("at")}
     posts = with_totals_before(posts.distinct(), _MESSAGE, ["at"], twin, hot_messages)
-    return _match(adds.distinct(), posts, hot)
+    return _match(adds, posts, hot)
 
 
 def _match(adds: DataFrame, posts: DataFrame, hot: HotKeys) -> DataFrame:
