@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.model.tables import BIGINT, STRING, TableSpec
-from strongroom.model.vault import HUBS, LINKS
+from strongroom.model.vault import HUBS, LINKS, Hub, Link
 from strongroom.operators.rows import union_all
 from strongroom.plans.vault.rows import VaultView
 from strongroom.sources.staging import Staging

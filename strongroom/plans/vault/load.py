@@ -17,7 +17,13 @@ from strongroom.model.entities import ENTITIES
 from strongroom.model.tables import TableSpec
 from strongroom.model.vault import HUBS, LINKS, SATELLITES, VAULT_TABLES, Hub, Link, VaultTable
 from strongroom.operators.rows import not_yet_stored, union_all
-from strongroom.plans.vault.rows import VaultTables, offered_rows, unresolved_rows, unstaged_keys
+from strongroom.plans.vault.rows import (
+    VaultTables,
+    link_rows,
+    offered_rows,
+    unresolved_rows,
+    unstaged_keys,
+)
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse, batch_name
 
