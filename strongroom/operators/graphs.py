@@ -15,16 +15,19 @@ from strongroom.sources.scratch import Scratch, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``src``-``dst`` with its ``component``.
 
-    The label is one of the component's nodes, no matter which. In every pass each node merges
-    into the neighbour that comes first in a fresh pseudo-random order. The graph shrinks by a
-    constant factor, so the passes grow with the logarithm of its size, not with its diameter
-    (randomised contraction, Bögeholz, Brand and Todor, ICDE 2020).
+    The label is one of the component's nodes, no matter which. In every pass each node moves two
+    steps towards its best-connected neighbour, ties being broken by a fresh hash, and the nodes
+    that meet are merged. The graph shrinks severalfold each time, so the passes grow with the
+    logarithm of its size, not with its diameter (after randomised contraction, Bögeholz, Brand
+    and Todor, ICDE 2020).
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(_undirected(edges))
         merges: list[DataFrame] = []
         while not merges or not edges.isEmpty():
-            merges.append(scratch.keep(_first_neighbours(edges, seed=len(merges))))
+            step = scratch.keep(_best_neighbours(edges, seed=len(merges)))
+            two_steps = salted_join(step.toDF("node", "via"), step.toDF("via", "target"), "via")
+            merges.append(scratch.keep(two_steps.drop("via")))
             edges = scratch.keep(_contract(edges, merges[-1]))
 
         # Going back from the smallest graph touches each node once, not once per pass.
@@ -104,11 +107,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where("src != dst").distinct()
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``target``: whichever of itself and its neighbours hashes lowest."""
-    lower = F.expr(f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)").alias("lower")
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower)
-    return offers.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) as target"))
+def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``target``: whichever of itself and its neighbours has most edges."""
+    arcs = edges.selectExpr("stack(2, src, dst, dst, src) as (node, target)")
+    tie_breaker = F.hash(F.lit(seed), "target") / 2**32
+    pulls = arcs.groupBy("target").agg((F.count("*") + tie_breaker).alias("pull"))
+    own = pulls.withColumn("node", F.col("target"))
+    offers = salted_join(arcs, pulls, "target", distinct=True).unionByName(own)
+    return offers.groupBy("node").agg(F.max_by("target", "pull").alias("target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # These are fixed once the session has started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2000 partitions Spark averages block sizes, which would hide a large date tier.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A vault load runs the same few hundred generated stages for every delivery.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.
