@@ -72,7 +72,7 @@ def preview(arguments: Namespace) -> None:
 
 def load(arguments: Namespace) -> None:
     """Stage the new files and load them into the vault; also completes a stopped run."""
-    catch_up(_landing(arguments), _warehouse(arguments), arguments.load_src)
+    catch_up(_landing(arguments), _warehouse(arguments, may_be_new=True), arguments.load_src)
 
 
 def repair(arguments: Namespace) -> None:
@@ -113,14 +113,16 @@ def regroup(arguments: Namespace) -> None:
 
 def stream_ingest(arguments: Namespace) -> None:
     """Stage one entity's files as they land."""
-    landing, entity = _landing(arguments), _ENTITIES[arguments.entity]
-    loads.start_ingest(landing, _warehouse(arguments), entity, arguments.every).awaitTermination()
+    landing, warehouse = _landing(arguments), _warehouse(arguments, may_be_new=True)
+    entity = _ENTITIES[arguments.entity]
+    loads.start_ingest(landing, warehouse, entity, arguments.every).awaitTermination()
 
 
 def stream(arguments: Namespace) -> None:
     """Keep a table current as rows arrive in staging."""
-    arriving = Staging.arriving_in(build_session(), arguments.inbox or arguments.warehouse)
-    STREAMS[arguments.name](arriving, _warehouse(arguments), arguments.every).awaitTermination()
+    warehouse = _warehouse(arguments, may_be_new=bool(arguments.inbox))
+    arriving = Staging.arriving_in(warehouse.spark, arguments.inbox or warehouse.folder)
+    STREAMS[arguments.name](arriving, warehouse, arguments.every).awaitTermination()
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -175,11 +177,18 @@ def _parser() -> ArgumentParser:
 
 
 def _landing(arguments: Namespace) -> Landing:
-    return Landing(build_session(), arguments.landing, "\r\n" if arguments.crlf else "\n")
-
-
-def _warehouse(arguments: Namespace) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse, arguments.as_of)
+    landing = Landing(build_session(), arguments.landing, "\r\n" if arguments.crlf else "\n")
+    if not landing.exists():
+        raise SystemExit(f"There is no landing folder at {landing.location}.")
+    return landing
+
+
+def _warehouse(arguments: Namespace, may_be_new: bool = False) -> Warehouse:
+    """A table that was never written reads as empty, so a mistyped path would pass unnoticed."""
+    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.as_of)
+    if not may_be_new and not warehouse.exists():
+        raise SystemExit(f"There is no warehouse at {warehouse.folder}.")
+    return warehouse
 
 
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:

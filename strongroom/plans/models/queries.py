@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from strongroom.functions.times import instant
 from strongroom.plans import facts
 from strongroom.plans.models.conversion import build_examples, score, train
-from strongroom.plans.models.recommendations import suggest_groups
+from strongroom.plans.models.recommendations import learn_topics, suggest_groups
 from strongroom.plans.models.segments import assign_segments, behaviour_counts
+from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
@@ -41,7 +42,8 @@ def recommend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of ten groups to suggest to each user, learned from the years before 2024."""
     staging = Staging.in_folder(spark, data_dir)
     past = facts.additions(staging).where(F.col("added_dt") < instant(PREDICT_FROM))
-    suggestions = suggest_groups(facts.of_known_members(staging, past))
+    memberships = materialize(facts.of_known_members(staging, past.select(*facts.PAIR)))
+    suggestions = suggest_groups(memberships, learn_topics(memberships))
     return Warehouse.temporary(spark).publish("group_suggestions", suggestions)
 
 

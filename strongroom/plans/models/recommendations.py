@@ -1,78 +1,133 @@
-"""Suggesting groups: users who joined your groups also joined these.
+"""Suggesting groups: the large ones among those that attract the same people as a user's own.
 
-The model is each group's nearest neighbours by shared members. Unlike factor models it needs no
-comparison of every user with every group, so its cost is linear in the memberships.
+Groups are first sorted into topics by label propagation. A user is then taken to pick a topic as
+often as they did before, or now and then any topic, and within it a group by its size. That scores
+every group for every user, yet neither step compares users with all groups or pairs up their
+groups, so the cost is linear in the memberships.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.overlap import top_overlaps
 from strongroom.operators.rows import top_per_key, union_all
 from strongroom.operators.running import sum_of, with_overall_totals_before, with_totals_before
 from strongroom.operators.skew import HotKeys, salted_join
-from strongroom.sources.scratch import materialize
+from strongroom.plans.facts import PAIR
+from strongroom.sources.scratch import Scratch, materialize
 
 SUGGESTIONS = 10
-NEIGHBOURS = 20
+PASSES = 4
 
-# Added to a group's size, so that two shared members out of three do not look like a certainty.
+# A topic that held all memberships would lose this many of each user's votes. Without that, the
+# topic of a giant group swallows all others.
+SIZE_PENALTY = 5
+
+# A member's choice of the group's present topic is partly its echo, so it counts less.
+ECHO_VOTES, OTHER_VOTES = 3, 10
+
+# Added to a topic's size, so that the few groups of a tiny topic do not look like certainties.
 SHRINKAGE = 20
 
-# The score of the largest group on popularity alone: enough to fill a list and to break ties.
-POPULARITY_SCORE = 0.001
+# Every user is drawn to large groups of any topic as if by this many memberships.
+GENERAL_INTEREST = 4
+
+# The places that one task lists for a user who is in very many groups.
+_PLACES_PER_CHUNK = 4096
 
-# Scores are added up as whole points, so that the order of the rows cannot change a rank.
-_POINTS = 10**10
 
+def learn_topics(memberships: DataFrame, passes: int = PASSES) -> DataFrame:
+    """Each ``group_id`` with its ``size``, its ``topic`` and the ``topic_size`` in memberships.
 
-def suggest_groups(memberships: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """The best groups for each ``user_id``, learned from distinct pairs with ``group_id``.
+    Every group starts as a topic of its own. In each pass users choose the commonest topic of their
+    groups, and groups adopt the commonest choice of their members.
 
-    No user is offered a group of their own, and a list is short only if no other group is left.
+    Args:
+        memberships: Distinct pairs of ``user_id`` and ``group_id``. They are read several times.
     """
-    own = materialize(memberships.select("user_id", "group_id"))
-    sizes = own.groupBy("group_id").agg(F.count("*").alias("size"))
-    candidates = union_all(
-        [
-            _through_neighbours(own, sizes),
-            _through_popularity(own, sizes, count),
-            own.withColumn("is_own", F.lit(True)),
-        ]
+    total = max(memberships.count(), 1)
+    hot_users, hot_groups = (HotKeys(memberships.select(key)) for key in PAIR)
+    sizes = memberships.groupBy("group_id").agg(F.count("*").alias("size"))
+    topics = sizes.selectExpr("*", "group_id as topic", "size as topic_size")
+
+    with Scratch(memberships.sparkSession) as scratch:
+        for seed in range(passes):
+            members = salted_join(memberships, scratch.keep(topics), "group_id", hot=hot_groups)
+            choices = _user_choices(members, total, seed)
+            members = salted_join(members, choices, "user_id", "left", hot_users)
+            adopted = scratch.keep(_group_choices(members, seed))
+            topic_sizes = adopted.groupBy("topic").agg(F.sum("size").alias("topic_size"))
+            topics = salted_join(adopted, topic_sizes, "topic")
+        return materialize(topics)
+
+
+def suggest_groups(
+    memberships: DataFrame, topics: DataFrame, count: int = SUGGESTIONS
+) -> DataFrame:
+    """The best groups for each user that are not their own; fewer only if no others are left.
+
+    A score is the group's size times the user's interest in its topic. So the best are exactly
+    found among the largest groups of the user's topics and the largest of all.
+    """
+    general = GENERAL_INTEREST / max(memberships.count(), 1)
+    interest = F.count("*") / (F.max("topic_size") + SHRINKAGE) + general
+    interests = materialize(
+        salted_join(memberships, topics, "group_id")
+        .groupBy("user_id", "topic")
+        .agg(F.count("*").alias("own"), interest.alias("interest"))
     )
-    score = (F.sum((F.col("score") * _POINTS).cast("bigint")) / _POINTS).alias("score")
-    scored = candidates.groupBy("user_id", "group_id").agg(score, F.count("is_own").alias("own"))
-    best_first = [F.desc("score"), "group_id"]
-    best = top_per_key(scored.where("own = 0"), ["user_id"], best_first, count, "suggestion_rank")
+    users = interests.groupBy("user_id").agg(F.sum("own").alias("own"))
+
+    largest_first, larger = [F.desc("size"), "group_id"], {"larger": sum_of(F.lit(1))}
+    hot_topics = HotKeys(topics.select("topic"))
+    by_topic = with_totals_before(topics, ["topic"], largest_first, larger, hot_topics)
+    overall = with_overall_totals_before(topics, largest_first, larger)
+
+    familiar = _largest(interests, by_topic, ["topic"], count).join(memberships, PAIR, "left_anti")
+    others = _largest(users, overall, [], count).join(interests, ["user_id", "topic"], "left_anti")
+    score = (F.col("size") * F.coalesce("interest", F.lit(general))).alias("score")
+    scored = union_all([familiar, others]).select(*PAIR, score)
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "group_id"], count, "suggestion_rank")
     return best.select("user_id", "suggestion_rank", "group_id", "score")
 
 
-def _through_neighbours(own: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each membership, the share of the group's members who are in each of its neighbours."""
-    members = own.selectExpr("group_id as set_id", "user_id as member_id")
-    neighbours = (
-        top_overlaps(members, NEIGHBOURS)
-        .withColumnRenamed("set_id", "group_id")
-        .join(sizes, "group_id")
-        .selectExpr("group_id", "other_id", f"shared / (size + {SHRINKAGE}) as score")
+def _user_choices(members: DataFrame, total: int, seed: int) -> DataFrame:
+    """The ``choice`` of each user who connects two groups or more."""
+    appeal = F.count("*") - SIZE_PENALTY * F.max("topic_size") / total
+    options = members.groupBy("user_id", "topic").agg(
+        F.count("*").alias("groups"), appeal.alias("appeal")
+    )
+    best = F.max_by("topic", F.col("appeal") + _chance(seed, "user_id", "topic"))
+    choices = options.groupBy("user_id").agg(best.alias("choice"), F.sum("groups").alias("groups"))
+    return choices.where("groups > 1").drop("groups")
+
+
+def _group_choices(members: DataFrame, seed: int) -> DataFrame:
+    choice, present = F.col("choice"), F.col("topic")
+    votes = F.when(choice == present, ECHO_VOTES).when(choice != present, OTHER_VOTES).otherwise(0)
+    options = members.groupBy("group_id", F.coalesce(choice, present).alias("topic")).agg(
+        F.sum(votes).alias("votes"), F.count("*").alias("members")
+    )
+    best = F.max_by("topic", F.col("votes") + _chance(seed, "topic"))
+    return options.groupBy("group_id").agg(F.sum("members").alias("size"), best.alias("topic"))
+
+
+def _chance(seed: int, *columns: str) -> Column:
+    """A repeatable tie-breaker within a quarter of a vote either way."""
+    return F.xxhash64(F.lit(seed), *columns) / 2.0**65
+
+
+def _largest(users: DataFrame, chart: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """The head of a chart for each user: ``count`` groups, and one more for each of their own."""
+    last, chunk = F.col("own") + count - 1, F.col("chunk")
+    chunks = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_CHUNK))
+    places = F.sequence(chunk, F.least(last, chunk + _PLACES_PER_CHUNK - 1))
+    wanted = (
+        users.withColumn("chunk", F.explode(chunks))
+        .repartition("user_id", *keys, "chunk")
+        .withColumn("larger", F.explode(places))
+        .drop("own", "chunk")
     )
-    reached = salted_join(own, materialize(neighbours), "group_id")
-    return reached.selectExpr("user_id", "other_id as group_id", "score")
-
-
-def _through_popularity(own: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """The largest groups: ``count`` for each user, and one more for each group they are in."""
-    one_each = sum_of(F.lit(1))
-    chart = with_overall_totals_before(sizes, [F.desc("size"), "group_id"], {"larger": one_each})
-    chart = materialize(chart.select("group_id", (F.zeroifnull("larger") + 1).alias("place")))
-
-    hot_users = HotKeys(own.select("user_id"))
-    numbered = with_totals_before(own, ["user_id"], ["group_id"], {"earlier": one_each}, hot_users)
-    last_place = F.zeroifnull("earlier") + count + 1
-    first_place = F.when(F.isnull("earlier"), 1).otherwise(last_place)
-    place = F.explode(F.sequence(first_place, last_place)).alias("place")
-    places = materialize(numbered.drop("group_id")).select("user_id", place)
-    score = (POPULARITY_SCORE / F.col("place")).alias("score")
-    return salted_join(places, chart, "place").select("user_id", "group_id", score)
+    chart = materialize(chart.drop("topic_size").fillna(0, ["larger"]))
+    return salted_join(wanted, chart, [*keys, "larger"], distinct=True)

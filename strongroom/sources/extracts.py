@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import partial
 from urllib.parse import unquote, unquote_plus
@@ -61,6 +60,9 @@ class Landing:
         run_together(spark, [partial(landing.unpack, *archive) for archive in archives.items()])
         return landing
 
+    def exists(self) -> bool:
+        return bool(files.glob(self.spark, f"{self.location}/"))
+
     def unpack(self, entity: Entity, archived: DataFrame) -> None:
         """Turn archived lines back into text files. A large one is written in ordered parts."""
         named = archived.withColumn("file_name", F.url_encode("source_file"))
@@ -77,7 +79,7 @@ class Landing:
 
     def lines_of(self, uris: Iterable[str]) -> DataFrame:
         """Like ``lines``, for some of the ``files``."""
-        return _as_lines(self._read([_literal_path(uri) for uri in uris]))
+        return _as_lines(self._read(map(unquote, uris)))
 
     def beginnings(self, entity: Entity) -> DataFrame:
         """The lines in the first block of each file, with a ``line_id`` that ascends in it."""
@@ -93,19 +95,13 @@ class Landing:
         return f"{self.location}/{entity.name}*"
 
     def _read_all(self, entity: Entity) -> DataFrame:
-        pattern = self._pattern(entity)
-        return self._read([pattern] if files.glob(self.spark, pattern) else [])
+        return self._read(files.glob(self.spark, self._pattern(entity)))
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.options(**self._options).text(paths)
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.options(**self._options).text(list(map(files.literal, paths)))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path as source_file", "cast(null as bigint) as line_id", "value as raw_line"
     )
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path in which Spark takes no character for a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,3 +25,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     file_system, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def literal(path: str) -> str:
+    """The path as a pattern in which no character is a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

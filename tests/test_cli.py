@@ -73,6 +73,12 @@ def test_streams_follow_the_warehouses_staging(warehouse, tmp_path, result_of):
     assert bag(states) == bag([(1, True), (2, False)])
 
 
+@pytest.mark.parametrize("command", [["verify", "--warehouse"], ["preview", "--landing"]])
+def test_a_mistyped_path_is_an_error(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="There is no"):
+        main([*command, str(tmp_path / "nowhere")])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

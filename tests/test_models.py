@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from strongroom.functions.times import instant
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS
 from strongroom.plans import facts
-from strongroom.plans.models import queries
+from strongroom.plans.models import queries, recommendations
 from strongroom.plans.models.conversion import build_examples
 from strongroom.plans.models.segments import BEHAVIOUR
 from strongroom.sources.staging import Staging
 from tests.helpers import bag
+from tests.made_up import frame
 
 
 def test_conversion_scores_rank_well_and_are_calibrated(spark, large_dir):
@@ -74,6 +76,36 @@ def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, large_dir):
     assert hits >= 1.1 * sum(bool(later[user] & most_popular(user)) for user in returning)
 
 
+def test_suggestions_equal_scoring_every_group_for_every_user(cluster, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PLACES_PER_CHUNK", 4)
+    # Made-up memberships: user 0 is in every group, user 1 in all but two, and group 0 is huge.
+    pick, groups, count = random.Random(7), range(40), 3
+    own = {0: set(groups), 1: set(groups[2:])}
+    own |= {user: {pick.choice([0, 1]), *pick.sample(groups, user % 5)} for user in range(2, 80)}
+    sizes = Counter(group for joined in own.values() for group in joined)
+    topic = {group: min(group % 9, 5) for group in groups}
+    topic_sizes = Counter(topic[group] for group in sizes.elements())
+
+    expected = []
+    for user, joined in own.items():
+        picks, scores = Counter(topic[group] for group in joined), {}
+        for group in set(groups) - joined:
+            interest = picks[topic[group]] / (topic_sizes[topic[group]] + recommendations.SHRINKAGE)
+            interest += recommendations.GENERAL_INTEREST / sizes.total()
+            scores[group] = sizes[group] * interest
+        best = sorted(scores, key=lambda group: (-scores[group], group))[:count]
+        expected += [(user, rank, group, scores[group]) for rank, group in enumerate(best, 1)]
+
+    pairs = [(user, group) for user, joined in own.items() for group in joined]
+    topics = [(group, sizes[group], topic[group], topic_sizes[topic[group]]) for group in groups]
+    found = recommendations.suggest_groups(
+        frame(cluster, "user_id bigint, group_id bigint", pairs),
+        frame(cluster, "group_id bigint, size bigint, topic bigint, topic_size bigint", topics),
+        count,
+    )
+    assert bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "large_dir"])
 def test_segments_are_compact_and_users_are_nearest_to_their_own(request, spark, folder):
     users = queries.segment_users(spark, request.getfixturevalue(folder)).toPandas()
