@@ -14,6 +14,7 @@ from strongroom.catalog import all_queries
 from strongroom.functions.times import now
 from strongroom.model.entities import DIALOGS, ENTITIES
 from strongroom.plans.end_to_end import catch_up
+from strongroom.plans.history.waiting_rows import relink
 from strongroom.plans.ingest.load import log_preview
 from strongroom.plans.ingest.repair import repair_dialogs
 from strongroom.plans.quality.constraints import constraint_violations
@@ -72,7 +73,10 @@ def preview(arguments: Namespace) -> None:
 
 def load(arguments: Namespace) -> None:
     """Stage the new files and load them into the vault; also completes a stopped run."""
-    catch_up(_landing(arguments), _warehouse(arguments, may_be_new=True), arguments.load_src)
+    warehouse = _warehouse(arguments, may_be_new=True)
+    catch_up(_landing(arguments), warehouse, arguments.load_src)
+    if arguments.relink:
+        relink(Vault(warehouse, arguments.load_src), Staging.in_warehouse(warehouse), now())
 
 
 def repair(arguments: Namespace) -> None:
@@ -154,9 +158,12 @@ def _parser() -> ArgumentParser:
         return added
 
     command("preview", preview, landing)
-    command("load", load, landing, warehouse).add_argument(
-        "--load-src", default=DEFAULT_LOAD_SRC, help="the source recorded on vault rows"
+    loading = command("load", load, landing, warehouse)
+    loading.add_argument("--load-src", default=DEFAULT_LOAD_SRC, help="recorded on vault rows")
+    loading.add_argument(
+        "--relink", action="store_true", help="also link earlier rows whose parent has come since"
     )
+
     command("repair", repair, warehouse)
     command("verify", verify, warehouse, result)
     command("report", report, warehouse, result).add_argument("name", choices=REPORTS)

@@ -7,10 +7,11 @@ from datetime import datetime
 from functools import partial
 
 from strongroom.concurrency import run_together
+from strongroom.model.tables import TableSpec
 from strongroom.model.vault import L_USER_GROUP_ACTIVITY, S_AUTH_HISTORY
 from strongroom.operators.rows import not_yet_stored
 from strongroom.plans.facts import PAIR
-from strongroom.plans.vault.load import Vault
+from strongroom.plans.vault.load import Load, Vault
 from strongroom.plans.vault.rows import auth_history_rows
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
@@ -27,8 +28,12 @@ def merge_events(warehouse: Warehouse, delivery: Staging, batch_dt: datetime) ->
     link = L_USER_GROUP_ACTIVITY
     load = Vault(warehouse).start_load(delivery, batch_dt)
     load.run(link.parents)
-
-    delivered, stored = auth_history_rows(delivery, load.vault), warehouse.table(AUTH_EVENTS).read()
-    new_events = not_yet_stored(delivered, stored, PAIR, nullable=list(S_AUTH_HISTORY.attributes))
-    steps = [partial(load.append, AUTH_EVENTS, new_events), partial(load.set_aside, link)]
+    steps = [partial(append_new_events, load, AUTH_EVENTS), partial(load.set_aside, link)]
     run_together(warehouse.spark, steps)
+
+
+def append_new_events(load: Load, history: TableSpec) -> None:
+    """Give a table of membership events those that the load resolves and the table lacks."""
+    resolved = auth_history_rows(load.staging, load.vault)
+    stored = load.vault.warehouse.table(history).read()
+    load.append(history, not_yet_stored(resolved, stored, PAIR, list(S_AUTH_HISTORY.attributes)))

@@ -7,17 +7,22 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strongroom.functions.times import now
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS, Entity
-from strongroom.model.vault import S_AUTH_HISTORY, S_DIALOG_INFO
+from strongroom.model.vault import HUBS, LINKS, S_AUTH_HISTORY, S_DIALOG_INFO
+from strongroom.operators.rows import union_all
 from strongroom.plans.history.admins import tenures
 from strongroom.plans.history.auth_events import AUTH_EVENTS, merge_events
 from strongroom.plans.history.current_groups import CURRENT_GROUPS, upsert_groups
 from strongroom.plans.history.satellite_changes import append_changes, changes_table
 from strongroom.plans.history.user_versions import USER_HISTORY, merge_profiles, point_in_time
-from strongroom.plans.history.waiting_rows import WAITING_LOG_ROWS, link_with_retries
+from strongroom.plans.history.waiting_rows import WAITING_LOG_ROWS, link_with_retries, relink
+from strongroom.plans.load_dates import FIRST_LOAD, LAST_LOAD
+from strongroom.plans.vault.load import Vault
 from strongroom.sources.staging import Staging
-from strongroom.sources.warehouse import Warehouse
+from strongroom.sources.warehouse import Warehouse, batch_name
 
 
 def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,22 @@ def replay_unresolved_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return waited.select("id", "user_id", "group_id", "waiting_for", "set_aside_dt", "resolved_dt")
 
 
+def link_late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that two loads leave unlinked, because a parent came late, and relinking adds."""
+    warehouse, staging = Warehouse.temporary(spark), Staging.in_folder(spark, data_dir)
+    vault, tables, relinked_dt = Vault(warehouse), (*HUBS, *LINKS, S_AUTH_HISTORY), now()
+    vault.load(staging.until(FIRST_LOAD), FIRST_LOAD, tables)
+    vault.load(staging.after(FIRST_LOAD), LAST_LOAD, tables)
+    relink(vault, staging, relinked_dt)
+    return union_all(
+        warehouse.table(link.spec)
+        .read_batch(batch_name(relinked_dt))
+        .select(F.lit(link.name), *link.business_keys)
+        .toDF("table_name", "first_id", "second_id")
+        for link in LINKS
+    )
+
+
 def user_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of both user satellites that were in force after each delivery."""
     rows = point_in_time(Staging.in_folder(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Linking log rows that arrive before their user or group, once that has been delivered."""
+"""Linking rows that arrive before their user or group, once that has been delivered."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from strongroom.concurrency import run_together
 from strongroom.functions.times import instant
 from strongroom.model.entities import GROUP_LOG
 from strongroom.model.tables import STRING, TIMESTAMP, TableSpec
-from strongroom.model.vault import L_USER_GROUP_ACTIVITY
+from strongroom.model.vault import L_USER_GROUP_ACTIVITY, LINKS, S_AUTH_HISTORY
 from strongroom.operators.rows import union_all
+from strongroom.plans.history.auth_events import append_new_events
 from strongroom.plans.vault.load import Vault
 from strongroom.plans.vault.rows import flag_parents
 from strongroom.sources.staging import Staging
@@ -45,6 +46,17 @@ def link_with_retries(warehouse: Warehouse, delivery: Staging, batch_dt: datetim
     run_together(warehouse.spark, steps)
 
 
+def relink(vault: Vault, staging: Staging, load_dt: datetime) -> None:
+    """Add the pairs and membership events that earlier loads of this staging could not resolve.
+
+    Afterwards all four links are as if everything had been loaded at once. No snapshot is taken and
+    no text is read, so this is far cheaper than loading all of staging again.
+    """
+    load = vault.start_load(staging, load_dt)
+    run_together(vault.warehouse.spark, [partial(load.add_rows, link) for link in LINKS])
+    append_new_events(load, S_AUTH_HISTORY.spec)
+
+
 def _status_changes(flagged: DataFrame, batch_dt: datetime) -> DataFrame:
     """The new rows that have to wait and the waiting rows that no longer do."""
     user_known, group_known = F.col("user_id_known"), F.col("group_id_known")

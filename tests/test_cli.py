@@ -18,8 +18,9 @@ FIRST_DELIVERY = {
     "groups.csv": ["7,1,all,2021-01-01 00:00:00,f"],
     "dialogs.csv": ["5,2024-06-20 10:00:00,1,,hello,7", "6,2024-06-21 10:00:00,2,,well, hello,7"],
     "group_log.csv": ["7,1,,add,2024-06-20 09:00:00", "7,2,1,add,2024-06-20 09:00:00"],
+    "group_log/early.csv": ["7,4,1,add,"],
 }
-SECOND_DELIVERY = {"users/2.csv": ["3,cy,,,"], "group_log/2.csv": ["7,3,1,add,"]}
+SECOND_DELIVERY = {"users/2.csv": ["3,cy,,,", "4,di,,,"], "group_log/2.csv": ["7,3,1,add,"]}
 
 
 @pytest.fixture
@@ -52,9 +53,12 @@ def test_from_landed_files_to_reports(warehouse, tmp_path, result_of, capsys):
     assert "tier_start=2024-06-20" in capsys.readouterr().out
     assert conversion() == 66.7
 
+    main([*load, "--relink"])
+    assert conversion() == 50.0
+
     texts = "select distinct message from s_dialog_info where message is not null"
     assert bag(result_of("sql", texts, *here)) == bag([("hello",), ("well, hello",)])
-    assert result_of("query", "group_mart", "--data", warehouse.folder).first().members == 3
+    assert result_of("query", "group_mart", "--data", warehouse.folder).first().members == 4
 
     assert main(["verify", *here]) == 0
     Vault(warehouse).recreate([H_USERS])
