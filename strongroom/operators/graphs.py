@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strongroom.operators.rows import union_all
+from strongroom.operators.sizes import tasks_for
 from strongroom.operators.skew import SALT, HotKeys, salted_join
 from strongroom.sources.scratch import Scratch, materialize
 
@@ -78,7 +79,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     shares = salted_join(edges, outgoing, "src", hot=hot)
     shares = hot.scatter(shares.selectExpr("src", "dst", "weight / outgoing as share"), ["src"])
-    shares = shares.repartition("src", SALT).sortWithinPartitions("src", SALT).persist()
+    shares = shares.repartition(tasks_for(edges), "src", SALT).sortWithinPartitions("src", SALT)
+    shares.persist()
 
     base = 1 / node_count
     inflows = edges.selectExpr("dst as src", "0d as inflow").limit(0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.rows import top_per_key
 from strongroom.operators.running import sum_of, with_totals_before
-from strongroom.operators.skew import HotKeys, salted_join
+from strongroom.operators.skew import PAIRED_TASK_SHARE, HotKeys, salted_join
 from strongroom.sources.scratch import materialize
 
 # Up to this many sets a member proposes them all. It changes the cost, never the result.
@@ -36,16 +36,16 @@ def top_overlaps(members: DataFrame, count: int, busy_above: int = BUSY_ABOVE) -
     Args:
         members: Distinct pairs of ``set_id`` and ``member_id``. They are read several times.
     """
-    hot_members = HotKeys(members.select("member_id"))
     busy = members.groupBy("member_id").agg(F.count("*").alias("sets"))
     busy = busy.where(F.col("sets") > busy_above)
     if busy.isEmpty():
-        shared = _shared_through(members, members, hot_members)
+        shared = _count_shared(members.join(_as_others(members), "member_id"))
     else:
+        hot_members = HotKeys(members.select("member_id"), PAIRED_TASK_SHARE)
         withheld = materialize(_withheld(members, busy, count, hot_members))
-        proposed = members.join(withheld, _MEMBERSHIP, "left_anti")
-        candidates = materialize(_shared_through(members, proposed, hot_members))
-        shared = _add_withheld(candidates, members, withheld)
+        proposed = _as_others(members.join(withheld, _MEMBERSHIP, "left_anti"))
+        candidates = _count_shared(salted_join(members, proposed, "member_id", hot=hot_members))
+        shared = _add_withheld(materialize(candidates), members, withheld)
     return top_per_key(shared, ["set_id"], [F.desc("shared"), "other_id"], count, "rank")
 
 
@@ -64,14 +64,15 @@ def _withheld(members: DataFrame, busy: DataFrame, count: int, hot_members: HotK
     return of_busy.join(proposed, _MEMBERSHIP, "left_anti").select(*_MEMBERSHIP)
 
 
-def _shared_through(members: DataFrame, proposed: DataFrame, hot_members: HotKeys) -> DataFrame:
-    others = proposed.selectExpr("set_id as other_id", "member_id")
-    pairs = salted_join(members, others, "member_id", hot=hot_members).where("set_id != other_id")
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+def _as_others(members: DataFrame) -> DataFrame:
+    return members.selectExpr("set_id as other_id", "member_id")
+
+
+def _count_shared(pairs: DataFrame) -> DataFrame:
+    return pairs.where("set_id != other_id").groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
 def _add_withheld(candidates: DataFrame, members: DataFrame, withheld: DataFrame) -> DataFrame:
-    others = withheld.selectExpr("set_id as other_id", "member_id")
-    uncounted = salted_join(candidates.select(*_PAIR), others, "other_id")
+    uncounted = salted_join(candidates.select(*_PAIR), _as_others(withheld), "other_id")
     also = uncounted.join(members, _MEMBERSHIP, "left_semi").selectExpr(*_PAIR, "1L as shared")
     return candidates.unionByName(also).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.rows import union_all
-from strongroom.operators.sizes import shuffle_tasks
 from strongroom.operators.skew import HotKeys
 from strongroom.sources.scratch import materialize
 
@@ -77,8 +76,7 @@ def _windowed(
 
 
 def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
-    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order)
-    return ranges.withColumn(_SLICE, F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
 def _across_slices(

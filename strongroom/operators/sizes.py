@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MIN_BYTES_PER_TASK = 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. It is sound for scans and far too high for joins."""
@@ -18,3 +20,10 @@ def is_small(rows: DataFrame) -> bool:
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks a shuffle is spread before adaptive execution merges the small ones."""
     return spark._jconf.numShufflePartitions()
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """``shuffle_tasks``, or for few rows one per core: for tasks that are never merged later."""
+    spark = rows.sparkSession
+    needed = estimated_bytes(rows) // _MIN_BYTES_PER_TASK
+    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))

@@ -19,6 +19,11 @@ from strongroom.operators.sizes import estimated_bytes, is_small, shuffle_tasks
 
 SALT = "_salt"
 
+# A key whose rows are paired with one another overfills a task with this share of a task's rows.
+PAIRED_TASK_SHARE = 0.01
+
+_MERGE_LANES = 256
+
 # A hot key gets at least this many salts for each task that its rows would fill.
 _SALTS_PER_TASK = 4
 
@@ -88,6 +93,11 @@ def scattering(rows: DataFrame, distinct: bool = False) -> Column:
     return F.hash(*rows.columns) if distinct else F.hash(*rows.columns, F.spark_partition_id())
 
 
+def merge_lane() -> Column:
+    """A second grouping column for sketches, so that no task merges one from every input split."""
+    return F.pmod(F.spark_partition_id(), _MERGE_LANES)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.rows import top_per_key, union_all
 from strongroom.operators.running import sum_of, with_overall_totals_before, with_totals_before
-from strongroom.operators.sizes import shuffle_tasks
+from strongroom.operators.sizes import tasks_for
 from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.plans.facts import PAIR
 from strongroom.sources.scratch import Scratch, materialize
@@ -126,7 +126,7 @@ def _largest(users: DataFrame, chart: DataFrame, keys: list[str], count: int) ->
     places = F.sequence(chunk, F.least(last, chunk + _PLACES_PER_CHUNK - 1))
     wanted = (
         users.withColumn("chunk", F.explode(chunks))
-        .repartition(shuffle_tasks(users.sparkSession), "user_id", *keys, "chunk")
+        .repartition(tasks_for(users), "user_id", *keys, "chunk")
         .withColumn("larger", F.explode(places))
         .drop("own", "chunk")
     )

@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from strongroom.model.entities import DIALOGS, GROUP_LOG
 from strongroom.operators.records import fold_hot, fold_ordinary, is_first
 from strongroom.operators.rows import top_per_key, union_all
-from strongroom.operators.skew import HotKeys, salted_join
+from strongroom.operators.skew import PAIRED_TASK_SHARE, HotKeys, salted_join
 from strongroom.plans import facts
 from strongroom.plans.facts import PAIR
 from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 
-# The combinations grow with the square of a message's rows, so it is crowded long before it is hot.
-_CROWDED_TASK_SHARE = 0.01
-
 _MESSAGE = ("message_id", "message_ts")
 
 
@@ -34,7 +31,7 @@ class Posts:
     def __init__(self, staging: Staging) -> None:
         rows = facts.dialog_rows(staging, *PAIR)
         self._staging = staging
-        self._crowded = HotKeys(rows.select("message_id"), _CROWDED_TASK_SHARE)
+        self._crowded = HotKeys(rows.select("message_id"), PAIRED_TASK_SHARE)
         is_crowded = self._crowded.contain(["message_id"])
         self._crowded_rows = rows.where(is_crowded)
         self._plain = fold_ordinary(rows.where(~is_crowded), *_MESSAGE, PAIR)

@@ -6,12 +6,15 @@ depends on the set alone, so repeated rows and partitioning never move an estima
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import day_of
-from strongroom.model.entities import ADD
+from strongroom.model.entities import ADD, GROUP_LOG
 from strongroom.model.tables import BINARY, DATE, TableSpec
+from strongroom.operators.skew import merge_lane
 from strongroom.plans import facts
 from strongroom.sources.staging import Staging
 
@@ -32,8 +35,10 @@ def group_reach(staging: Staging) -> DataFrame:
         "added_estimate": F.when(F.col("added"), user),
         "writers_estimate": F.when(F.col("wrote"), user),
     }
-    estimates = rows.groupBy("group_id").agg(
-        *(F.theta_sketch_estimate(_sketch(ids)).alias(name) for name, ids in counted.items())
+    hot = facts.hot(staging, GROUP_LOG, "group_id")
+    lane = F.when(hot.contain(["group_id"]), merge_lane()) if hot else None
+    estimates = _sketch_by(rows, "group_id", counted, lane).withColumns(
+        {name: F.theta_sketch_estimate(name) for name in counted}
     )
     return estimates.join(facts.group_ids(staging), "group_id")
 
@@ -41,7 +46,7 @@ def group_reach(staging: Staging) -> DataFrame:
 def sketch_daily_senders(dialogs: DataFrame) -> DataFrame:
     """One sketch of the senders of each day. Those of later deliveries can simply be appended."""
     sent = dialogs.select(day_of("message_ts").alias("day"), "message_from").dropna()
-    return sent.groupBy("day").agg(_sketch(F.col("message_from")).alias("senders"))
+    return _sketch_by(sent, "day", {"senders": F.col("message_from")}, merge_lane())
 
 
 def senders_by_period(daily: DataFrame) -> DataFrame:
@@ -57,5 +62,12 @@ def senders_by_period(daily: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(ids: Column) -> Column:
-    return F.theta_sketch_agg(ids, LOG2_SKETCH_SIZE)
+def _sketch_by(
+    rows: DataFrame, key: str, counted: Mapping[str, Column], lane: Column | None
+) -> DataFrame:
+    """One sketch per key of each counted column, merged lane by lane first if a lane is given."""
+    sketches = [F.theta_sketch_agg(counted[name], LOG2_SKETCH_SIZE).alias(name) for name in counted]
+    if lane is None:
+        return rows.groupBy(key).agg(*sketches)
+    merged = [F.theta_union_agg(name, LOG2_SKETCH_SIZE).alias(name) for name in counted]
+    return rows.groupBy(key, lane).agg(*sketches).groupBy(key).agg(*merged)

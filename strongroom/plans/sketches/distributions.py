@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import month_of, seconds_between
+from strongroom.operators.skew import merge_lane
 from strongroom.plans import facts
 from strongroom.plans.posts import Posts
 from strongroom.sources.staging import Staging
@@ -19,9 +20,6 @@ PERCENTILE_ACCURACY = 10_000
 # An id on this share of a column's rows is always reported, and one on half of it never.
 DOMINANT_SHARE = 0.01
 
-# Sketches are merged in this many tasks first, so that no task receives one from every split.
-_MERGE_TASKS = 256
-
 
 def first_post_delays(staging: Staging) -> DataFrame:
     """By month of addition, percentiles of the seconds until the user first posts there."""
@@ -56,7 +54,7 @@ def dominant_ids(
     """
     counters, most_ids = int(40 / share), int(2 / share)
     ids = rows.unpivot([], list(columns), "source_column", "key_id").dropna()
-    partial = ids.groupBy("source_column", F.pmod(F.spark_partition_id(), _MERGE_TASKS)).agg(
+    partial = ids.groupBy("source_column", merge_lane()).agg(
         F.expr(f"approx_top_k_accumulate(key_id, {counters}) as sketch"),
         F.count("*").alias("rows"),
     )

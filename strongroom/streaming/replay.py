@@ -17,11 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from strongroom.concurrency import run_together
 from strongroom.functions.times import instant
 from strongroom.model.entities import Entity
+from strongroom.operators.sizes import tasks_for
 from strongroom.sources.extracts import Landing
 from strongroom.sources.scratch import new_folder
 from strongroom.sources.staging import Staging, export_path
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.loads import start_ingest
+from strongroom.streaming.runner import state_partitions
 
 INCREMENTS = 3
 
@@ -44,10 +46,13 @@ def replay_deliveries(
         rows = history[entity].where(in_increment).drop(*_UNREAD_COLUMNS)
         rows.write.mode("append").parquet(export_path(inbox, entity))
 
+    partitions = max(tasks_for(history[entity]) for entity in entities)
     for first, last in _ranges(history.delivery_dates(*entities), increments):
         in_increment = F.col("batch_dt").between(instant(first), instant(last))
         run_together(spark, [partial(land, entity, in_increment) for entity in entities])
-        start_job(Staging.arriving_in(spark, inbox), warehouse).awaitTermination()
+        with state_partitions(spark, partitions):
+            job = start_job(Staging.arriving_in(spark, inbox), warehouse)
+        job.awaitTermination()
 
 
 def replay_archive(
