@@ -13,10 +13,10 @@ from strongroom.operators.skew import HotKeys, salted_join
 def fold_records(
     rows: DataFrame, key: str, time: str, references: Sequence[str], hot: HotKeys
 ) -> DataFrame:
-    """Each record at its earliest time, with every value that its rows give the references.
+    """Each record at its earliest time, with every value that its rows hold in ``references``.
 
-    A reference is null only if no row gives it a value. ``is_first`` picks one of the values, for
-    counting each record once.
+    Such a column is null only if no row gives it a value. ``is_first`` picks one of the values,
+    for counting each record once.
     """
     if not hot:
         return fold_ordinary(rows, key, time, references)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import instants
@@ -17,33 +17,34 @@ from strongroom.sources.staging import Staging
 
 def table_sizes(vault: Vault, tables: Collection[VaultTable] = VAULT_TABLES) -> DataFrame:
     """Per table: its rows, its distinct hash keys and the staged rows set aside from it."""
-    keys = [_named(table, vault[table].select(table.hash_key).toDF("key")) for table in tables]
+    keys = [_numbered(table, vault[table].select(table.hash_key).toDF("key")) for table in tables]
     set_aside = [
-        _named(link, vault.unresolved(link).selectExpr("true as unresolved"))
+        _numbered(link, vault.unresolved(link).selectExpr("true as unresolved"))
         for link in required_links(tables)
     ]
-    rows = union_all([_table_names(vault, tables), *keys, *set_aside])
-    return rows.groupBy("table_name").agg(
+    rows = union_all([_table_numbers(vault, tables), *keys, *set_aside])
+    sizes = rows.groupBy("table_no").agg(
         F.count("key").alias("row_count"),
         F.count_distinct("key").alias("key_count"),
         F.count("unresolved" if set_aside else F.lit(None)).alias("unresolved_rows"),
     )
+    return sizes.select(_table_name(), "*").drop("table_no")
 
 
 def load_log(vault: Vault, load_dates: Sequence[datetime]) -> DataFrame:
     """Per load and table: the rows it added, possibly none, and the table's size after it."""
-    every_load = _table_names(vault).withColumn("load_dt", F.explode(instants(load_dates)))
+    every_load = _table_numbers(vault).withColumn("load_dt", F.explode(instants(load_dates)))
     stored = [
-        _named(table, vault[table].selectExpr("load_dt", "true as stored"))
+        _numbered(table, vault[table].selectExpr("load_dt", "true as stored"))
         for table in VAULT_TABLES
     ]
     added = (
         union_all([every_load, *stored])
-        .groupBy("load_dt", "table_name")
+        .groupBy("load_dt", "table_no")
         .agg(F.count("stored").alias("rows_added"))
     )
-    so_far = Window.partitionBy("table_name").orderBy("load_dt")
-    return added.withColumn("rows_total", F.sum("rows_added").over(so_far))
+    total = F.sum("rows_added").over(Window.partitionBy("table_no").orderBy("load_dt"))
+    return added.select("load_dt", _table_name(), "rows_added", total.alias("rows_total"))
 
 
 def membership_account(vault: Vault, staging: Staging) -> DataFrame:
@@ -58,11 +59,16 @@ def membership_account(vault: Vault, staging: Staging) -> DataFrame:
     return rows.groupBy("group_id").agg(*(F.count(name).alias(name) for name in tables))
 
 
-def _named(table: VaultTable, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("table_name", F.lit(table.name))
+def _numbered(table: VaultTable, rows: DataFrame) -> DataFrame:
+    """Rows are grouped by their table's number, which is cheaper than by its name."""
+    return rows.withColumn("table_no", F.lit(VAULT_TABLES.index(table)))
 
 
-def _table_names(vault: Vault, tables: Collection[VaultTable] = VAULT_TABLES) -> DataFrame:
+def _table_numbers(vault: Vault, tables: Collection[VaultTable] = VAULT_TABLES) -> DataFrame:
     """One row per table, which keeps the empty ones in a count."""
-    names = F.lit([table.name for table in tables])
-    return vault.warehouse.spark.tvf.explode(names).toDF("table_name")
+    numbers = F.lit([VAULT_TABLES.index(table) for table in tables])
+    return vault.warehouse.spark.tvf.explode(numbers).toDF("table_no")
+
+
+def _table_name() -> Column:
+    return F.get(F.lit([table.name for table in VAULT_TABLES]), "table_no").alias("table_name")

@@ -32,6 +32,7 @@ MAX_UPSERT_WRITES = 16
 
 _WRITE = "write"
 _APPEND, _REPLACE, _COMPACT, _REGROUP = "append", "replace", "compact", "regroup"
+_EMPTY = "empty"
 
 
 def batch_name(moment: datetime) -> str:
@@ -56,6 +57,10 @@ class _Write:
     def number(self) -> int:
         return int(self.label.partition("-")[0])
 
+    @property
+    def is_empty(self) -> bool:
+        return (self.kind, self.batch) == (_REPLACE, _EMPTY)
+
 
 class Table:
     """A table that grows by named batches, each stored wholly and once, or not at all."""
@@ -92,7 +97,7 @@ class Table:
 
     def recreate(self) -> None:
         """Drop the table's rows and batches and start again with its declared schema."""
-        self.replace(self._rows([]))
+        self._write(self._rows([]), _REPLACE, _EMPTY)
 
     def obsolete_folders(self) -> list[str]:
         """Unfinished and superseded folders, which a retention job may delete between runs."""
@@ -116,11 +121,13 @@ class Table:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         """The stored rows together with the folder levels that they lie in."""
         columns = {**self.spec.columns, _WRITE: STRING, **self._partition_columns()}
-        if not writes:
+        # Spark drops the joins with a table that is plainly empty, but not with an empty folder.
+        folders = [write.folder for write in writes if not write.is_empty]
+        if not folders:
             nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.load(
-            [write.folder for write in writes],
+            folders,
             format=self.spec.format,
             schema=schema_ddl(columns),
             basePath=self.folder,

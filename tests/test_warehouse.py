@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -148,3 +149,11 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_its_own(spark)
     assert all(shared_folder(spark) in uri for uri in lasting.inputFiles())
     assert not any(Path(uri.removeprefix("file:")).exists() for uri in passing.inputFiles())
     assert lasting.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
