@@ -154,12 +154,15 @@ class Table:
         if dict(arranged.dtypes) != declared:
             raise TypeError(f"{self.spec.name} takes {declared}, not {dict(arranged.dtypes)}")
         number = 1 + max((_Write.of(folder).number for folder in self._write_folders()), default=0)
+        folder = f"{self.folder}/{_WRITE}={number:08d}-{kind}-{batch}"
         (
             arranged.write.format(self.spec.format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self._partition_columns())
-            .save(f"{self.folder}/{_WRITE}={number:08d}-{kind}-{batch}")
+            .save(folder)
         )
+        if not files.glob(self.spark, f"{folder}/_SUCCESS"):
+            raise RuntimeError(f"The committer left no _SUCCESS in {folder}, so it cannot be read.")
 
 
 class TieredTable(Table):

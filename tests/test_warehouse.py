@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from strongroom.model.tables import TableSpec
 from strongroom.plans.layout.segments import read_segments, write_segments
@@ -49,6 +50,12 @@ def test_a_half_written_batch_is_neither_counted_nor_doubled(spark, warehouse):
     assert len(table.obsolete_folders()) == 1
 
 
+def test_a_write_that_leaves_no_marker_is_an_error(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "save", Mock())
+    with pytest.raises(RuntimeError, match="_SUCCESS"):
+        warehouse.table(PLAIN).append(frame(spark, COLUMNS, HISTORY), "a")
+
+
 def test_recreating_forgets_rows_and_batches_but_deletes_nothing(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.append(frame(spark, COLUMNS, HISTORY), "a")
