@@ -62,5 +62,5 @@ class Scratch:
 
 
 def _write_and_read(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
