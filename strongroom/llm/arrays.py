@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -68,33 +69,35 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = higher
 
 
-def anchored_runs(
-    tokens: np.ndarray,
-    bounds: np.ndarray,
-    window: int,
-    choose: Callable[[np.ndarray], np.ndarray],
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Group the consecutive windows of a document that choose the same anchor.
+class Runs(NamedTuple):
+    """Runs of consecutive windows in a document that choose the same anchor."""
 
-    Args:
-        tokens: Several documents end to end; document ``i`` is ``bounds[i]:bounds[i + 1]``.
-        choose: Gives the anchor of every window that fits in a stretch of tokens.
+    document: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
 
-    Yields:
-        For each stretch, where it starts in ``tokens``, and for each of its runs the document,
-        the start of the first window in that document, the number of windows and the anchor.
-    """
-    cuts = np.sort(np.concatenate([bounds, bounds - window + 1]))
+
+def stretches(tokens: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Overlapping parts of the tokens, with their origins, that hold every window once."""
     for origin in range(0, len(tokens) - window + 1, _STRETCH):
-        anchors = choose(tokens[origin : origin + _STRETCH + window - 1])
-        is_first = run_starts(anchors)
-        low, high = np.searchsorted(cuts, [origin, origin + len(anchors)])
-        is_first[cuts[low:high] - origin] = True
-
-        firsts = np.flatnonzero(is_first)
-        counts = np.diff(firsts, append=len(anchors))
-        documents = np.searchsorted(bounds, origin + firsts, "right") - 1
-        inside = origin + firsts + window <= bounds[documents + 1]
-        documents, firsts = documents[inside], firsts[inside]
-        starts = origin + firsts - bounds[documents]
-        yield origin, documents, starts, counts[inside], anchors[firsts]
+        yield origin, tokens[origin : origin + _STRETCH + window - 1]
+
+
+def anchored_runs(anchors: np.ndarray, origin: int, bounds: np.ndarray, window: int) -> Runs:
+    """The runs of a stretch, without the windows that cross from one document into the next.
+
+    Args:
+        anchors: The choice of each window from ``origin`` on.
+        bounds: Document ``i`` is the tokens ``bounds[i]:bounds[i + 1]``.
+    """
+    is_first = run_starts(anchors)
+    cuts = np.concatenate([bounds, bounds - window + 1]) - origin
+    is_first[cuts[(cuts >= 0) & (cuts < len(anchors))]] = True
+
+    firsts = np.flatnonzero(is_first)
+    counts = np.diff(firsts, append=len(anchors))
+    documents = np.searchsorted(bounds, origin + firsts, "right") - 1
+    inside = origin + firsts + window <= bounds[documents + 1]
+    documents, firsts = documents[inside], firsts[inside]
+    return Runs(documents, origin + firsts - bounds[documents], counts[inside], anchors[firsts])

@@ -131,8 +131,8 @@ def _offsets(sequence: list[_Piece]) -> Iterator[int]:
 def _pieces(batches: Batches, encoder: Encoder, end_id: int, limits: Limits) -> Iterator[_Piece]:
     """The examples, cut only where one would not fit an empty sequence."""
     for batch in batches:
-        prompts, asked = encoder.encode(batch["prompt"].to_pylist(), end_id)
-        texts, told = encoder.encode(batch["text"].to_pylist(), end_id)
+        prompts, asked = encoder.encode(batch["prompt"], end_id)
+        texts, told = encoder.encode(batch["text"], end_id)
         names = zip(batch["doc_id"].to_pylist(), batch["example_id"].to_pylist())
         for row, name in enumerate(names):
             text = texts[told[row] : told[row + 1]]

@@ -5,10 +5,10 @@ new symbols. A symbol's name is a hash of what it replaces and its side a hash o
 tasks name alike without exchanging a dictionary, and all levels run in one pass over the text.
 
 Equal passages then get equal symbols, except near their ends. Every symbol records the words
-that decided its making. If these lie inside a window, any equal window holds the same symbol. A
-window whose longest such *interior* symbol occurs nowhere else is therefore unique. Only the
-words around shared symbols are shuffled, and they are compared as text: a hash collision costs
-time but changes no result.
+that decided its making. If these lie inside a window, any equal window holds the same symbol,
+decided by the same words. Each window chooses one such *interior* symbol by its content alone, and
+is unique if no other occurrence of it is chosen. Only the words around shared symbols are
+shuffled, and they are compared as text: a hash collision costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -24,9 +24,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from strongroom.llm.arrays import anchored_runs, gaps_between, merge_spans, mix, ranges, run_bounds
+from strongroom.llm.arrays import (
+    anchored_runs,
+    gaps_between,
+    merge_spans,
+    mix,
+    ranges,
+    run_bounds,
+    stretches,
+)
 from strongroom.llm.frames import KEY, KEY_SCHEMA, key_columns, packed_row, passes, utf8
-from strongroom.llm.tasks import Batches, Columns, by_bytes, map_batches, map_values, numbers
+from strongroom.llm.tasks import (
+    Batches,
+    Columns,
+    by_bytes,
+    map_batches,
+    map_values,
+    numbers,
+    split_words,
+)
 from strongroom.operators.skew import salted_join
 from strongroom.sources.scratch import Scratch, materialize
 
@@ -39,6 +55,9 @@ _ADDED = {
 
 _PLACE = [*KEY, "start"]
 
+# A symbol is decided by several times its own length, so one of this part of a window is enough.
+_WINDOW_IN_SYMBOLS = 10
+
 
 class _Symbols(NamedTuple):
     """One level of a text. The words ``low`` up to ``high`` decided that a symbol was made."""
@@ -75,7 +94,7 @@ def remove_repeated_words(
 
     with passes(spark) as scratch:
         with Scratch(spark) as first_pass:
-            schema = f"{KEY_SCHEMA}, start int, windows int, symbol long"
+            schema = f"{KEY_SCHEMA}, start int, windows int, symbol long, is_first boolean"
             anchors = map_batches(texts, partial(_anchors, window=window), schema)
             suspects = scratch.keep(_sharing_a_symbol(first_pass.keep(anchors), first_pass))
 
@@ -96,7 +115,8 @@ def remove_repeated_words(
 
 def _sharing_a_symbol(anchors: DataFrame, scratch: Scratch) -> DataFrame:
     """For each document, the ``runs`` of its windows whose symbol is chosen elsewhere too."""
-    shared = scratch.keep(anchors.groupBy("symbol").count().where("count > 1").select("symbol"))
+    occurrences = anchors.where("is_first").groupBy("symbol").count()
+    shared = scratch.keep(occurrences.where("count > 1").select("symbol"))
     suspects = salted_join(anchors, shared, "symbol", "left_semi")
     run = F.struct("start", "windows", "symbol")
     return suspects.groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
@@ -131,15 +151,22 @@ def _unique_windows(contexts: DataFrame, window: int, task_contexts: int) -> Dat
 
 
 def _anchors(batches: Batches, window: int) -> Columns:
-    choose = partial(_longest_interior_symbols, window=window)
+    """Each run of windows with its symbol, and whether it is the first to choose that occurrence."""
     for batch in by_bytes(batches, "text"):
-        texts = batch["text"].to_pylist()
-        names = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
-        bounds = np.cumsum([0, *map(len, names)])
+        words, distinct, bounds = split_words(batch["text"])
+        names = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
         doc, variant = numbers(batch, *KEY)
-        runs = anchored_runs(np.concatenate(names), bounds, window, choose)
-        for _, rows, starts, counts, symbols in runs:
-            yield doc[rows], variant[rows], starts, counts, symbols.view(np.int64)
+        for origin, stretch in stretches(words, window):
+            levels = _interior_symbols(names[stretch], window)
+            symbols = _Symbols(*map(np.concatenate, zip(*levels)))
+            best = _best_symbols(symbols, len(stretch) - window + 1, window)
+            rows, starts, counts, anchors = anchored_runs(best, origin, bounds, window)
+
+            is_first = np.zeros(len(anchors), bool)
+            is_first[np.unique(anchors, return_index=True)[1]] = True
+            chosen, sums = symbols.take(anchors), np.cumsum(np.insert(names[stretch], 0, 0))
+            in_context = chosen.name + sums[chosen.high] - sums[chosen.low]
+            yield doc[rows], variant[rows], starts, counts, in_context.view(np.int64), is_first
 
 
 def _interior_symbols(names: np.ndarray, window: int) -> Iterator[_Symbols]:
@@ -188,26 +215,27 @@ def _name_pairs(text: _Symbols, level: int) -> tuple[_Symbols, _Symbols]:
     return named.take(np.flatnonzero(stays)), named.take(lefts)
 
 
-def _longest_interior_symbols(names: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the name of its longest interior symbol, with the length in the top bits.
+def _best_symbols(symbols: _Symbols, windows: int, window: int) -> np.ndarray:
+    """For each window, the place among the ``symbols`` of its best interior one.
 
-    A symbol is offered to its range of windows as two blocks of a power of two, and blocks then
-    pass their best offer down to their halves.
+    Longer symbols are better up to a point, and then those that fewer words decide, since they
+    serve more windows. A symbol is offered to its range of windows as two blocks of a power of
+    two, and blocks pass their best offer down to their halves.
     """
-    windows = len(names) - window + 1
-    best = np.zeros((window.bit_length(), windows), np.uint64)
-    for symbols in _interior_symbols(names, window):
-        length = np.minimum(symbols.words, 63).astype(np.uint64)
-        offer = length << np.uint64(58) | symbols.name >> np.uint64(6)
-        first, end = np.maximum(symbols.high - window, 0), np.minimum(symbols.low + 1, windows)
-        power = np.frexp(end - first)[1] - 1
-        for block in first, end - (1 << power):
-            np.maximum.at(best.ravel(), power * windows + block, offer)
+    slack = window - (symbols.high - symbols.low)
+    merit = np.minimum(symbols.words, window // _WINDOW_IN_SYMBOLS + 1) * window + slack
+    offers = merit.astype(np.int64) << 32 | np.arange(len(merit))
+
+    best = np.zeros((window.bit_length(), windows), np.int64)
+    first, end = np.maximum(symbols.high - window, 0), np.minimum(symbols.low + 1, windows)
+    powers = np.frexp(end - first)[1] - 1
+    for block in first, end - (1 << powers):
+        np.maximum.at(best.ravel(), powers * windows + block, offers)
     for power in range(len(best) - 1, 0, -1):
         whole, halves, half = best[power], best[power - 1], 1 << (power - 1)
         np.maximum(halves, whole, out=halves)
         np.maximum(halves[half:], whole[:-half], out=halves[half:])
-    return best[0]
+    return best[0].astype(np.uint32)
 
 
 def _contexts(batches: Batches, window: int) -> Columns:
@@ -218,10 +246,12 @@ def _contexts(batches: Batches, window: int) -> Columns:
             words = text.split()
             starts, counts, _ = (field.to_numpy() for field in runs.values.flatten())
             spans = zip(starts.tolist(), (starts + counts - 1 + window).tolist())
+            # Latin-1 turns any bytes into a string that Spark can split, and keeps them apart.
             passages += [b" ".join(words[a:b]).decode("latin-1") for a, b in spans]
         per_document = batch["runs"].value_lengths().to_numpy()
         starts, _, symbols = batch["runs"].flatten().flatten()
-        yield *(np.repeat(key, per_document) for key in numbers(batch, *KEY)), starts, symbols, passages
+        doc, variant = (np.repeat(key, per_document) for key in numbers(batch, *KEY))
+        yield doc, variant, starts, symbols, passages
 
 
 def _cut(texts: pa.Array, *verdicts: pa.ListArray, window: int) -> Iterator[tuple]:

@@ -30,6 +30,7 @@ from strongroom.llm.arrays import (
     ranges,
     run_bounds,
     run_starts,
+    stretches,
 )
 from strongroom.llm.frames import KEY, KEY_SCHEMA, key_columns, packed_row, passes, utf8
 from strongroom.llm.multikey import LETTER_BYTES, as_letters, multikey_sort
@@ -172,15 +173,15 @@ def _with_contexts(anchors: DataFrame, texts: DataFrame, min_bytes: int) -> Data
 
 
 def _anchors(batches: Batches, min_bytes: int, lead_bytes: int) -> Columns:
-    choose = partial(_minimisers, min_bytes=min_bytes, lead_bytes=lead_bytes)
     for batch in by_bytes(batches, "text"):
         data, bounds = end_to_end(batch["text"])
         doc, variant = numbers(batch, *KEY)
-        for origin, rows, starts, counts, at in anchored_runs(data, bounds, min_bytes, choose):
-            leads = sliding_window_view(data, lead_bytes)[origin + at]
-            leads = pa.array(leads.view(f"V{lead_bytes}").ravel().tolist(), pa.binary())
-            back = origin + at - bounds[rows] - starts
-            yield doc[rows], variant[rows], starts, back, counts, leads
+        for origin, stretch in stretches(data, min_bytes):
+            chosen = _minimisers(stretch, min_bytes, lead_bytes)
+            rows, starts, counts, anchors = anchored_runs(chosen, origin, bounds, min_bytes)
+            back = origin + anchors.astype(int) - bounds[rows] - starts
+            leads = sliding_window_view(stretch, lead_bytes)[anchors].view(f"V{lead_bytes}")
+            yield doc[rows], variant[rows], starts, back, counts, leads.ravel().tolist()
 
 
 def _minimisers(data: np.ndarray, min_bytes: int, lead_bytes: int) -> np.ndarray:

@@ -91,6 +91,21 @@ def end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Split a binary column without nulls at ASCII white space.
+
+    Returns:
+        All words as places in a list of the different ones, that list, and the bounds of the texts.
+    """
+    lists = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    words = lists.values.view(pa.binary())
+    is_word = pc.binary_length(words).to_numpy() > 0
+    bounds = lists.offsets.to_numpy() - np.searchsorted(np.flatnonzero(~is_word), lists.offsets)
+    coded = words.filter(is_word).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return coded.indices.to_numpy(), distinct, bounds
+
+
 def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

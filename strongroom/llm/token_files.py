@@ -116,7 +116,7 @@ def _write_shard(
     ):
         offset_file.write(np.zeros(1, "<u8"))
         for batch in chain([first], batches):
-            ids, bounds = encoder.encode(batch["text"].to_pylist(), end_id)
+            ids, bounds = encoder.encode(batch["text"], end_id)
             token_file.write(ids.astype(id_type))
             offset_file.write((tokens + bounds[1:]).astype("<u8"))
             id_file.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))

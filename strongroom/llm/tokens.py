@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Sequence
+import struct
 from functools import lru_cache
-from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strongroom.llm.frames import utf8
+from strongroom.llm.tasks import end_to_end, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -31,9 +31,8 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# A byte that UTF-8 never holds ends each text, and an id that no vocabulary holds stands for it.
-_END_WORD = b"\xff"
-_END_MARK = 2**32 - 1
+# Below this code point lie Latin, Greek and Cyrillic, whose letters never merge with one another.
+_SIMPLE_SCRIPTS_END = 0x530
 
 _MEMORY_BYTES = 160 * 2**20
 _BYTES_PER_ENTRY = 130
@@ -66,49 +65,59 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(settings)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _encodes_word_by_word(json.loads(settings))
-        self._known = {_END_WORD: np.array(_END_MARK, ID_TYPE).tobytes()}
-        self._known_bytes = 0
+        by_word = _encodes_word_by_word(json.loads(settings))
+        self._words = _WordMemory(self._tokenizer) if by_word else None
 
     @property
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
-    def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the bounds of the texts in them."""
-        ids = self._look_up(texts) if self._by_word else self._encode_whole(texts)
-        ends = np.flatnonzero(ids == _END_MARK)
-        ids[ends] = end_id
-        return ids, np.append(0, ends + 1)
-
-    def _encode_whole(self, texts: Sequence[bytes]) -> np.ndarray:
-        ids = array("I")
-        for text in texts:
-            ids.extend(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-            ids.append(_END_MARK)
-        return np.array(ids, ID_TYPE)
-
-    def _look_up(self, texts: Sequence[bytes]) -> np.ndarray:
-        words = _plain_words(b"".join(b" %b %b" % (text, _END_WORD) for text in texts))
-        self._forget_if_full()
-        self._learn(list(set(filterfalse(self._known.__contains__, words))))
-        return np.frombuffer(bytearray().join(map(self._known.__getitem__, words)), ID_TYPE)
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        bounds = bounds.tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
-        self._known_bytes += len(ids) + sum(map(len, words)) + len(words) * _BYTES_PER_ENTRY
-
-    def _forget_if_full(self) -> None:
-        """Drop the words learned last: frequent words tend to have been met early."""
-        if self._known_bytes > _MEMORY_BYTES:
-            while self._known_bytes > _MEMORY_BYTES * 3 // 4:
-                self._known_bytes -= sum(map(len, self._known.popitem())) + _BYTES_PER_ENTRY
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and the texts' bounds in them."""
+        if self._words:
+            words, distinct, bounds = split_words(_plainer(texts))
+            encoded = pa.array(self._words.look_up(distinct), pa.large_binary()).take(words)
+        else:
+            encoded = [_ids(self._tokenizer, text.decode()) for text in texts.to_pylist()]
+            encoded, bounds = pa.array(encoded, pa.large_binary()), np.arange(len(texts) + 1)
+        data, offsets = end_to_end(encoded)
+        bounds = offsets[bounds] // ID_TYPE.itemsize
+        return np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+class _WordMemory:
+    """The ids of the words met so far."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._known: dict[bytes, bytes] = {}
+        self._size = 0
+        letters = filter(str.isalpha, map(chr, range(_SIMPLE_SCRIPTS_END)))
+        letters = [one for one in letters if tokenizer.normalizer.normalize_str(one) == one]
+        self._is_simple = re.compile(f"[{''.join(letters)}]+").fullmatch
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): spell(letter)[0][0] for letter in letters}
+
+    def look_up(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        return [self._learn(word) if ids is None else ids for word, ids in zip(words, found)]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._is_simple(text):
+            # Normalising and splitting take most of the time, and would leave this word as it is.
+            tokens = self._model.tokenize(text.translate(self._spelling))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        else:
+            ids = _ids(self._tokenizer, text)
+
+        if self._size > _MEMORY_BYTES:
+            # The words learned last go first: frequent words tend to have been met early.
+            while self._size > _MEMORY_BYTES * 3 // 4:
+                self._size -= sum(map(len, self._known.popitem())) + _BYTES_PER_ENTRY
+        self._known[word] = ids
+        self._size += len(word) + len(ids) + _BYTES_PER_ENTRY
+        return ids
 
 
 _encoder = lru_cache(maxsize=1)(Encoder)
@@ -123,15 +132,20 @@ def _encodes_word_by_word(settings: dict) -> bool:
     )
 
 
-def _plain_words(text: bytes) -> list[bytes]:
-    """Split at white space, having undone the commonest variants of a word.
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    An ASCII capital that starts a word is lowered unless an accent may follow, and a comma or
-    full stop is parted from the ASCII letter before it. The tokenizer would do both anyway.
+
+def _plainer(texts: pa.Array) -> pa.Array:
+    """Undo the commonest variants of a word, as the tokenizer would anyway.
+
+    An ASCII capital is lowered where it starts a word and no accent follows, and a comma or full
+    stop is parted from the ASCII letter before it.
     """
-    data = np.frombuffer(bytearray(text), np.uint8)
-    is_small = data - np.uint8(ord("a")) < 26
-    capitals = np.flatnonzero((data[:-1] - np.uint8(ord("A")) < 26) & is_small[1:])
+    data, bounds = end_to_end(texts)
+    data, is_small = data.copy(), data - np.uint8(ord("a")) < 26
+    capitals = np.flatnonzero((data[1:-1] - np.uint8(ord("A")) < 26) & is_small[2:]) + 1
     data[capitals[np.isin(data[capitals - 1], list(b" \n"))]] += ord("a") - ord("A")
-    marks = np.flatnonzero(is_small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
-    return np.insert(data, marks + 1, ord(" ")).tobytes().split()
+    marks = np.flatnonzero(is_small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    parted = bounds + np.searchsorted(marks, bounds), np.insert(data, marks, ord(" "))
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, parted)])
