@@ -3,16 +3,14 @@
 A few words make a long text toxic, and over all its words a text is nearest to others on the same
 topic. So the vector space is spanned by the terms that the examples tie to toxicity. In it the
 search is exact. Neighbours vote by their nearness, and a logistic curve, fitted to each example's
-vote without itself, turns votes into probabilities (Platt, 1999).
+votes without itself, turns votes into probabilities (Platt, 1999).
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,37 +21,36 @@ from xxhash import xxh3_64_intdigest
 from strongroom.llm.block_max import BlockMaxIndex, SparseVector
 from strongroom.llm.frames import packed_row, passes, utf8
 from strongroom.llm.tasks import Batches, Columns, by_bytes, map_batches, map_values
+from strongroom.llm.terms import Vocabulary, distinct_terms
 from strongroom.operators.rows import top_per_key
+from strongroom.operators.sizes import tasks_for
 
 _ADDED = {
     "score": "double",
     "evidence": "array<struct<doc_id: long, toxic: boolean, cosine: double>>",
 }
 
-_WORD = re.compile(r"\w+")
-
-# Beside each word its beginning is a term, which lets unseen forms of a word count.
-_STEM_LETTERS = 5
-
 # A term's share of toxic examples is judged this many standard errors below what was seen.
 _STANDARD_ERRORS = 3
 
 _FAMILY_SHINGLE_WORDS = 5
+
+_NO_VOTES = np.array([0.0, 0.0, 1.0])
 _NEWTON_STEPS = 50
+_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Labelled examples in a TF-IDF space, and how to turn their votes into a probability."""
 
-    vocabulary: dict[str, int]
+    vocabulary: Vocabulary
     idf: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: np.ndarray | None = None
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Every input row with its ``score`` and the nearest examples as ``evidence``.
@@ -78,14 +75,14 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> Iterator[tuple[float, list]]:
         """The score and the evidence of each UTF-8 text."""
-        without_terms = float(_logistic(self.intercept)), []
+        without_terms = float(_logistic(_NO_VOTES @ self.curve)), []
         for text in texts:
-            terms, counts = _term_counts(text.as_py(), self.vocabulary)
+            terms, counts = self.vocabulary.count(text.as_py())
             if not terms:
                 yield without_terms
                 continue
             near, cosines = self.index.nearest(_tf_idf(terms, counts, self.idf), self.neighbours)
-            score = _logistic(self.slope * _vote(self.toxic[near], cosines) + self.intercept)
+            score = _logistic(_votes(self.toxic[near], cosines) @ self.curve)
             evidence = self.doc_ids[near].tolist(), self.toxic[near].tolist(), cosines.tolist()
             yield float(score), list(zip(*evidence))
 
@@ -93,8 +90,8 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
-    max_examples: int = 30_000,
+    neighbours: int = 40,
+    max_examples: int = 20_000,
     max_terms: int = 4096,
     min_lift: float = 0.2,
 ) -> ToxicityModel:
@@ -137,15 +134,16 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     return top_per_key(labelled, ["family", "toxic"], ["doc_id"], 1, "rank").drop("family", "rank")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> dict[str, int]:
-    """Number the terms whose examples are surely more often toxic than examples at large."""
+def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> Vocabulary:
+    """The terms whose examples are surely more often toxic than examples at large."""
     usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    counts = map_batches(examples, _examples_per_term, "term string, seen long, toxic long")
+    spread = examples.repartition(tasks_for(examples), "doc_id")
+    counts = map_batches(spread, _examples_per_term, "term string, seen long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
     share = _wilson_lower_bound(F.col("toxic"), F.col("seen"))
     telling = counts.where((F.col("toxic") > 0) & (share >= usual + min_lift * (1 - usual)))
     best = telling.orderBy(F.desc(F.col("toxic") * share), "term").select("term").take(max_terms)
-    return {term: number for number, (term,) in enumerate(best)}
+    return Vocabulary([row.term for row in best])
 
 
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
@@ -154,17 +152,17 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
     return (hits + square / 2 - margin) / (trials + square)
 
 
-def _with_term_counts(texts: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+def _with_term_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the text by the numbers of its ``terms`` and their ``counts``."""
     count = map_values(
         texts.sparkSession,
-        lambda batch: (_term_counts(text.as_py(), vocabulary) for text in batch),
+        lambda batch: (vocabulary.count(text.as_py()) for text in batch),
         {"terms": "array<int>", "counts": "array<int>"},
     )
     return texts.withColumn("text", count("text")).select(*texts.drop("text").columns, "text.*")
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     # One more term, which every document has, counts the documents in the same pass.
     terms = F.explode(F.array_append("terms", len(vocabulary))).alias("term")
     counted = _with_term_counts(texts, vocabulary).select(terms).groupBy("term").count()
@@ -176,31 +174,27 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> np.nda
 
 def _calibrated(model: ToxicityModel, vectors: list[SparseVector]) -> ToxicityModel:
     """Fit the logistic curve to the votes that the examples get from one another."""
-    votes = np.zeros(len(vectors) + 1)
+    # The empty text counts as one more clean example, so that there is always something to fit.
+    toxic = np.append(model.toxic, False)
+    votes = np.tile(_NO_VOTES, (len(toxic), 1))
     for number, vector in enumerate(vectors):
         if len(vector[0]):
             near, cosines = model.index.nearest(vector, model.neighbours + 1)
             others = np.flatnonzero(near != number)[: model.neighbours]
-            votes[number] = _vote(model.toxic[near[others]], cosines[others])
+            votes[number] = _votes(toxic[near[others]], cosines[others])
 
-    # The empty text counts as one more clean example, so that there is always something to fit.
-    toxic = np.append(model.toxic, False)
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    features, curve = np.stack([votes, np.ones_like(votes)]), np.zeros(2)
+    curve = np.zeros(len(_NO_VOTES))
     for _ in range(_NEWTON_STEPS):
-        chances = _logistic(curve @ features)
-        curvature = (features * chances * (1 - chances)) @ features.T + 0.01 * np.eye(2)
-        curve += np.linalg.solve(curvature, features @ (targets - chances))
-    return replace(model, slope=float(curve[0]), intercept=float(curve[1]))
+        chances = _logistic(votes @ curve)
+        curvature = (votes.T * chances * (1 - chances)) @ votes + _RIDGE * np.eye(len(curve))
+        curve += np.linalg.solve(curvature, (targets - chances) @ votes - _RIDGE * curve)
+    return replace(model, curve=curve)
 
 
-def _vote(toxic: np.ndarray, cosines: np.ndarray) -> float:
-    """The toxic share of the neighbours' weight, less what far neighbours leave undecided.
-
-    A neighbour weighs the inverse of its distance, shifted to be 0 at cosine 0 and 1 at cosine 1.
-    """
-    weights = cosines / (2 - cosines)
-    return float(weights @ toxic / (weights.sum() + 1))
+def _votes(toxic: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """The toxic and the clean neighbours' votes, each weighted by its cosine, and a constant."""
+    return np.array([np.log1p(cosines @ toxic), np.log1p(cosines @ ~toxic), 1.0])
 
 
 def _logistic(odds: np.ndarray | float) -> np.ndarray:
@@ -212,25 +206,11 @@ def _tf_idf(terms: list[int], counts: list[int], idf: np.ndarray) -> SparseVecto
     return np.array(terms, int), weights / (np.linalg.norm(weights) or 1)
 
 
-def _words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
-
-
-def _terms(text: bytes) -> Iterator[str]:
-    words = _words(text)
-    return chain(words, [word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS])
-
-
-def _term_counts(text: bytes, vocabulary: dict[str, int]) -> tuple[list[int], list[int]]:
-    found = Counter(vocabulary[term] for term in filter(vocabulary.__contains__, _terms(text)))
-    return sorted(found), [found[term] for term in sorted(found)]
-
-
 def _examples_per_term(batches: Batches) -> Columns:
     for batch in by_bytes(batches, "text", 8 * 2**20):
         seen, toxic = Counter(), Counter()
         for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            terms = set(_terms(text))
+            terms = distinct_terms(text)
             seen.update(terms)
             toxic.update(terms if is_toxic else ())
         yield list(seen), list(seen.values()), [toxic.get(term, 0) for term in seen]
