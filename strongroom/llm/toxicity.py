@@ -90,7 +90,7 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    neighbours: int = 40,
+    neighbours: int = 25,
     max_examples: int = 20_000,
     max_terms: int = 4096,
     min_lift: float = 0.2,
@@ -193,8 +193,8 @@ def _calibrated(model: ToxicityModel, vectors: list[SparseVector]) -> ToxicityMo
 
 
 def _votes(toxic: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    """The toxic and the clean neighbours' votes, each weighted by its cosine, and a constant."""
-    return np.array([np.log1p(cosines @ toxic), np.log1p(cosines @ ~toxic), 1.0])
+    """The toxic and the clean neighbours' votes, weighted by squared cosine, and a constant."""
+    return np.array([np.log1p(cosines**2 @ toxic), np.log1p(cosines**2 @ ~toxic), 1.0])
 
 
 def _logistic(odds: np.ndarray | float) -> np.ndarray:
