@@ -130,7 +130,8 @@ def _in_tiles(routed: DataFrame, block_rows: int) -> DataFrame:
     tiled = salted_join(routed, blocks, _SHARD, distinct=True)
     for side, is_own in (("row", ~is_query), ("query", is_query)):
         count = F.col(f"{side}_blocks")
-        own, every = F.array(F.pmod(F.xxhash64("id", "vector"), count)), F.sequence(F.lit(0), count - 1)
+        own = F.array(F.pmod(F.xxhash64("id", "vector"), count))
+        every = F.sequence(F.lit(0), count - 1)
         tiled = tiled.withColumn(f"{side}_block", F.explode(F.when(is_own, own).otherwise(every)))
     return tiled.select(*_TILE, "is_query", "id", "vector", "buckets")
 

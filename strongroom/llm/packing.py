@@ -62,7 +62,8 @@ class _Piece(NamedTuple):
         free = len(self.ids) - self.loss_tokens
         length = min(len(self.ids), tokens, free + loss_tokens)
         borne = max(length - free, 0)
-        rest = _Piece(self.example, self.start + length, self.ids[length:], self.loss_tokens - borne)
+        left_over = self.start + length, self.ids[length:], self.loss_tokens - borne
+        rest = _Piece(self.example, *left_over)
         return _Piece(self.example, self.start, self.ids[:length], borne), rest
 
 
@@ -102,7 +103,9 @@ def pack_sequences(
     )
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
     max_padding = limits.tokens if max_padding is None else max_padding
-    pack = partial(_pack, tokenizer=tokenizer, end_id=end_id, limits=limits, max_padding=max_padding)
+    pack = partial(
+        _pack, tokenizer=tokenizer, end_id=end_id, limits=limits, max_padding=max_padding
+    )
     return map_batches(numbered, pack, _PIECE_SCHEMA)
 
 

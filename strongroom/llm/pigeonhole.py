@@ -113,14 +113,15 @@ def near_duplicate_vectors(
         classes = classes.drop("component_id").join(groups, "node").join(links, "node", "left")
         classes = materialize(classes.select("label", "vector", n_links, "component_id"))
 
-    linked = usable.join(classes, ["label", "vector"]).select("row", "id", "n_links", "component_id")
+    linked = usable.join(classes, ["label", "vector"])
+    linked = linked.select("row", "id", "n_links", "component_id")
     alone = rows.where("not usable").select("row", "id", F.lit(0), "id")
     kept = F.equal_null("id", "component_id")
     return linked.union(alone).withColumn("kept", kept).select("row.*", *_ADDED)
 
 
 def _placed(classes: DataFrame, spaces: _Subspaces, cell_rows: int) -> DataFrame:
-    """Each class with its ``scope`` of comparable vectors, its ``point`` and its grid ``places``."""
+    """Each class with its ``scope`` of comparable vectors, its ``point`` and its ``places``."""
     classes = classes.withColumn("length", F.size("vector"))
     # Each further axis of the grid about halves a cell.
     axes = F.ceil(F.log2(F.count("*") / cell_rows)).cast("int").alias("axes")
@@ -212,7 +213,8 @@ def _range_join(tile: pa.RecordBatch, spaces: _Subspaces) -> Iterator[tuple[np.n
         rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
         if not len(rows):
             continue
-        pairs, left, right = pairs[np.ix_(rows, columns)], order[start + rows], order[start + columns]
+        pairs = pairs[np.ix_(rows, columns)]
+        left, right = order[start + rows], order[start + columns]
 
         pairs &= visiting[left, None] & visiting[right] == 0
         pairs &= (lane[left, None] != lane[right]) | one_lane

@@ -104,7 +104,7 @@ def remove_repeated_words(
         unique = _unique_windows(contexts, window, task_contexts)
         cleared = unique.groupBy(*KEY).agg(F.collect_list("start").alias("cleared"))
         verdicts = materialize(
-            suspects.join(cleared, KEY, "left").select(*KEY, "runs.start", "runs.windows", "cleared")
+            suspects.select(*KEY, "runs.start", "runs.windows").join(cleared, KEY, "left")
         )
 
     rows = documents.select(packed_row(documents, list(_ADDED)), *key_columns())
@@ -151,7 +151,7 @@ def _unique_windows(contexts: DataFrame, window: int, task_contexts: int) -> Dat
 
 
 def _anchors(batches: Batches, window: int) -> Columns:
-    """Each run of windows with its symbol, and whether it is the first to choose that occurrence."""
+    """Each run of windows with its symbol, and whether it is the first to choose it there."""
     for batch in by_bytes(batches, "text"):
         words, distinct, bounds = split_words(batch["text"])
         names = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)

@@ -89,7 +89,8 @@ def _grouped(
             )
         )
         edges = spanning_links(classes.select("fingerprint"), max_distance, task_rows, scratch)
-        groups = least_in_component(classes.withColumnRenamed("fingerprint", "node"), edges, scratch)
+        nodes = classes.withColumnRenamed("fingerprint", "node")
+        groups = least_in_component(nodes, edges, scratch)
         return prints, materialize(groups.withColumnRenamed("node", "fingerprint"))
 
 

@@ -85,7 +85,7 @@ def remove_repeated_bytes(
 def without_repeated_bytes(
     documents: DataFrame, min_bytes: int = 100, lead_bytes: int = 24, bucket_rows: int = 150_000
 ) -> DataFrame:
-    """The input with each text replaced by what ``remove_repeated_bytes`` keeps; null stays null."""
+    """The input with each text cut to what ``remove_repeated_bytes`` keeps; null stays null."""
     cut = _cut_rows(documents, [], min_bytes, lead_bytes, bucket_rows)
     kept = F.when(F.col("row.text").isNotNull(), F.col("result.kept_text"))
     return cut.select(F.col("row").withField("text", kept).alias("row")).select("row.*")
@@ -230,7 +230,8 @@ def _repeats(bucket: pa.RecordBatch, min_bytes: int, lead_bytes: int) -> Columns
     # Inside a long repeat whole contexts are equal, which settles all their windows at once.
     suffixes = as_letters(data, anchor, bounds[1:] - anchor)
     shapes = np.stack([back, windows], axis=1).astype(np.uint64)
-    order, is_new = multikey_sort(np.hstack([suffixes, as_letters(data, bounds[:-1], back), shapes]))
+    before = as_letters(data, bounds[:-1], back)
+    order, is_new = multikey_sort(np.hstack([suffixes, before, shapes]))
     copies = order[is_later(order, is_new)]
     yield *spans(copies, 0, windows[copies]), pa.nulls(len(copies))
 

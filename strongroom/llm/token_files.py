@@ -60,7 +60,9 @@ def write_token_files(
     # The input split comes last, so that a mass of identical rows still spreads over shards.
     order = ["doc_id", "variant", F.spark_partition_id()]
     ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
-    write = partial(_write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id, id_type=id_type)
+    write = partial(
+        _write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id, id_type=id_type
+    )
 
     with passes(spark) as scratch:
         ordered = ranged.sortWithinPartitions("doc_id", "variant")
@@ -98,7 +100,8 @@ class FlatFile:
 
     def read(self, start: int, end: int) -> np.ndarray:
         self._file.seek(start * self._type.itemsize)
-        return np.frombuffer(self._file.read_buffer((end - start) * self._type.itemsize), self._type)
+        content = self._file.read_buffer((end - start) * self._type.itemsize)
+        return np.frombuffer(content, self._type)
 
 
 def _write_shard(

@@ -106,7 +106,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns:
         ``page_id``, ``url``, ``record_type``, the page that a revisit ``refers_to``, the full
-        payload's ``payload_bytes`` and ``payload_digest``, a response's ``payload`` and the ``file``.
+        payload's ``payload_bytes`` and ``payload_digest``, a response's ``payload``, and ``file``.
     """
     archives = outputs.one_row_per_task(outputs.read_manifest(spark, folder))
     read = partial(_read_archives, folder=outputs.full_uri(spark, folder))

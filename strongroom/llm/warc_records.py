@@ -57,7 +57,8 @@ def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """The record with its length and block digest worked out, and no time in its gzip header."""
     head = field_lines({**fields, "WARC-Block-Digest": digest(block), "Content-Length": len(block)})
     packer = zlib.compressobj(wbits=_GZIP_FORMAT)
-    return packer.compress(VERSION + LINE_END + head + LINE_END + block + BLANK_LINE) + packer.flush()
+    record = VERSION + LINE_END + head + LINE_END + block + BLANK_LINE
+    return packer.compress(record) + packer.flush()
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -70,6 +71,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             lines.append(line)
         fields = parse_fields(b"".join(lines))
         block = stream.read(int(fields["content-length"]))
-        if stream.read(len(BLANK_LINE)) != BLANK_LINE or digest(block) != fields["warc-block-digest"]:
+        ending = stream.read(len(BLANK_LINE))
+        if ending != BLANK_LINE or digest(block) != fields["warc-block-digest"]:
             raise ValueError(f"The record {fields['warc-record-id']} is damaged.")
         yield fields, block
