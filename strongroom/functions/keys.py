@@ -26,6 +26,16 @@ def link_key(first_hub_key: Column | str, second_hub_key: Column | str) -> Colum
     return F.xxhash64(first_hub_key, second_hub_key)
 
 
+def segment_of(key: str, segments: int) -> Column:
+    """Which of so many segments an id or a hash key belongs to, in whatever table."""
+    return F.pmod(hub_key(key), F.lit(segments)).cast("int")
+
+
+def set_terms(member: str) -> list[Column]:
+    """Two 64-bit hashes whose sums stand for a set of distinct members, however many they are."""
+    return [F.xxhash64(F.lit(seed), member).cast("decimal(28)") for seed in (1, 2)]
+
+
 def row_hash(columns: Sequence[str]) -> Column:
     """64 bits that stand for these values. Spark's hash skips nulls, so their places are added."""
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

@@ -26,6 +26,15 @@ def instants(moments: Iterable[datetime]) -> Column:
     return F.array(*map(instant, moments)).cast(f"array<{TIMESTAMP}>")
 
 
+def instants_within(moments: Iterable[datetime], since: str, before: str) -> Column:
+    """Those of the moments that lie in a row's period. A null end leaves it open."""
+
+    def is_within(moment: Column) -> Column:
+        return (F.col(since) <= moment) & (F.isnull(before) | (moment < F.col(before)))
+
+    return F.filter(instants(moments), is_within)
+
+
 def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 

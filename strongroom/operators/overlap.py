@@ -10,27 +10,42 @@ therefore proposes only a few of its sets as partners, and no best partner is lo
    partner is not among the best ``count``.
 3. For the partners that were proposed, the members that withheld them are counted afterwards.
 
-A bot that is in every set thus costs ``count + 1`` pairs per set.
+A bot that is in every set thus costs ``count + 1`` pairs per set. Busy members whose sets are
+unrelated leave few sets alike, so the busiest of them are also bits in a bitmap of each set. What
+two sets share of these is then known where they meet. A partner that shares no other member counts
+only if it is among the best by the bitmaps, and nothing else is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import set_terms
 from strongroom.operators.rows import top_per_key
 from strongroom.operators.running import sum_of, with_totals_before
-from strongroom.operators.skew import PAIRED_TASK_SHARE, HotKeys, salted_join
+from strongroom.operators.skew import HotKeys, salted_join, tiled_join
 from strongroom.sources.scratch import materialize
 
 # Up to this many sets a member proposes them all. It changes the cost, never the result.
 BUSY_ABOVE = 64
 
+# So many of the busiest members get a bit. That too changes only the cost.
+BITMAP_MEMBERS = 1024
+
+_WORD_BITS = 64
 _MEMBERSHIP = ["set_id", "member_id"]
 _PAIR = ["set_id", "other_id"]
 
 
-def top_overlaps(members: DataFrame, count: int, busy_above: int = BUSY_ABOVE) -> DataFrame:
+def top_overlaps(
+    members: DataFrame,
+    count: int,
+    busy_above: int = BUSY_ABOVE,
+    bitmap_members: int = BITMAP_MEMBERS,
+) -> DataFrame:
     """The ``count`` best ``other_id`` of each ``set_id``, with ``shared`` members and a ``rank``.
 
     Args:
@@ -38,29 +53,95 @@ def top_overlaps(members: DataFrame, count: int, busy_above: int = BUSY_ABOVE) -
     """
     busy = members.groupBy("member_id").agg(F.count("*").alias("sets"))
     busy = busy.where(F.col("sets") > busy_above)
-    if busy.isEmpty():
-        shared = _count_shared(members.join(_as_others(members), "member_id"))
-    else:
-        hot_members = HotKeys(members.select("member_id"), PAIRED_TASK_SHARE)
-        withheld = materialize(_withheld(members, busy, count, hot_members))
-        proposed = _as_others(members.join(withheld, _MEMBERSHIP, "left_anti"))
-        candidates = _count_shared(salted_join(members, proposed, "member_id", hot=hot_members))
-        shared = _add_withheld(materialize(candidates), members, withheld)
-    return top_per_key(shared, ["set_id"], [F.desc("shared"), "other_id"], count, "rank")
-
-
-def _withheld(members: DataFrame, busy: DataFrame, count: int, hot_members: HotKeys) -> DataFrame:
+    busiest = [row.member_id for row in busy.orderBy(*_busiest_first()).take(bitmap_members)]
+    if not busiest:
+        return _best(_count_shared(members.join(_as_others(members), "member_id")), count)
+
+    withheld = materialize(_withheld(members, busy, count))
+    proposed = materialize(members.join(withheld, _MEMBERSHIP, "left_anti"))
+    bitmaps = _Bitmaps(members, busiest)
+
+    without_bit = ~F.col("member_id").isin(busiest)
+    pairs = tiled_join(members.where(without_bit), _as_others(proposed), "member_id")
+    counted = _add_withheld(materialize(_count_shared(pairs)), members, withheld.where(without_bit))
+    found = bitmaps.add_to(materialize(counted)).unionByName(bitmaps.best(proposed, count))
+    return _best(found.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), count)
+
+
+class _Bitmaps:
+    """Which of the busiest members each set holds, in the order of their bits."""
+
+    def __init__(self, members: DataFrame, busiest: list[int]) -> None:
+        self._words = [f"word_{number}" for number in range(ceil(len(busiest) / _WORD_BITS))]
+        self._others = [f"other_{word}" for word in self._words]
+        bit = (F.array_position(F.lit(busiest), F.col("member_id")) - 1).cast("int")
+        self._members = members.where(F.col("member_id").isin(busiest)).withColumn("bit", bit)
+        words = [
+            F.expr(f"bit_or(shiftleft(bigint(bit div {_WORD_BITS} = {number}), bit))").alias(word)
+            for number, word in enumerate(self._words)
+        ]
+        self._sets = materialize(self._members.groupBy("set_id").agg(*words))
+        self._other_sets = self._sets.toDF("other_id", *self._others)
+
+    def add_to(self, counted: DataFrame) -> DataFrame:
+        """Add the members with a bit to what pairs of sets have ``shared`` without them."""
+        both = salted_join(counted, self._sets, "set_id", "left")
+        hot = HotKeys(counted.select("other_id"))
+        both = salted_join(both, self._other_sets, "other_id", "left", hot)
+        return both.select(*_PAIR, (F.col("shared") + F.zeroifnull(self._shared())).alias("shared"))
+
+    def best(self, proposed: DataFrame, count: int) -> DataFrame:
+        """Each set's best partners by the bitmaps alone.
+
+        A first look at each member's fullest sets gives a ``floor`` that the best must reach. Then
+        two sets meet only at the last member that they share, and not at all if too few members
+        come before that one.
+        """
+        own = materialize(self._members.join(self._sets, "set_id"))
+        others = _as_others(proposed.join(own, _MEMBERSHIP, "left_semi"))
+        others = materialize(others.join(self._other_sets, "other_id"))
+        differ, shared = F.col("set_id") != F.col("other_id"), self._shared()
+
+        fullest_first = [F.desc(sum(map(F.bit_count, self._others))), "other_id"]
+        fullest = top_per_key(others, ["member_id"], fullest_first, count + 1, "place")
+        seen = salted_join(own, fullest, "member_id", where=differ)
+        ranked = _best(seen.select(*_PAIR, shared.alias("shared")).distinct(), count)
+        floors = ranked.where(F.col("rank") == count).selectExpr("set_id", "shared as floor")
+
+        later = [F.col(word).bitwiseAND(_bits_after(n)) for n, word in enumerate(self._words)]
+        so_far = sum(map(F.bit_count, self._words)) - sum(map(F.bit_count, later))
+        own = own.join(floors, "set_id", "left").fillna(0, "floor").where(so_far >= F.col("floor"))
+        matters = differ & (shared >= F.col("floor")) & (self._shared(later) == 0)
+        pairs = tiled_join(materialize(own), others, "member_id", matters)
+        return _best(pairs.select(*_PAIR, shared.alias("shared")), count).drop("rank")
+
+    def _shared(self, words: list[Column] | None = None) -> Column:
+        both = zip(words or map(F.col, self._words), self._others, strict=True)
+        return sum(F.bit_count(own.bitwiseAND(F.col(other))) for own, other in both).cast("bigint")
+
+
+def _bits_after(word: int) -> Column:
+    """The bits of a word that come after a member's ``bit``. Shifts count modulo the word."""
+    own_word = F.expr(f"bit div {_WORD_BITS}")
+    within = F.when(own_word == word, F.expr("shiftleft(-2L, bit)"))
+    return within.when(own_word < word, -1).otherwise(0)
+
+
+def _busiest_first() -> list[Column]:
+    return [F.desc("sets"), F.asc("member_id")]
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_key(pairs, ["set_id"], [F.desc("shared"), "other_id"], count, "rank")
+
+
+def _withheld(members: DataFrame, busy: DataFrame, count: int) -> DataFrame:
     """The memberships of busy members that propose nothing."""
-    of_busy = salted_join(members, busy, "member_id", hot=hot_members)
-    # Two sums of 64-bit hashes stand for the busier members of a set, however many they are.
-    fingerprint = {
-        f"busier_{seed}": sum_of(F.xxhash64(F.lit(seed), "member_id").cast("decimal(28)"))
-        for seed in (1, 2)
-    }
+    of_busy = salted_join(members, busy, "member_id")
+    busier = {f"busier_{n}": sum_of(term) for n, term in enumerate(set_terms("member_id"))}
     hot_sets = HotKeys(members.select("set_id"))
-    busiest_first = [F.desc("sets"), "member_id"]
-    traced = with_totals_before(of_busy, ["set_id"], busiest_first, fingerprint, hot_sets)
-    proposed = top_per_key(traced, ["member_id", *fingerprint], ["set_id"], count + 1, "place")
+    traced = with_totals_before(of_busy, ["set_id"], _busiest_first(), busier, hot_sets)
+    proposed = top_per_key(traced, ["member_id", *busier], ["set_id"], count + 1, "place")
     return of_busy.join(proposed, _MEMBERSHIP, "left_anti").select(*_MEMBERSHIP)
 
 

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.sizes import is_small
 
+# A sieve has this many words of 64 bits at most, which bounds its broadcast to about 30 MB.
+_SIEVE_WORDS = 2**20
+
+_RANGE_CELLS = 1024
+_MAX_RANGES = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -41,6 +48,34 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, and maybe those of some other keys, without a shuffle.
+
+    The keys set bits in a sieve of bounded size. Up to some millions of them it lets few others
+    through, and beyond that more and more.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def covering_ranges(ids: DataFrame) -> list[tuple[int, int]]:
+    """A few closed ranges that hold all values of one integer column and omit its widest gaps."""
+    ids = ids.toDF("id").dropna()
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return []
+    cell = F.expr(f"id div {(high - low) // _RANGE_CELLS + 1}")
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min("id"), F.max("id")).collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(cells)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    bounds = sorted([low, high, *chain.from_iterable(widest)])
+    return list(zip(bounds[::2], bounds[1::2], strict=True))
+
+
 def not_yet_stored(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.sizes import estimated_bytes, is_small, shuffle_tasks
+from strongroom.sources.scratch import materialize
 
 SALT = "_salt"
 
-# A key whose rows are paired with one another overfills a task with this share of a task's rows.
-PAIRED_TASK_SHARE = 0.01
+# A task pairs about this many rows of one key with as many of the other side.
+_TILE_ROWS = 512
 
 _MERGE_LANES = 256
 
@@ -39,15 +40,12 @@ class HotKeys:
 
     They are looked up on first use, with one scan of the columns. Frequencies are estimated, as
     for a range partitioning, and decide only how rows are spread over tasks: every row is
-    processed, and results are the same whichever keys turn out hot.
-
-    Args:
-        task_share: How much of a task's rows overfill it, if a key costs more than its rows.
+    processed, and results are the same whichever keys turn out hot. Like range bounds, they are
+    fewer than the tasks.
     """
 
-    def __init__(self, keys: DataFrame, task_share: float = 1) -> None:
+    def __init__(self, keys: DataFrame) -> None:
         self._keys = keys
-        self._task_share = task_share
         self._lock = Lock()
         self._found: dict[int, list[int]] | None = None
 
@@ -79,8 +77,7 @@ class HotKeys:
     def _hashes_by_salts(self) -> dict[int, list[int]]:
         with self._lock:
             if self._found is None:
-                fits_any_task = self._task_share == 1 and is_small(self._keys)
-                self._found = {} if fits_any_task else _probe(self._keys, self._task_share)
+                self._found = {} if is_small(self._keys) else _probe(self._keys)
             return self._found
 
 
@@ -128,23 +125,51 @@ def salted_join(
     return _join(salted, copied, [*keys, SALT], how, where).drop(SALT)
 
 
-def _probe(keys: DataFrame, task_share: float) -> dict[int, list[int]]:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, where: Column | None = None
+) -> DataFrame:
+    """An inner join for keys that may have many distinct rows on both sides.
+
+    Such a key costs the product of its rows, which no sample shows. So its rows are counted and cut
+    into blocks on each side, and every two blocks meet in a task of their own.
+    """
+    sides = {"_left": left, "_right": right}
+    blocks = [
+        rows.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(side))
+        for side, rows in sides.items()
+    ]
+    large = materialize(blocks[0].join(blocks[1], key).where("_left > 1 or _right > 1"))
+    if large.isEmpty():
+        return _join(left, right, [key], "inner", where)
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        sized = salted_join(rows, large, key, "left", distinct=True).fillna(1, list(sides))
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Left to itself, Spark would merge tasks by the size of their input.
+        return copied.repartition(shuffle_tasks(rows.sparkSession), key, *sides)
+
+    tiles = in_tiles("_left", "_right"), in_tiles("_right", "_left")
+    return _join(*tiles, [key, *sides], "inner", where).drop(*sides)
+
+
+def _probe(keys: DataFrame) -> dict[int, list[int]]:
     """The hashes of the hot keys by their number of salts. The number of tasks bounds them."""
     tasks = shuffle_tasks(keys.sparkSession)
-    portions = round(tasks / task_share)
     share = tasks * _PROBE_BYTES_PER_TASK / max(estimated_bytes(keys), 1)
     probe = keys.sample(min(max(share, _MIN_PROBE_SHARE), 1.0), seed=0)
     counted = probe.select(F.xxhash64(*keys.columns).alias("key")).rollup("key").count()
     frequent = counted.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"))
-    counts = dict(frequent.take(portions + 1))
+    counts = dict(frequent.take(tasks + 1))
     total = counts.pop(None, 0)
 
     found = defaultdict(list)
     for key, count in counts.items():
-        filled = portions * count / total
+        filled = tasks * count / total
         if filled > 1:
             # Powers of two keep the lookup of a key's salts down to a few set tests.
-            found[2 ** ceil(log2(_SALTS_PER_TASK * min(filled, tasks)))].append(key)
+            found[2 ** ceil(log2(_SALTS_PER_TASK * filled))].append(key)
     return found
 
 

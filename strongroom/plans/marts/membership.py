@@ -98,7 +98,7 @@ def posts_by_outsiders(staging: Staging) -> DataFrame:
     Posts and events are laid on one timeline per user and group, so each post reads the state
     before it and is never paired with the events one by one.
     """
-    posts = Posts(staging).all().dropna()
+    posts = Posts(staging).all(known_only=True).dropna()
     events = membership_events(staging.group_log).distinct()
     timeline = union_all([posts, events.withColumnRenamed("datetime", "message_ts")])
     hot = facts.hot(staging, GROUP_LOG, *PAIR) | facts.hot(staging, DIALOGS, *PAIR)
@@ -107,9 +107,8 @@ def posts_by_outsiders(staging: Staging) -> DataFrame:
     traced = with_totals_before(timeline, PAIR, order, _LAST_EVENTS, hot)
 
     outside = traced.where(F.isnotnull("message_id") & ~is_inside(*_LAST_EVENTS))
-    known = facts.of_known_members(staging, outside.select(*posts.columns, "last_left"), DIALOGS)
     reason = F.when(F.isnull("last_left"), "not_joined").otherwise("after_leaving")
-    return known.select(
+    return outside.select(
         "message_id",
         *PAIR,
         "message_ts",

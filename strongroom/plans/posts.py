@@ -8,15 +8,17 @@ that the question at hand needs.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import set_terms
 from strongroom.model.entities import DIALOGS, GROUP_LOG
-from strongroom.operators.records import fold_hot, fold_ordinary, is_first
+from strongroom.operators.records import fold_records, is_first
 from strongroom.operators.rows import top_per_key, union_all
-from strongroom.operators.skew import PAIRED_TASK_SHARE, HotKeys, salted_join
+from strongroom.operators.skew import salted_join, tiled_join
 from strongroom.plans import facts
 from strongroom.plans.facts import PAIR
 from strongroom.sources.scratch import materialize
@@ -24,30 +26,41 @@ from strongroom.sources.staging import Staging
 
 _MESSAGE = ("message_id", "message_ts")
 
+# A message is crowded if it has more senders than this and more groups too. Any other has at most
+# this many combinations for each of its rows.
+CROWDED_ABOVE = 4
+
 
 class Posts:
     """The messages in groups. Users and groups need not be known unless a method says so."""
 
     def __init__(self, staging: Staging) -> None:
-        rows = facts.dialog_rows(staging, *PAIR)
         self._staging = staging
-        self._crowded = HotKeys(rows.select("message_id"), PAIRED_TASK_SHARE)
-        is_crowded = self._crowded.contain(["message_id"])
-        self._crowded_rows = rows.where(is_crowded)
-        self._plain = fold_ordinary(rows.where(~is_crowded), *_MESSAGE, PAIR)
-
-    def all(self) -> DataFrame:
+        self._rows = facts.dialog_rows(staging, *PAIR)
+        self._hot = staging.hot_keys(DIALOGS, "message_id")
+        self._crowded = self._crowded_ids()
+        plain = self._rows if self._crowded is None else self._rows_by(self._crowded, "left_anti")
+        self._plain = fold_records(plain, *_MESSAGE, PAIR, self._hot)
+        self._crowded_with = cache(self._fold_crowded)
+
+    def all(self, known_only: bool = False) -> DataFrame:
         """Each ``message_id`` and ``message_ts`` with each of its ``user_id`` and ``group_id``."""
-        parts = [self._plain]
-        if self._crowded:
-            parts.append(self._crowded_with("group_id", "user_id"))
-        return union_all(parts).select(*_MESSAGE, *PAIR).dropna(subset=PAIR)
+        staging, posts = self._staging, self._plain.select(*_MESSAGE, *PAIR).dropna(subset=PAIR)
+        if known_only:
+            posts = facts.of_known_members(staging, posts, DIALOGS)
+        if self._crowded is not None:
+            senders, groups = map(self._crowded_with, PAIR)
+            if known_only:
+                senders = materialize(facts.of_known_users(staging, senders, DIALOGS))
+                groups = materialize(facts.of_known_groups(staging, groups, DIALOGS))
+            posts = posts.unionByName(tiled_join(senders, groups.drop("message_ts"), "message_id"))
+        return posts.select(*_MESSAGE, *PAIR)
 
     def of_members(self, pairs: DataFrame) -> DataFrame:
         """Distinct pairs from the log, once with the ``message_ts`` of each of their posts."""
         staging, times = self._staging, self._plain.select("message_ts", *PAIR).dropna(subset=PAIR)
         found = salted_join(times, pairs, PAIR, hot=facts.hot(staging, DIALOGS, *PAIR))
-        if not self._crowded:
+        if self._crowded is None:
             return found
 
         hot_users, hot_groups = (facts.hot(staging, GROUP_LOG, key) for key in PAIR)
@@ -78,7 +91,7 @@ class Posts:
         """Each ``group_id`` with its ``messages``, known ``posters`` and ``last_message_ts``."""
         senders, parts = self._plain_senders, []
         is_poster = F.col("known")
-        if self._crowded:
+        if self._crowded is not None:
             senders = self._with_crowded_counts(senders)
             is_poster &= F.isnull("crowded_messages")
             posters = self._crowded_senders.groupBy("kind").agg(F.count("*").alias("posters"))
@@ -98,7 +111,7 @@ class Posts:
         """Each group's busiest known ``user_id`` with their ``messages`` and ``poster_rank``."""
         busiest_first = [F.desc("messages"), "user_id"]
         candidates = self._plain_senders.where("known").select(*PAIR, "messages")
-        if self._crowded:
+        if self._crowded is not None:
             # Whoever has only crowded messages in a group must lead among these to get a place.
             leaders = top_per_key(self._crowded_senders, ["kind"], busiest_first, count, "place")
             in_all = F.col("messages") + F.zeroifnull("crowded_messages")
@@ -126,11 +139,9 @@ class Posts:
     @cached_property
     def _crowded_groups(self) -> DataFrame:
         """The groups with crowded messages. Those that have the same ones are of one ``kind``."""
-        # There are at most a hundred crowded messages per task, which bounds the list.
-        message_ids = F.array_sort(F.collect_list("message_id"))
+        messages = F.struct(*map(F.sum, set_terms("message_id"))).cast("string")
         groups = self._crowded_with("group_id").groupBy("group_id").agg(
-            F.sha2(message_ids.cast("string"), 256).alias("kind"),
-            message_ids.alias("message_ids"),
+            messages.alias("kind"),
             F.count("*").alias("credited"),
             F.max("message_ts").alias("last_message_ts"),
         )
@@ -139,9 +150,11 @@ class Posts:
     @cached_property
     def _crowded_senders(self) -> DataFrame:
         """How many crowded ``messages`` each known user has in any group of each ``kind``."""
-        kinds = self._crowded_groups.select("kind", F.explode("message_ids").alias("message_id"))
-        sent = facts.of_known_users(self._staging, self._crowded_with("user_id"), DIALOGS)
-        by_kind = salted_join(sent, kinds.distinct(), "message_id", hot=self._crowded)
+        staging, posted = self._staging, self._crowded_with("group_id")
+        one_of_each = self._crowded_groups.groupBy("kind").agg(F.min("group_id").alias("group_id"))
+        kinds = salted_join(posted, one_of_each, "group_id").select("kind", "message_id")
+        sent = facts.of_known_users(staging, self._crowded_with("user_id"), DIALOGS)
+        by_kind = tiled_join(materialize(sent), materialize(kinds), "message_id")
         return materialize(by_kind.groupBy("kind", "user_id").agg(F.count("*").alias("messages")))
 
     def _with_crowded_counts(self, senders: DataFrame) -> DataFrame:
@@ -152,6 +165,24 @@ class Posts:
         same_kind = F.col("kind") == F.col("sender_kind")
         return salted_join(senders, counts, "user_id", "left", hot_users, same_kind)
 
-    def _crowded_with(self, *parties: str) -> DataFrame:
-        folded = fold_hot(self._crowded_rows, *_MESSAGE, parties, self._crowded)
-        return folded.select(*_MESSAGE, *parties).dropna(subset=list(parties))
+    def _crowded_ids(self) -> DataFrame | None:
+        """The crowded messages, if any. Only ids with enough rows are counted exactly."""
+
+        def beyond_limit(rows: DataFrame, count: Callable[[str], Column]) -> DataFrame:
+            sizes = rows.groupBy("message_id").agg(F.least(*map(count, PAIR)).alias("size"))
+            return sizes.where(F.col("size") > CROWDED_ABOVE).select("message_id")
+
+        reused = materialize(beyond_limit(self._rows, F.count))
+        if reused.isEmpty():
+            return None
+        crowded = materialize(beyond_limit(self._rows_by(reused, "left_semi"), F.count_distinct))
+        return None if crowded.isEmpty() else crowded
+
+    def _rows_by(self, message_ids: DataFrame, how: str) -> DataFrame:
+        return salted_join(self._rows, message_ids, "message_id", how, self._hot)
+
+    def _fold_crowded(self, party: str) -> DataFrame:
+        """Each crowded message with each of its senders, or each of its groups."""
+        rows = self._rows_by(self._crowded, "left_semi")
+        folded = fold_records(rows, *_MESSAGE, [party], self._hot)
+        return materialize(folded.select(*_MESSAGE, party).dropna(subset=party))

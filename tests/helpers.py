@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -56,6 +56,47 @@ def crash_while_writing(table: str, finished: bool = False) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame, str], None]) -> Iterator[None]:
+    """Show the rows and the path of every table or intermediate result before it is written."""
+
+    def watched(name: str):
+        write = getattr(DataFrameWriter, name)
+
+        def watch_and_write(writer: DataFrameWriter, *path: str, **options: str) -> None:
+            watch(writer._df, "".join(path))
+            write(writer, *path, **options)
+
+        return patch.object(DataFrameWriter, name, watch_and_write)
+
+    with watched("save"), watched("parquet"), watched("text"):
+        yield
+
+
+@contextmanager
+def write_plans() -> Iterator[dict[str, str]]:
+    """The plan of each write by its path."""
+    plans = {}
+    with watching_writes(lambda rows, path: plans.update({path: plan_of(rows)})):
+        yield plans
+
+
+def metric_of(rows: DataFrame, operator: str, name: str) -> int:
+    """Compute the rows and add up a metric over the operators of one kind that ran."""
+
+    def total(node) -> int:
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(name).value() if kind.startswith(operator) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()

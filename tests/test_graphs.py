@@ -10,7 +10,8 @@ import pytest
 
 from strongroom.operators.graphs import connected_components, forest_roots, page_rank
 from strongroom.operators.overlap import top_overlaps
-from tests.helpers import bag
+from strongroom.sources.scratch import materialize
+from tests.helpers import bag, metric_of
 from tests.made_up import frame
 
 
@@ -69,8 +70,8 @@ def test_page_rank_equals_the_matrix_iteration(cluster):
     assert [found[node] for node in range(size)] == pytest.approx(scores, rel=1e-12)
 
 
-@pytest.mark.parametrize("busy_above", [0, 4, 1000])
-def test_top_overlaps_are_exact_however_many_members_count_as_busy(cluster, busy_above):
+@pytest.mark.parametrize(("busy_above", "bits"), [(0, 1024), (0, 1), (4, 3), (1000, 1024)])
+def test_top_overlaps_are_exact_however_many_members_count_as_busy(cluster, busy_above, bits):
     pick, count = random.Random(5), 3
     sets = {set_id: {-1} for set_id in range(60)}
     for member in range(90):
@@ -84,5 +85,17 @@ def test_top_overlaps_are_exact_however_many_members_count_as_busy(cluster, busy
             expected.append((set_id, other, -shared, rank))
 
     rows = [(set_id, member) for set_id, members in sets.items() for member in members]
-    found = top_overlaps(frame(cluster, "set_id bigint, member_id bigint", rows), count, busy_above)
+    memberships = frame(cluster, "set_id bigint, member_id bigint", rows)
+    assert bag(top_overlaps(memberships, count, busy_above, bits)) == bag(expected)
+
+
+def test_busy_members_in_unrelated_sets_shuffle_no_row_per_pair(spark):
+    holds = np.random.default_rng(0).random((1500, 40)) < 1 / 3
+    shared = holds @ holds.T.astype(int) - 99 * np.eye(len(holds), dtype=int)
+    best = np.argsort(-shared, kind="stable")[:, :5]
+    expected = [(a, b, shared[a, b], rank + 1) for (a, rank), b in np.ndenumerate(best)]
+
+    memberships = frame(spark, "set_id bigint, member_id bigint", np.argwhere(holds).tolist())
+    found = top_overlaps(materialize(memberships), 5)
     assert bag(found) == bag(expected)
+    assert metric_of(found, "Exchange", "shuffleRecordsWritten") < shared.size / 10

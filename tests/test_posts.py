@@ -6,14 +6,16 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import product
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from strongroom.model.entities import DIALOGS, GROUP_LOG, USERS
 from strongroom.plans.posts import Posts
 from strongroom.sources.staging import Staging
 from tests import made_up
-from tests.helpers import bag
+from tests.helpers import bag, settings
 
 JULY = datetime(2024, 7, 1)
 
@@ -67,3 +69,19 @@ def test_billions_of_combinations_are_never_formed(spark):
     assert posts.of_members(pairs).count() == size
     assert posts.group_totals().where(f"messages = 1 and posters = {size}").count() == size
     assert bag(posts.top_senders(2).select("user_id")) == {(0,): size, (1,): size}
+
+
+def test_a_rarely_reused_id_is_combined_by_all_tasks(cluster):
+    # One id has 0.5% of the rows, but nine in ten of the combinations.
+    dialogs = cluster.range(400_000).selectExpr(
+        "if(id % 200 = 0, -1, id) as message_id",
+        "timestamp_ntz '2024-01-01' as message_ts",
+        "id as message_from",
+        "id as message_group",
+    )
+    with settings(cluster, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        posts = Posts(Staging.of({DIALOGS: dialogs})).all()
+        tasks = posts.groupBy(F.spark_partition_id(), F.col("message_id") == -1).count().collect()
+    combined = [rows for _, is_reused, rows in tasks if is_reused]
+    assert sum(rows for *_, rows in tasks) - 398_000 == sum(combined) == 2000 * 2000
+    assert len(combined) > 4 and max(combined) <= 3 * median(combined)

@@ -11,14 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.records import fold_records, is_first
-from strongroom.operators.rows import not_yet_stored
+from strongroom.operators.rows import covering_ranges, not_yet_stored, possibly_among
 from strongroom.operators.running import (
     max_of,
     sum_of,
     with_overall_totals_before,
     with_totals_before,
 )
-from strongroom.operators.skew import HotKeys, salted_join
+from strongroom.operators.skew import HotKeys, salted_join, tiled_join
 from tests.helpers import bag, plan_of, settings
 from tests.made_up import frame
 
@@ -109,3 +109,24 @@ def test_a_small_load_does_not_shuffle_a_large_table(spark):
     new = not_yet_stored(spark.range(6).toDF("key"), stored, ["key"])
     assert sorted(row.key for row in new.collect()) == [1, 3, 5]
     assert "LeftSemi, BuildRight" in plan_of(new)
+
+
+def test_tiled_join_equals_plain_join(cluster):
+    left = cluster.range(3000).selectExpr("if(id < 1500, 7, id % 90) as key", "id as one")
+    right = cluster.range(2000).selectExpr("if(id < 1100, 7, id % 70) as key", "id as other")
+    near = F.abs(F.col("one") - F.col("other")) < 3
+    assert bag(tiled_join(left, right, "key", near)) == bag(left.join(right, "key").where(near))
+
+
+def test_a_sieve_passes_all_its_keys_and_hardly_any_other(cluster):
+    keys = cluster.range(-500, 500, 2)
+    passed = possibly_among(cluster.range(-1000, 200_000), keys)
+    assert {row.id for row in passed.collect()} >= set(range(-500, 500, 2))
+    assert passed.count() < 510
+
+
+def test_ranges_cover_all_ids_and_leave_out_the_wide_gaps(spark):
+    ids = [-(2**63), *range(1000), 2**62, 2**63 - 1]
+    rows = frame(spark, "id bigint", [(key,) for key in [*ids, None]])
+    assert covering_ranges(rows) == [(ids[0],) * 2, (0, 999), (ids[-2],) * 2, (ids[-1],) * 2]
+    assert covering_ranges(rows.limit(0)) == []
