@@ -6,6 +6,7 @@ the event itself, and how active the user and the group had been until the day b
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -27,6 +28,8 @@ CONVERSION_WINDOW = timedelta(days=30)
 
 _ACTIVITIES = ("additions", "first_posts", "messages")
 
+log = logging.getLogger(__name__)
+
 
 def build_examples(staging: Staging) -> DataFrame:
     """Each known user's first timed addition to a known group, with ``label`` and ``features``."""
@@ -39,12 +42,21 @@ def build_examples(staging: Staging) -> DataFrame:
         past = past.join(_first_delivered(profiles, key, attribute), key)
         hot = HotKeys(additions.select(key, "day"))
         examples = salted_join(examples, past, [key, "day"], hot=hot)
-    return materialize(examples.select(*PAIR, "added_dt", "label", _features().alias("features")))
+    features = F.array(*_features()).alias("features")
+    return materialize(examples.select(*PAIR, "added_dt", "label", features))
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression and store it in a new folder."""
-    rows = examples.select(
+    """Fit a logistic regression and store it in a new folder.
+
+    One blank example of each outcome is the prior, by which a post is as likely as not.
+    """
+    if examples.isEmpty():
+        log.warning("There is nothing to learn from: %s will hold only the prior.", model_path)
+    blank = F.array_repeat(F.lit(0.0), len(_features()))
+    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id") == 1, blank)
+    rows = examples.select("label", "features").union(prior)
+    rows = rows.select(
         F.col("label").cast("double"), array_to_vector(F.col("features")).alias("features")
     )
     LogisticRegression(regParam=0.001, tol=1e-4).fit(rows).save(model_path)
@@ -96,11 +108,11 @@ def _earlier_activity(additions: DataFrame, messages: DataFrame, side: str) -> D
     return daily.withColumns(totals).where("additions > 0").select(key, "day", *totals)
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     age = F.when(F.col("age").between(0, MAX_PLAUSIBLE_AGE), F.col("age"))
     features = [F.col("invited"), F.col("is_private"), age, F.isnull(age)]
     for side in ("user", "group"):
         counts = [F.zeroifnull(f"{side}_{name}") for name in _ACTIVITIES]
         additions, first_posts, messages = counts
         features += [*map(F.log1p, counts), messages == 0, (first_posts + 1) / (additions + 3)]
-    return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
+    return [F.zeroifnull(feature.cast("double")) for feature in features]

@@ -29,9 +29,6 @@ def predict_member_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = examples.where(added_dt < instant(TRAIN_BEFORE))
     later = examples.where(added_dt >= instant(PREDICT_FROM))
     later = later.where(added_dt < instant(PREDICT_BEFORE))
-    if earlier.isEmpty():
-        # With nothing to learn from, a post is as likely as not.
-        return later.drop("features").withColumn("score", F.lit(0.5))
 
     model_path = Warehouse.temporary(spark).path("member_conversion_model")
     train(earlier, model_path)

@@ -14,7 +14,7 @@ from strongroom.functions.times import instant
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS
 from strongroom.plans import facts
 from strongroom.plans.models import queries, recommendations
-from strongroom.plans.models.conversion import build_examples
+from strongroom.plans.models.conversion import build_examples, score, train
 from strongroom.plans.models.segments import BEHAVIOUR
 from strongroom.sources.staging import Staging
 from tests.helpers import bag
@@ -31,6 +31,14 @@ def test_conversion_scores_rank_well_and_are_calibrated(spark, large_dir):
     assert scored["score"].between(0, 1).all()
 
 
+def test_without_examples_the_stored_model_holds_the_prior(spark, awkward_dir, tmp_path, caplog):
+    examples = build_examples(Staging.in_folder(spark, awkward_dir))
+    model_path = str(tmp_path / "model")
+    train(examples.limit(0), model_path)
+    assert "nothing to learn" in caplog.text
+    assert set(bag(score(examples, model_path).select("score"))) == {(0.5,)}
+
+
 def test_features_do_not_see_later_activity(spark, data_dir):
     staging, cutoff = Staging.in_folder(spark, data_dir), instant(queries.PREDICT_FROM)
     earlier_messages = facts.messages(staging, "user_id").where(F.col("message_ts") <= cutoff)
