@@ -14,7 +14,7 @@ LEAVE = "leave"
 # Any integer is loaded as an age; reports and models take greater ones for unknown.
 MAX_PLAUSIBLE_AGE = 119
 
-# Where a loaded row came from. Only archived lines have a line id; text files carry none.
+# Where a loaded row came from. Only archived lines bring a line id with them.
 LINEAGE_COLUMNS = {"source_file": STRING, "line_id": BIGINT}
 
 
@@ -37,6 +37,7 @@ class Entity:
         id_column: The column that identifies a record; generated at load if no field holds it.
         time_column: When the record came into being.
         tiered: Whether the staging table is partitioned by the date tier of that time.
+        then_by: What orders staged rows with the same id.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Entity:
     id_column: str
     time_column: str
     tiered: bool = True
+    then_by: tuple[str, ...] = ()
 
     @property
     def field_names(self) -> list[str]:
@@ -70,15 +72,20 @@ class Entity:
             f"stg_{self.name}",
             self.staged_columns | LINEAGE_COLUMNS,
             partition_by=("batch_dt",),
+            segment_by=self.id_column,
             tier_column=self.time_column if self.tiered else None,
-            sort_by=(self.id_column,),
+            sort_by=(self.id_column, *self.then_by),
         )
 
     @property
     def rejects_table(self) -> TableSpec:
-        """Each refused line with its origin and the reason."""
-        columns = LINEAGE_COLUMNS | {"raw_line": STRING, "field_count": INT, "reason": STRING}
-        return TableSpec(f"{self.name}_rejects", columns)
+        """Each refused line with its origin and the reason.
+
+        For a landed file, ``line_id`` counts from 1 in the block at byte ``block_start``. A block's
+        first line is the file's first, or else the first to begin after that byte.
+        """
+        line = {"block_start": BIGINT, "raw_line": STRING, "field_count": INT, "reason": STRING}
+        return TableSpec(f"{self.name}_rejects", LINEAGE_COLUMNS | line)
 
     @property
     def rejected_lines_table(self) -> TableSpec:
@@ -111,6 +118,7 @@ GROUPS = Entity(
     ),
     id_column="id",
     time_column="registration_dt",
+    then_by=("admin_id",),
 )
 DIALOGS = Entity(
     "dialogs",

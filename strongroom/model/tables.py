@@ -22,7 +22,9 @@ class TableSpec:
     Attributes:
         columns: Spark type by column name, in stored order.
         partition_by: Columns whose values get folders of their own.
+        segment_by: The id or hash key that decides a row's segment, which is a folder too.
         tier_column: The timestamp whose date tier partitions the table.
+        stamped: Whether that is one value for a whole write, so no tier needs gathering.
         sort_by: The order of rows inside each file.
         key: The columns that identify a row, for tables that take upserts.
         format: The Spark data source that the files are written with.
@@ -32,7 +34,9 @@ class TableSpec:
     columns: Mapping[str, str]
     _: KW_ONLY
     partition_by: tuple[str, ...] = ()
+    segment_by: str | None = None
     tier_column: str | None = None
+    stamped: bool = False
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     format: str = "parquet"

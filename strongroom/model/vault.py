@@ -2,6 +2,9 @@
 
 Beside their hash keys, links and satellites repeat the ids that these stand for. Readers then need
 no join with a hub to name or filter a row, and a collision of link keys cannot mix up two pairs.
+
+A table is segmented by its hash key, so a satellite's rows lie in their parent's segment. Within a
+load, files are sorted by the id that loads and reports ask for, so scans skip most of them.
 """
 
 from __future__ import annotations
@@ -15,8 +18,17 @@ from strongroom.model.tables import BIGINT, BOOLEAN, STRING, TIMESTAMP, TableSpe
 LOAD_COLUMNS = {"load_dt": TIMESTAMP, "load_src": STRING}
 
 
-def _vault_spec(name: str, columns: Mapping[str, str]) -> TableSpec:
-    return TableSpec(name, {**columns, **LOAD_COLUMNS}, tier_column="load_dt")
+def _vault_spec(
+    name: str, columns: Mapping[str, str], segment_by: str | None = None, *sort_by: str
+) -> TableSpec:
+    return TableSpec(
+        name,
+        {**columns, **LOAD_COLUMNS},
+        segment_by=segment_by,
+        tier_column="load_dt",
+        stamped=True,
+        sort_by=("load_dt", *sort_by) if sort_by else (),
+    )
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,10 +48,16 @@ class Hub:
     def business_keys(self) -> list[str]:
         return [self.business_key]
 
+    @property
+    def lead(self) -> End:
+        """The id that orders the table, and the staged column that it comes from."""
+        return End(self.entity.id_column, self)
+
     @property
     def spec(self) -> TableSpec:
         keys = {self.hash_key: BIGINT, self.business_key: BIGINT}
-        return _vault_spec(self.name, keys | {self.entity.time_column: TIMESTAMP})
+        columns = keys | {self.entity.time_column: TIMESTAMP}
+        return _vault_spec(self.name, columns, self.hash_key, self.business_key)
 
 
 @dataclass(frozen=True)
@@ -58,6 +76,7 @@ class Link:
         ends: The two ends, in the order in which their keys are hashed.
         set_aside: The staged columns kept of a row whose parent is missing. A link without them
             is optional: such a row simply gets no link.
+        segment_by: The key that segments the table, if not its own.
     """
 
     name: str
@@ -65,6 +84,7 @@ class Link:
     hash_key: str
     ends: tuple[End, End]
     set_aside: tuple[str, ...] = ()
+    segment_by: str | None = None
 
     @property
     def parents(self) -> tuple[Hub, ...]:
@@ -83,10 +103,16 @@ class Link:
         """The ends that can be missing. A row's own id is in its hub once hubs are loaded."""
         return [end for end in self.ends if end.hub.entity is not self.entity]
 
+    @property
+    def lead(self) -> End:
+        """The end that orders the table: the staged row's own id, or else the last."""
+        return next((end for end in self.ends if end not in self.foreign_ends), self.ends[-1])
+
     @property
     def spec(self) -> TableSpec:
         keys = (self.hash_key, *(hub.hash_key for hub in self.parents), *self.business_keys)
-        return _vault_spec(self.name, dict.fromkeys(keys, BIGINT))
+        segment_by, sort_by = self.segment_by or self.hash_key, self.lead.hub.business_key
+        return _vault_spec(self.name, dict.fromkeys(keys, BIGINT), segment_by, sort_by)
 
     @property
     def unresolved_spec(self) -> TableSpec:
@@ -117,7 +143,8 @@ class Satellite:
     @property
     def spec(self) -> TableSpec:
         keys = dict.fromkeys((self.hash_key, *self.parent.business_keys), BIGINT)
-        return _vault_spec(self.name, {**keys, **self.attributes})
+        sort_by = self.parent.lead.hub.business_key
+        return _vault_spec(self.name, {**keys, **self.attributes}, self.hash_key, sort_by)
 
     def reference_to(self, parent: Hub | Link) -> str:
         """The column that holds this parent's hash key."""
@@ -143,6 +170,7 @@ L_USER_MESSAGE = Link(
     "hk_l_user_message",
     (End("message_id", H_DIALOGS), End("message_from", H_USERS)),
     set_aside=("message_id", "message_ts", "message_from", "message_to", "message_group"),
+    segment_by=H_USERS.hash_key,
 )
 L_GROUPS_DIALOGS = Link(
     "l_groups_dialogs",

@@ -1,21 +1,26 @@
-"""The table layouts, applied to the dialogs and the log in a folder of staging tables."""
+"""The table layouts, applied to a folder of staging tables."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.concurrency import run_together
 from strongroom.functions.tiers import tier_name, tier_start
 from strongroom.functions.times import day_of
-from strongroom.model.entities import DIALOGS, GROUP_LOG, Entity
+from strongroom.model.entities import DIALOGS, ENTITIES, GROUP_LOG, Entity
 from strongroom.model.tables import TableSpec
+from strongroom.model.vault import VAULT_TABLES
+from strongroom.operators.rows import union_all
 from strongroom.plans.layout.segments import read_segments, write_segments
 from strongroom.plans.load_dates import LAST_LOAD
+from strongroom.plans.vault.load import Vault
 from strongroom.sources.scratch import new_folder
 from strongroom.sources.staging import Staging
-from strongroom.sources.warehouse import TIER_START, TieredTable, Warehouse
+from strongroom.sources.warehouse import SEGMENT, TIER_START, TieredTable, Warehouse
 
 WRITTEN_ON = LAST_LOAD.date()
 REGROUPED_ON = date(2025, 1, 15)
@@ -75,6 +80,25 @@ def write_segmented_sorted(
     )
 
 
+def lay_out_warehouse(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+    """Store staging and the vault in segments, and count the rows and keys in each."""
+    warehouse = Warehouse.temporary(spark, WRITTEN_ON, segments)
+    staging = Staging.in_folder(spark, data_dir)
+    steps = [partial(staging.copy_to, warehouse, entity) for entity in ENTITIES]
+    run_together(spark, [*steps, partial(Vault(warehouse).load, staging, LAST_LOAD)])
+
+    specs = [entity.staging_table for entity in ENTITIES] + [table.spec for table in VAULT_TABLES]
+    keys = union_all(
+        warehouse.table(spec)
+        .read_with_segment()
+        .select(F.lit(spec.name).alias("table_name"), SEGMENT, F.col(spec.segment_by).alias("key"))
+        for spec in specs
+    )
+    return keys.groupBy("table_name", SEGMENT).agg(
+        F.count("*").alias("row_count"), F.count_distinct("key").alias("key_count")
+    )
+
+
 def _tiered_copy(spark: SparkSession, data_dir: str, entity: Entity) -> TieredTable:
     sort_by = (entity.id_column,)
     spec = TableSpec(

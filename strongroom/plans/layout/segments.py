@@ -6,19 +6,14 @@ segments can be merged piece by piece.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from strongroom.functions.keys import hub_key
+from strongroom.functions.keys import segment_of
 from strongroom.operators.skew import scattering
 from strongroom.sources.scratch import materialize
-
-SEGMENT = "segment"
-
-
-def segment_of(key: str, segments: int) -> Column:
-    return F.pmod(hub_key(key), F.lit(segments)).cast("int")
+from strongroom.sources.warehouse import SEGMENT
 
 
 def write_segments(rows: DataFrame, folder: str, key: str, segments: int) -> None:

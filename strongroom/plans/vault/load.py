@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from strongroom.concurrency import run_together
 from strongroom.functions.times import instant
-from strongroom.model.entities import ENTITIES
+from strongroom.model.entities import ENTITIES, Entity
 from strongroom.model.tables import TableSpec
-from strongroom.model.vault import HUBS, LINKS, SATELLITES, VAULT_TABLES, Hub, Link, VaultTable
+from strongroom.model.vault import HUBS, LINKS, SATELLITES, VAULT_TABLES, End, Hub, Link, VaultTable
 from strongroom.operators.rows import not_yet_stored, union_all
 from strongroom.plans.vault.rows import (
     VaultTables,
@@ -29,6 +29,9 @@ from strongroom.sources.warehouse import Warehouse, batch_name
 
 DEFAULT_LOAD_SRC = "s3"
 
+# Starts the name of a batch that holds all deliveries up to the one named after it.
+_THROUGH = "through-"
+
 log = logging.getLogger(__name__)
 
 
@@ -42,6 +45,9 @@ class Vault(VaultTables):
     def __getitem__(self, table: VaultTable) -> DataFrame:
         return self.warehouse.table(table.spec).read()
 
+    def nearby(self, table: VaultTable, staging: Staging, entity: Entity, end: End) -> DataFrame:
+        return staging.near(entity, end.column, self[table], end.hub.business_key)
+
     def unresolved(self, link: Link) -> DataFrame:
         """The staged rows that loads have set aside instead of linking them."""
         return self.warehouse.table(link.unresolved_spec).read()
@@ -57,6 +63,15 @@ class Vault(VaultTables):
         """Load staged rows. A stopped load is resumed by repeating it with the same ``load_dt``."""
         self.start_load(staging, load_dt).run(tables)
 
+    def rebuild(self, staging: Staging, load_dt: datetime) -> None:
+        """Drop the vault and load all of staging at once. After a failure, rebuild again.
+
+        Keys stay the same, the history of loads is lost, and rows with a late parent are linked.
+        """
+        last_delivery = max(staging.delivery_dates(*ENTITIES), default=datetime.min)
+        self.recreate()
+        self.start_load(staging, load_dt, _THROUGH + batch_name(last_delivery)).run()
+
     def start_load(self, staging: Staging, load_dt: datetime, batch: str | None = None) -> Load:
         """A load to be run step by step. Its ``load_dt`` identifies it, unless a batch is named."""
         return Load(self, staging, load_dt, batch or batch_name(load_dt))
@@ -65,8 +80,14 @@ class Vault(VaultTables):
         """Load each delivery that the vault lacks, oldest first; return all deliveries' stamps."""
         load_dates = staging.delivery_dates(*ENTITIES)
         stored = [set(self.warehouse.table(spec).batches()) for spec in stored_specs()]
+        complete = set.intersection(*stored)
+        rebuilds = {batch for batch in set.union(*stored) if batch.startswith(_THROUGH)}
+        if not rebuilds <= complete:
+            raise RuntimeError("A rebuild of the vault was stopped midway. Rebuild it again.")
+        rebuilt_through = max(rebuilds, default="").removeprefix(_THROUGH)
+
         for batch_dt in load_dates:
-            if not all(batch_name(batch_dt) in batches for batches in stored):
+            if batch_name(batch_dt) > rebuilt_through and batch_name(batch_dt) not in complete:
                 log.info("Loading the delivery of %s into the vault.", batch_dt)
                 self.load(staging.delivery(batch_dt), batch_dt)
         return load_dates
@@ -111,16 +132,20 @@ class Load:
 
     def _new_rows(self, table: VaultTable) -> DataFrame:
         if isinstance(table, Link):
-            return link_rows(table, self.staging, self.vault, stored=self.vault[table])
+            return link_rows(table, self.staging, self.vault, stored=self._stored_nearby(table))
         offered = offered_rows(table, self.staging, self.vault)
         if isinstance(table, Hub):
-            return not_yet_stored(offered, self.vault[table], table.business_keys)
+            return not_yet_stored(offered, self._stored_nearby(table), table.business_keys)
         if isinstance(table.parent, Hub):
             # A snapshot covers the whole hub: keys that this load lacks get null attributes.
             earlier = self.vault.warehouse.table(table.parent.spec).read_before(self.batch)
             return union_all([offered, unstaged_keys(table.parent, earlier, self.staging)])
         return offered
 
+    def _stored_nearby(self, table: Hub | Link) -> DataFrame:
+        """The part of a table in which the staged keys can be, so a small load reads little."""
+        return self.vault.nearby(table, self.staging, table.entity, table.lead)
+
     def _is_done(self, spec: TableSpec) -> bool:
         return self.batch in self.vault.warehouse.table(spec).batches()
 

@@ -6,6 +6,8 @@ Each ``load_<table>`` query shows one table after two loads: the first takes the
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,12 @@ from strongroom.model import vault as model
 from strongroom.model.entities import ENTITIES
 from strongroom.plans.load_dates import FIRST_LOAD, LAST_LOAD
 from strongroom.plans.vault.load import Vault
-from strongroom.plans.vault.readback import load_log, membership_account, table_sizes
+from strongroom.plans.vault.readback import (
+    load_log,
+    membership_account,
+    rebuild_account,
+    table_sizes,
+)
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
@@ -64,6 +71,17 @@ def resume_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_log(vault, [LAST_LOAD]).selectExpr("table_name", "rows_added as row_count")
 
 
+def rebuild_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a vault that two loads filled, and count the keys that they had missed."""
+    vault, staging = _fresh_vault(spark), Staging.in_folder(spark, data_dir)
+    vault.load(staging.until(FIRST_LOAD), FIRST_LOAD)
+    vault.load(staging.after(FIRST_LOAD), LAST_LOAD)
+    # Dropped rows stay readable until their folders expire.
+    before = {table: vault[table] for table in (*model.HUBS, *model.LINKS)}
+    vault.rebuild(staging, LAST_LOAD + timedelta(days=1))
+    return rebuild_account(vault, before)
+
+
 def load_h_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user hub: each user once, stamped by the load that first saw them."""
     return _after_two_loads(spark, data_dir, model.H_USERS)

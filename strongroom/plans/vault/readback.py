@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import instants
-from strongroom.model.vault import L_USER_GROUP_ACTIVITY, S_AUTH_HISTORY, VAULT_TABLES, VaultTable
+from strongroom.model.vault import (
+    L_USER_GROUP_ACTIVITY,
+    S_AUTH_HISTORY,
+    SATELLITES,
+    VAULT_TABLES,
+    VaultTable,
+)
 from strongroom.operators.rows import union_all
 from strongroom.plans.vault.load import Vault, required_links
 from strongroom.sources.staging import Staging
@@ -47,6 +53,23 @@ def load_log(vault: Vault, load_dates: Sequence[datetime]) -> DataFrame:
     return added.select("load_dt", _table_name(), "rows_added", total.alias("rows_total"))
 
 
+def rebuild_account(vault: Vault, before: Mapping[VaultTable, DataFrame]) -> DataFrame:
+    """Per table: its rows, its first load and the keys that it or its parent lacked ``before``."""
+    parts = [_table_numbers(vault)]
+    parts += [_numbered(table, vault[table].select("load_dt")) for table in VAULT_TABLES]
+    for table, old in before.items():
+        heirs = [table, *(satellite for satellite in SATELLITES if satellite.parent is table)]
+        numbers = F.explode(F.lit([VAULT_TABLES.index(heir) for heir in heirs]))
+        gained = vault[table].join(old, table.hash_key, "left_anti")
+        parts.append(gained.select(numbers.alias("table_no"), F.lit(True).alias("gained")))
+    account = union_all(parts).groupBy("table_no").agg(
+        F.count("load_dt").alias("row_count"),
+        F.count("gained").alias("keys_gained"),
+        F.min("load_dt").alias("first_load_dt"),
+    )
+    return account.select(_table_name(), "*").drop("table_no")
+
+
 def membership_account(vault: Vault, staging: Staging) -> DataFrame:
     """Per group id in the log, known or not: where its rows went in the membership tables."""
     tables = {

@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.keys import hub_key, link_key
+from strongroom.model.entities import DIALOGS, GROUP_LOG, Entity
 from strongroom.model.vault import (
+    H_DIALOGS,
     H_GROUPS,
+    H_USERS,
     L_ADMINS,
+    L_GROUPS_DIALOGS,
     L_USER_GROUP_ACTIVITY,
+    L_USER_MESSAGE,
     LOAD_COLUMNS,
     S_ADMINS,
     S_AUTH_HISTORY,
@@ -26,7 +31,7 @@ from strongroom.model.vault import (
     Satellite,
     VaultTable,
 )
-from strongroom.operators.rows import not_yet_stored
+from strongroom.operators.rows import not_yet_stored, union_all
 from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.staging import Staging
 
@@ -37,6 +42,10 @@ class VaultTables(ABC):
     @abstractmethod
     def __getitem__(self, table: VaultTable) -> DataFrame: ...
 
+    def nearby(self, table: VaultTable, staging: Staging, entity: Entity, end: End) -> DataFrame:
+        """At least the rows of a table whose id the entity's staged rows name at this end."""
+        return self[table]
+
     def linked_ids(self, link: Link, hub: Hub) -> DataFrame:
         """The distinct ids of a hub that occur in a link."""
         return self[link].select(hub.business_key).distinct()
@@ -71,6 +80,24 @@ class VaultView(VaultTables):
         return self._staging.hot_keys(link.entity, link.end_at(hub).column)
 
 
+def activity_in(vault: VaultTables) -> Staging:
+    """The vault's users, groups, events and messages, for jobs that read these from staging.
+
+    A message's time, senders and groups come as rows of their own, and no attributes are given.
+    """
+    messages = [
+        vault[H_DIALOGS].select("message_id", "message_ts"),
+        vault[L_USER_MESSAGE].selectExpr("message_id", "user_id as message_from"),
+        vault[L_GROUPS_DIALOGS].selectExpr("message_id", "group_id as message_group"),
+    ]
+    known = {
+        hub.entity: vault[hub].withColumnRenamed(hub.business_key, "id")
+        for hub in (H_USERS, H_GROUPS)
+    }
+    events = vault[S_AUTH_HISTORY].withColumnRenamed("event_dt", "datetime")
+    return Staging.of(known | {DIALOGS: union_all(messages), GROUP_LOG: events})
+
+
 def offered_rows(table: VaultTable, staging: Staging, vault: VaultTables) -> DataFrame:
     """A table's rows for these staged rows, given a vault whose parent tables are loaded."""
     if isinstance(table, Hub):
@@ -157,7 +184,8 @@ def with_known_parents(
     """Of distinct rows derived from a link's entity, those whose parents are all in the hubs."""
     for end in link.foreign_ends:
         hot = staging.hot_keys(link.entity, end.column)
-        rows = salted_join(rows, hub_ids(end, vault), end.column, "left_semi", hot, distinct=True)
+        ids = hub_ids(link, end, staging, vault)
+        rows = salted_join(rows, ids, end.column, "left_semi", hot, distinct=True)
     return rows
 
 
@@ -165,7 +193,7 @@ def flag_parents(rows: DataFrame, link: Link, staging: Staging, vault: VaultTabl
     """Add a ``<column>_known`` flag for each parent that rows of a link's entity name."""
     for end in link.foreign_ends:
         flag = known_flag(end)
-        ids = hub_ids(end, vault).withColumn(flag, F.lit(True))
+        ids = hub_ids(link, end, staging, vault).withColumn(flag, F.lit(True))
         hot = staging.hot_keys(link.entity, end.column)
         rows = salted_join(rows, ids, end.column, "left", hot).withColumn(flag, F.isnotnull(flag))
     return rows
@@ -175,6 +203,7 @@ def known_flag(end: End) -> str:
     return f"{end.column}_known"
 
 
-def hub_ids(end: End, vault: VaultTables) -> DataFrame:
-    """The ids in the hub at one end of a link, named like the staged column."""
-    return vault[end.hub].select(end.hub.business_key).toDF(end.column)
+def hub_ids(link: Link, end: End, staging: Staging, vault: VaultTables) -> DataFrame:
+    """The hub's ids that the staged column at one end of a link may name, under its name."""
+    nearby = vault.nearby(end.hub, staging, link.entity, end)
+    return nearby.select(end.hub.business_key).toDF(end.column)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark sessions that the command line, the streams and the tests run on."""
 
 from __future__ import annotations
 
@@ -21,6 +21,8 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a skewed join even when the aggregate behind it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+STREAM_SETTINGS = {
     # Streams never forget a key, so their state must not be bounded by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +37,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     if spark is None or settings:
         startup = {**STARTUP_SETTINGS, **(settings or {})}
         spark = SparkSession.builder.appName("strongroom").config(map=startup).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    return _with_defaults(spark, DEFAULT_SETTINGS)
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A copy of a session to start streams on, so that their settings reach no other job.
+
+    Args:
+        state_partitions: Into how many parts a new stream cuts its state. It keeps them for good.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        session.conf.set(key, value)
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return _with_defaults(session, STREAM_SETTINGS)
+
+
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    for key, value in defaults.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark

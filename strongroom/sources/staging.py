@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.concurrency import run_together
 from strongroom.functions.times import instant
-from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS, Entity
+from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, LINEAGE_COLUMNS, USERS, Entity
 from strongroom.model.tables import schema_ddl
-from strongroom.operators.rows import union_all
+from strongroom.operators.rows import covering_ranges, union_all
+from strongroom.operators.sizes import estimated_bytes, is_small
 from strongroom.operators.skew import HotKeys
+from strongroom.session import stream_session
 from strongroom.sources.files import STREAM_OPTIONS
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
@@ -33,6 +36,7 @@ class Staging:
 
     def __init__(self, read: Callable[[Entity], DataFrame]) -> None:
         self._read = cache(read)
+        self._ranges = cache(lambda entity, column: covering_ranges(self[entity].select(column)))
         self._hot_keys: dict[tuple[Entity, tuple[str, ...]], HotKeys] = {}
 
     @classmethod
@@ -53,16 +57,29 @@ class Staging:
         return cls(read)
 
     @classmethod
-    def arriving_in(cls, spark: SparkSession, folder: str) -> Staging:
-        """Streams of the Parquet files that land under ``stg_<entity>*``, as in a warehouse.
+    def arriving_in(
+        cls, spark: SparkSession, folder: str, state_partitions: int | None = None
+    ) -> Staging:
+        """Streams of the Parquet files that land, each complete, under ``stg_<entity>*``."""
+        session = stream_session(spark, state_partitions)
 
-        Rows that are written a second time, by a restart or a regrouping, arrive a second time.
+        def read(entity: Entity) -> DataFrame:
+            return _stream(session, entity, f"{folder}/{entity.staging_table.name}*")
+
+        return cls(read)
+
+    @classmethod
+    def arrived_in(cls, warehouse: Warehouse) -> Staging:
+        """Streams of the batches that a warehouse has staged by now, each row once.
+
+        Spark's file source cannot wait for a write's marker. So these streams name the finished
+        writes, and a job is started again from its checkpoint to take later ones.
         """
+        session = stream_session(warehouse.spark)
 
         def read(entity: Entity) -> DataFrame:
-            reader = spark.readStream.options(recursiveFileLookup="true", **STREAM_OPTIONS)
-            reader = reader.schema(schema_ddl(entity.record_columns))
-            return reader.parquet(f"{folder}/{entity.staging_table.name}*")
+            table = warehouse.table(entity.staging_table)
+            return _stream(session, entity, table.arrivals_pattern())
 
         return cls(read)
 
@@ -131,5 +148,25 @@ class Staging:
         """
         return self._hot_keys.setdefault((entity, columns), HotKeys(self[entity].select(*columns)))
 
+    def near(self, entity: Entity, column: str, stored: DataFrame, key: str) -> DataFrame:
+        """At least the stored rows whose ``key`` is among the staged values of a column.
+
+        A filter on ranges of ids reaches the scan, which then skips the rest of sorted files.
+        """
+        if is_small(stored) or not estimated_bytes(stored):
+            return stored
+        ranges = [F.col(key).between(*bounds) for bounds in self._ranges(entity, column)]
+        return stored.where(reduce(or_, ranges, F.lit(False)))
+
+    def copy_to(self, warehouse: Warehouse, entity: Entity) -> None:
+        """Make these rows a warehouse's staging table. They come from no file."""
+        no_origin = {name: F.lit(None).cast(kind) for name, kind in LINEAGE_COLUMNS.items()}
+        warehouse.table(entity.staging_table).replace(self[entity].withColumns(no_origin))
+
     def _where(self, condition: Column) -> Staging:
         return Staging(lambda entity: self[entity].where(condition))
+
+
+def _stream(spark: SparkSession, entity: Entity, pattern: str) -> DataFrame:
+    reader = spark.readStream.options(recursiveFileLookup="true", **STREAM_OPTIONS)
+    return reader.schema(schema_ddl(entity.record_columns)).parquet(pattern)

@@ -2,7 +2,7 @@
 
 Every write is a plain Spark write into a new, numbered folder::
 
-    <warehouse>/<table>/write=00000002-append-<batch>/tier_start=2024-07-01/part-....parquet
+    <warehouse>/<table>/write=00000002-append-<batch>/segment=1/tier_start=2024-07-01/part-...
 
 It counts once Spark has put its ``_SUCCESS`` marker there. So a half-written folder is never
 read, a restart sees which batches are done, and nothing is renamed, overwritten or deleted, which
@@ -14,18 +14,25 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import segment_of
 from strongroom.functions.tiers import possible_starts, tier_start
 from strongroom.functions.times import day_of
-from strongroom.model.tables import DATE, STRING, TableSpec, schema_ddl
+from strongroom.model.tables import DATE, INT, STRING, TableSpec, schema_ddl
+from strongroom.operators.rows import possibly_among
 from strongroom.sources import files
 from strongroom.sources.scratch import new_folder
 
 TIER_START = "tier_start"
+SEGMENT = "segment"
+
+# Every task writes a file into each segment, so more of them pay only for large deliveries.
+DEFAULT_SEGMENTS = 2
 
 # An upserted table is folded into one write when it is spread over more than this many.
 MAX_UPSERT_WRITES = 16
@@ -65,14 +72,19 @@ class _Write:
 class Table:
     """A table that grows by named batches, each stored wholly and once, or not at all."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.folder = warehouse.path(spec.name)
         self.spec = spec
 
     def read(self) -> DataFrame:
         return self._rows(self._live_writes())
 
+    def read_with_segment(self) -> DataFrame:
+        """The rows with the ``segment`` that each lies in. A filter on it opens no other."""
+        return self._scan(self._live_writes()).select(*self.spec.columns, SEGMENT)
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         return self._rows([write for write in self._history() if write.batch == batch])
@@ -86,6 +98,12 @@ class Table:
         """The names of the stored batches, oldest first."""
         return [write.batch for write in self._history() if write.kind == _APPEND]
 
+    def arrivals_pattern(self) -> str:
+        """A pattern for the folders that have brought rows so far: finished, and no rewrites."""
+        writes = [write for write in self._history() if write.kind in (_APPEND, _REPLACE)]
+        numbers = ",".join(f"{write.number:08d}" for write in writes)
+        return f"{self.folder}/{_WRITE}={{{numbers}}}-*"
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name is stored already."""
         if batch not in self.batches():
@@ -116,7 +134,8 @@ class Table:
         return _since_last(_COMPACT, self._history())
 
     def _partition_columns(self) -> dict[str, str]:
-        return {name: self.spec.columns[name] for name in self.spec.partition_by}
+        segment = {SEGMENT: INT} if self.spec.segment_by else {}
+        return {name: self.spec.columns[name] for name in self.spec.partition_by} | segment
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         """The stored rows together with the folder levels that they lie in."""
@@ -138,13 +157,16 @@ class Table:
         return self._scan(writes).select(*self.spec.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        if self.spec.segment_by:
+            segment = segment_of(self.spec.segment_by, self.warehouse.segments)
+            rows = rows.withColumn(SEGMENT, segment)
         if not self.spec.sort_by:
             return rows
         # A write replaces a sort that starts with a constant, such as one delivery's stamp, by its
         # own. Behind a generator the column is no longer known to be constant.
-        for name in self.spec.partition_by:
-            rows = rows.withColumn(name, F.explode(F.array(name)))
-        return rows.sortWithinPartitions(*self._partition_columns(), *self.spec.sort_by)
+        if folders := list(self._partition_columns()):
+            rows = rows.select(*rows.drop(*folders).columns, F.inline(F.array(F.struct(*folders))))
+        return rows.sortWithinPartitions(*folders, *self.spec.sort_by)
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
         self._save(self._arrange(rows.select(*self.spec.columns)), kind, batch)
@@ -166,11 +188,7 @@ class Table:
 
 
 class TieredTable(Table):
-    """A table partitioned by the date tier of its ``tier_column``, as of a given date."""
-
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, as_of: date) -> None:
-        super().__init__(spark, folder, spec)
-        self.as_of = as_of
+    """A table partitioned by the date tier of its ``tier_column``, as of the warehouse's date."""
 
     def read_with_tier(self) -> DataFrame:
         """The rows with the ``tier_start`` of the partition that each lies in."""
@@ -201,7 +219,7 @@ class TieredTable(Table):
     def obsolete_folders(self) -> list[str]:
         writes = self._live_writes()
         moved = super()._scan(writes).where(_regrouped(writes)).select(_WRITE, TIER_START)
-        outer = "/*" * len(self.spec.partition_by)
+        outer = "/*" * (len(self._partition_columns()) - 1)
         patterns = [
             f"{self.folder}/{_WRITE}={label}{outer}/{TIER_START}={start}"
             for label, start in sorted(moved.distinct().collect())
@@ -216,11 +234,11 @@ class TieredTable(Table):
         return super()._scan(writes).where(~_regrouped(writes))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return self._in_tiers(rows, self.as_of)
+        return self._in_tiers(rows, self.warehouse.as_of or date.today())
 
     def _in_tiers(self, rows: DataFrame, as_of: date) -> DataFrame:
         rows = rows.withColumn(TIER_START, tier_start(day_of(self.spec.tier_column), as_of))
-        if self.spec.sort_by:
+        if self.spec.sort_by and not self.spec.stamped:
             # This gathers a small tier into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", TIER_START)
         return super()._arrange(rows)
@@ -237,28 +255,61 @@ class KeyedTable(Table):
             self._write(self.read(), _COMPACT, "all")
         self._write(rows, _APPEND, batch)
 
-    def _rows(self, writes: list[_Write]) -> DataFrame:
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """At least the rows with these values of key columns. Few others are merged on the way."""
+        return self._rows(self._live_writes(), keys)
+
+    def _rows(self, writes: list[_Write], keys: DataFrame | None = None) -> DataFrame:
+        stored = self._scan(writes) if keys is None else possibly_among(self._scan(writes), keys)
         if len(writes) <= 1:
-            return super()._rows(writes)
+            return stored.select(*self.spec.columns)
         values = [name for name in self.spec.columns if name not in self.spec.key]
         number = F.substring_index(_WRITE, "-", 1).cast("int")
-        numbered = self._scan(writes).withColumn(_WRITE, number)
+        numbered = stored.withColumn(_WRITE, number)
         latest = [F.max_by(name, _WRITE).alias(name) for name in values]
         return numbered.groupBy(*self.spec.key).agg(*latest).select(*self.spec.columns)
 
 
 class Warehouse:
-    """A folder of tables. Date tiers are laid out as of ``as_of``, by default today."""
-
-    def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None) -> None:
+    """A folder of tables.
+
+    Args:
+        as_of: The date for which tiers are laid out, by default today.
+        segments: How many segments a table has. The first write settles that for good.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: date | None = None,
+        segments: int | None = None,
+    ) -> None:
+        if segments is not None and segments < 2:
+            raise ValueError(f"A segmented table needs at least 2 segments, not {segments}.")
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.as_of = as_of
+        self._wanted_segments = segments
 
     @classmethod
-    def temporary(cls, spark: SparkSession, as_of: date | None = None) -> Warehouse:
+    def temporary(
+        cls, spark: SparkSession, as_of: date | None = None, segments: int | None = None
+    ) -> Warehouse:
         """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), as_of)
+        return cls(spark, new_folder(spark, "warehouse"), as_of, segments)
+
+    @cached_property
+    def segments(self) -> int:
+        """The number of segments. It is noted in the folder, so a key stays in its segment."""
+        note = self.path("_segments=")
+        noted = [int(path.rpartition("=")[2]) for path in files.glob(self.spark, f"{note}*")]
+        count = self._wanted_segments or min(noted, default=DEFAULT_SEGMENTS)
+        if noted not in ([], [count]):
+            raise ValueError(f"{self.folder} has {noted[0]} segments, not {count}.")
+        file_system, path = files.locate(self.spark, f"{note}{count}")
+        file_system.mkdirs(path)
+        return count
 
     def exists(self) -> bool:
         """Whether any table has been written here."""
@@ -269,13 +320,13 @@ class Warehouse:
             return self.tiered(spec)
         if spec.key:
             return self.keyed(spec)
-        return Table(self.spark, self.path(spec.name), spec)
+        return Table(self, spec)
 
     def tiered(self, spec: TableSpec) -> TieredTable:
-        return TieredTable(self.spark, self.path(spec.name), spec, self.as_of or date.today())
+        return TieredTable(self, spec)
 
     def keyed(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(spec.name), spec)
+        return KeyedTable(self, spec)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of that name with a job's result and read it back."""

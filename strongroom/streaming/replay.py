@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,6 @@ from strongroom.sources.scratch import new_folder
 from strongroom.sources.staging import Staging, export_path
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.loads import start_ingest
-from strongroom.streaming.runner import state_partitions
 
 INCREMENTS = 3
 
@@ -50,9 +50,7 @@ def replay_deliveries(
     for first, last in _ranges(history.delivery_dates(*entities), increments):
         in_increment = F.col("batch_dt").between(instant(first), instant(last))
         run_together(spark, [partial(land, entity, in_increment) for entity in entities])
-        with state_partitions(spark, partitions):
-            job = start_job(Staging.arriving_in(spark, inbox), warehouse)
-        job.awaitTermination()
+        start_job(Staging.arriving_in(spark, inbox, partitions), warehouse).awaitTermination()
 
 
 def replay_archive(
@@ -60,9 +58,12 @@ def replay_archive(
 ) -> None:
     """Feed all files of an archive to the streaming ingest, a few at a time."""
     landing = Landing.temporary(warehouse.spark)
-    names = sorted(row.source_file for row in archived.select("source_file").distinct().collect())
-    for first, last in _ranges(names, increments):
-        landing.unpack(entity, archived.where(F.col("source_file").between(first, last)))
+    # Files are dealt out by a hash of their names, cut at its quantiles.
+    draw, shares = F.hash("source_file"), [(part + 1) / increments for part in range(increments)]
+    names = archived.select("source_file").distinct()
+    cuts = sorted(set(names.agg(F.percentile_approx(draw, shares)).first()[0] or []))
+    for before, last in pairwise([-(2**32), *cuts]):
+        landing.unpack(entity, archived.where((draw > before) & (draw <= last)))
         start_ingest(landing, warehouse, entity).awaitTermination()
 
 

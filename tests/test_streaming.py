@@ -86,3 +86,12 @@ def test_a_running_ingest_takes_each_line_once_after_a_crash(spark, warehouse, t
     ids = [row.id for row in Staging.in_warehouse(warehouse).group_log.collect()]
     assert len(ids) == len(set(ids)) == 2
     assert warehouse.table(GROUP_LOG.rejects_table).read().count() == 2
+
+
+def test_streams_get_rocksdb_and_their_partitions_on_a_session_of_their_own(cluster, tmp_path):
+    before = cluster.conf.getAll
+    own = Staging.arriving_in(cluster, str(tmp_path), 3).dialogs.sparkSession.conf
+    assert "RocksDB" in own.get("spark.sql.streaming.stateStore.providerClass")
+    assert own.get("spark.sql.shuffle.partitions") == "3"
+    assert own.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert cluster.conf.getAll == before
