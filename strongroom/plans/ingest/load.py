@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from strongroom.concurrency import run_together
 from strongroom.functions.times import instant, now
@@ -47,17 +48,18 @@ def ingest(
 
     def ingest_entity(entity: Entity) -> LoadResult:
         if preview_lines:
-            log_preview(landing, entity, preview_lines)
+            log_preview(landing.beginnings(entity), preview_lines)
         load_lines(warehouse, entity, landing.lines(entity), batch, stamp)
         return load_result(warehouse, entity, batch)
 
     return run_together(warehouse.spark, [partial(ingest_entity, entity) for entity in entities])
 
 
-def log_preview(landing: Landing, entity: Entity, count: int = PREVIEW_LINES) -> None:
+def log_preview(lines: DataFrame, count: int = PREVIEW_LINES) -> None:
     """Log how each file begins, so that a changed layout is seen before it fills the rejects."""
-    for line in first_lines(landing.beginnings(entity), count).toLocalIterator():
-        log.info("%s:%d: %s", line.file_name, line.line_no, line.raw_line)
+    if log.isEnabledFor(logging.INFO):
+        for line in first_lines(lines, count).toLocalIterator():
+            log.info("%s:%d: %s", line.file_name, line.line_no, line.raw_line)
 
 
 def load_lines(
@@ -86,9 +88,9 @@ def stage_accepted(
 
 
 def store_rejected(warehouse: Warehouse, entity: Entity, parsed: DataFrame, batch: str) -> None:
-    """Write the bad lines with their reasons, and from there once more as plain text."""
+    """Write the bad lines with their places and reasons, and from there once more as plain text."""
     rejects = warehouse.table(entity.rejects_table)
-    rejects.append(rejected(parsed).hint("rebalance"), batch)
+    rejects.append(_placed_rejects(parsed, entity), batch)
     warehouse.table(entity.rejected_lines_table).append(rejects.read_batch(batch), batch)
 
 
@@ -98,3 +100,23 @@ def load_result(warehouse: Warehouse, entity: Entity, batch: str) -> LoadResult:
     refused = warehouse.table(entity.rejects_table).read_batch(batch).count()
     log.info("Loaded %d rows of %s and rejected %d lines.", loaded, entity.name, refused)
     return LoadResult(entity.name, loaded, refused)
+
+
+def _placed_rejects(parsed: DataFrame, entity: Entity) -> DataFrame:
+    """The bad lines, numbered in their block unless they have a ``line_id``.
+
+    A task numbers all that it reads in one run. The good lines of a block shrink to a single row
+    before the shuffle, which is enough to tell where in that run the block begins.
+    """
+    block = ["source_file", "block_start"]
+    details = [
+        F.when(F.isnotnull("reason"), F.col(name)).alias(name)
+        for name in entity.rejects_table.columns
+        if name not in block
+    ]
+    numbered = parsed.select(*block, *details, F.monotonically_increasing_id().alias("number"))
+    own_number = F.when(F.isnotnull("reason"), F.col("number"))
+    lines = numbered.groupBy(*numbered.columns[:-1], own_number)
+    lines = lines.agg(F.min("number").alias("number"))
+    first = F.min("number").over(Window.partitionBy(*block, "line_id"))
+    return rejected(lines.withColumn("line_id", F.coalesce("line_id", F.col("number") - first + 1)))

@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from strongroom.concurrency import run_together
 from strongroom.functions.times import instant, now
-from strongroom.model.entities import (
-    DIALOGS,
-    ENTITIES,
-    GROUP_LOG,
-    GROUPS,
-    LINEAGE_COLUMNS,
-    USERS,
-    Entity,
-)
+from strongroom.model.entities import DIALOGS, ENTITIES, GROUP_LOG, GROUPS, USERS, Entity
 from strongroom.operators.parsing import parse_lines
 from strongroom.operators.rows import union_all
 from strongroom.plans.ingest.inspection import first_lines, truncated_text
-from strongroom.plans.ingest.load import ingest, load_lines, store_rejected
+from strongroom.plans.ingest.load import ingest, load_lines, log_preview, store_rejected
+from strongroom.plans.ingest.positions import located_rejects
 from strongroom.plans.ingest.repair import repair_dialogs
 from strongroom.plans.ingest.resumable import ingest_new_files, rows_by_file
 from strongroom.plans.load_dates import LAST_LOAD
@@ -85,9 +78,8 @@ def append_log_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a log extract to a filled staging table; old rows keep their id as ``previous_id``."""
     warehouse = Warehouse.temporary(spark)
     table = warehouse.table(GROUP_LOG.staging_table)
-    no_origin = {name: F.lit(None).cast(kind) for name, kind in LINEAGE_COLUMNS.items()}
-    old_rows = Staging.in_folder(spark, data_dir).group_log
-    table.replace(old_rows.withColumns(no_origin | {"batch_dt": instant(LAST_LOAD)}))
+    old = Staging.in_folder(spark, data_dir).group_log.withColumn("batch_dt", instant(LAST_LOAD))
+    Staging.of({GROUP_LOG: old}).copy_to(warehouse, GROUP_LOG)
 
     lines = read_archive(spark, data_dir, GROUP_LOG)
     load_lines(warehouse, GROUP_LOG, lines, _ARCHIVE_BATCH, now())
@@ -110,6 +102,14 @@ def capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def locate_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and list the line number and byte offset of every line that a load refuses."""
+    landing = Landing.from_archives(spark, data_dir, ENTITIES, ordered=True)
+    found = run_together(spark, [partial(located_rejects, landing, entity) for entity in ENTITIES])
+    located = _by_entity(dict(zip(ENTITIES, found, strict=True)).get)
+    return Warehouse.temporary(spark).publish("located_rejects", located)
+
+
 def repair_rejected_dialogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dialogs, then recover and return the messages refused for unescaped commas."""
     warehouse, batch_dt = Warehouse.temporary(spark), now()
@@ -129,9 +129,14 @@ def audit_truncated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, data_dir: str, *entities: Entity) -> Warehouse:
-    """Unpack the entities' archives to text files and ingest those into a fresh warehouse."""
+    """Unpack the entities' archives to text files and ingest those into a fresh warehouse.
+
+    The preview comes from the archives, which know the order of their lines without a sort.
+    """
     warehouse = Warehouse.temporary(spark)
-    ingest(Landing.from_archives(spark, data_dir, entities), warehouse, entities)
+    for entity in entities:
+        log_preview(read_archive(spark, data_dir, entity))
+    ingest(Landing.from_archives(spark, data_dir, entities), warehouse, entities, preview_lines=0)
     return warehouse
 
 

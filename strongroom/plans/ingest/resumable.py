@@ -1,8 +1,9 @@
 """Loading each landed file exactly once, however often the job is stopped and started.
 
-A run first records which files it takes, under the name of a batch, then loads them and finally
-records them as finished. A restart completes a started batch with the very same files, so outputs
-that were written before the stop are kept and the missing ones are added.
+A run first records which files it takes, of all entities in one write, then loads them and finally
+records them as finished. A restart completes a started batch with the very same files and stamp.
+So outputs that were written before the stop are kept, the missing ones are added, and users still
+belong to the same delivery as their messages.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,59 +21,47 @@ from strongroom.model.entities import ENTITIES, Entity
 from strongroom.model.tables import STRING, TIMESTAMP, TableSpec
 from strongroom.operators.rows import union_all
 from strongroom.plans.ingest.load import load_lines
-from strongroom.sources.extracts import Landing, extract_name
-from strongroom.sources.warehouse import Table, Warehouse, batch_name
+from strongroom.sources.extracts import Landing
+from strongroom.sources.warehouse import Warehouse, batch_name
 
-_LEDGER_COLUMNS = {"source_file": STRING, "file_name": STRING, "batch_dt": TIMESTAMP}
+_LEDGER = {"entity": STRING, "source_file": STRING, "file_name": STRING, "batch_dt": TIMESTAMP}
+STARTED_FILES = TableSpec("started_files", _LEDGER)
+FINISHED_FILES = TableSpec("finished_files", _LEDGER)
 
 log = logging.getLogger(__name__)
 
 
-def started_files(warehouse: Warehouse, entity: Entity) -> Table:
-    return warehouse.table(TableSpec(f"{entity.name}_started_files", _LEDGER_COLUMNS))
-
-
-def finished_files(warehouse: Warehouse, entity: Entity) -> Table:
-    return warehouse.table(TableSpec(f"{entity.name}_finished_files", _LEDGER_COLUMNS))
-
-
 def ingest_new_files(
     landing: Landing,
     warehouse: Warehouse,
     entities: Iterable[Entity] = ENTITIES,
     max_files: int | None = None,
 ) -> None:
-    """Load the landed files that no earlier run has loaded, as one delivery.
+    """Load the landed files that no earlier run has taken, as one delivery.
 
     With ``max_files`` the run stops after that many new files of each entity, taken by name, and
     leaves the rest to the next run.
     """
-    batch_dt = now()
+    started, batch_dt = warehouse.table(STARTED_FILES), now()
+    new = union_all(_new_files(landing, entity, started.read(), max_files) for entity in entities)
+    if not new.isEmpty():
+        record = new.withColumn("batch_dt", instant(batch_dt)).hint("rebalance")
+        started.append(record, batch_name(batch_dt))
+    for batch in unfinished_batches(warehouse):
+        _complete(landing, warehouse, batch)
 
-    def ingest_entity(entity: Entity) -> None:
-        started, finished = started_files(warehouse, entity), finished_files(warehouse, entity)
-        if new := _new_files(landing.files(entity), started, max_files):
-            listing = pa.table({"source_file": list(new), "file_name": list(new.values())})
-            record = warehouse.spark.createDataFrame(listing).coalesce(1)
-            started.append(record.withColumn("batch_dt", instant(batch_dt)), batch_name(batch_dt))
 
-        for batch in sorted(set(started.batches()) - set(finished.batches())):
-            record = started.read_batch(batch)
-            taken = record.collect()
-            log.info("Staging %d files of %s as batch %s.", len(taken), entity.name, batch)
-            lines = landing.lines_of(file.source_file for file in taken)
-            load_lines(warehouse, entity, lines, batch, taken[0].batch_dt)
-            finished.append(record, batch)
-
-    run_together(warehouse.spark, [partial(ingest_entity, entity) for entity in entities])
+def unfinished_batches(warehouse: Warehouse) -> list[str]:
+    """The deliveries that are staged only in part, oldest first."""
+    started = warehouse.table(STARTED_FILES).batches()
+    finished = warehouse.table(FINISHED_FILES).batches()
+    return sorted(set(started) - set(finished))
 
 
 def rows_by_file(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """How many rows of each finished file are stored in staging and how many in the rejects."""
-    finished = union_all(
-        finished_files(warehouse, entity).read().withColumn("entity", F.lit(entity.name))
-        for entity in entities
-    )
+    names = [entity.name for entity in entities]
+    finished = warehouse.table(FINISHED_FILES).read().where(F.col("entity").isin(names))
     outcomes = ("rows_loaded", "rows_rejected")
     stored = union_all(
         warehouse.table(spec).read().selectExpr("source_file", f"true as {name}")
@@ -88,9 +76,22 @@ def rows_by_file(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) ->
     )
 
 
-def _new_files(landed: list[str], started: Table, most: int | None) -> dict[str, str]:
-    """The name of the extract by the URI of each file that is to be loaded."""
-    taken = {file.source_file for file in started.read().collect()}
-    names = {uri: extract_name(uri) for uri in landed if uri not in taken}
-    first_names = set(sorted(set(names.values()))[:most])
-    return {uri: name for uri, name in names.items() if name in first_names}
+def _new_files(landing: Landing, entity: Entity, taken: DataFrame, most: int | None) -> DataFrame:
+    new = landing.files(entity).join(taken, "source_file", "left_anti")
+    if most is not None:
+        first_names = new.select("file_name").distinct().orderBy("file_name").limit(most)
+        new = new.join(first_names, "file_name", "left_semi")
+    return new.withColumn("entity", F.lit(entity.name))
+
+
+def _complete(landing: Landing, warehouse: Warehouse, batch: str) -> None:
+    record = warehouse.table(STARTED_FILES).read_batch(batch)
+    # Spark needs the paths of what it reads, but these are the files of this delivery alone.
+    taken, steps = record.collect(), []
+    for entity in ENTITIES:
+        if uris := [file.source_file for file in taken if file.entity == entity.name]:
+            log.info("Staging %d files of %s as batch %s.", len(uris), entity.name, batch)
+            lines = landing.lines_of(uris)
+            steps.append(partial(load_lines, warehouse, entity, lines, batch, taken[0].batch_dt))
+    run_together(warehouse.spark, steps)
+    warehouse.table(FINISHED_FILES).append(record, batch)

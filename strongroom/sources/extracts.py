@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.concurrency import run_together
@@ -15,36 +16,37 @@ from strongroom.sources import files
 from strongroom.sources.scratch import new_folder
 
 _ARCHIVE_SCHEMA = "line_id bigint, file_name string, raw_line string"
-_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The suffixes of the compressed files that Spark reads.
+_COMPRESSIONS = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
 
-def read_archive(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """The lines kept in ``<entity>_csv.parquet``: ``source_file``, ``line_id``, ``raw_line``."""
-    archive = spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{folder}/{entity.name}_csv.parquet")
-    return archive.withColumnRenamed("file_name", "source_file")
+# An unpacked extract is a folder of parts. Its name may be anything, so the folder has a digest.
+_UNPACKED = "/extract=([0-9a-f]{64})/"
+
+# Spark drops a byte-order mark that starts a file. So an unpacked line with such a mark gets a line
+# before it that no UTF-8 text can equal, and that the reader leaves out.
+_BYTE_ORDER_MARK = "\ufeff"
+_GUARD_LINE = b"\xff"
 
 
-def extract_name(uri: str) -> str:
-    """The name of the extract that the landed file with this URI is, or is a part of."""
-    folder, file = map(unquote, uri.split("/")[-2:])
-    if not folder.startswith("file_name="):
-        return file
-    # ``Landing.unpack`` encodes the name, and Spark escapes it once more as a partition value.
-    name = unquote_plus(unquote(folder.removeprefix("file_name=")))
-    return "" if name == _UNNAMED_PARTITION else name
+def read_archive(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The lines kept in ``<entity>_csv.parquet``, like ``Landing.lines`` but with a ``line_id``."""
+    archive = spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{folder}/{entity.name}_csv.parquet")
+    lines = archive.withColumnRenamed("file_name", "source_file")
+    return lines.withColumn("block_start", F.lit(None).cast("bigint"))
 
 
 class Landing:
     """A folder or bucket that extracts are delivered to; executors read them in place.
 
-    An entity's extracts are whatever lies under ``<location>/<entity>*``: a single ``users.csv``
-    as well as a folder ``users/`` of files. An extract too large for one writer is a folder
-    ``file_name=<name>`` of parts. Compressed files are recognised by their suffix.
+    An entity's extracts are ``<entity>.csv``, compressed or not, and all files in the folder
+    ``<entity>/``. Backups and other files beside them are left alone.
     """
 
     def __init__(self, spark: SparkSession, location: str, line_end: str = "\n") -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self.line_end = line_end
         self._options = {"lineSep": line_end, "recursiveFileLookup": "true"}
 
     @classmethod
@@ -53,28 +55,55 @@ class Landing:
         return cls(spark, new_folder(spark, "landing"))
 
     @classmethod
-    def from_archives(cls, spark: SparkSession, folder: str, entities: Iterable[Entity]) -> Landing:
+    def from_archives(
+        cls, spark: SparkSession, folder: str, entities: Iterable[Entity], ordered: bool = False
+    ) -> Landing:
         """A temporary landing folder with the files that the entities' archives hold."""
         landing = cls.temporary(spark)
-        archives = {entity: read_archive(spark, folder, entity) for entity in entities}
-        run_together(spark, [partial(landing.unpack, *archive) for archive in archives.items()])
+        archives = [(entity, read_archive(spark, folder, entity)) for entity in entities]
+        run_together(spark, [partial(landing.unpack, *archive, ordered) for archive in archives])
         return landing
 
     def exists(self) -> bool:
         return bool(files.glob(self.spark, f"{self.location}/"))
 
-    def unpack(self, entity: Entity, archived: DataFrame) -> None:
-        """Turn archived lines back into text files. A large one is written in ordered parts."""
-        named = archived.withColumn("file_name", F.url_encode("source_file"))
-        ordered = named.orderBy("file_name", "line_id").select("file_name", "raw_line")
-        ordered.write.mode("append").partitionBy("file_name").text(f"{self.location}/{entity.name}")
-
-    def files(self, entity: Entity) -> list[str]:
-        """The URIs of the entity's files, spelled as in the ``source_file`` of their lines."""
-        return [uri.replace(":///", ":/", 1) for uri in self.lines(entity).inputFiles()]
+    def unpack(self, entity: Entity, archived: DataFrame, ordered: bool = False) -> None:
+        """Turn archived lines back into text files, each task writing its own part of a file.
+
+        Args:
+            ordered: Whether to restore the order of the lines. That takes a sort of all of them,
+                and no load depends on it.
+        """
+        named = archived.withColumn("extract", F.sha2("source_file", 256))
+        names = named.select("extract", F.col("source_file").alias("unpacked_name")).distinct()
+
+        guard = F.lit(_GUARD_LINE + self.line_end.encode()).cast("string")
+        line = F.col("raw_line")
+        guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(guard, line)).otherwise(line)
+        lines = named.orderBy("extract", "line_id") if ordered else named
+        lines = lines.select("extract", guarded)
+        parts = lines.write.mode("append").partitionBy("extract").option("lineSep", self.line_end)
+        steps = [
+            partial(parts.text, f"{self.location}/{entity.name}"),
+            partial(names.write.mode("append").parquet, self._names(entity)),
+        ]
+        run_together(self.spark, steps)
+
+    def files(self, entity: Entity) -> DataFrame:
+        """Each ``source_file`` as its lines spell it, with the ``file_name`` of its extract."""
+        uris = [uri.replace(":///", ":/", 1) for uri in self.lines(entity).inputFiles()]
+        own_names = [unquote(uri.rpartition("/")[2]) for uri in uris]
+        columns = [pa.array(values, pa.string()) for values in (uris, own_names)]
+        listing = self.spark.createDataFrame(pa.table(columns, ["source_file", "file_name"]))
+        if not files.glob(self.spark, self._names(entity)):
+            return listing
+        names = self.spark.read.schema("extract string, unpacked_name string")
+        listing = listing.withColumn("extract", F.regexp_extract("source_file", _UNPACKED, 1))
+        named = listing.join(names.parquet(self._names(entity)).distinct(), "extract", "left")
+        return named.selectExpr("source_file", "coalesce(unpacked_name, file_name) as file_name")
 
     def lines(self, entity: Entity) -> DataFrame:
-        """The lines of the entity's files: ``source_file``, a null ``line_id``, ``raw_line``."""
+        """Each ``raw_line`` with its ``source_file``, ``block_start`` and a null ``line_id``."""
         return _as_lines(self._read_all(entity))
 
     def lines_of(self, uris: Iterable[str]) -> DataFrame:
@@ -92,7 +121,11 @@ class Landing:
         return _as_lines(reader.text(self._pattern(entity)))
 
     def _pattern(self, entity: Entity) -> str:
-        return f"{self.location}/{entity.name}*"
+        endings = ["", ".csv", *(f".csv.{suffix}" for suffix in _COMPRESSIONS)]
+        return f"{self.location}/{{{','.join(entity.name + ending for ending in endings)}}}"
+
+    def _names(self, entity: Entity) -> str:
+        return f"{self.location}/{entity.name}_unpacked_names"
 
     def _read_all(self, entity: Entity) -> DataFrame:
         return self._read(files.glob(self.spark, self._pattern(entity)))
@@ -101,7 +134,18 @@ class Landing:
         return self.spark.read.options(**self._options).text(list(map(files.literal, paths)))
 
 
+def extract_and_part() -> tuple[Column, Column]:
+    """Which extract a ``source_file`` belongs to, and its number among that extract's parts."""
+    extract = F.regexp_replace("source_file", f"({_UNPACKED}).*", "$1")
+    return extract, F.regexp_extract("source_file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path as source_file", "cast(null as bigint) as line_id", "value as raw_line"
+    lines = text.selectExpr(
+        "_metadata.file_path as source_file",
+        "_metadata.file_block_start as block_start",
+        "cast(null as bigint) as line_id",
+        "value as raw_line",
     )
+    is_guard = F.col("raw_line").cast("binary") == F.lit(_GUARD_LINE)
+    return lines.where(~(is_guard & F.col("source_file").rlike(_UNPACKED)))

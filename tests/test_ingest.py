@@ -11,13 +11,14 @@ import pytest
 
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS
 from strongroom.plans.ingest.load import LoadResult, ingest, log_preview
+from strongroom.plans.ingest.positions import located_rejects
 from strongroom.plans.ingest.repair import BEYOND_REPAIR, repair_dialogs
 from strongroom.plans.ingest.resumable import ingest_new_files, rows_by_file
 from strongroom.sources.extracts import Landing
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import batch_name
-from tests.helpers import bag, crash_while_writing, settings
-from tests.made_up import write_files
+from tests.helpers import bag, crash_while_writing, settings, write_plans
+from tests.made_up import frame, write_files
 
 JUNE, JULY = datetime(2024, 6, 1), datetime(2024, 7, 1, 8, 30, 0, 250)
 EVENT = "7,100,,add,2024-06-30 12:00:00"
@@ -31,6 +32,7 @@ def land(spark, tmp_path):
 def test_every_line_is_staged_or_set_aside_verbatim(land, warehouse):
     bad = ["id,chat_name,registration_dt,country,age", "", ' 3,"a\\,b",,,\r']
     landing = land({"users.csv": [*bad, "2,b,,,", "1,a,,,"], "users/more.csv.gz": ["1,a,,,"]})
+    land({name: ["9,stray,,,", "bad"] for name in ("users.csv.bak", "users_rejects.txt")})
 
     results = ingest(landing, warehouse, [USERS, GROUPS], JULY)
 
@@ -42,7 +44,7 @@ def test_every_line_is_staged_or_set_aside_verbatim(land, warehouse):
     assert sorted(text.split("\n")[:-1]) == sorted(bad)
 
 
-def test_staging_is_sorted_and_partitioned_by_delivery_and_tier(land, warehouse):
+def test_staging_is_sorted_and_partitioned_by_delivery_segment_and_tier(land, warehouse):
     days = ("2021-05-05", "2024-02-02", "2024-06-30")
     lines = [f"{-number},{days[number % 3]} 00:00:00,1,,hello," for number in range(300)]
     landing = land({"dialogs.csv": lines})
@@ -51,12 +53,13 @@ def test_staging_is_sorted_and_partitioned_by_delivery_and_tier(land, warehouse)
 
     files = sorted(Path(warehouse.path("stg_dialogs")).rglob("part-*"))
     starts = [file.parent.name.removeprefix("tier_start=") for file in files]
-    assert starts == ["2021-01-01", "2024-02-01", "2024-06-30"] * 2
+    assert starts == ["2021-01-01", "2024-02-01", "2024-06-30"] * 4
+    assert [file.parent.parent.name for file in files[::3]] == ["segment=0", "segment=1"] * 2
     for file in files:
         ids = pq.ParquetFile(file).read()["message_id"].to_pylist()
         assert ids == sorted(ids)
 
-    for file in files[:3]:
+    for file in files[:6]:
         # Made-up damage: reading the first delivery would fail.
         file.write_bytes(b"not parquet")
     delivery = Staging.in_warehouse(warehouse).delivery(JULY).dialogs
@@ -67,7 +70,7 @@ def test_the_preview_shows_how_each_file_begins(spark, land, caplog):
     files = {"users/long.csv": [f"long {n}" for n in range(5000)], "users/short.csv": ["", "short"]}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         with caplog.at_level(logging.INFO, "strongroom"):
-            log_preview(land(files), USERS)
+            log_preview(land(files).beginnings(USERS))
     shown = [message.partition("/landing/")[2] for message in caplog.messages]
     assert sorted(shown) == sorted(
         f"{name}:{number}: {line}"
@@ -79,11 +82,11 @@ def test_the_preview_shows_how_each_file_begins(spark, land, caplog):
 @pytest.mark.parametrize(
     "table",
     [
-        "group_log_started_files",
+        "started_files",
         "stg_group_log",
         "group_log_rejects",
         "group_log_rejected_lines",
-        "group_log_finished_files",
+        "finished_files",
     ],
 )
 def test_a_restart_loads_every_file_once(land, warehouse, table):
@@ -103,6 +106,40 @@ def test_a_restart_loads_every_file_once(land, warehouse, table):
     assert set(Path(warehouse.folder).rglob("*")) == stored
 
 
+def test_unpacking_keeps_marks_and_long_names_and_sorts_nothing(spark, warehouse):
+    name = "выгрузка_пользователей_за_июнь_" * 3 + ".csv"
+    lines = [f"\ufeff{number},a,,," for number in range(40)] + ["1,a,,,", ""]
+    rows = [(number, name, line) for number, line in enumerate(lines)]
+    landing = Landing.temporary(spark)
+    with write_plans() as plans:
+        columns = "line_id bigint, source_file string, raw_line string"
+        landing.unpack(USERS, frame(spark, columns, rows))
+    assert "Exchange" not in plans[f"{landing.location}/users"]
+
+    ingest_new_files(landing, warehouse, [USERS])
+    assert bag(rows_by_file(warehouse, [USERS])) == bag([("users", name, 1, 41)])
+    refused = warehouse.table(USERS.rejects_table).read().select("raw_line")
+    assert bag(refused) == bag(zip([*lines[:40], ""]))
+
+
+def test_rejects_can_be_found_in_a_file_of_many_blocks(spark, land, warehouse, tmp_path):
+    lines = [f"плохо {number}" if number % 97 == 0 else f"{number},я,,," for number in range(2000)]
+    landing = land({"users.csv": lines})
+    content = (tmp_path / "landing/users.csv").read_bytes()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        ingest(landing, warehouse, [USERS], JULY, preview_lines=0)
+        located = located_rejects(landing, USERS).collect()
+
+    rejects = warehouse.table(USERS.rejects_table).read().collect()
+    assert len(rejects) == len(located) == 21 and len({row.block_start for row in rejects}) > 3
+    for row in rejects:
+        block = content[row.block_start :].split(b"\n")[bool(row.block_start) :]
+        assert block[row.line_id - 1].decode() == row.raw_line
+    for row in located:
+        assert (row.file_name, lines[row.line_no - 1]) == ("users.csv", row.raw_line)
+        assert content[row.byte_offset :].startswith(f"{row.raw_line}\n".encode())
+
+
 def test_new_log_ids_lie_above_all_stored_ones(land, warehouse):
     landing = land({f"group_log/{number}.csv": [EVENT] * 50 for number in range(4)})
     for batch_dt in (JUNE, JULY):
