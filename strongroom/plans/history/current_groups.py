@@ -30,7 +30,8 @@ def upsert_groups(warehouse: Warehouse, delivery: Staging, batch_dt: datetime) -
     """Upsert one delivery into ``current_groups``, writing only the groups that it mentions."""
     table = warehouse.keyed(CURRENT_GROUPS)
     delivered = group_states(delivery)
-    stored = table.read().join(delivered.select("group_id"), "group_id", "left_semi")
+    ids = delivered.select("group_id")
+    stored = table.read_around(ids).join(ids, "group_id", "left_semi")
     table.upsert(_merged(delivered.unionByName(stored)), batch_name(batch_dt))
 
 

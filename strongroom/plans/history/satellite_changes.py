@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.keys import hub_key, row_hash
 from strongroom.model.tables import BIGINT, TableSpec
 from strongroom.model.vault import Satellite
-from strongroom.operators.rows import greatest_row
+from strongroom.operators.rows import greatest_row, possibly_among
 from strongroom.plans.vault.load import Vault
 from strongroom.plans.vault.rows import attribute_rows
 from strongroom.sources.staging import Staging
@@ -33,15 +33,17 @@ def append_changes(
     """Append what one delivery changes. Deliveries must come in ascending order.
 
     Of a record's rows in the delivery the greatest counts. Versions are compared by their stored
-    ``hash_diff``, so the text that is already in the table is never read.
+    ``hash_diff``, so the text that is already in the table is never read, and only the versions of
+    the delivered records are shuffled.
     """
     spec, attributes = changes_table(satellite), list(satellite.attributes)
-    key = satellite.parent.business_key
+    entity, key = satellite.parent.entity, satellite.parent.business_key
     delivered = greatest_row(attribute_rows(satellite, delivery), [key], attributes).withColumns(
         {satellite.hash_key: hub_key(key), "hash_diff": row_hash(attributes)}
     )
-    latest = F.max_by("hash_diff", "load_dt").alias("latest_diff")
-    stored = warehouse.table(spec).read().groupBy(key).agg(latest)
+    nearby = delivery.near(entity, entity.id_column, warehouse.table(spec).read(), key)
+    versions = possibly_among(nearby, delivery[entity].select(entity.id_column).toDF(key))
+    stored = versions.groupBy(key).agg(F.max_by("hash_diff", "load_dt").alias("latest_diff"))
 
     changed = delivered.join(stored, key, "left").where(~F.equal_null("hash_diff", "latest_diff"))
     Vault(warehouse).start_load(delivery, batch_dt).append(spec, changed)

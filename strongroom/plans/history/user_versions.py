@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.times import instant, instants
+from strongroom.functions.times import instant, instants_within
 from strongroom.model.entities import USERS
 from strongroom.model.tables import BIGINT, INT, STRING, TIMESTAMP, TableSpec
 from strongroom.model.vault import S_USER_CHATINFO, S_USER_SOCDEM
@@ -37,7 +37,8 @@ def merge_profiles(warehouse: Warehouse, delivery: Staging, batch_dt: datetime)
     delivered = greatest_row(delivery.users, ["id"], list(PROFILE)).select(
         F.col("id").alias("user_id"), F.struct(*PROFILE).alias("delivered")
     )
-    current = history.read().where(F.isnull("valid_to")).withColumn("current", F.struct(*PROFILE))
+    stored = history.read_around(delivery.users.selectExpr("id as user_id"))
+    current = stored.where(F.isnull("valid_to")).withColumn("current", F.struct(*PROFILE))
 
     stamp = instant(batch_dt)
     is_new = F.isnull("valid_from")
@@ -77,9 +78,6 @@ def point_in_time(staging: Staging) -> DataFrame:
     versions = delivered.withColumns(starts | {"next_dt": F.lead("batch_dt").over(over_time)})
     versions = versions.withColumns({name: F.max(name).over(over_time) for name in starts})
 
-    snapshot_dt = F.explode(instants(staging.delivery_dates(USERS)))
-    return (
-        versions.withColumn("snapshot_dt", snapshot_dt)
-        .where("batch_dt <= snapshot_dt and (next_dt is null or snapshot_dt < next_dt)")
-        .selectExpr("snapshot_dt", "id as user_id", *starts, "socdem.*", "chatinfo.*")
-    )
+    in_force = instants_within(staging.delivery_dates(USERS), "batch_dt", "next_dt")
+    snapshots = versions.withColumn("snapshot_dt", F.explode(in_force))
+    return snapshots.selectExpr("snapshot_dt", "id as user_id", *starts, "socdem.*", "chatinfo.*")

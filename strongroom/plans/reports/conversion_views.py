@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.ratios import percent
-from strongroom.functions.times import instants
+from strongroom.functions.times import instants_within
 from strongroom.model.entities import ADD, ENTITIES, GROUP_LOG, MAX_PLAUSIBLE_AGE
-from strongroom.operators.rows import greatest_row, top_per_key
+from strongroom.operators.rows import greatest_row, top_per_key, union_all
 from strongroom.operators.running import sum_of, with_overall_totals_before
 from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
@@ -54,8 +54,9 @@ def conversion_after_each_delivery(staging: Staging, groups: int = OLDEST_GROUPS
     oldest = _oldest_after_each_delivery(staging, groups)
 
     add_delivery = F.when(F.col("event") == ADD, F.col("batch_dt"))
+    hot_groups = facts.hot(staging, GROUP_LOG, "group_id")
     members = (
-        staging.group_log.join(oldest, "group_id", "left_semi")
+        salted_join(staging.group_log, oldest, "group_id", "left_semi", hot_groups)
         .groupBy("group_id", "user_id")
         .agg(F.min("batch_dt").alias("member_since"), F.min(add_delivery).alias("added_since"))
         .join(_first_delivery(staging.users, "id", "known_since"), "user_id")
@@ -118,16 +119,27 @@ def conversion_by_inviter(staging: Staging) -> DataFrame:
 
 
 def _oldest_after_each_delivery(staging: Staging, groups: int) -> DataFrame:
-    as_of = F.explode(instants(staging.delivery_dates(*ENTITIES)))
-    known_by_then = (
-        staging.groups.withColumn("as_of", as_of)
-        .where("batch_dt <= as_of")
-        .groupBy("as_of", F.col("id").alias("group_id"))
-        .agg(F.min("registration_dt").alias("registration_dt"))
+    """The oldest groups ``as_of`` each delivery.
+
+    Only two kinds of group can be among them: one of the oldest that some delivery dates, from
+    then on, and one without a date, until it gets one.
+    """
+    rows = staging.groups.selectExpr("id as group_id", "registration_dt", "batch_dt")
+    earliest = F.min("registration_dt").alias("registration_dt")
+    dated = rows.dropna().groupBy("batch_dt", "group_id").agg(earliest)
+    first_dated = F.min(F.when(F.isnotnull("registration_dt"), F.col("batch_dt")))
+    undated = rows.groupBy("group_id").agg(
+        F.min("batch_dt").alias("batch_dt"), first_dated.alias("until_dt")
     )
-    oldest = top_per_key(known_by_then, ["as_of"], oldest_first(), groups, "age_rank")
-    # At most ``groups`` rows per delivery.
-    return F.broadcast(oldest.select("as_of", "group_id"))
+    contenders = [
+        top_per_key(dated, ["batch_dt"], oldest_first(), groups, "age_rank"),
+        undated.where(~F.equal_null("batch_dt", "until_dt")),
+    ]
+    as_of = F.explode(instants_within(staging.delivery_dates(*ENTITIES), "batch_dt", "until_dt"))
+    known_by_then = union_all(contenders).withColumn("as_of", as_of).groupBy("as_of", "group_id")
+    oldest = top_per_key(known_by_then.agg(earliest), ["as_of"], oldest_first(), groups, "age_rank")
+    # Once the list is written, Spark knows its size and need not shuffle the log to join it.
+    return materialize(oldest.select("as_of", "group_id"))
 
 
 def _first_delivery(staged: DataFrame, user_column: str, name: str) -> DataFrame:

@@ -3,18 +3,36 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
+from functools import partial
 
 import pytest
 
 from strongroom.catalog import all_queries
-from strongroom.model.vault import H_DIALOGS, L_USER_MESSAGE, S_DIALOG_INFO
+from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS
+from strongroom.model.vault import (
+    H_DIALOGS,
+    L_GROUPS_DIALOGS,
+    L_USER_MESSAGE,
+    S_AUTH_HISTORY,
+    S_DIALOG_INFO,
+    with_ancestors,
+)
 from strongroom.operators.rows import not_yet_stored
+from strongroom.plans.history.satellite_changes import append_changes
+from strongroom.plans.history.user_versions import merge_profiles
 from strongroom.plans.posts import Posts
-from strongroom.plans.reports.conversion import group_conversion
+from strongroom.plans.reports.conversion import added_users, group_conversion
+from strongroom.plans.vault.load import Vault
 from strongroom.plans.vault.rows import VaultView, hub_rows, link_rows
 from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
-from tests.helpers import plan_of, settings
+from strongroom.sources.warehouse import Warehouse
+from tests.helpers import metric_of, plan_of, settings, watching_writes
+
+MAY, JUNE, JULY = (datetime(2024, month, 1) for month in (5, 6, 7))
+MESSAGE_TABLES = (H_DIALOGS, L_USER_MESSAGE, L_GROUPS_DIALOGS)
+ROWS = 20_000
 
 
 @pytest.fixture
@@ -56,3 +74,57 @@ def test_staged_and_stored_keys_are_shuffled_once_each(staging):
     new_messages = not_yet_stored(hub_rows(H_DIALOGS, staging), hub, ["message_id"])
     assert shuffles_on("message_id", new_messages) == 2
     assert shuffles_on("message_id", link_rows(L_USER_MESSAGE, staging, vault, link)) == 2
+
+
+def numbered_staging(ids) -> Staging:
+    """Made-up rows: each id is a user, a group that the user was added to, and a post there."""
+    moment = "timestamp_ntz '2024-01-01'"
+    columns = {
+        USERS: ["id", "'u'", moment, "'FI'", "30L"],
+        GROUPS: ["id", "id", "'g'", moment, "false"],
+        DIALOGS: ["id", moment, "id", "id", "'hello'", "id"],
+        GROUP_LOG: ["id", "id", "id", "id", "'add'", moment],
+    }
+    return Staging(lambda entity: ids.selectExpr(*columns[entity]).toDF(*entity.record_columns))
+
+
+def most_rows_shuffled(job) -> int:
+    shuffled = []
+
+    def measure(rows, path: str) -> None:
+        shuffled.append(metric_of(rows, "Exchange", "shuffleRecordsWritten"))
+
+    with watching_writes(measure):
+        job()
+    return max(shuffled)
+
+
+@pytest.fixture(scope="module")
+def large_vault(cluster):
+    """A vault whose files have many pages, as those of large tables do."""
+    session = cluster.newSession()
+    session.conf.set("parquet.page.row.count.limit", "200")
+    vault = Vault(Warehouse.temporary(session))
+    tables = with_ancestors([*MESSAGE_TABLES, S_AUTH_HISTORY])
+    vault.load(numbered_staging(session.range(ROWS, numPartitions=1)), JUNE, tables)
+    return Vault(Warehouse(cluster, vault.warehouse.folder))
+
+
+def test_a_small_increment_shuffles_no_stored_message_table(cluster, large_vault):
+    increment = numbered_staging(cluster.range(ROWS - 5, ROWS + 5).union(cluster.range(3, 4)))
+    load = large_vault.start_load(increment, JULY)
+    assert most_rows_shuffled(lambda: load.run(MESSAGE_TABLES)) < 100
+    assert large_vault[H_DIALOGS].count() == ROWS + 5
+
+
+def test_the_stored_report_skips_the_pages_of_other_groups(large_vault):
+    assert 10 <= metric_of(added_users(large_vault), "Scan", "numOutputRows") < ROWS / 10
+
+
+@pytest.mark.parametrize("step", [merge_profiles, partial(append_changes, S_DIALOG_INFO)])
+def test_a_history_merges_only_the_delivered_keys(cluster, step):
+    warehouse = Warehouse.temporary(cluster)
+    step(warehouse, numbered_staging(cluster.range(ROWS)), MAY)
+    step(warehouse, numbered_staging(cluster.range(ROWS, ROWS + 9)), JUNE)
+    scattered = numbered_staging(cluster.range(0, ROWS, 200))
+    assert most_rows_shuffled(lambda: step(warehouse, scattered, JULY)) < 1000
