@@ -15,16 +15,22 @@ from strongroom.operators.skew import salted_join
 from strongroom.plans import facts
 from strongroom.plans.history.current_groups import group_states
 from strongroom.plans.posts import Posts
+from strongroom.plans.vault.rows import VaultTables, activity_in
 from strongroom.sources.staging import Staging
 
 
-def wide_groups(staging: Staging) -> DataFrame:
+def wide_groups(staging: Staging, vault: VaultTables | None = None) -> DataFrame:
     """Each known group's current state with its members, messages and posters.
 
     Every measure is aggregated to one row per group before it is joined.
+
+    Args:
+        vault: Where the measures come from, if not from staging. The state is always the staged
+            one, since satellites do not tell which name came with which admin.
     """
+    activity = staging if vault is None else activity_in(vault)
     members = (
-        facts.of_known_users(staging, facts.memberships(staging))
+        facts.of_known_users(activity, facts.memberships(activity))
         .groupBy("group_id")
         .agg(F.count("*").alias("members"), F.count_if("added").alias("added_users"))
     )
@@ -32,7 +38,7 @@ def wide_groups(staging: Staging) -> DataFrame:
     state = ["group_id", "admin_id", "group_name", "is_private", "registration_dt"]
     counts = ["members", "added_users", "messages", "posters"]
     mart = group_states(staging)
-    for measures in (members, Posts(staging).group_totals()):
+    for measures in (members, Posts(activity).group_totals()):
         mart = mart.join(measures, "group_id", "left")
     return mart.fillna(0, counts).select(*state, *counts, "last_message_ts")
 

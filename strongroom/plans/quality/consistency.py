@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.keys import row_hash
 from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, Entity
 from strongroom.model.vault import H_DIALOGS, L_GROUPS_DIALOGS, S_DIALOG_INFO
 from strongroom.operators.records import fold_records
-from strongroom.operators.rows import union_all
-from strongroom.operators.skew import salted_join
+from strongroom.operators.rows import possibly_among, union_all
+from strongroom.operators.skew import salted_join, tiled_join
 from strongroom.plans import facts
 from strongroom.plans.marts.membership import event_instants
 from strongroom.plans.vault.rows import VaultTables
+from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 
 
-def rebuild_dialogs(vault: VaultTables) -> DataFrame:
-    """Dialog rows put together again from the message hub, its group link and its satellite."""
+def rebuild_dialogs(vault: VaultTables, message_ids: DataFrame) -> DataFrame:
+    """The distinct rows of some messages, put together from hub, group link and satellite."""
     key = H_DIALOGS.business_key
     details = vault[S_DIALOG_INFO].select(key, *S_DIALOG_INFO.attributes)
-    messages = vault[H_DIALOGS].select(key, "message_ts")
+    details = materialize(possibly_among(details, message_ids).distinct())
+    messages = vault[H_DIALOGS].select(key, "message_ts").join(message_ids, key, "left_semi")
     groups = vault[L_GROUPS_DIALOGS].selectExpr(key, "group_id as message_group")
-    placed = messages.join(groups, key, "left")
-    return salted_join(details, placed, key).select(*DIALOGS.field_names)
+    groups, hot = possibly_among(groups, message_ids), vault.hot_ids(L_GROUPS_DIALOGS, H_DIALOGS)
+
+    direct = messages.join(groups.select(key).distinct(), key, "left_anti")
+    placed = materialize(union_all([salted_join(groups, messages, key, hot=hot), direct]))
+    return tiled_join(details, placed, key).select(*DIALOGS.field_names)
 
 
 def dialog_differences(staging: Staging, vault: VaultTables) -> DataFrame:
     """The distinct dialog rows that only staging holds, or only the vault gives back.
 
     The vault keeps one time per message and links only known groups, so conflicting rows and
-    unknown groups do not survive the trip unchanged.
+    unknown groups do not survive the trip unchanged. Text is shuffled only for the messages whose
+    hashes show a difference.
     """
-    columns = DIALOGS.field_names
-    staged = staging.dialogs.select(*columns).withColumn("staged", F.lit(True))
-    rebuilt = rebuild_dialogs(vault).withColumn("staged", F.lit(False))
+    columns, doubtful = DIALOGS.field_names, materialize(_doubtful_messages(staging, vault))
+    staged = possibly_among(staging.dialogs.select(*columns), doubtful)
+    hot = staging.hot_keys(DIALOGS, "message_id")
+    staged = salted_join(staged, doubtful.withColumn("staged", F.lit(True)), "message_id", hot=hot)
+    rebuilt = rebuild_dialogs(vault, doubtful).withColumn("staged", F.lit(False))
     sides = (
         staged.unionByName(rebuilt)
         .groupBy(*columns)
@@ -84,6 +96,32 @@ def sequence_faults(staging: Staging) -> DataFrame:
     return instants.select(*facts.PAIR, "event_dt", "fault").dropna(subset="fault")
 
 
+def _doubtful_messages(staging: Staging, vault: VaultTables) -> DataFrame:
+    """The ids that some table lacks, or that have several times, groups or contents among them."""
+    hashes = {
+        "time": row_hash(["message_ts"]),
+        "place": row_hash(["message_group"]),
+        "content": row_hash(list(S_DIALOG_INFO.attributes)),
+    }
+    links = vault[L_GROUPS_DIALOGS].withColumnRenamed("group_id", "message_group")
+    tables = {
+        "staged": (staging.dialogs, list(hashes)),
+        "in_hub": (vault[H_DIALOGS], ["time"]),
+        "linked": (links, ["place"]),
+        "described": (vault[S_DIALOG_INFO], ["content"]),
+    }
+    hashed = union_all(
+        rows.withColumns({part: hashes[part] for part in parts} | {flag: F.lit(True)})
+        for flag, (rows, parts) in tables.items()
+    )
+    agree = [F.min(part) == F.max(part) for part in hashes]
+    present = [F.count(flag) > 0 for flag in ("staged", "in_hub", "described")]
+    linked = (F.count("linked") > 0) | (F.count("message_group") == 0)
+    is_sound = reduce(and_, [*present, linked, *agree])
+    judged = hashed.groupBy("message_id").agg(is_sound.alias("sound"))
+    return judged.where("not sound").select("message_id")
+
+
 def _dated_records(staging: Staging, entity: Entity, parent_column: str) -> DataFrame:
     """Each record with each parent that any of its rows names, and its earliest time."""
     columns = (entity.id_column, parent_column, entity.time_column)

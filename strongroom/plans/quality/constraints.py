@@ -77,7 +77,8 @@ def missing_parents(staging: Staging) -> DataFrame:
             source_id = F.col(link.entity.id_column).alias("source_id")
             rows = staging[link.entity].select(source_id, "batch_dt", end.column)
             hot = staging.hot_keys(link.entity, end.column)
-            orphans = salted_join(rows, hub_ids(end, vault), end.column, "left_anti", hot)
+            known = hub_ids(link, end, staging, vault)
+            orphans = salted_join(rows, known, end.column, "left_anti", hot)
             found.append(
                 orphans.select(
                     F.lit(link.name).alias("link_table"),

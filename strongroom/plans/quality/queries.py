@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.model.entities import DIALOGS, ENTITIES, GROUPS, USERS, Entity
+from strongroom.model.vault import L_GROUPS_DIALOGS, S_DIALOG_INFO, with_ancestors
 from strongroom.operators.rows import union_all
 from strongroom.plans.load_dates import FIRST_LOAD, LAST_LOAD
 from strongroom.plans.quality import consistency, constraints
@@ -62,9 +63,10 @@ def audit_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_dialogs_with_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dialog rows that are lost or altered on their way through the vault."""
-    staging = Staging.in_folder(spark, data_dir)
-    return consistency.dialog_differences(staging, VaultView(staging))
+    """The dialog rows that are lost or altered on their way through the stored vault."""
+    vault, staging = Vault(Warehouse.temporary(spark)), Staging.in_folder(spark, data_dir)
+    vault.load(staging, LAST_LOAD, with_ancestors([L_GROUPS_DIALOGS, S_DIALOG_INFO]))
+    return consistency.dialog_differences(staging, vault)
 
 
 def check_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from strongroom.model import vault as model
 from strongroom.operators.rows import union_all
+from strongroom.plans.marts.wide_tables import wide_groups
+from strongroom.plans.quality.consistency import dialog_differences
 from strongroom.plans.quality.constraints import constraint_violations
 from strongroom.plans.quality.hash_keys import COLLISIONS, audit_keys
 from strongroom.plans.reports.conversion import added_users, group_conversion, members_with_messages
 from strongroom.plans.vault.load import Vault, stored_specs
 from strongroom.plans.vault.rows import VaultView
+from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 from tests import made_up
-from tests.helpers import bag, crash_while_writing
+from tests.helpers import assert_matches_definition, bag, crash_while_writing
 
 JUNE, JULY = datetime(2024, 6, 1), datetime(2024, 7, 1)
 
@@ -64,7 +69,42 @@ def test_rows_without_a_parent_go_to_the_side_outputs(loaded):
 def test_every_table_is_partitioned_by_the_tier_of_its_load(loaded):
     folders = {file.parent for file in Path(loaded.warehouse.folder).rglob("part-*")}
     assert {folder.name for folder in folders} == {"tier_start=2024-07-01"}
-    assert len(folders) == len(stored_specs())
+    tables = {folder.relative_to(loaded.warehouse.folder).parts[0] for folder in folders}
+    assert tables == {spec.name for spec in stored_specs()}
+
+
+def test_keys_keep_their_segment_and_satellites_lie_with_their_parents(spark, awkward_dir):
+    warehouse = Warehouse.temporary(spark, segments=3)
+    history = Staging.in_folder(spark, awkward_dir)
+    tables = model.with_ancestors([model.S_USER_SOCDEM, model.S_AUTH_HISTORY])
+    Vault(warehouse).load(history.until(JUNE), JUNE, tables)
+    Vault(Warehouse(spark, warehouse.folder)).load(history, JULY, tables)
+
+    def placed(table) -> set:
+        rows = warehouse.table(table.spec).read_with_segment()
+        return set(bag(rows.select(table.hash_key, "segment")))
+
+    for satellite in (model.S_USER_SOCDEM, model.S_AUTH_HISTORY):
+        assert placed(satellite) == placed(satellite.parent)
+        assert {segment for _, segment in placed(satellite)} == {0, 1, 2}
+    for table in tables:
+        for file in Path(warehouse.path(table.name)).rglob("part-*"):
+            ids = pq.ParquetFile(file).read()[table.spec.sort_by[-1]].to_pylist()
+            assert ids == sorted(ids)
+    with pytest.raises(ValueError, match="has 3 segments"):
+        Vault(Warehouse(spark, warehouse.folder, segments=4)).load(history, datetime.max, tables)
+
+
+def test_a_stopped_rebuild_is_not_taken_for_missing_deliveries(warehouse, staging, loaded):
+    vault = Vault(warehouse)
+    with crash_while_writing("l_admins"), patch.object(Vault, "recreate"):
+        vault.rebuild(staging, JULY)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        vault.backfill(staging)
+
+    vault.rebuild(staging, JULY)
+    vault.backfill(staging)
+    assert contents(vault) == contents(loaded)
 
 
 @pytest.mark.parametrize("table", ["h_users", "l_admins", "l_admins_unresolved", "s_dialog_info"])
@@ -105,6 +145,23 @@ def test_broken_keys_are_found(warehouse, staging):
     )
 
 
+def test_a_row_that_the_stored_satellite_lost_is_found(warehouse, staging):
+    vault = Vault(warehouse)
+    vault.load(staging, JULY, model.with_ancestors([model.L_GROUPS_DIALOGS, model.S_DIALOG_INFO]))
+    assert dialog_differences(staging, vault).where("message_id = 5").isEmpty()
+
+    satellite = warehouse.table(model.S_DIALOG_INFO.spec)
+    satellite.replace(satellite.read().where("message_id != 5"))
+    lost = dialog_differences(staging, vault).where("message_id = 5")
+    assert bag(lost) == bag([("staging_only", 5, JUNE, 1, None, "hello", 7)])
+
+
+def test_the_group_mart_is_the_same_from_vault_tables(spark, warehouse, awkward_dir):
+    vault, history = Vault(warehouse), Staging.in_folder(spark, awkward_dir)
+    vault.load(history, JULY, [*model.HUBS, *model.LINKS, model.S_AUTH_HISTORY])
+    assert_matches_definition(wide_groups(history, vault), "group_mart", awkward_dir)
+
+
 def test_colliding_hash_keys_are_written_out(spark, warehouse):
     colliding = [("l_admins", 42, 1, 2), ("l_admins", 42, 2, 1)]
     others = [("l_admins", 43, 1, 3), ("l_admins", None, 1, 4), ("h_users", 42, 1, None)]
