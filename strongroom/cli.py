@@ -16,7 +16,9 @@ from strongroom.model.entities import DIALOGS, ENTITIES
 from strongroom.plans.end_to_end import catch_up
 from strongroom.plans.history.waiting_rows import relink
 from strongroom.plans.ingest.load import log_preview
+from strongroom.plans.ingest.positions import located_rejects
 from strongroom.plans.ingest.repair import repair_dialogs
+from strongroom.plans.ingest.resumable import unfinished_batches
 from strongroom.plans.quality.constraints import constraint_violations
 from strongroom.plans.reports import conversion
 from strongroom.plans.vault.load import DEFAULT_LOAD_SRC, Vault, stored_specs
@@ -51,6 +53,7 @@ TABLES = (
     quick_posts.QUICK_POSTS,
 )
 
+_NEED_HUBS = ("message-vault", "conversion")
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 
 
@@ -68,7 +71,7 @@ def run_query(arguments: Namespace) -> None:
 def preview(arguments: Namespace) -> None:
     """Show the first lines of every landed file."""
     for entity in ENTITIES:
-        log_preview(_landing(arguments), entity)
+        log_preview(_landing(arguments).beginnings(entity))
 
 
 def load(arguments: Namespace) -> None:
@@ -79,6 +82,19 @@ def load(arguments: Namespace) -> None:
         relink(Vault(warehouse, arguments.load_src), Staging.in_warehouse(warehouse), now())
 
 
+def rebuild(arguments: Namespace) -> None:
+    """Drop the vault and load it again from all of staging."""
+    warehouse = _warehouse(arguments)
+    if unfinished_batches(warehouse):
+        raise SystemExit("A delivery is staged only in part. Complete it with load first.")
+    Vault(warehouse, arguments.load_src).rebuild(Staging.in_warehouse(warehouse), now())
+
+
+def locate(arguments: Namespace) -> None:
+    """List the line number and byte offset of each bad line in one entity's files."""
+    _deliver(located_rejects(_landing(arguments), _ENTITIES[arguments.entity]), arguments)
+
+
 def repair(arguments: Namespace) -> None:
     """Stage the messages that were refused for unescaped commas; the next load links them."""
     warehouse, batch_dt = _warehouse(arguments), now()
@@ -125,8 +141,12 @@ def stream_ingest(arguments: Namespace) -> None:
 def stream(arguments: Namespace) -> None:
     """Keep a table current as rows arrive in staging."""
     warehouse = _warehouse(arguments, may_be_new=bool(arguments.inbox))
-    arriving = Staging.arriving_in(warehouse.spark, arguments.inbox or warehouse.folder)
-    STREAMS[arguments.name](arriving, warehouse, arguments.every).awaitTermination()
+    spark, start_job, every = warehouse.spark, STREAMS[arguments.name], arguments.every
+    if arguments.inbox:
+        start_job(Staging.arriving_in(spark, arguments.inbox), warehouse, every).awaitTermination()
+    else:
+        pause = spark.sql(f"select interval {every}").first()[0] if every else None
+        loads.follow_staging(warehouse, start_job, pause, arguments.name in _NEED_HUBS)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -137,13 +157,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> ArgumentParser:
-    landing, warehouse, result, trigger = (ArgumentParser(add_help=False) for _ in range(4))
+    landing, warehouse, source, result, trigger = (ArgumentParser(add_help=False) for _ in range(5))
     landing.add_argument("--landing", required=True, help="folder or bucket of the extract files")
     landing.add_argument("--crlf", action="store_true", help="lines end with CR LF")
     warehouse.add_argument("--warehouse", required=True, help="folder or bucket of the tables")
     warehouse.add_argument(
         "--as-of", type=date.fromisoformat, default=now().date(), help="lay out tiers for this date"
     )
+    warehouse.add_argument("--segments", type=int, help="segments per table of a new warehouse")
+    source.add_argument("--load-src", default=DEFAULT_LOAD_SRC, help="recorded on vault rows")
     result.add_argument("--output", help="write the result to this new Parquet folder")
     result.add_argument("--show", type=int, default=50, help="or else print this many rows")
     trigger.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
@@ -158,12 +180,13 @@ def _parser() -> ArgumentParser:
         return added
 
     command("preview", preview, landing)
-    loading = command("load", load, landing, warehouse)
-    loading.add_argument("--load-src", default=DEFAULT_LOAD_SRC, help="recorded on vault rows")
+    loading = command("load", load, landing, warehouse, source)
     loading.add_argument(
         "--relink", action="store_true", help="also link earlier rows whose parent has come since"
     )
 
+    command("rebuild", rebuild, warehouse, source)
+    command("locate", locate, landing, result).add_argument("entity", choices=_ENTITIES)
     command("repair", repair, warehouse)
     command("verify", verify, warehouse, result)
     command("report", report, warehouse, result).add_argument("name", choices=REPORTS)
@@ -192,7 +215,7 @@ def _landing(arguments: Namespace) -> Landing:
 
 def _warehouse(arguments: Namespace, may_be_new: bool = False) -> Warehouse:
     """A table that was never written reads as empty, so a mistyped path would pass unnoticed."""
-    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.as_of)
+    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.as_of, arguments.segments)
     if not may_be_new and not warehouse.exists():
         raise SystemExit(f"There is no warehouse at {warehouse.folder}.")
     return warehouse

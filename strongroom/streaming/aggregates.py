@@ -5,7 +5,9 @@ An increment costs as much as it has rows, and only the results that it changes
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +52,6 @@ LIVE_CONVERSION = TableSpec(
     "live_conversion", {"group_id": BIGINT, ADDED: BIGINT, WRITERS: BIGINT, CONVERSION: DOUBLE}
 )
 
-_FOLLOWED_GROUPS = TableSpec("live_conversion_groups", {"group_id": BIGINT})
 _FOLLOWED_MEMBERS = TableSpec(
     "live_conversion_members",
     {"user_id": BIGINT, "group_id": BIGINT, "added": BOOLEAN, "wrote": BOOLEAN},
@@ -104,24 +105,29 @@ def start_group_conversion(
 ) -> StreamingQuery:
     """Keep the conversion report for the stored vault's oldest groups in ``live_conversion``.
 
-    The groups are chosen when the stream first starts. After each increment the report is counted
-    again from their members alone.
+    After each increment the report is counted again from their members alone. State is kept by the
+    choice of groups: if the hub has gained older ones by the next start, all rows are read again.
     """
     vault = Vault(warehouse)
-    followed = warehouse.table(_FOLLOWED_GROUPS)
-    followed.append(oldest_groups(vault), "oldest")
-    group_ids = sorted(row.group_id for row in followed.read().collect())
-    members = warehouse.keyed(_FOLLOWED_MEMBERS)
+    group_ids = sorted(row.group_id for row in oldest_groups(vault).collect())
+    name = f"{_FOLLOWED_MEMBERS.name}_{sha256(repr(group_ids).encode()).hexdigest()[:16]}"
+    members = warehouse.keyed(replace(_FOLLOWED_MEMBERS, name=name))
 
-    def store(changed: DataFrame, batch: str) -> None:
-        upsert_changes(members, changed, batch)
+    def publish() -> None:
         known = members.read().join(vault[H_USERS], "user_id", "left_semi")
         counts = known.groupBy("group_id").agg(
             F.count_if("added").alias(ADDED), F.count_if("wrote").alias(WRITERS)
         )
         warehouse.table(LIVE_CONVERSION).replace(with_conversion(counts))
 
-    return start(_member_flags(arriving, group_ids), warehouse, LIVE_CONVERSION.name, store, every)
+    def store(changed: DataFrame, batch: str) -> None:
+        upsert_changes(members, changed, batch)
+        publish()
+
+    if members.batches():
+        # Members may have become known users while the stream was stopped.
+        publish()
+    return start(_member_flags(arriving, group_ids), warehouse, name, store, every)
 
 
 def _member_flags(arriving: Staging, group_ids: list[int]) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.functions.times import now
-from strongroom.model.entities import DIALOGS, Entity
-from strongroom.model.vault import H_DIALOGS, L_GROUPS_DIALOGS, L_USER_MESSAGE
+from strongroom.model.entities import DIALOGS, ENTITIES, Entity
+from strongroom.model.vault import H_DIALOGS, H_GROUPS, H_USERS, L_GROUPS_DIALOGS, L_USER_MESSAGE
 from strongroom.plans.ingest.load import load_lines
 from strongroom.plans.vault.load import Vault
 from strongroom.sources.extracts import Landing
@@ -29,6 +33,30 @@ def start_ingest(
     return start(landing.stream(entity), warehouse, f"ingest_{entity.name}", store, every)
 
 
+def follow_staging(
+    warehouse: Warehouse,
+    start_job: Callable[[Staging, Warehouse], StreamingQuery],
+    pause: timedelta | None = None,
+    needs_hubs: bool = False,
+) -> None:
+    """Bring a job up to date with a warehouse's staging; with a ``pause``, again and again.
+
+    Args:
+        needs_hubs: Whether the staged users and groups must be in their hubs first.
+    """
+    seen = None
+    while True:
+        staged = [warehouse.table(entity.staging_table).arrivals_pattern() for entity in ENTITIES]
+        if staged != seen:
+            if needs_hubs:
+                Vault(warehouse).load(Staging.in_warehouse(warehouse), now(), [H_USERS, H_GROUPS])
+            start_job(Staging.arrived_in(warehouse), warehouse).awaitTermination()
+            seen = staged
+        if pause is None:
+            return
+        time.sleep(pause.total_seconds())
+
+
 def start_message_vault(
     arriving: Staging, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

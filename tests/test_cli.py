@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 
 from strongroom.catalog import all_queries
-from strongroom.cli import main
-from strongroom.model.vault import H_USERS
+from strongroom.cli import STREAMS, main
+from strongroom.model.entities import DIALOGS
+from strongroom.model.vault import H_USERS, L_USER_MESSAGE
 from strongroom.plans.vault.load import Vault
-from tests.helpers import bag
+from strongroom.streaming import loads
+from tests.helpers import bag, crash_while_writing
 from tests.made_up import write_files
 
 FIRST_DELIVERY = {
@@ -64,6 +68,11 @@ def test_from_landed_files_to_reports(warehouse, tmp_path, result_of, capsys):
     Vault(warehouse).recreate([H_USERS])
     assert main(["verify", *here]) == 1
 
+    main(["rebuild", *here])
+    assert main(["verify", *here]) == 0 and conversion() == 50.0
+    (bad_line,) = result_of("locate", "dialogs", "--landing", landing).collect()
+    assert (bad_line.line_no, bad_line.byte_offset) == (2, 33)
+
 
 def test_streams_follow_the_warehouses_staging(warehouse, tmp_path, result_of):
     landing = write_files(tmp_path / "landing", FIRST_DELIVERY)
@@ -77,6 +86,37 @@ def test_streams_follow_the_warehouses_staging(warehouse, tmp_path, result_of):
     assert bag(states) == bag([(1, True), (2, False)])
 
 
+def test_streams_alone_lead_to_the_report_and_take_each_row_once(warehouse, tmp_path, result_of):
+    stranger = {"dialogs/more.csv": ["8,2024-06-20 10:00:00,99,,who,"]}
+    landing = write_files(tmp_path / "landing", FIRST_DELIVERY | stranger)
+    here = ["--warehouse", warehouse.folder, "--as-of", "2024-07-01"]
+    for entities in (["dialogs", "group_log"], ["users", "groups"]):
+        for entity in entities:
+            main(["stream-ingest", entity, "--landing", landing, *here])
+        main(["stream", "conversion", *here])
+    assert bag(result_of("sql", "table live_conversion", *here)) == bag([(7, 2, 1, 50.0)])
+
+    main(["stream", "message-vault", *here])
+    dialogs = warehouse.tiered(DIALOGS.staging_table)
+    dialogs.regroup(date(2025, 1, 15))
+    with crash_while_writing(dialogs.spec.name):
+        dialogs.append(dialogs.read(), "unfinished")
+    main(["stream", "message-vault", *here])
+    assert Vault(warehouse).unresolved(L_USER_MESSAGE).count() == 1
+
+
+def test_a_followed_stream_starts_again_only_for_new_rows(warehouse, tmp_path, monkeypatch):
+    landing = write_files(tmp_path / "landing", FIRST_DELIVERY)
+    here = ["--warehouse", warehouse.folder]
+    main(["stream-ingest", "group_log", "--landing", landing, *here])
+    job, clock = Mock(), Mock(sleep=Mock(side_effect=[None, InterruptedError]))
+    monkeypatch.setitem(STREAMS, "membership-state", job)
+    monkeypatch.setattr(loads, "time", clock)
+    with pytest.raises(InterruptedError):
+        main(["stream", "membership-state", "--every", "2 minutes", *here])
+    assert job.call_count == 1 and clock.sleep.call_args.args == (120,)
+
+
 @pytest.mark.parametrize("command", [["verify", "--warehouse"], ["preview", "--landing"]])
 def test_a_mistyped_path_is_an_error(spark, tmp_path, command):
     with pytest.raises(SystemExit, match="There is no"):
