@@ -4,11 +4,48 @@ from __future__ import annotations
 
 import pytest
 
+from strongroom.model.entities import DIALOGS, GROUP_LOG, GROUPS, USERS
 from strongroom.plans.sketches import queries
-from strongroom.plans.sketches.distinct_users import senders_by_period, sketch_daily_senders
-from strongroom.plans.sketches.distributions import dominant_ids
+from strongroom.plans.sketches.distinct_users import (
+    group_reach,
+    senders_by_period,
+    sketch_daily_senders,
+)
+from strongroom.plans.sketches.distributions import (
+    DELAY_PERCENTILES,
+    PERCENTILE_ACCURACY,
+    dominant_ids,
+    first_post_delays,
+)
+from strongroom.sources.staging import Staging
 from tests.helpers import bag, defined_rows
 
+MEMBERS = 150_000
+
+
+@pytest.fixture
+def giant_group(spark):
+    """A made-up group beyond what a sketch holds exactly. User n first posts after n seconds."""
+    ids, start = spark.range(MEMBERS), "timestamp_ntz '2024-01-01'"
+    columns = {
+        USERS: ["id", "null", "null", "null", "null"],
+        GROUPS: ["7L", "null", "null", "null", "null"],
+        DIALOGS: ["id", f"{start} + make_dt_interval(0, 0, 0, id)", "id", "null", "null", "7L"],
+        GROUP_LOG: ["id", "7L", "id", "null", "'add'", start],
+    }
+    return Staging(lambda entity: ids.selectExpr(*columns[entity]).toDF(*entity.record_columns))
+
+
+def test_a_giant_groups_reach_is_estimated_within_five_percent(giant_group):
+    ((_, *estimates),) = group_reach(giant_group).collect()
+    assert MEMBERS not in estimates and estimates == pytest.approx([MEMBERS] * 3, rel=0.05)
+
+
+def test_the_ranks_of_many_delays_are_within_the_stated_accuracy(giant_group):
+    ((_, pairs, *delays),) = first_post_delays(giant_group).collect()
+    exact = [MEMBERS * percentile / 100 - 1 for percentile in DELAY_PERCENTILES]
+    assert pairs == MEMBERS and delays == pytest.approx(exact, abs=MEMBERS / PERCENTILE_ACCURACY)
+
 
 @pytest.mark.parametrize(
     ("query", "key_width"), [(queries.approx_group_reach, 1), (queries.approx_active_senders, 2)]
