@@ -60,9 +60,10 @@ class HotKeys:
         """Whether these columns of a row hold a hot key."""
         return self._salts(keys) > 1
 
-    def scatter(self, rows: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
+    def scatter(self, rows: DataFrame, keys: Sequence[str], by: Column | None = None) -> DataFrame:
         """Add a ``SALT`` column that varies over the rows of a hot key and is 0 for all others."""
-        return rows.withColumn(SALT, F.pmod(scattering(rows, distinct), self._salts(keys)))
+        by = scattering(rows) if by is None else by
+        return rows.withColumn(SALT, F.pmod(by, self._salts(keys)))
 
     def copy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row once for every ``SALT`` that ``scatter`` can give its key."""
@@ -103,6 +104,7 @@ def salted_join(
     hot: HotKeys | None = None,
     where: Column | None = None,
     distinct: bool = False,
+    salt: Column | None = None,
 ) -> DataFrame:
     """Join on equal columns, spreading each hot key of ``left`` over as many tasks as it needs.
 
@@ -113,6 +115,7 @@ def salted_join(
         hot: The hot keys of the stored table that ``left`` is derived from, if it is not one.
         where: A further condition that a matching pair of rows must meet.
         distinct: Whether ``left`` is known to hold no row twice.
+        salt: An integer that varies over a key's rows, where hashing them whole is too dear.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the right side.")
@@ -121,7 +124,8 @@ def salted_join(
         hot = HotKeys(left.select(*keys))
     if is_small(right) or not hot:
         return _join(left, right, keys, how, where)
-    salted, copied = hot.scatter(left, keys, distinct), hot.copy(right, keys)
+    salt = scattering(left, distinct) if salt is None else salt
+    salted, copied = hot.scatter(left, keys, salt), hot.copy(right, keys)
     return _join(salted, copied, [*keys, SALT], how, where).drop(SALT)
 
 
