@@ -122,7 +122,7 @@ def _decided(
         plan = materialize(budgets.join(_cut_offs(draws, budgets, hot), _SOURCE, "left"))
 
     sampled = F.coalesce(F.col("key") <= F.col("cut_off"), F.lit(False))
-    planned = rows.join(plan, _SOURCE, "left")
+    planned = salted_join(rows, plan, _SOURCE, "left", hot, salt=F.hash("key"))
     return planned.withColumn("copies", F.col("epochs") + sampled.cast("int"))
 
 

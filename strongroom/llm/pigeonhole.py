@@ -25,7 +25,7 @@ from strongroom.llm.components import least_in_component
 from strongroom.llm.frames import packed_row, passes
 from strongroom.llm.tasks import Batches, Columns, map_batches, numbers, whole_groups
 from strongroom.llm.vectors import as_lists, as_matrix, by_length, is_usable
-from strongroom.operators.skew import salted_join
+from strongroom.operators.skew import salted_join, scattering
 from strongroom.sources.scratch import materialize
 
 _ADDED = ["n_links", "component_id", "kept"]
@@ -113,7 +113,7 @@ def near_duplicate_vectors(
         classes = classes.drop("component_id").join(groups, "node").join(links, "node", "left")
         classes = materialize(classes.select("label", "vector", n_links, "component_id"))
 
-    linked = usable.join(classes, ["label", "vector"])
+    linked = salted_join(usable, classes, ["label", "vector"], salt=scattering(rows.select("id")))
     linked = linked.select("row", "id", "n_links", "component_id")
     alone = rows.where("not usable").select("row", "id", F.lit(0), "id")
     kept = F.equal_null("id", "component_id")
