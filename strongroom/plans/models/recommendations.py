@@ -8,6 +8,8 @@ groups, so the cost is linear in the memberships.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +21,50 @@ from strongroom.plans.facts import PAIR
 from strongroom.sources.scratch import Scratch, materialize
 
 SUGGESTIONS = 10
-PASSES = 4
 
-# A topic that held all memberships would lose this many of each user's votes. Without that, the
-# topic of a giant group swallows all others.
-SIZE_PENALTY = 5
+# The places that one task lists for a user who is in very many groups.
+_PLACES_PER_CHUNK = 4096
 
-# A member's choice of the group's present topic is partly its echo, so it counts less.
-ECHO_VOTES, OTHER_VOTES = 3, 10
 
-# Added to a topic's size, so that the few groups of a tiny topic do not look like certainties.
-SHRINKAGE = 20
+@dataclass(frozen=True)
+class TopicRules:
+    """How groups are sorted into topics.
 
-# Every user is drawn to large groups of any topic as if by this many memberships.
-GENERAL_INTEREST = 4
+    Attributes:
+        size_penalty: The votes of each user that a topic with all memberships would lose. Without
+            it, the topic of a giant group swallows all others.
+        echo_votes: What a member's choice of the group's present topic counts, beside
+            ``other_votes`` for any other. It is partly the group's own echo.
+    """
 
-# The places that one task lists for a user who is in very many groups.
-_PLACES_PER_CHUNK = 4096
+    passes: int = 4
+    size_penalty: float = 10
+    echo_votes: int = 2
+    other_votes: int = 10
+
+
+@dataclass(frozen=True)
+class Interest:
+    """How a user's groups turn into an interest in others.
+
+    Attributes:
+        shrinkage: Added to a topic's size, so that a tiny topic's groups do not look certain.
+        general: Every user is drawn to large groups of any topic as if by this many memberships.
+    """
+
+    shrinkage: float = 10
+    general: float = 8
+
+
+def hit_rate(suggestions: DataFrame, later: DataFrame) -> float:
+    """Of the users with suggestions and ``later`` memberships, the share who took one up."""
+    returning = suggestions.join(later.select("user_id").distinct(), "user_id")
+    judged = returning.join(later.select(*PAIR, F.lit(1).alias("hit")), PAIR, "left")
+    users = judged.groupBy("user_id").agg(F.zeroifnull(F.max("hit")).alias("hit"))
+    return users.agg(F.avg("hit")).first()[0] or 0.0
 
 
-def learn_topics(memberships: DataFrame, passes: int = PASSES) -> DataFrame:
+def learn_topics(memberships: DataFrame, rules: TopicRules = TopicRules()) -> DataFrame:
     """Each ``group_id`` with its ``size``, its ``topic`` and the ``topic_size`` in memberships.
 
     Every group starts as a topic of its own. In each pass users choose the commonest topic of their
@@ -53,26 +79,29 @@ def learn_topics(memberships: DataFrame, passes: int = PASSES) -> DataFrame:
     topics = sizes.selectExpr("*", "group_id as topic", "size as topic_size")
 
     with Scratch(memberships.sparkSession) as scratch:
-        for seed in range(passes):
+        for seed in range(rules.passes):
             members = salted_join(memberships, scratch.keep(topics), "group_id", hot=hot_groups)
-            choices = _user_choices(members, total, seed)
+            choices = _user_choices(members, rules.size_penalty / total, seed)
             members = salted_join(members, choices, "user_id", "left", hot_users)
-            adopted = scratch.keep(_group_choices(members, seed))
+            adopted = scratch.keep(_group_choices(members, rules, seed))
             topic_sizes = adopted.groupBy("topic").agg(F.sum("size").alias("topic_size"))
             topics = salted_join(adopted, topic_sizes, "topic")
         return materialize(topics)
 
 
 def suggest_groups(
-    memberships: DataFrame, topics: DataFrame, count: int = SUGGESTIONS
+    memberships: DataFrame,
+    topics: DataFrame,
+    count: int = SUGGESTIONS,
+    rules: Interest = Interest(),
 ) -> DataFrame:
     """The best groups for each user that are not their own; fewer only if no others are left.
 
     A score is the group's size times the user's interest in its topic. So the best are exactly
     found among the largest groups of the user's topics and the largest of all.
     """
-    general = GENERAL_INTEREST / max(memberships.count(), 1)
-    interest = F.count("*") / (F.max("topic_size") + SHRINKAGE) + general
+    general = rules.general / max(memberships.count(), 1)
+    interest = F.count("*") / (F.max("topic_size") + rules.shrinkage) + general
     interests = materialize(
         salted_join(memberships, topics, "group_id")
         .groupBy("user_id", "topic")
@@ -93,9 +122,9 @@ def suggest_groups(
     return best.select("user_id", "suggestion_rank", "group_id", "score")
 
 
-def _user_choices(members: DataFrame, total: int, seed: int) -> DataFrame:
+def _user_choices(members: DataFrame, penalty: float, seed: int) -> DataFrame:
     """The ``choice`` of each user who connects two groups or more."""
-    appeal = F.count("*") - SIZE_PENALTY * F.max("topic_size") / total
+    appeal = F.count("*") - penalty * F.max("topic_size")
     options = members.groupBy("user_id", "topic").agg(
         F.count("*").alias("groups"), appeal.alias("appeal")
     )
@@ -104,9 +133,10 @@ def _user_choices(members: DataFrame, total: int, seed: int) -> DataFrame:
     return choices.where("groups > 1").drop("groups")
 
 
-def _group_choices(members: DataFrame, seed: int) -> DataFrame:
+def _group_choices(members: DataFrame, rules: TopicRules, seed: int) -> DataFrame:
     choice, present = F.col("choice"), F.col("topic")
-    votes = F.when(choice == present, ECHO_VOTES).when(choice != present, OTHER_VOTES).otherwise(0)
+    echo = F.when(choice == present, rules.echo_votes)
+    votes = echo.when(choice != present, rules.other_votes).otherwise(0)
     options = members.groupBy("group_id", F.coalesce(choice, present).alias("topic")).agg(
         F.sum(votes).alias("votes"), F.count("*").alias("members")
     )

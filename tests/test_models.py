@@ -84,6 +84,13 @@ def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, large_dir):
     assert hits >= 1.1 * sum(bool(later[user] & most_popular(user)) for user in returning)
 
 
+def test_the_hit_rate_counts_returning_users_once(spark):
+    columns = "user_id bigint, group_id bigint"
+    suggested = frame(spark, columns, [(1, 7), (1, 8), (2, 7), (3, 7)])
+    later = frame(spark, columns, [(1, 7), (1, 8), (2, 9), (4, 7)])
+    assert recommendations.hit_rate(suggested, later) == 0.5
+
+
 def test_suggestions_equal_scoring_every_group_for_every_user(cluster, monkeypatch):
     monkeypatch.setattr(recommendations, "_PLACES_PER_CHUNK", 4)
     # Made-up memberships: user 0 is in every group, user 1 in all but two, and group 0 is huge.
@@ -94,12 +101,12 @@ def test_suggestions_equal_scoring_every_group_for_every_user(cluster, monkeypat
     topic = {group: min(group % 9, 5) for group in groups}
     topic_sizes = Counter(topic[group] for group in sizes.elements())
 
-    expected = []
+    expected, rules = [], recommendations.Interest()
     for user, joined in own.items():
         picks, scores = Counter(topic[group] for group in joined), {}
         for group in set(groups) - joined:
-            interest = picks[topic[group]] / (topic_sizes[topic[group]] + recommendations.SHRINKAGE)
-            interest += recommendations.GENERAL_INTEREST / sizes.total()
+            interest = picks[topic[group]] / (topic_sizes[topic[group]] + rules.shrinkage)
+            interest += rules.general / sizes.total()
             scores[group] = sizes[group] * interest
         best = sorted(scores, key=lambda group: (-scores[group], group))[:count]
         expected += [(user, rank, group, scores[group]) for rank, group in enumerate(best, 1)]
