@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_new_ids(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
-    """Give each row an id above every id in ``stored``.
+def with_new_ids(rows: DataFrame, column: str, stored: Iterable[DataFrame]) -> DataFrame:
+    """Give each row an id above every id in the first of the ``stored`` tables that has any.
 
     Each task numbers its rows within a range of its own, so the ids have gaps but need neither
     a shuffle nor a single task.
     """
-    highest = stored.agg(F.max(column)).first()[0]
-    first = 1 if highest is None else highest + 1
+    highest = (table.agg(F.max(column)).first()[0] for table in stored)
+    first = 1 + next((value for value in highest if value is not None), 0)
     return rows.withColumn(column, F.monotonically_increasing_id() + first)

@@ -17,6 +17,7 @@ from strongroom.model.entities import ENTITIES, Entity
 from strongroom.operators.identity import with_new_ids
 from strongroom.operators.parsing import accepted, parse_lines, rejected
 from strongroom.plans.ingest.inspection import PREVIEW_LINES, first_lines
+from strongroom.plans.ingest.positions import located_rejects, located_table
 from strongroom.sources.extracts import Landing
 from strongroom.sources.warehouse import Warehouse, batch_name
 
@@ -36,12 +37,14 @@ def ingest(
     entities: Iterable[Entity] = ENTITIES,
     batch_dt: datetime | None = None,
     preview_lines: int = PREVIEW_LINES,
+    locate: bool = False,
 ) -> list[LoadResult]:
     """Preview and load all landed files of the entities as one delivery.
 
     Staging is appended to. Running again with the same ``batch_dt`` completes a stopped load and
     otherwise changes nothing; without one, the delivery is stamped with the current time. The
-    preview takes a scan of its own, which ``preview_lines=0`` saves.
+    preview takes a scan of its own, which ``preview_lines=0`` saves. So does ``locate``, which also
+    stores the line number and byte offset of every rejected line.
     """
     stamp = batch_dt or now()
     batch = batch_name(stamp)
@@ -50,6 +53,8 @@ def ingest(
         if preview_lines:
             log_preview(landing.beginnings(entity), preview_lines)
         load_lines(warehouse, entity, landing.lines(entity), batch, stamp)
+        if locate:
+            warehouse.table(located_table(entity)).append(located_rejects(landing, entity), batch)
         return load_result(warehouse, entity, batch)
 
     return run_together(warehouse.spark, [partial(ingest_entity, entity) for entity in entities])
@@ -83,7 +88,9 @@ def stage_accepted(
     staged = warehouse.table(entity.staging_table)
     rows = accepted(parsed, entity).withColumn("batch_dt", instant(batch_dt))
     if entity.generates_ids:
-        rows = with_new_ids(rows, entity.id_column, staged.read())
+        # Ids rise from batch to batch, so the last one usually spares a scan of the table.
+        stored = (read() for read in (staged.read_last_append, staged.read))
+        rows = with_new_ids(rows, entity.id_column, stored)
     staged.append(rows, batch)
 
 

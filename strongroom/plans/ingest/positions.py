@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.model.entities import Entity
+from strongroom.model.tables import BIGINT, STRING, TableSpec
 from strongroom.operators.parsing import parse_lines, rejected
 from strongroom.sources.extracts import Landing, extract_and_part
 from strongroom.sources.scratch import materialize
@@ -13,12 +14,17 @@ from strongroom.sources.scratch import materialize
 _BLOCK = ["source_file", "block_start"]
 
 
+def located_table(entity: Entity) -> TableSpec:
+    place = {"file_name": STRING, "line_no": BIGINT, "byte_offset": BIGINT}
+    return TableSpec(f"{entity.name}_located", place | {"raw_line": STRING, "reason": STRING})
+
+
 def located_rejects(landing: Landing, entity: Entity) -> DataFrame:
     """Each bad line with its ``file_name``, ``line_no`` from 1, ``byte_offset`` and ``reason``.
 
     Offsets count the text as it is read: decompressed, and after a byte-order mark that opens a
     delivered file. Lines are summed up block by block, so no file is sorted as a whole. That still
-    shuffles the length of every line, which is why a load notes only the block.
+    shuffles the length of every line, which is why a load by default notes only the block.
     """
     lines = parse_lines(landing.lines(entity), entity).select(
         *_BLOCK,

@@ -15,7 +15,7 @@ from strongroom.operators.parsing import parse_lines
 from strongroom.operators.rows import union_all
 from strongroom.plans.ingest.inspection import first_lines, truncated_text
 from strongroom.plans.ingest.load import ingest, load_lines, log_preview, store_rejected
-from strongroom.plans.ingest.positions import located_rejects
+from strongroom.plans.ingest.positions import located_table
 from strongroom.plans.ingest.repair import repair_dialogs
 from strongroom.plans.ingest.resumable import ingest_new_files, rows_by_file
 from strongroom.plans.load_dates import LAST_LOAD
@@ -103,11 +103,11 @@ def capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locate_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and list the line number and byte offset of every line that a load refuses."""
+    """Load all extracts, and list the line number and byte offset of every refused line."""
     landing = Landing.from_archives(spark, data_dir, ENTITIES, ordered=True)
-    found = run_together(spark, [partial(located_rejects, landing, entity) for entity in ENTITIES])
-    located = _by_entity(dict(zip(ENTITIES, found, strict=True)).get)
-    return Warehouse.temporary(spark).publish("located_rejects", located)
+    warehouse = Warehouse.temporary(spark)
+    ingest(landing, warehouse, preview_lines=0, locate=True)
+    return _by_entity(lambda entity: warehouse.table(located_table(entity)).read())
 
 
 def repair_rejected_dialogs(spark: SparkSession, data_dir: str) -> DataFrame:

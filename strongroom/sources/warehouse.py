@@ -89,6 +89,10 @@ class Table:
         """The rows that one batch wrote."""
         return self._rows([write for write in self._history() if write.batch == batch])
 
+    def read_last_append(self) -> DataFrame:
+        """The rows of the latest write if that was an append, and else none."""
+        return self._rows([write for write in self._history()[-1:] if write.kind == _APPEND])
+
     def read_before(self, batch: str) -> DataFrame:
         """The table as it was before a batch, so that a repeated step sees what it first saw."""
         earlier = list(takewhile(lambda write: write.batch != batch, self._history()))
