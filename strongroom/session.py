@@ -46,10 +46,7 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     Args:
         state_partitions: Into how many parts a new stream cuts its state. It keeps them for good.
     """
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in spark.conf.getAll.items() - inherited.items():
-        session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     if state_partitions:
         session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return _with_defaults(session, STREAM_SETTINGS)
