@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stored stage after another.
 
 Each stage takes the session, what the stage before it kept and the folder of input tables. All
-but the last return the columns of the documents. Odd rows fare as their operator describes.
+but the last return the columns of the documents, and any others unchanged. Texts are read whole
+however long they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,28 +19,44 @@ from strongroom.sources.scratch import Scratch, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than toxic, as the folder's labels teach."""
+    """Keep the documents that are more likely clean than toxic, as the folder's labels teach.
+
+    Only the text counts, so repeated rows share their fate. A null text is judged as an empty one.
+    """
     return standard.toxicity_model(docs, sf_dir).drop_toxic(docs, standard.TOXIC_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group. All texts without words are in one group."""
+    """Keep one document of each SimHash group: that with the smallest id, null being smallest.
+
+    Repeated rows are in one group, and so are all null and blank texts.
+    """
     return drop_near_duplicates(docs, standard.SHINGLE_WORDS, standard.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier place already says. Every row stays, even with no text left."""
+    """Cut out what an earlier place already says, and count ``n_chars`` again.
+
+    Every row stays, even with no text left. A null text stays null, and rows that agree in id and
+    text are cut alike.
+    """
     cut = without_repeated_bytes(docs, standard.REPEATED_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share of the words."""
+    """Repeat or drop documents until each source has its share of the words.
+
+    Null is the last source and a null text has no words. Repeated rows are taken equally often.
+    """
     return mixed_documents(docs, standard.SOURCE_MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all sequences with their ids. Each copy of a document is an example."""
+    """The pieces of all sequences with their ids.
+
+    Each copy of a document is an example of its own, and a null text has only the end id.
+    """
     pieces = pack_sequences(
         docs,
         standard.tokenizer_path(),
