@@ -25,7 +25,7 @@ from strongroom.llm.tokens import Encoder, SharedTokenizer, encodable
 
 _PIECE_SCHEMA = (
     "doc_id long, example_id long, doc_tokens long, start long, length long, loss_tokens long, "
-    "ids binary, sequence_id long, offset long"
+    "ids binary, sequence_id long, offset long, padded_length long"
 )
 
 _POOL_PIECES = 1024
@@ -89,7 +89,8 @@ def pack_sequences(
     Returns:
         For each piece its example's ``doc_id``, unique ``example_id`` and ``doc_tokens``; its
         ``start`` there, its ``length``, the ``loss_tokens`` at its end and its ``ids`` as
-        little-endian unsigned 32-bit integers; its ``sequence_id`` and its ``offset`` there.
+        little-endian unsigned 32-bit integers; its ``sequence_id``, its ``offset`` there and the
+        sequence's ``padded_length``: the token limit, unless it is filled to just a power of two.
     """
     examples = documents.select(
         F.col("doc_id").cast("long"),
@@ -119,16 +120,15 @@ def _pack(
     # Each task has a range of example ids to itself, and numbers its sequences in the same one.
     sequences = enumerate(_sequences(pieces, limits, max_padding), first["example_id"][0].as_py())
     while portion := list(islice(sequences, _SEQUENCES_PER_BATCH)):
-        rows = [
-            (*example, start, len(ids), loss_tokens, ids.tobytes(), sequence_id, offset)
-            for sequence_id, sequence in portion
-            for (example, start, ids, loss_tokens), offset in zip(sequence, _offsets(sequence))
-        ]
+        rows = chain.from_iterable(_laid_out(*numbered, limits.tokens) for numbered in portion)
         yield list(zip(*rows))
 
 
-def _offsets(sequence: list[_Piece]) -> Iterator[int]:
-    return accumulate((len(piece.ids) for piece in sequence), initial=0)
+def _laid_out(sequence_id: int, sequence: list[_Piece], full_length: int) -> Iterator[tuple]:
+    *offsets, filled = accumulate((len(piece.ids) for piece in sequence), initial=0)
+    padded = filled if filled.bit_count() == 1 else full_length
+    for (example, start, ids, loss_tokens), offset in zip(sequence, offsets):
+        yield *example, start, len(ids), loss_tokens, ids.tobytes(), sequence_id, offset, padded
 
 
 def _pieces(batches: Batches, encoder: Encoder, end_id: int, limits: Limits) -> Iterator[_Piece]:

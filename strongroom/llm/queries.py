@@ -139,4 +139,5 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = table(spark, sf_dir, "documents")
     pieces = pack_sequences(documents, tokenizer_path(), END_ID, SEQUENCE_LIMITS, None, MAX_PADDING)
     digest = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset", "padded_length"]
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", *place)

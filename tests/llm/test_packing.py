@@ -8,7 +8,7 @@ import numpy as np
 
 from strongroom.llm.packing import Limits, pack_sequences
 from strongroom.llm.queries import END_ID, packed_sequences, tokenizer_path
-from tests.llm.samples import odd_documents, stored
+from tests.llm.samples import odd_documents, stored, values
 
 
 def gapless(pieces: list, owner: str, place: str) -> list[list]:
@@ -59,8 +59,8 @@ def test_long_prompts_are_paired_with_long_answers(spark):
 def test_an_answer_beyond_the_loss_limit_is_cut(spark):
     examples = spark.sql("select 1 as doc_id, repeat('a ', 12) as ask, repeat('b ', 8) as text")
     pieces = pack_sequences(examples, tokenizer_path(), END_ID, Limits(10, 1, 4), "ask").collect()
-    cuts = sorted((piece.start, piece.length, piece.loss_tokens) for piece in pieces)
-    assert cuts == [(0, 10, 0), (10, 6, 4), (16, 4, 4), (20, 1, 1)]
+    cuts = sorted(values(pieces, "start", "length", "loss_tokens", "padded_length"))
+    assert cuts == [(0, 10, 0, 10), (10, 6, 4, 10), (16, 4, 4, 4), (20, 1, 1, 1)]
 
 
 def test_no_documents_give_no_pieces(odd_frame):
