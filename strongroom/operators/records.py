@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.skew import HotKeys, salted_join
@@ -26,21 +26,14 @@ def fold_records(
 
 
 def fold_ordinary(rows: DataFrame, key: str, time: str, references: Sequence[str]) -> DataFrame:
-    """``fold_records`` for rows without hot keys, in one sorted pass.
+    """``fold_records`` for rows without hot keys, in one shuffle.
 
     Nearly every record has a single row, so aggregating before the shuffle would gain nothing.
     """
-    whole = Window.partitionBy(key)
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    records = rows.select(
-        key,
-        F.min(time).over(whole).alias(time),
-        *(F.collect_set(name).over(whole).alias(name) for name in references),
-        F.count("*").over(so_far).alias("copy"),
-    )
-    records = records.where("copy = 1").drop("copy")
+    values = [F.collect_set(name).alias(name) for name in references]
+    lowest = [F.min(name).alias(_lowest(name)) for name in references]
+    records = rows.repartition(key).groupBy(key).agg(F.min(time).alias(time), *values, *lowest)
     for name in references:
-        records = records.withColumn(_lowest(name), F.array_min(name))
         records = records.withColumn(name, F.explode_outer(name))
     return records
 
