@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 import struct
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -50,8 +49,8 @@ class SharedTokenizer:
         self._settings = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def encoder(self) -> Encoder:
-        """The encoder of this process, which keeps what it has learned from task to task."""
-        return _encoder(self._settings.value)
+        """A new encoder. One that outlived its task would take memory from the worker's next."""
+        return Encoder(self._settings.value)
 
 
 class Encoder:
@@ -120,9 +119,6 @@ class _WordMemory:
         return ids
 
 
-_encoder = lru_cache(maxsize=1)(Encoder)
-
-
 def _encodes_word_by_word(settings: dict) -> bool:
     return (
         settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
