@@ -10,26 +10,39 @@ from strongroom.llm.arrays import ranges
 LETTER_BYTES = 8
 
 
-def as_letters(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """Strings cut out of ``data`` as rows of eight-byte letters, padded with zero bytes."""
-    width = -(-int(np.max(lengths, initial=1)) // LETTER_BYTES) * LETTER_BYTES
-    strings = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-    strings *= np.arange(width, dtype=np.int32) < np.asarray(lengths, np.int32)[..., None]
+def as_letters(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The strings between the bounds as rows of eight-byte letters, padded with zero bytes."""
+    lengths = np.diff(bounds).astype(np.int32)
+    width = -(-int(lengths.max(initial=1)) // LETTER_BYTES) * LETTER_BYTES
+    strings = sliding_window_view(np.pad(data, (0, width)), width)[bounds[:-1]]
+    strings *= np.arange(width, dtype=np.int32) < lengths[:, None]
     return strings.view(">u8").astype(np.uint64)
 
 
-def multikey_sort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of the rows, and whether each row in that order starts a new string.
+def common_prefixes(strings: np.ndarray) -> np.ndarray:
+    """How many bytes each padded row shares with the row before it; -1 for the first."""
+    text = strings.astype(">u8").view(np.uint8)
+    differs = np.pad(text[1:] != text[:-1], ((0, 0), (0, 1)), constant_values=True)
+    return np.append(-1, differs.argmax(axis=1))
+
+
+def multikey_sort(
+    strings: np.ndarray, ties: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows, and whether each row in that order starts a new string.
 
     A part is split three ways by one letter, and only its middle moves on to the next letter, so
     a shared prefix is read once. All open parts take each step together.
+
+    Args:
+        ties: An order of all rows that equal ones keep; by default their own.
     """
     count, width = strings.shape
     order, is_new = np.arange(count), np.zeros(count, bool)
     letters_in_line = strings.ravel()
     random = np.random.default_rng(0)
 
-    members = np.arange(count)
+    members = np.arange(count) if ties is None else ties
     starts, sizes, depths = np.array([0]), np.array([count]), np.array([0])
     while len(members):
         letters = letters_in_line[members * width + np.repeat(depths, sizes)]

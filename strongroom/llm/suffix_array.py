@@ -13,31 +13,27 @@ suffixes that no other one begins like. The second carries all the windows of th
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import (
-    anchored_runs,
-    gaps_between,
-    merge_spans,
-    mix,
-    ranges,
-    run_bounds,
-    run_starts,
-    stretches,
-)
+from strongroom.llm.arrays import anchored_runs, gaps_between, merge_spans, mix, stretches
 from strongroom.llm.frames import KEY, KEY_SCHEMA, key_columns, packed_row, passes, utf8
-from strongroom.llm.multikey import LETTER_BYTES, as_letters, multikey_sort
+from strongroom.llm.multikey import LETTER_BYTES
+from strongroom.llm.suffix_buckets import repeated_spans, shared_leads
 from strongroom.llm.tasks import (
     Batches,
     Columns,
     by_bytes,
+    by_rows,
     end_to_end,
     map_batches,
     map_values,
@@ -49,6 +45,9 @@ from strongroom.sources.scratch import Scratch, materialize
 _RUN = ["start", "back", "windows"]
 _ANCHOR_SCHEMA = f"{KEY_SCHEMA}, start int, back int, windows int"
 
+# Anchors and spans are gathered for this much of a document at a time, however long it is.
+_SECTION_BYTES = 2**16
+
 _ADDED = {
     "n_bytes": "long",
     "n_removed": "long",
@@ -57,11 +56,47 @@ _ADDED = {
     "kept_text": "string",
 }
 
-_WINDOWS_SORTED_AT_ONCE = 2**17
+
+@dataclass(frozen=True)
+class Sorting:
+    """How the suffixes are sorted. No result depends on it.
+
+    Attributes:
+        lead_bytes: A longer lead makes more anchors, but fewer of them are shared by chance.
+        bucket_rows: Suffixes per bucket. A task needs about 1 KB of memory for each.
+        max_tasks: With more buckets than this, a task's range is cut into several.
+    """
+
+    lead_bytes: int = 24
+    bucket_rows: int = 150_000
+    max_tasks: int = 100_000
+
+    def map_buckets(
+        self,
+        suffixes: DataFrame,
+        leading: str,
+        work: Callable[[pa.RecordBatch], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Range-partition stored suffixes by their ``leading`` bytes and work on each bucket.
+
+        The row's place in the stored table is part of the splitters, so equal suffixes fill as
+        many buckets as they need.
+        """
+        buckets, most_rows = suffixes.count() // self.bucket_rows + 1, sys.maxsize
+        tasks = min(buckets, self.max_tasks)
+        ranges = suffixes.repartitionByRange(tasks, leading, F.monotonically_increasing_id())
+        if buckets > tasks:
+            ranges, most_rows = ranges.sortWithinPartitions(leading), self.bucket_rows
+
+        def each_bucket(batches: Batches) -> Columns:
+            return chain.from_iterable(map(work, by_rows(batches, most_rows)))
+
+        return map_batches(ranges, each_bucket, schema)
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, min_bytes: int = 100, lead_bytes: int = 24, bucket_rows: int = 150_000
+    documents: DataFrame, min_bytes: int = 100, sorting: Sorting = Sorting()
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` bytes that also starts earlier.
 
@@ -70,81 +105,50 @@ def remove_repeated_bytes(
     id is the smallest. Different texts under one id are ordered by a hash; rows that agree in id
     and text are one document, and each gets its result.
 
-    Args:
-        lead_bytes: A longer lead makes more anchors, but fewer of them are shared by chance.
-        bucket_rows: Suffixes per sorting task, which needs about 1 KB for each.
-
     Returns:
         Every input row with ``n_bytes``, ``n_removed``, the maximal ``removed_spans``, the
         remaining ``kept_bytes``, and these as ``kept_text`` without the characters cut in two.
     """
-    cut = _cut_rows(documents, list(_ADDED), min_bytes, lead_bytes, bucket_rows)
+    cut = _cut_rows(documents, list(_ADDED), min_bytes, sorting)
     return cut.select("row.*", "result.*")
 
 
 def without_repeated_bytes(
-    documents: DataFrame, min_bytes: int = 100, lead_bytes: int = 24, bucket_rows: int = 150_000
+    documents: DataFrame, min_bytes: int = 100, sorting: Sorting = Sorting()
 ) -> DataFrame:
     """The input with each text cut to what ``remove_repeated_bytes`` keeps; null stays null."""
-    cut = _cut_rows(documents, [], min_bytes, lead_bytes, bucket_rows)
+    cut = _cut_rows(documents, [], min_bytes, sorting)
     kept = F.when(F.col("row.text").isNotNull(), F.col("result.kept_text"))
     return cut.select(F.col("row").withField("text", kept).alias("row")).select("row.*")
 
 
 def _cut_rows(
-    documents: DataFrame, replaced: list[str], min_bytes: int, lead_bytes: int, bucket_rows: int
+    documents: DataFrame, replaced: list[str], min_bytes: int, sorting: Sorting
 ) -> DataFrame:
     """Each input ``row`` beside its ``result``."""
-    if not 0 < lead_bytes <= min_bytes:
-        raise ValueError("lead_bytes must lie between 1 and min_bytes.")
+    sizes = {"min_bytes": min_bytes, "lead_bytes": min(sorting.lead_bytes, min_bytes)}
+    if sizes["lead_bytes"] < 1:
+        raise ValueError("Strings and their leads need at least one byte.")
     spark = documents.sparkSession
-    sizes = {"min_bytes": min_bytes, "lead_bytes": lead_bytes}
     texts = documents.select(*key_columns(), utf8("text").alias("text"))
 
     with passes(spark) as scratch:
         with Scratch(spark) as first_pass:
             schema = f"{_ANCHOR_SCHEMA}, lead binary"
             anchors = first_pass.keep(map_batches(texts, partial(_anchors, **sizes), schema))
-            leads = _in_buckets(anchors, F.col("lead"), bucket_rows, _shared_leads, schema)
+            leads = sorting.map_buckets(anchors, "lead", shared_leads, schema)
             shared = _shared_across_boundaries(scratch.keep(leads))
 
         contexts = scratch.keep(_with_contexts(shared, texts, min_bytes))
-        suffix = F.substr("context", F.col("back") + 1)
         schema = f"{KEY_SCHEMA}, start int, end int, undecided binary"
-        found = _in_buckets(contexts, suffix, bucket_rows, partial(_repeats, **sizes), schema)
-        spans = _later_across_boundaries(scratch.keep(found))
-        spans = materialize(
-            spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-        )
+        found = sorting.map_buckets(contexts, "suffix", partial(repeated_spans, **sizes), schema)
+        spans = materialize(_per_document(_later_across_boundaries(scratch.keep(found))))
 
     rows = documents.select(packed_row(documents, replaced), *key_columns())
-    result = map_values(spark, _cut, _ADDED)(utf8("row.text"), "spans")
+    result = map_values(spark, _cut, _ADDED)(utf8("row.text"), "starts", "ends")
     return rows.join(spans, KEY, "left").select("row", result.alias("result"))
 
 
-def _in_buckets(
-    suffixes: DataFrame,
-    leading: Column,
-    bucket_rows: int,
-    work: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-) -> DataFrame:
-    """Range-partition stored suffixes by their ``leading`` bytes and run ``work`` on each bucket.
-
-    The row's place in the stored table is part of the splitters, so equal suffixes fill as many
-    buckets as they need.
-    """
-
-    def each_bucket(batches: Batches) -> Columns:
-        if bucket := list(batches):
-            bucket = pa.concat_batches(bucket)
-            yield from work(bucket)
-
-    count = suffixes.count() // bucket_rows + 1
-    buckets = suffixes.repartitionByRange(count, leading, F.monotonically_increasing_id())
-    return map_batches(buckets, each_bucket, schema)
-
-
 def _shared_across_boundaries(leads: DataFrame) -> DataFrame:
     """The anchors whose lead recurs in their bucket or at the end of another."""
     at_ends = leads.where(F.col("lead").isNotNull())
@@ -162,14 +166,44 @@ def _later_across_boundaries(found: DataFrame) -> DataFrame:
 
 
 def _with_contexts(anchors: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The anchors with their ``context``: the bytes that their windows cover."""
+    """The anchors with the bytes that their windows cover: ``before`` each, and its ``suffix``."""
+
+    def section(origin: Column) -> Column:
+        return F.substr("text", origin + 1, F.lit(_SECTION_BYTES + 2 * min_bytes))
+
+    def context(run: Column) -> Column:
+        start, back, windows = (run[name] for name in _RUN)
+        first = start % _SECTION_BYTES + 1
+        before = F.substr("text", first, back)
+        suffix = F.substr("text", first + back, windows - 1 + min_bytes - back)
+        return F.struct(start.alias("start"), before.alias("before"), suffix.alias("suffix"))
+
+    cut = F.transform(F.sequence(F.lit(0), F.length("text"), F.lit(_SECTION_BYTES)), section)
+    sections = texts.select(*KEY, F.posexplode(cut).alias("section", "text"))
+    runs = _by_section(anchors).agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
+    joined = sections.join(runs, [*KEY, "section"])
+    return joined.select(*KEY, F.inline(F.transform("runs", context)))
+
 
-    def with_context(run: Column) -> Column:
-        length = run["windows"] - 1 + min_bytes
-        return run.withField("context", F.substr("text", run["start"] + 1, length))
+def _per_document(spans: DataFrame) -> DataFrame:
+    """The ``starts`` and ``ends`` of each document's spans, merged within each section first."""
 
-    runs = anchors.groupBy(*KEY).agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
-    return texts.join(runs, KEY).select(*KEY, F.inline(F.transform("runs", with_context)))
+    def opens(start: Column, place: Column) -> Column:
+        return (place == 0) | (start > F.get("all_ends", place - 1))
+
+    def closes(end: Column, place: Column) -> Column:
+        return (place == F.size("all_ends") - 1) | (end < F.get("all_starts", place + 1))
+
+    listed = _by_section(spans).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    ordered = listed.select(*KEY, F.sort_array("spans.start"), F.sort_array("spans.end"))
+    merged = {"starts": F.filter("all_starts", opens), "ends": F.filter("all_ends", closes)}
+    sections = ordered.toDF(*KEY, "all_starts", "all_ends").withColumns(merged)
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in merged]
+    return sections.groupBy(*KEY).agg(*gathered)
+
+
+def _by_section(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(*KEY, F.expr(f"int(start div {_SECTION_BYTES}) as section"))
 
 
 def _anchors(batches: Batches, min_bytes: int, lead_bytes: int) -> Columns:
@@ -197,82 +231,10 @@ def _minimisers(data: np.ndarray, min_bytes: int, lead_bytes: int) -> np.ndarray
     return best.astype(np.uint32).view(np.int32)
 
 
-def _shared_leads(bucket: pa.RecordBatch) -> Columns:
-    """The anchors that may share their lead. Up to two of each end's run keep it, as evidence."""
-    data, bounds = end_to_end(bucket["lead"])
-    order, is_new = multikey_sort(as_letters(data, bounds[:-1], bounds[1]))
-    run = np.cumsum(is_new) - 1
-    place_in_run = np.arange(len(run)) - np.flatnonzero(is_new)[run]
-    is_evidence = ((run == 0) | (run == run[-1])) & (place_in_run < 2)
-
-    yield bucket.take(order[is_evidence]).columns
-    shared = bucket.take(order[(np.bincount(run)[run] > 1) & ~is_evidence]).drop_columns("lead")
-    yield *shared.columns, pa.nulls(len(shared))
-
-
-def _repeats(bucket: pa.RecordBatch, min_bytes: int, lead_bytes: int) -> Columns:
-    """The spans that repeat earlier ones of the bucket, and windows that other buckets may hold."""
-    doc, variant, start, back = numbers(bucket, *KEY, "start", "back")
-    # Sorts are stable, so in corpus order the first of equal strings is the earliest.
-    bucket = bucket.take(np.lexsort((start + back, variant, doc)))
-    doc, variant, start, back, windows = numbers(bucket, *KEY, *_RUN)
-    place = np.cumsum(run_starts(doc, variant, start + back))
-    data, bounds = end_to_end(bucket["context"])
-    anchor = bounds[:-1] + back
-
-    def spans(rows: np.ndarray, skip: np.ndarray | int, count: np.ndarray | int) -> tuple:
-        first = start[rows] + skip
-        return doc[rows], variant[rows], first, first + count - 1 + min_bytes
-
-    def is_later(rows: np.ndarray, is_new: np.ndarray) -> np.ndarray:
-        return place[rows] != place[rows[is_new]][np.cumsum(is_new) - 1]
-
-    # Inside a long repeat whole contexts are equal, which settles all their windows at once.
-    suffixes = as_letters(data, anchor, bounds[1:] - anchor)
-    shapes = np.stack([back, windows], axis=1).astype(np.uint64)
-    before = as_letters(data, bounds[:-1], back)
-    order, is_new = multikey_sort(np.hstack([suffixes, before, shapes]))
-    copies = order[is_later(order, is_new)]
-    yield *spans(copies, 0, windows[copies]), pa.nulls(len(copies))
-
-    distinct = order[is_new]
-    lead = np.cumsum(run_starts(*as_letters(data, anchor[distinct], lead_bytes).T)) - 1
-    at_end = np.zeros(len(bucket), bool)
-    at_end[distinct] = (lead == 0) | (lead == lead[-1])
-    unsettled = np.sort(distinct[at_end[distinct] | (np.bincount(lead)[lead] > 1)])
-
-    for rows, skip in _windows_by_reach(unsettled, back[unsettled], windows[unsettled]):
-        order, is_new = multikey_sort(as_letters(data, bounds[rows] + skip, min_bytes))
-        later = np.sort(order[is_later(rows[order], is_new)])
-        runs = run_bounds(rows[later], skip[later] - np.arange(len(later)))
-        firsts = later[runs[:-1]]
-        yield *spans(rows[firsts], skip[firsts], np.diff(runs)), pa.nulls(len(firsts))
-
-        earliest = order[is_new & at_end[rows[order]]]
-        strings = [data[at : at + min_bytes].tobytes() for at in (bounds[rows] + skip)[earliest]]
-        yield *spans(rows[earliest], skip[earliest], 1), strings
-
-
-def _windows_by_reach(
-    rows: np.ndarray, back: np.ndarray, windows: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every window of the rows as its row and its number there, in portions of bounded size.
-
-    Equal windows start equally far before their anchors, so they fall into the same portion.
-    """
-    reaches = np.arange(back.max() + 1)
-    portions = min(windows.sum() // _WINDOWS_SORTED_AT_ONCE + 1, len(reaches))
-    for reach in np.array_split(reaches, portions):
-        firsts = np.maximum(back - reach[-1], 0)
-        counts = np.maximum(np.minimum(back - reach[0] + 1, windows) - firsts, 0)
-        yield np.repeat(rows, counts), ranges(firsts, counts)
-
-
-def _cut(texts: pa.Array, spans: pa.ListArray) -> Iterator[tuple]:
-    for text, found in zip(texts, spans):
+def _cut(texts: pa.Array, starts: pa.ListArray, ends: pa.ListArray) -> Iterator[tuple]:
+    for text, own_starts, own_ends in zip(texts, starts, ends):
         text = text.as_py()
-        ends = found.values.flatten().to_numpy() if found.is_valid else np.empty(0, int)
-        removed = merge_spans(ends[::2], ends[1::2])
+        removed = merge_spans(own_starts.values, own_ends.values) if own_starts.is_valid else []
         pieces = [text[start:end] for start, end in gaps_between(removed, len(text))]
         kept, readable = b"".join(pieces), "".join(p.decode(errors="ignore") for p in pieces)
         yield len(text), len(text) - len(kept), removed, kept, readable

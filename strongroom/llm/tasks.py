@@ -66,6 +66,24 @@ def by_bytes(batches: Batches, column: str, limit: int = 2**20) -> Iterator[pa.R
             yield batch.slice(start, end - start)
 
 
+def by_rows(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``limit`` up to twice as many, and a last one with the rest."""
+    waiting: list[pa.RecordBatch] = []
+
+    def gathered() -> pa.RecordBatch:
+        rows = pa.concat_batches(waiting)
+        waiting.clear()
+        return rows
+
+    for batch in batches:
+        for start in range(0, len(batch), limit):
+            waiting.append(batch.slice(start, limit))
+            if sum(map(len, waiting)) >= limit:
+                yield gathered()
+    if waiting:
+        yield gathered()
+
+
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by ``keys``, in batches that split no key. Keys must have few rows."""
     waiting: list[pa.RecordBatch] = []

@@ -4,13 +4,14 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from strongroom.llm.multikey import multikey_sort
 from strongroom.llm.queries import suffix_array_dedup
-from strongroom.llm.suffix_array import remove_repeated_bytes, without_repeated_bytes
+from strongroom.llm.suffix_array import Sorting, remove_repeated_bytes, without_repeated_bytes
 from tests.llm.samples import (
     DOCUMENT_SCHEMA,
     assert_columns_survive,
@@ -58,24 +59,31 @@ def test_multikey_sort_is_a_stable_sort(strings):
 
 
 def test_odd_documents_match_brute_force(odd_frame):
-    rows = remove_repeated_bytes(odd_frame, bucket_rows=3000).collect()
+    rows = remove_repeated_bytes(odd_frame, sorting=Sorting(bucket_rows=3000)).collect()
     assert outcomes(rows) == brute_force(odd_documents(), 100)
     assert_columns_survive(rows)
 
 
-def test_strings_that_fill_several_buckets_are_compared_across_them(spark):
+@pytest.mark.parametrize("max_tasks", [2, 1000])
+def test_strings_that_fill_several_buckets_are_compared_across_them(spark, max_tasks):
     shared = "a passage in every text"
     documents = [(n, prose(n, 9, vocabulary=3) + shared + prose(-n, 2)) for n in range(1, 150)]
     frame = spark.createDataFrame(documents, DOCUMENT_SCHEMA)
-    rows = remove_repeated_bytes(frame, min_bytes=26, lead_bytes=2, bucket_rows=25).collect()
+    sorting = Sorting(lead_bytes=2, bucket_rows=25, max_tasks=max_tasks)
+    rows = remove_repeated_bytes(frame, 26, sorting).collect()
     assert outcomes(rows) == brute_force(documents, 26)
 
 
+def test_a_long_run_of_one_byte_shrinks_to_that_byte(spark):
+    run = spark.sql("select 1 as doc_id, concat('a', repeat('x', 200000), 'z') as text")
+    assert outcomes(remove_repeated_bytes(run).collect()) == {(1, 200_002, 199_999, 1, b"axz"): 1}
+
+
 def test_texts_lose_the_characters_that_a_cut_divides(spark):
     # In UTF-8, "я" and "ю" start with the same byte.
     documents = [(1, "abcdefghя"), (2, "X abcdefghю Y"), (3, None)]
     frame = spark.createDataFrame(documents, DOCUMENT_SCHEMA).selectExpr("*", "0 as n_bytes")
-    cut = without_repeated_bytes(frame, min_bytes=8, lead_bytes=4)
+    cut = without_repeated_bytes(frame, min_bytes=8)
     assert sorted(cut.collect()) == [(1, "abcdefghя", 0), (2, "X  Y", 0), (3, None, 0)]
 
 
