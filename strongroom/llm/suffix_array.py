@@ -68,7 +68,7 @@ class Sorting:
     """
 
     lead_bytes: int = 24
-    bucket_rows: int = 150_000
+    bucket_rows: int = 60_000
     max_tasks: int = 100_000
 
     def map_buckets(

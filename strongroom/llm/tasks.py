@@ -36,6 +36,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Columns], schema: str
         for columns in work(batches):
             typed = [_typed(values, field.type) for values, field in zip(columns, fields)]
             yield pa.record_batch(typed, schema=fields)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -45,14 +46,21 @@ def map_values(
 ) -> Callable[..., Column]:
     """A column function that gives ``work`` a batch of each argument and gets a struct per row.
 
-    It is declared nondeterministic only so that a filter on its result does not run it twice.
+    The first argument is a text, which sizes the batches. The function is declared nondeterministic
+    only so that a filter on its result does not run it twice.
     """
     _ship_library(spark)
     struct = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
     fields = pa.struct(to_arrow_schema(struct))
 
-    def run(*columns: pa.Array) -> pa.Array:
-        return pa.array(work(*columns), fields, size=len(columns[0]))
+    def as_batch(arguments: pa.Array | tuple[pa.Array, ...]) -> pa.RecordBatch:
+        columns = arguments if isinstance(arguments, tuple) else [arguments]
+        return pa.record_batch({str(place): column for place, column in enumerate(columns)})
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in by_bytes(map(as_batch, batches), "0"):
+            yield pa.array(work(*batch.columns), fields, size=len(batch))
+        _release_memory()
 
     return F.arrow_udf(run, struct).asNondeterministic()
 
@@ -128,6 +136,11 @@ def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def _release_memory() -> None:
+    """Arrow keeps freed memory for itself, which a worker would hold long after its task."""
+    pa.default_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library even if it is installed only where the job starts."""
     context, root = spark.sparkContext, Path(strongroom.__file__).parent
