@@ -6,7 +6,7 @@ exponential key divided by its quality, and documents are taken in the order of
 the prefix sum of their sizes reaches the budget.
 
 Only sizes and keys are sorted. That yields one cut-off key per source, which the documents are
-then held against.
+then held against. Only if it falls among repeated rows are these numbered, to take some of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.frames import packed_row, passes
 from strongroom.operators.running import sum_of, with_overall_totals_before, with_totals_before
-from strongroom.operators.skew import HotKeys, salted_join
+from strongroom.operators.skew import HotKeys, salted_join, scattering
 from strongroom.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -74,7 +74,7 @@ def mix_sources(
     depends on the rows and the seed, not on their order or partitioning.
 
     Null is a source like any other. Rows that agree in id, text and quality draw the same key and
-    count as one document of their joint size. A null size is 0, and a null, zero or negative
+    are taken one by one, as far as the budget goes. A null size is 0, and a null, zero or negative
     quality goes last.
 
     Args:
@@ -115,15 +115,31 @@ def _decided(
     )
 
     with passes(documents.sparkSession) as scratch:
-        draws = scratch.keep(rows.groupBy(*_SOURCE, "key").agg(F.sum("size").alias("size")))
+        totals = F.sum("size").alias("size"), F.count("*").alias("repeats")
+        draws = scratch.keep(rows.groupBy(*_SOURCE, "key").agg(*totals))
         hot = HotKeys(draws.select(*_SOURCE))
         sources = scratch.keep(draws.groupBy(*_SOURCE).agg(F.sum("size").alias("source_size")))
         budgets = scratch.keep(_budgets(_weighted(sources, mix.weights), mix.share, mix.max_epochs))
         plan = materialize(budgets.join(_cut_offs(draws, budgets, hot), _SOURCE, "left"))
 
-    sampled = F.coalesce(F.col("key") <= F.col("cut_off"), F.lit(False))
-    planned = salted_join(rows, plan, _SOURCE, "left", hot, salt=F.hash("key"))
-    return planned.withColumn("copies", F.col("epochs") + sampled.cast("int"))
+    planned = salted_join(rows, plan, _SOURCE, "left", hot, salt=scattering(rows.select("key")))
+    planned = planned.withColumn("sampled", F.col("key") <= F.col("cut_off"))
+    if not plan.where("quota is not null").isEmpty():
+        planned = _within_quotas(planned)
+    return planned.withColumn("copies", F.expr("epochs + if(sampled, 1, 0)"))
+
+
+def _within_quotas(planned: DataFrame) -> DataFrame:
+    """Of the rows that share their source's cut-off key, let only its ``quota`` be ``sampled``."""
+    is_tied = F.col("quota").isNotNull() & (F.col("key") == F.col("cut_off"))
+    # A row's place decides only between rows that nothing else tells apart.
+    content = F.xxhash64(F.col("row").cast("string"))
+    order = {"content": content, "place": F.monotonically_increasing_id()}
+    tied = materialize(planned.where(is_tied).withColumns(order))
+    hot = HotKeys(tied.select(*_SOURCE))
+    numbered = with_totals_before(tied, _SOURCE, list(order), {"ahead": sum_of(F.lit(1))}, hot)
+    decided = numbered.withColumn("sampled", F.zeroifnull("ahead") < F.col("quota"))
+    return planned.where(~is_tied).union(decided.select(*planned.columns))
 
 
 def _exponential_key(quality: Column, seed: int) -> Column:
@@ -169,9 +185,15 @@ def _budgets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
 
 
 def _cut_offs(draws: DataFrame, budgets: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each source's last key that brings it nearer to its budget."""
+    """Each source's last key that brings it nearer to its budget.
+
+    If only some of that key's rows do, their number is the ``quota``. Otherwise that is null.
+    """
     summed = with_totals_before(draws, _SOURCE, ["key"], {"before": sum_of("size")}, hot)
     budgets = budgets.where("budget > 0").select(*_SOURCE, "budget")
     joined = salted_join(summed, budgets, _SOURCE, hot=hot, distinct=True)
-    within = joined.where(F.zeroifnull("before") + F.col("size") / 2 <= F.col("budget"))
-    return within.groupBy(*_SOURCE).agg(F.max("key").alias("cut_off"))
+    room, row_size = F.col("budget") - F.zeroifnull("before"), F.col("size") / F.col("repeats")
+    fitting = F.floor(F.try_divide(room, row_size) + 0.5)
+    quota = F.when(fitting < F.col("repeats"), fitting)
+    within = joined.where(row_size / 2 <= room).groupBy(*_SOURCE)
+    return within.agg(F.max("key").alias("cut_off"), F.max_by(quota, "key").alias("quota"))

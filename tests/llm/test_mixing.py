@@ -71,6 +71,22 @@ def test_quality_decides_what_a_hot_source_gives_up(cluster):
     assert values(again, *documents.columns) == values(rows, *documents.columns)
 
 
+def test_a_budget_that_ends_among_repeated_rows_takes_some_of_them(cluster):
+    documents = cluster.range(3001, numPartitions=4).selectExpr(
+        "if(id < 2000, null, id) as doc_id",
+        "'three little words' as text",
+        "if(id < 1300, 'a', if(id < 2000, null, 'b')) as source",
+        "id % 7 as crawl",
+    )
+    mixed = mix_sources(documents, Mix((5, 2, 1)))
+    rows = mixed.collect()
+    assert len(rows) == 3001
+    assert_mixed([row.asDict() for row in rows], (5, 2, 1))
+
+    again = mix_sources(documents.repartition(3), Mix((5, 2, 1))).collect()
+    assert values(again, *mixed.columns) == values(rows, *mixed.columns)
+
+
 def test_no_documents_give_no_rows(odd_frame):
     assert mix_sources(odd_frame.withColumn("source", F.lit("a")).limit(0), Mix([1])).isEmpty()
     with pytest.raises(ValueError):
