@@ -47,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of the words.
 
-    Null is the last source and a null text has no words. Repeated rows are taken equally often.
+    Null is the last source and a null text has no words. Each repeated row counts on its own.
     """
     return mixed_documents(docs, standard.SOURCE_MIX)
 
