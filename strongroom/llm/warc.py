@@ -29,7 +29,7 @@ from strongroom.llm.frames import lowest_if_null, passes, utf8
 from strongroom.llm.tasks import Batches, Columns, by_bytes, map_batches
 from strongroom.operators.rows import union_all
 from strongroom.operators.sizes import shuffle_tasks
-from strongroom.operators.skew import salted_join
+from strongroom.operators.skew import HotKeys, salted_join
 
 _KEY = ["page", "variant"]
 
@@ -46,6 +46,9 @@ _HEADER_BYTES = 500
 _SAMPLES_PER_SHARD = 32
 _BYTES_PER_BATCH = 4 * 2**20
 
+# So many exact repeats of a row may stay together in one task.
+_REPEATS_PER_TASK = 1024
+
 
 def write_warc(
     pages: DataFrame,
@@ -59,7 +62,7 @@ def write_warc(
 
     Of equal payloads the one with the largest ``page_id`` is a response and the others revisit it.
     Null HTML is empty, a null URL is ``about:blank`` and a null id is the smallest. Rows that share
-    an id are ordered by a hash, and an exactly repeated row revisits its first copy. An empty
+    an id are ordered by a hash, and of exactly repeated rows all but one are revisits. An empty
     table gives an empty manifest.
 
     Args:
@@ -94,6 +97,13 @@ def write_warc(
         # SHA-1 is what readers expect in a record, but it is not safe for telling payloads apart.
         measures = {"digest": F.unhex(F.sha2("payload", 256)), "size": F.length("payload")}
         digests = scratch.keep(rows.withColumns(measures).drop("payload"))
+        repeats = digests.groupBy(*_KEY).agg(F.count("*").alias("repeats"))
+        crowded = scratch.keep(repeats.where(F.col("repeats") > _REPEATS_PER_TASK))
+        if not crowded.isEmpty():
+            hot = HotKeys(digests.select(*_KEY))
+            rows = _told_apart(rows, crowded, hot)
+            digests = scratch.keep(_told_apart(digests, crowded, hot))
+
         notes = _revisit_notes(digests.where(F.col("size") >= min_revisit_bytes))
         splitters = _splitters(digests, shards)
         ranged = union_all([rows, notes]).repartitionById(len(splitters) + 1, _shard(splitters))
@@ -113,6 +123,25 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(archives, read, _RECORD_SCHEMA)
 
 
+def _told_apart(rows: DataFrame, crowded: DataFrame, hot: HotKeys) -> DataFrame:
+    """The same rows with a key for each repeat of a crowded one, so that ranges can part them.
+
+    Repeats are alike, so one of them is multiplied again instead of numbering them all.
+    """
+    joined = salted_join(rows, crowded, _KEY, "left", hot, salt=F.spark_partition_id())
+    firsts = F.sequence(F.lit(0), F.col("repeats") - 1, F.lit(_REPEATS_PER_TASK))
+    last = F.least(F.col("first") + _REPEATS_PER_TASK, F.col("repeats")) - 1
+    numbered = (
+        joined.where("repeats is not null")
+        .dropDuplicates(_KEY)
+        .withColumn("first", F.explode(firsts))
+        .repartition(shuffle_tasks(rows.sparkSession), *_KEY, "first")
+        .withColumn("number", F.explode(F.sequence("first", last)))
+        .withColumn("variant", F.xxhash64("variant", "number"))
+    )
+    return union_all([joined.where("repeats is null"), numbered]).select(*rows.columns)
+
+
 def _revisit_notes(digests: DataFrame) -> DataFrame:
     """The key of each page that repeats another page's payload, with that ``original``."""
     originals = digests.groupBy("digest").agg(

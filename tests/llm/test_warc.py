@@ -89,6 +89,24 @@ def test_files_roll_in_order_and_do_not_depend_on_the_partitioning(cluster, tmp_
     assert {head["warc-refers-to"] for head in heads[:297:3]} == {heads[297]["warc-record-id"]}
 
 
+def test_a_mass_of_identical_rows_is_shared_among_the_writers(cluster, tmp_path):
+    pages = cluster.range(4000, numPartitions=4).selectExpr("least(id, 1000) as page_id")
+    pages = pages.selectExpr("*", "'http://example.com' as url", "string(page_id) as html")
+    manifest = write_warc(pages, str(tmp_path), CAPTURED, shards=8).collect()
+    assert max(listed.n_records for listed in manifest) < 1000
+
+    rows = read_warc(cluster, str(tmp_path)).collect()
+    responses = {(page_id, "response", None): 1 for page_id in range(1001)}
+    revisits = {(1000, "revisit", 1000): 2999}
+    assert values(rows, "page_id", "record_type", "refers_to") == responses | revisits
+
+    data = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
+    heads = {head["warc-record-id"]: head for head, _ in read_records(io.BytesIO(data))}
+    assert len(heads) == len(rows) + len(manifest)
+    (original,) = {head["warc-refers-to"] for head in heads.values() if "warc-refers-to" in head}
+    assert heads[original]["warc-type"] == "response"
+
+
 def test_damage_is_noticed(spark, tmp_path):
     # A record and an archive are corrupted on purpose.
     record = gzip.decompress(compressed_record({"WARC-Record-ID": "<id>"}, b"payload"))
