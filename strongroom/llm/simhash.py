@@ -14,7 +14,7 @@ from strongroom.llm.components import least_in_component
 from strongroom.llm.frames import KEY, KEY_SCHEMA, key_columns, packed_row, passes, utf8
 from strongroom.llm.hamming_trie import BITS, spanning_links
 from strongroom.llm.tasks import Batches, Columns, by_bytes, map_batches
-from strongroom.operators.skew import salted_join
+from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.scratch import materialize
 
 # The seed of Spark's own ``xxhash64``, so that SQL can reproduce a fingerprint.
@@ -52,10 +52,12 @@ def drop_near_duplicates(
 
     It has the group's smallest id, null being the smallest. A hash of the text settles a tie.
     """
-    _, groups = _grouped(documents, shingle_words, max_distance, task_rows)
+    prints, groups = _grouped(documents, shingle_words, max_distance, task_rows)
     keepers = groups.where("fingerprint = keeper.fingerprint").select("keeper.*").select(*KEY)
     rows = documents.select(packed_row(documents), *key_columns())
-    return rows.join(keepers, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    hot = HotKeys(prints.select(*KEY))
+    kept = salted_join(rows, keepers, KEY, "left_semi", hot, salt=F.spark_partition_id())
+    return kept.dropDuplicates(KEY).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

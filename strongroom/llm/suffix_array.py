@@ -22,7 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.arrays import anchored_runs, gaps_between, merge_spans, mix, stretches
@@ -39,6 +39,7 @@ from strongroom.llm.tasks import (
     map_values,
     numbers,
 )
+from strongroom.operators.skew import HotKeys, salted_join
 from strongroom.sources.scratch import Scratch, materialize
 
 # An anchor stands for ``windows`` windows. The first starts at ``start``, ``back`` bytes before it.
@@ -47,6 +48,7 @@ _ANCHOR_SCHEMA = f"{KEY_SCHEMA}, start int, back int, windows int"
 
 # Anchors and spans are gathered for this much of a document at a time, however long it is.
 _SECTION_BYTES = 2**16
+_SECTION = [*KEY, "section"]
 
 _ADDED = {
     "n_bytes": "long",
@@ -180,8 +182,10 @@ def _with_contexts(anchors: DataFrame, texts: DataFrame, min_bytes: int) -> Data
 
     cut = F.transform(F.sequence(F.lit(0), F.length("text"), F.lit(_SECTION_BYTES)), section)
     sections = texts.select(*KEY, F.posexplode(cut).alias("section", "text"))
-    runs = _by_section(anchors).agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
-    joined = sections.join(runs, [*KEY, "section"])
+    anchors = _with_section(anchors)
+    runs = anchors.groupBy(*_SECTION).agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
+    hot = HotKeys(anchors.select(*_SECTION))
+    joined = salted_join(sections, runs, _SECTION, hot=hot, salt=F.spark_partition_id())
     return joined.select(*KEY, F.inline(F.transform("runs", context)))
 
 
@@ -194,7 +198,8 @@ def _per_document(spans: DataFrame) -> DataFrame:
     def closes(end: Column, place: Column) -> Column:
         return (place == F.size("all_ends") - 1) | (end < F.get("all_starts", place + 1))
 
-    listed = _by_section(spans).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    by_section = _with_section(spans).groupBy(*_SECTION)
+    listed = by_section.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     ordered = listed.select(*KEY, F.sort_array("spans.start"), F.sort_array("spans.end"))
     merged = {"starts": F.filter("all_starts", opens), "ends": F.filter("all_ends", closes)}
     sections = ordered.toDF(*KEY, "all_starts", "all_ends").withColumns(merged)
@@ -202,8 +207,8 @@ def _per_document(spans: DataFrame) -> DataFrame:
     return sections.groupBy(*KEY).agg(*gathered)
 
 
-def _by_section(rows: DataFrame) -> GroupedData:
-    return rows.groupBy(*KEY, F.expr(f"int(start div {_SECTION_BYTES}) as section"))
+def _with_section(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("section", F.expr(f"int(start div {_SECTION_BYTES})"))
 
 
 def _anchors(batches: Batches, min_bytes: int, lead_bytes: int) -> Columns:
