@@ -42,7 +42,8 @@ def passes(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space in which each pass gives up its shuffle files as soon as it is written.
 
     Spark otherwise keeps them until a garbage collection happens to notice, so the disks would
-    have to hold all passes at once.
+    have to hold all passes at once. The setting is the session's, so of operators that overlap
+    only the one that switched it on puts it back.
     """
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
@@ -50,4 +51,5 @@ def passes(spark: SparkSession) -> Iterator[Scratch]:
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
