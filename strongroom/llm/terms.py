@@ -11,15 +11,16 @@ from collections.abc import Sequence
 
 from ahocorasick import Automaton
 
+BEGINNING_LETTERS = range(3, 9)
+
 _WORD = re.compile(r"\w+")
-_BEGINNING_LETTERS = range(3, 9)
 _MORE = "*"
 
 
-def distinct_terms(text: bytes) -> set[str]:
+def distinct_terms(text: bytes, beginning_letters: Sequence[int] = BEGINNING_LETTERS) -> set[str]:
     words = longer = set(_WORD.findall(_lowered(text)))
     beginnings = set()
-    for letters in _BEGINNING_LETTERS:
+    for letters in sorted(beginning_letters):
         longer = [word for word in longer if len(word) > letters]
         beginnings.update([word[:letters] for word in longer])
     return words.union([beginning + _MORE for beginning in beginnings])

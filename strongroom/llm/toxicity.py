@@ -9,8 +9,9 @@ votes without itself, turns votes into probabilities (Platt, 1999).
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from strongroom.llm.block_max import BlockMaxIndex, SparseVector
 from strongroom.llm.frames import packed_row, passes, utf8
 from strongroom.llm.tasks import Batches, Columns, by_bytes, map_batches, map_values
-from strongroom.llm.terms import Vocabulary, distinct_terms
+from strongroom.llm.terms import BEGINNING_LETTERS, Vocabulary, distinct_terms
 from strongroom.operators.rows import top_per_key
 from strongroom.operators.sizes import tasks_for
 
@@ -94,6 +95,7 @@ def fit_toxicity(
     max_examples: int = 20_000,
     max_terms: int = 4096,
     min_lift: float = 0.2,
+    beginning_letters: Sequence[int] = BEGINNING_LETTERS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
@@ -106,11 +108,12 @@ def fit_toxicity(
         max_examples: The size of the sample of labelled ids, which are drawn by a hash.
         max_terms: The size of the vocabulary at most.
         min_lift: How far a term must raise the share of toxic examples from the usual towards 1.
+        beginning_letters: The lengths of the word beginnings that are terms beside whole words.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     with passes(documents.sparkSession) as scratch:
         examples = scratch.keep(_examples(texts, labels, max_examples))
-        vocabulary = _telling_terms(examples, max_terms, min_lift)
+        vocabulary = _telling_terms(examples, max_terms, min_lift, beginning_letters)
         counted = _with_term_counts(examples, vocabulary).toArrow().sort_by("doc_id")
     idf = _inverse_frequencies(texts, vocabulary)
 
@@ -134,11 +137,14 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     return top_per_key(labelled, ["family", "toxic"], ["doc_id"], 1, "rank").drop("family", "rank")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> Vocabulary:
+def _telling_terms(
+    examples: DataFrame, max_terms: int, min_lift: float, beginning_letters: Sequence[int]
+) -> Vocabulary:
     """The terms whose examples are surely more often toxic than examples at large."""
     usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     spread = examples.repartition(tasks_for(examples), "doc_id")
-    counts = map_batches(spread, _examples_per_term, "term string, seen long, toxic long")
+    count = partial(_examples_per_term, beginning_letters=beginning_letters)
+    counts = map_batches(spread, count, "term string, seen long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
     share = _wilson_lower_bound(F.col("toxic"), F.col("seen"))
     telling = counts.where((F.col("toxic") > 0) & (share >= usual + min_lift * (1 - usual)))
@@ -206,11 +212,11 @@ def _tf_idf(terms: list[int], counts: list[int], idf: np.ndarray) -> SparseVecto
     return np.array(terms, int), weights / (np.linalg.norm(weights) or 1)
 
 
-def _examples_per_term(batches: Batches) -> Columns:
+def _examples_per_term(batches: Batches, beginning_letters: Sequence[int]) -> Columns:
     for batch in by_bytes(batches, "text", 8 * 2**20):
         seen, toxic = Counter(), Counter()
         for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            terms = distinct_terms(text)
+            terms = distinct_terms(text, beginning_letters)
             seen.update(terms)
             toxic.update(terms if is_toxic else ())
         yield list(seen), list(seen.values()), [toxic.get(term, 0) for term in seen]
