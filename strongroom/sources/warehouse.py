@@ -37,8 +37,12 @@ DEFAULT_SEGMENTS = 2
 # An upserted table is folded into one write when it is spread over more than this many.
 MAX_UPSERT_WRITES = 16
 
+# Fewer appends than this are not worth merging.
+MIN_MERGED_APPENDS = 64
+
 _WRITE = "write"
 _APPEND, _REPLACE, _COMPACT, _REGROUP = "append", "replace", "compact", "regroup"
+_MERGE = "merge"
 _EMPTY = "empty"
 
 
@@ -96,7 +100,7 @@ class Table:
     def read_before(self, batch: str) -> DataFrame:
         """The table as it was before a batch, so that a repeated step sees what it first saw."""
         earlier = list(takewhile(lambda write: write.batch != batch, self._history()))
-        return self._rows(_since_last(_COMPACT, earlier))
+        return self._rows(_live(earlier))
 
     def batches(self) -> list[str]:
         """The names of the stored batches, oldest first."""
@@ -113,6 +117,15 @@ class Table:
         if batch not in self.batches():
             self._write(rows, _APPEND, batch)
 
+    def merge_appends(self) -> None:
+        """Once many appends have piled up, copy them into one write that scans open instead.
+
+        No row is copied twice. The appends stay, since restarts and streams read them by batch.
+        """
+        appends = _last_appends(self._live_writes())
+        if len(appends) >= MIN_MERGED_APPENDS:
+            self._write(self._rows(appends).hint("rebalance"), _MERGE, "all")
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old ones stay readable until that succeeds."""
         self._write(rows, _REPLACE, "all")
@@ -123,8 +136,8 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Unfinished and superseded folders, which a retention job may delete between runs."""
-        live = {write.folder for write in self._live_writes()}
-        return [folder for folder in self._write_folders() if folder not in live]
+        needed = {write.folder for write in _since_last(_COMPACT, self._history())}
+        return [folder for folder in self._write_folders() if folder not in needed]
 
     def _write_folders(self) -> list[str]:
         return files.glob(self.spark, f"{self.folder}/{_WRITE}=*")
@@ -135,7 +148,7 @@ class Table:
         return _since_last(_REPLACE, [_Write.of(path.rpartition("/")[0]) for path in markers])
 
     def _live_writes(self) -> list[_Write]:
-        return _since_last(_COMPACT, self._history())
+        return _live(self._history())
 
     def _partition_columns(self) -> dict[str, str]:
         segment = {SEGMENT: INT} if self.spec.segment_by else {}
@@ -352,6 +365,21 @@ def _since_last(kind: str, writes: list[_Write]) -> list[_Write]:
     return writes[max(positions, default=0) :]
 
 
+def _last_appends(writes: list[_Write]) -> list[_Write]:
+    """The appends that no other kind of write has followed."""
+    return list(takewhile(lambda write: write.kind == _APPEND, reversed(writes)))[::-1]
+
+
+def _live(history: list[_Write]) -> list[_Write]:
+    """The writes that no later one has copied."""
+    live: list[_Write] = []
+    for write in _since_last(_COMPACT, history):
+        if write.kind == _MERGE:
+            del live[len(live) - len(_last_appends(live)) :]
+        live.append(write)
+    return live
+
+
 def _moves(as_of: date) -> Column:
     """Whether a stored partition belongs in a coarser one by this date."""
     return ~tier_start(F.col(TIER_START), as_of).eqNullSafe(F.col(TIER_START))

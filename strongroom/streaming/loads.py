@@ -13,7 +13,7 @@ from strongroom.functions.times import now
 from strongroom.model.entities import DIALOGS, ENTITIES, Entity
 from strongroom.model.vault import H_DIALOGS, H_GROUPS, H_USERS, L_GROUPS_DIALOGS, L_USER_MESSAGE
 from strongroom.plans.ingest.load import load_lines
-from strongroom.plans.vault.load import Vault
+from strongroom.plans.vault.load import Vault, stored_specs
 from strongroom.sources.extracts import Landing
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
@@ -63,11 +63,15 @@ def start_message_vault(
     """Add arriving messages to their hub and link them to the stored users and groups.
 
     The stored tables decide what is new, so no key is kept a second time as streaming state, and
-    keys from earlier batch loads count too.
+    keys from earlier batch loads count too. Every increment scans them, so their small writes are
+    merged now and then.
     """
+    tables = [H_DIALOGS, *MESSAGE_LINKS]
 
     def store(dialogs: DataFrame, batch: str) -> None:
         load = Vault(warehouse).start_load(Staging.of({DIALOGS: dialogs}), now(), batch)
-        load.run([H_DIALOGS, *MESSAGE_LINKS])
+        load.run(tables)
+        for spec in stored_specs(tables):
+            warehouse.table(spec).merge_appends()
 
     return start(arriving.dialogs.drop("message"), warehouse, "message_vault", store, every)

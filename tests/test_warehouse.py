@@ -14,7 +14,8 @@ from strongroom.model.tables import TableSpec
 from strongroom.plans.layout.segments import read_segments, write_segments
 from strongroom.sources import warehouse as storage
 from strongroom.sources.scratch import Scratch, materialize, shared_folder
-from tests.helpers import bag, crash_while_writing, settings
+from strongroom.streaming.queries import stream_message_vault
+from tests.helpers import assert_matches_definition, bag, crash_while_writing, settings
 from tests.made_up import frame
 
 COLUMNS = {"id": "bigint", "at": "timestamp_ntz"}
@@ -81,6 +82,28 @@ def test_the_latest_upsert_wins_across_compactions(spark, warehouse, monkeypatch
     assert bag(table.read()) == bag(expected.items())
 
 
+@pytest.mark.parametrize("spec", [PLAIN, TIERED], ids=lambda spec: spec.name)
+def test_merged_appends_are_read_once_from_fewer_folders(spark, warehouse, monkeypatch, spec):
+    monkeypatch.setattr(storage, "MIN_MERGED_APPENDS", 2)
+    table, rows = warehouse.table(spec), HISTORY[:5]
+    for number, row in enumerate(rows):
+        table.append(frame(spark, COLUMNS, [row]), str(number))
+        if number == 1:
+            with crash_while_writing(spec.name):
+                table.merge_appends()
+        table.merge_appends()
+
+    opened = {uri.partition("/write=")[2].partition("/")[0] for uri in table.read().inputFiles()}
+    assert [label.split("-")[1] for label in sorted(opened)] == ["merge", "merge", "append"]
+    assert bag(table.read()) == bag(rows)
+    assert bag(table.read_before("3")) == bag(rows[:3])
+    assert bag(table.read_batch("1")) == bag(rows[1:2])
+    assert table.batches() == list("01234") and len(table.obsolete_folders()) == 1
+    if spec.tier_column:
+        table.regroup(date(2025, 1, 15))
+        assert bag(table.read()) == bag(rows)
+
+
 def test_a_stopped_upsert_leaves_the_previous_state(spark, warehouse):
     table = warehouse.keyed(KEYED)
     table.upsert(frame(spark, COLUMNS, [(1, JANUARY)]), "a")
@@ -89,6 +112,13 @@ def test_a_stopped_upsert_leaves_the_previous_state(spark, warehouse):
     assert bag(table.read()) == bag([(1, JANUARY)])
 
 
+def test_the_message_stream_stores_the_same_when_it_merges(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(storage, "MIN_MERGED_APPENDS", 2)
+    stored = stream_message_vault(spark, awkward_dir)
+    assert any("-merge-" in uri for uri in stored.inputFiles())
+    assert_matches_definition(stored, "stream_message_vault", awkward_dir, ["hash_key"])
+
+
 def test_a_date_range_opens_only_its_partitions(spark, warehouse):
     table = warehouse.tiered(TIERED)
     table.append(frame(spark, COLUMNS, HISTORY), "a")
