@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.concurrency import run_together
+from strongroom.functions.keys import row_hash
 from strongroom.model.tables import BIGINT, STRING, TableSpec
 from strongroom.model.vault import HUBS, LINKS, Hub, Link
 from strongroom.operators.rows import union_all
+from strongroom.operators.sizes import tasks_for
 from strongroom.plans.vault.rows import VaultView
+from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
 
@@ -17,6 +23,8 @@ COLLISIONS = TableSpec(
     {"table_name": STRING, "hash_key": BIGINT, "first_id": BIGINT, "second_id": BIGINT},
 )
 
+_COLLIDES = "has_key and uses > 1"
+
 
 def derived_keys(staging: Staging) -> DataFrame:
     """Each business key of each hub and link with the hash key that a load would give it."""
@@ -31,24 +39,45 @@ def derived_keys(staging: Staging) -> DataFrame:
 
 
 def audit_keys(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
-    """Count each table's keys and collisions, and store the business keys that collide.
+    """Count each hub's and link's keys and collisions, and store the business keys that collide.
 
-    The keys are read a second time only for tables in which the counts show a collision.
+    Each table is counted by a job of its own. In a common one, Spark would share one task per core
+    among all tables, which leaves even the largest only a few. The keys are read a second time
+    only for tables in which the counts show a collision.
     """
-    tables = F.lit([table.name for table in (*HUBS, *LINKS)])
-    every_table = warehouse.spark.tvf.explode(tables).selectExpr("col as table_name", "0L as uses")
-    uses = keys.groupBy("table_name", "hash_key").agg(F.count("*").alias("uses"))
-    collides = F.expr("hash_key is not null and uses > 1")
-    counts = union_all([uses, every_table]).groupBy("table_name").agg(
-        F.sum("uses").alias("business_keys"),
-        F.sum(F.when(F.isnull("hash_key"), F.col("uses"))).alias("null_keys"),
-        F.count("hash_key").alias("hash_keys"),
-        F.count_if(collides).alias("colliding_keys"),
-    )
-    audit = warehouse.publish("hash_key_audit", counts)
+    names = [table.name for table in (*HUBS, *LINKS)]
+    tables = {name: keys.where(F.col("table_name") == name) for name in names}
+    steps = [partial(materialize, _counts(name, rows)) for name, rows in tables.items()]
+    audit = warehouse.publish("hash_key_audit", union_all(run_together(warehouse.spark, steps)))
 
-    affected = [row.table_name for row in audit.collect() if row.colliding_keys]
-    suspects = keys.where(F.col("table_name").isin(affected))
-    colliding = suspects.join(uses.where(collides), ["table_name", "hash_key"], "left_semi")
-    warehouse.table(COLLISIONS).replace(colliding)
+    suspects = [tables[row.table_name] for row in audit.collect() if row.colliding_keys]
+    warehouse.table(COLLISIONS).replace(union_all([keys.limit(0), *map(_colliding, suspects)]))
     return audit
+
+
+def _counts(name: str, keys: DataFrame) -> DataFrame:
+    return _uses(keys).select(
+        F.lit(name).alias("table_name"),
+        F.expr("coalesce(sum(uses), 0) as business_keys"),
+        F.expr("coalesce(sum(uses) filter (where not has_key), 0) as null_keys"),
+        F.count_if("has_key").alias("hash_keys"),
+        F.count_if(F.expr(_COLLIDES)).alias("colliding_keys"),
+    )
+
+
+def _colliding(keys: DataFrame) -> DataFrame:
+    return keys.join(_uses(keys).where(_COLLIDES), "hash_key", "left_semi")
+
+
+def _uses(keys: DataFrame) -> DataFrame:
+    """How many rows of one table have each hash key. Rows without one are spread by their ids.
+
+    Hash keys are all but unique, so counting them before the shuffle would hold all keys of a task
+    in memory and save nothing. The number of tasks is named, so that Spark does not merge them.
+    """
+    spread = keys.select(
+        F.coalesce("hash_key", row_hash(["first_id", "second_id"])).alias("hash_key"),
+        F.isnotnull("hash_key").alias("has_key"),
+    )
+    shuffled = spread.repartition(tasks_for(keys), "hash_key")
+    return shuffled.groupBy("hash_key", "has_key").agg(F.count("*").alias("uses"))

@@ -22,13 +22,14 @@ from strongroom.operators.rows import not_yet_stored
 from strongroom.plans.history.satellite_changes import append_changes
 from strongroom.plans.history.user_versions import merge_profiles
 from strongroom.plans.posts import Posts
+from strongroom.plans.quality.hash_keys import audit_keys, derived_keys
 from strongroom.plans.reports.conversion import added_users, group_conversion
 from strongroom.plans.vault.load import Vault
 from strongroom.plans.vault.rows import VaultView, hub_rows, link_rows
 from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 from strongroom.sources.warehouse import Warehouse
-from tests.helpers import metric_of, plan_of, settings, watching_writes
+from tests.helpers import metric_of, plan_of, settings, watching_writes, write_plans
 
 MAY, JUNE, JULY = (datetime(2024, month, 1) for month in (5, 6, 7))
 MESSAGE_TABLES = (H_DIALOGS, L_USER_MESSAGE, L_GROUPS_DIALOGS)
@@ -128,3 +129,17 @@ def test_a_history_merges_only_the_delivered_keys(cluster, step):
     step(warehouse, numbered_staging(cluster.range(ROWS, ROWS + 9)), JUNE)
     scattered = numbered_staging(cluster.range(0, ROWS, 200))
     assert most_rows_shuffled(lambda: step(warehouse, scattered, JULY)) < 1000
+
+
+def test_the_hash_key_audit_spreads_each_table_before_it_counts(cluster):
+    keys = derived_keys(numbered_staging(cluster.range(ROWS)))
+    with write_plans() as plans:
+        audit = audit_keys(Warehouse.temporary(cluster), keys)
+    assert [row[1:] for row in audit.collect()] == [(ROWS, 0, ROWS, 0)] * 7
+
+    by_key = re.compile(r"Exchange hashpartitioning\(([^\n]*hash_key#[^\n]*)(.*)", re.DOTALL)
+    shuffles = [found.groups() for plan in plans.values() if (found := by_key.search(plan))]
+    assert len(shuffles) == 7
+    for shuffle, before_it in shuffles:
+        assert "REPARTITION_BY_NUM" in shuffle
+        assert not re.search("partial_count|table_name|Union", before_it)

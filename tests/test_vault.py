@@ -170,6 +170,15 @@ def test_colliding_hash_keys_are_written_out(spark, warehouse):
     assert bag(warehouse.table(COLLISIONS).read()) == bag(colliding)
 
 
+def test_null_hash_keys_are_counted_and_never_collide(spark, warehouse):
+    colliding = [("h_users", 42, 1, None), ("h_users", 42, 2, None)]
+    nulls = [("h_users", None, 3, None)] * 2 + [("h_users", None, None, None)]
+    audit = audit_keys(warehouse, made_up.frame(spark, COLLISIONS.columns, colliding + nulls))
+    empty = [(table.name, 0, 0, 0, 0) for table in (model.H_GROUPS, model.H_DIALOGS, *model.LINKS)]
+    assert bag(audit) == bag([("h_users", 5, 3, 1, 1), *empty])
+    assert bag(warehouse.table(COLLISIONS).read()) == bag(colliding)
+
+
 def test_reports_break_ties_round_halves_up_and_come_in_order(spark):
     # Group 20 has no age and the others tie, so groups 10 and 11 are not among the ten oldest.
     groups = [(key, 1, "g", JUNE, True, JULY) for key in range(1, 12)]
