@@ -9,7 +9,7 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.operators.sizes import is_small
+from strongroom.operators.sizes import are_few, shuffled_unless_few
 
 # A sieve has this many words of 64 bits at most, which bounds its broadcast to about 30 MB.
 _SIEVE_WORDS = 2**20
@@ -95,6 +95,7 @@ def not_yet_stored(
         return frame.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
 
     stored = stored.select(*columns)
-    if not is_small(stored) and is_small(as_other(rows)):
-        stored = stored.join(as_other(rows), same_key, "left_semi")
-    return rows.join(as_other(stored), same_key, "left_anti")
+    if not are_few(stored) and are_few(as_other(rows)):
+        offered_again = stored.join(as_other(rows), same_key, "left_semi")
+        return rows.join(as_other(offered_again), same_key, "left_anti")
+    return rows.join(shuffled_unless_few(as_other(stored)), same_key, "left_anti")

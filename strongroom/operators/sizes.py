@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MIN_BYTES_PER_TASK = 2**20
 
+# In a join's hash table, ids take about this many times the size that their files suggest.
+_ID_EXPANSION = 32
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. It is sound for scans and far too high for joins."""
@@ -14,7 +17,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within the size that the session would hand to every task anyway."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def are_few(ids: DataFrame) -> bool:
+    """Whether rows of ids are still small once they are unpacked for a join."""
+    return estimated_bytes(ids) * _ID_EXPANSION <= _broadcast_limit(ids.sparkSession)
+
+
+def shuffled_unless_few(ids: DataFrame) -> DataFrame:
+    """Rows of ids as the right side of a join that broadcasts them only if they are few.
+
+    Spark goes by the size of compressed files, so it would pass millions of ids through the driver
+    for every join. As many as that fit the tasks' hash tables; more are sorted, which can spill.
+    """
+    if are_few(ids):
+        return ids
+    return ids.hint("shuffle_hash" if is_small(ids) else "merge")
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -27,3 +46,7 @@ def tasks_for(rows: DataFrame) -> int:
     spark = rows.sparkSession
     needed = estimated_bytes(rows) // _MIN_BYTES_PER_TASK
     return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -15,7 +15,13 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.sizes import estimated_bytes, is_small, shuffle_tasks
+from strongroom.operators.sizes import (
+    are_few,
+    estimated_bytes,
+    is_small,
+    shuffle_tasks,
+    shuffled_unless_few,
+)
 from strongroom.sources.scratch import materialize
 
 SALT = "_salt"
@@ -105,6 +111,7 @@ def salted_join(
     where: Column | None = None,
     distinct: bool = False,
     salt: Column | None = None,
+    right_is_ids: bool = False,
 ) -> DataFrame:
     """Join on equal columns, spreading each hot key of ``left`` over as many tasks as it needs.
 
@@ -116,13 +123,17 @@ def salted_join(
         where: A further condition that a matching pair of rows must meet.
         distinct: Whether ``left`` is known to hold no row twice.
         salt: An integer that varies over a key's rows, where hashing them whole is too dear.
+        right_is_ids: Whether ``right`` holds little but ids, whose size Spark underrates.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the right side.")
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
         hot = HotKeys(left.select(*keys))
-    if is_small(right) or not hot:
+    broadcast = are_few(right) if right_is_ids else is_small(right)
+    if right_is_ids:
+        right = shuffled_unless_few(right)
+    if broadcast or not hot:
         return _join(left, right, keys, how, where)
     salt = scattering(left, distinct) if salt is None else salt
     salted, copied = hot.scatter(left, keys, salt), hot.copy(right, keys)

@@ -34,6 +34,6 @@ def merge_events(warehouse: Warehouse, delivery: Staging, batch_dt: datetime) ->
 
 def append_new_events(load: Load, history: TableSpec) -> None:
     """Give a table of membership events those that the load resolves and the table lacks."""
-    resolved = auth_history_rows(load.staging, load.vault)
+    resolved = auth_history_rows(load.staging, load.parents)
     stored = load.vault.warehouse.table(history).read()
     load.append(history, not_yet_stored(resolved, stored, PAIR, list(S_AUTH_HISTORY.attributes)))

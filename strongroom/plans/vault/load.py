@@ -18,6 +18,7 @@ from strongroom.model.tables import TableSpec
 from strongroom.model.vault import HUBS, LINKS, SATELLITES, VAULT_TABLES, End, Hub, Link, VaultTable
 from strongroom.operators.rows import not_yet_stored, union_all
 from strongroom.plans.vault.rows import (
+    LoadedHubs,
     VaultTables,
     link_rows,
     offered_rows,
@@ -74,7 +75,7 @@ class Vault(VaultTables):
 
     def start_load(self, staging: Staging, load_dt: datetime, batch: str | None = None) -> Load:
         """A load to be run step by step. Its ``load_dt`` identifies it, unless a batch is named."""
-        return Load(self, staging, load_dt, batch or batch_name(load_dt))
+        return Load(self, staging, load_dt, batch or batch_name(load_dt), LoadedHubs(self))
 
     def backfill(self, staging: Staging) -> list[datetime]:
         """Load each delivery that the vault lacks, oldest first; return all deliveries' stamps."""
@@ -101,6 +102,7 @@ class Load:
     staging: Staging
     load_dt: datetime
     batch: str
+    parents: LoadedHubs
 
     def run(self, tables: Collection[VaultTable] = VAULT_TABLES) -> None:
         """Load hubs, then links, then satellites, the tables of each kind side by side.
@@ -121,7 +123,7 @@ class Load:
     def set_aside(self, link: Link) -> None:
         """Write the rows that would put a null parent into a link to its side output."""
         if not self._is_done(link.unresolved_spec):
-            unresolved = unresolved_rows(link, self.staging, self.vault)
+            unresolved = unresolved_rows(link, self.staging, self.parents)
             # These are a few rows of every task, which would otherwise make a tiny file each.
             self.append(link.unresolved_spec, unresolved.hint("rebalance"))
 
@@ -132,8 +134,8 @@ class Load:
 
     def _new_rows(self, table: VaultTable) -> DataFrame:
         if isinstance(table, Link):
-            return link_rows(table, self.staging, self.vault, stored=self._stored_nearby(table))
-        offered = offered_rows(table, self.staging, self.vault)
+            return link_rows(table, self.staging, self.parents, stored=self._stored_nearby(table))
+        offered = offered_rows(table, self.staging, self.parents)
         if isinstance(table, Hub):
             return not_yet_stored(offered, self._stored_nearby(table), table.business_keys)
         if isinstance(table.parent, Hub):

@@ -8,6 +8,8 @@ shuffled.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from strongroom.model.vault import (
     L_GROUPS_DIALOGS,
     L_USER_GROUP_ACTIVITY,
     L_USER_MESSAGE,
+    LINKS,
     LOAD_COLUMNS,
     S_ADMINS,
     S_AUTH_HISTORY,
@@ -32,7 +35,9 @@ from strongroom.model.vault import (
     VaultTable,
 )
 from strongroom.operators.rows import not_yet_stored, union_all
+from strongroom.operators.sizes import are_few, shuffled_unless_few
 from strongroom.operators.skew import HotKeys, salted_join
+from strongroom.sources.scratch import materialize
 from strongroom.sources.staging import Staging
 
 
@@ -46,6 +51,10 @@ class VaultTables(ABC):
         """At least the rows of a table whose id the entity's staged rows name at this end."""
         return self[table]
 
+    def parent_ids(self, link: Link, end: End, staging: Staging) -> tuple[DataFrame, bool]:
+        """The known or the unknown ids at one end of a link, and whether they are the known."""
+        return hub_ids(link, end, staging, self), True
+
     def linked_ids(self, link: Link, hub: Hub) -> DataFrame:
         """The distinct ids of a hub that occur in a link."""
         return self[link].select(hub.business_key).distinct()
@@ -80,6 +89,36 @@ class VaultView(VaultTables):
         return self._staging.hot_keys(link.entity, link.end_at(hub).column)
 
 
+class LoadedHubs(VaultTables):
+    """A vault whose hubs have taken a load. It finds out once which staged ids a large hub lacks.
+
+    Those are usually few, so links, side outputs and satellites then need neither the hub nor a
+    shuffle of their rows to tell whose parent is missing.
+    """
+
+    def __init__(self, vault: VaultTables) -> None:
+        self._vault = vault
+        self._locks = {(link, end): Lock() for link in LINKS for end in link.foreign_ends}
+        self._parent_ids = cache(self._look_up)
+
+    def __getitem__(self, table: VaultTable) -> DataFrame:
+        return self._vault[table]
+
+    def nearby(self, table: VaultTable, staging: Staging, entity: Entity, end: End) -> DataFrame:
+        return self._vault.nearby(table, staging, entity, end)
+
+    def parent_ids(self, link: Link, end: End, staging: Staging) -> tuple[DataFrame, bool]:
+        with self._locks[link, end]:
+            return self._parent_ids(link, end, staging)
+
+    def _look_up(self, link: Link, end: End, staging: Staging) -> tuple[DataFrame, bool]:
+        known = hub_ids(link, end, staging, self)
+        if are_few(known):
+            return known, True
+        named = staging[link.entity].select(end.column).dropna().distinct()
+        return materialize(not_yet_stored(named, known, [end.column])), False
+
+
 def activity_in(vault: VaultTables) -> Staging:
     """The vault's users, groups, events and messages, for jobs that read these from staging.
 
@@ -148,7 +187,7 @@ def attribute_rows(satellite: Satellite, staging: Staging) -> DataFrame:
 
 def unstaged_keys(hub: Hub, stored: DataFrame, staging: Staging) -> DataFrame:
     """The keys of the stored hub rows that staging says nothing about."""
-    staged = hub_rows(hub, staging).select(hub.business_key)
+    staged = shuffled_unless_few(hub_rows(hub, staging).select(hub.business_key))
     ids = stored.select(hub.business_key).join(staged, hub.business_key, "left_anti")
     return ids.withColumn(hub.hash_key, hub_key(hub.business_key))
 
@@ -157,7 +196,8 @@ def admin_rows(vault: VaultTables) -> DataFrame:
     """One row per admin link, former admins included, dated from the group's registration."""
     groups = vault[H_GROUPS].selectExpr("group_id", "registration_dt as admin_from")
     hot = vault.hot_ids(L_ADMINS, H_GROUPS)
-    return salted_join(vault[L_ADMINS], groups, "group_id", "left", hot).selectExpr(
+    dated = salted_join(vault[L_ADMINS], groups, "group_id", "left", hot, right_is_ids=True)
+    return dated.selectExpr(
         "hk_l_admin_id as hk_admin_id", *L_ADMINS.business_keys, "true as is_admin", "admin_from"
     )
 
@@ -184,8 +224,9 @@ def with_known_parents(
     """Of distinct rows derived from a link's entity, those whose parents are all in the hubs."""
     for end in link.foreign_ends:
         hot = staging.hot_keys(link.entity, end.column)
-        ids = hub_ids(link, end, staging, vault)
-        rows = salted_join(rows, ids, end.column, "left_semi", hot, distinct=True)
+        ids, known = vault.parent_ids(link, end, staging)
+        named, how = rows.where(F.isnotnull(end.column)), "left_semi" if known else "left_anti"
+        rows = salted_join(named, ids, end.column, how, hot, distinct=True, right_is_ids=True)
     return rows
 
 
@@ -193,9 +234,11 @@ def flag_parents(rows: DataFrame, link: Link, staging: Staging, vault: VaultTabl
     """Add a ``<column>_known`` flag for each parent that rows of a link's entity name."""
     for end in link.foreign_ends:
         flag = known_flag(end)
-        ids = hub_ids(link, end, staging, vault).withColumn(flag, F.lit(True))
+        ids, known = vault.parent_ids(link, end, staging)
+        flags = ids.withColumn(flag, F.lit(known))
         hot = staging.hot_keys(link.entity, end.column)
-        rows = salted_join(rows, ids, end.column, "left", hot).withColumn(flag, F.isnotnull(flag))
+        rows = salted_join(rows, flags, end.column, "left", hot, right_is_ids=True)
+        rows = rows.withColumn(flag, F.isnotnull(end.column) & F.coalesce(flag, F.lit(not known)))
     return rows
 
 

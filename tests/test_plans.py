@@ -118,6 +118,30 @@ def test_a_small_increment_shuffles_no_stored_message_table(cluster, large_vault
     assert large_vault[H_DIALOGS].count() == ROWS + 5
 
 
+def test_a_load_broadcasts_no_ids_that_are_small_only_in_their_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    vault = Vault(Warehouse.temporary(session))
+    vault.load(numbered_staging(session.range(ROWS)), JUNE)
+
+    # The last ten posts and events name users and groups that have not been delivered.
+    parents, activity = (numbered_staging(session.range(100, ROWS + new)) for new in (90, 100))
+    delivery = Staging(lambda entity: (parents if entity in (USERS, GROUPS) else activity)[entity])
+    broadcast, shuffled = {}, {}
+
+    def measure(rows, path: str) -> None:
+        broadcast[path] = metric_of(rows, "BroadcastExchange", "numOutputRows")
+        shuffled[path] = metric_of(rows, "Exchange", "shuffleRecordsWritten")
+
+    with watching_writes(measure):
+        vault.load(delivery, JULY)
+    assert max(broadcast.values()) <= 20
+    assert max(count for path, count in shuffled.items() if "_unresolved/" in path) == 10
+    assert [vault[table].count() for table in MESSAGE_TABLES] == [ROWS + 100, ROWS + 90, ROWS + 90]
+    set_aside = sorted(row.message_from for row in vault.unresolved(L_USER_MESSAGE).collect())
+    assert set_aside == list(range(ROWS + 90, ROWS + 100))
+
+
 def test_the_stored_report_skips_the_pages_of_other_groups(large_vault):
     assert 10 <= metric_of(added_users(large_vault), "Scan", "numOutputRows") < ROWS / 10
 

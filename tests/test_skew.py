@@ -61,6 +61,18 @@ def test_salted_join_evens_out_the_tasks(cluster, skewed):
     assert largest_task_share(salted_join(skewed, right, "key", "left")) < 0.22
 
 
+def test_ids_are_broadcast_if_few_and_else_salted(cluster, skewed):
+    def joined(count: int):
+        ids = cluster.range(count).toDF("key")
+        return salted_join(skewed, ids, "key", "left", right_is_ids=True)
+
+    with settings(cluster, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "BroadcastHashJoin" in plan_of(joined(10))
+        assert "Broadcast" not in plan_of(joined(1000))
+        assert largest_task_share(joined(1000)) < 0.22
+        assert bag(joined(1000)) == bag(skewed)
+
+
 def test_salted_join_refuses_to_return_copies(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, "key", "full")
